@@ -1,0 +1,44 @@
+"""Bridges between DataFrames and plain Python records, by way of Arrow."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Record = dict[str, Any]
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows, which the optimizer removes from joins and unions."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def small_frame(spark: SparkSession, records: Iterable[Record], schema: str) -> DataFrame:
+    """A handful of records, such as the outcome of a job, as a frame."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+
+
+def map_records(
+    rows: DataFrame,
+    transform: Callable[[Iterator[Record]], Iterable[Record]],
+    schema: str,
+    batch_size: int = 1024,
+) -> DataFrame:
+    """Stream each partition through `transform`. Meant for work that costs a file or an image per row."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in batch.to_pylist())
+        for results in batched(transform(records), batch_size):
+            yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
+
+    return rows.mapInArrow(run, schema)

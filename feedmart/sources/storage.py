@@ -1,0 +1,108 @@
+"""Folders on shared storage, and the scratch space in which jobs keep intermediate results.
+
+Scratch space lies under `spark.checkpoint.dir`, so whatever is saved there outlives any executor.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from feedmart.session import is_single_machine
+
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority spelt out, as Spark reports it for the files it reads."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder with few entries, such as one per day; none if it is missing."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single machine may fall back on a local one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_single_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="feedmart-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    folder = f"{shared_folder(spark).rstrip('/')}/feedmart-{purpose}-{uuid.uuid4().hex}"
+    if (folders := _scope_folders.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside. Frames that read them become unusable."""
+    folders: list[str] = []
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders:
+            filesystem, location = _locate(spark, folder)
+            filesystem.delete(location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a frame once and continue from a scratch table.
+
+    Besides cutting the lineage, the table gives later plans column pruning and its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and compute some aggregates over all rows in the same pass."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return saved, observation.get

@@ -1,0 +1,31 @@
+"""Tell from a file's bytes which image format it has. Names lie, and downloads break off."""
+
+from __future__ import annotations
+
+# The bytes with which each format begins.
+_SIGNATURES = {"jpeg": b"\xff\xd8\xff", "png": b"\x89PNG\r\n\x1a\n", "bmp": b"BM", "tiff": (b"II*\0", b"MM\0*")}
+
+_PNG_END = b"IEND\xaeB`\x82"
+_JPEG_SCAN = b"\xff\xda"
+_JPEG_END = b"\xff\xd9"
+_JPEG_PADDING = b"\xff\xff"
+
+
+def complete_format(content: bytes) -> str | None:
+    """jpeg, png, bmp or tiff; None for anything else and for a file that lacks its end marker.
+
+    The markers matter because a decoder paints the missing part of a cut-off JPEG grey without complaint.
+    A cut-off BMP or TIFF makes the decoder fail by itself.
+    """
+    found = next((name for name, signature in _SIGNATURES.items() if content.startswith(signature)), None)
+    if (found == "jpeg" and not _jpeg_ends(content)) or (found == "png" and _PNG_END not in content):
+        return None
+    return found
+
+
+def _jpeg_ends(content: bytes) -> bool:
+    """Look for the end marker only after the headers, since these may hold a thumbnail with its own."""
+    position = 2
+    while (marker := content[position : position + 2]) and marker != _JPEG_SCAN:
+        position += 1 if marker == _JPEG_PADDING else 2 + int.from_bytes(content[position + 2 : position + 4])
+    return content.find(_JPEG_END, position) >= 0
