@@ -25,7 +25,8 @@ def products_shown(detections: DataFrame) -> DataFrame:
     return shown.agg(F.count("*").alias("mentions"))
 
 
-def _baskets(detections: DataFrame) -> DataFrame:
+def product_sets(detections: DataFrame) -> DataFrame:
+    """One row per message `id` with its distinct `products` in order."""
     products = F.sort_array(F.collect_set("object_class")).alias("products")
     return detections.groupBy(F.col("message_id").alias("id")).agg(products)
 
@@ -63,7 +64,7 @@ def cooccurrence(detections: DataFrame) -> DataFrame:
     Messages with the same set of products are counted first, so pairs are formed once per distinct set,
     among labels rather than among rows.
     """
-    baskets, totals = materialize_with(_baskets(detections).groupBy("products").count(), messages=F.sum("count"))
+    baskets, totals = materialize_with(product_sets(detections).groupBy("products").count(), messages=F.sum("count"))
     members = baskets.select("*", F.posexplode("products").alias("position", "product_a"))
     alone = members.groupBy("product_a").agg(F.sum("count").alias("messages_a"))
     later_members = F.slice("products", F.col("position") + 2, F.size("products"))
@@ -110,7 +111,7 @@ def keyword_products(
 
     `share` relates to the keyword's messages that have any detection. Only these texts are searched.
     """
-    labelled = messages.select("id", "message").join(_baskets(detections), "id")
+    labelled = messages.select("id", "message").join(product_sets(detections), "id")
     matches = containing(labelled, F.lower("message"), keywords)
     counts = (
         matches.select(F.col("needle").alias("keyword"), F.posexplode("products").alias("position", "product"))

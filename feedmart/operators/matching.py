@@ -14,16 +14,14 @@ MAX_AUTOMATON_NEEDLES = 100_000
 _ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
 
 
-def containing(
-    rows: DataFrame, text: Column, needles: DataFrame, max_automaton_needles: int = MAX_AUTOMATON_NEEDLES
-) -> DataFrame:
+def containing(rows: DataFrame, text: Column, needles: DataFrame) -> DataFrame:
     """Each row once for every distinct `needle` in its text, with that needle. Null text contains none.
 
     A bounded set of needles is matched in one pass without a shuffle; any larger set by an equi-join.
     """
     needles = needles.select("needle").distinct()
-    bounded = needles.limit(max_automaton_needles + 1).toArrow()["needle"].to_pylist()
-    if len(bounded) <= max_automaton_needles:
+    bounded = needles.limit(MAX_AUTOMATON_NEEDLES + 1).toArrow()["needle"].to_pylist()
+    if len(bounded) <= MAX_AUTOMATON_NEEDLES:
         return rows.withColumn("needle", F.explode(_needles_in(text, bounded)))
     return _join_on_anchors(rows, text, needles)
 

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import instant
-from feedmart.sources.feed import MESSAGE_CAP, daily_snapshots, flatten_messages
+from feedmart.sources.feed import MESSAGE_CAP, daily_snapshots, flatten_messages, last_visits
 from feedmart.sources.media_lake import MediaLake
 from feedmart.sources.message_lake import MessageLake
 
+FULL_VISITS = (
+    "scrape_date date, channel string, id bigint, date timestamp, message string, "
+    "from_id bigint, chat_id bigint, media boolean"
+)
+
+_JSON_LINES = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+
 
 def visits_on(feed: DataFrame, day: date) -> DataFrame:
     """The visits of one UTC day, as a range on `scraped_at` that reaches the scan."""
@@ -31,3 +38,20 @@ def collect_messages(feed: DataFrame, lake: MessageLake, cap: int = MESSAGE_CAP)
 def collect_media(feed: DataFrame, lake: MediaLake, cap: int = MESSAGE_CAP) -> DataFrame:
     """Save the attachments of the messages that `collect_messages` keeps, and report on each."""
     return lake.save(daily_snapshots(feed.select("channel", "id", "date", "media", "scraped_at"), cap))
+
+
+def archive_visits(feed: DataFrame, folder: str) -> None:
+    """Write each day's last visits without a cap, as JSON lines partitioned by `scrape_date`.
+
+    A snapshot is one file and therefore needs the cap; here a channel may span any number of files.
+    A rerun replaces the days that are in the feed.
+    """
+    messages = last_visits(flatten_messages(feed)).drop("scraped_at").hint("rebalance", "scrape_date")
+    writer = messages.write.mode("overwrite").partitionBy("scrape_date")
+    writer.options(partitionOverwriteMode="dynamic", **_JSON_LINES).json(folder)
+
+
+def read_archived_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that `archive_visits` has written."""
+    messages = spark.read.schema(FULL_VISITS).options(mode="FAILFAST", **_JSON_LINES).json(folder)
+    return messages.select("scrape_date", *messages.drop("scrape_date").columns)

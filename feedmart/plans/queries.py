@@ -31,6 +31,13 @@ def collect_channel_snapshots(spark: SparkSession, data_dir: str, cap: int = MES
     return elements.select("scrape_date", "channel", "element_no", *MESSAGE_FIELDS)
 
 
+def archive_full_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each day's last visits without a cap as partitioned JSON lines, and return them as read back."""
+    folder = scratch_folder(spark, "visits")
+    collect.archive_visits(read_input(spark, data_dir, "channel_feed"), folder)
+    return collect.read_archived_visits(spark, folder)
+
+
 def store_media_files(spark: SparkSession, data_dir: str, cap: int = MESSAGE_CAP) -> DataFrame:
     """Save the feed's attachments as files, and return what became of each."""
     lake = MediaLake(spark, scratch_folder(spark, "media"))

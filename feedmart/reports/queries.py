@@ -38,6 +38,11 @@ def search_messages(
     return core.search_messages(read_input(spark, data_dir, "raw_messages"), keyword, limit)
 
 
+def search_messages_with_wildcards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred newest messages that fit a keyword with both kinds of wildcard."""
+    return search_messages(spark, data_dir, "NEW%s_rum", limit=100)
+
+
 def search_messages_literal(
     spark: SparkSession, data_dir: str, phrases: Sequence[str] = ("50%", "sale_50")
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import utc_day
+from feedmart.operators.joins import lookup_side
 from feedmart.operators.ranking import top_per_group
 
 # The most messages that one visit saves from a channel.
@@ -60,6 +61,14 @@ def daily_snapshots(feed: DataFrame, cap: int = MESSAGE_CAP) -> DataFrame:
     )
 
 
+def last_visits(feed: DataFrame) -> DataFrame:
+    """All messages of each channel's last visit of each UTC day, with that day as `scrape_date`."""
+    last = feed.groupBy(utc_day("scraped_at").alias("scrape_date"), "channel").agg(
+        F.max("scraped_at").alias("scraped_at")
+    )
+    return distinct_sightings(feed.join(lookup_side(last), list(VISIT)))
+
+
 def visit_totals(feed: DataFrame, cap: int = MESSAGE_CAP) -> DataFrame:
     """Per visit, how many messages were available and what the cap let through."""
     _check_cap(cap)

@@ -16,7 +16,7 @@ from feedmart.operators.joins import lookup_side
 from feedmart.session import configure
 from feedmart.sources import storage
 from feedmart.sources.feed import SNAPSHOT, has_attachment
-from feedmart.sources.files import Folder, list_files, read_files, stream_files
+from feedmart.sources.files import Folder, list_files, read_files, stream_files, write_files
 from feedmart.sources.frames import Record, map_records
 
 SAVED_ATTACHMENTS = (
@@ -67,6 +67,10 @@ class MediaLake:
         """`path` and `content` of files as they land, but for empty and hidden ones, which Spark skips."""
         return stream_files(self.spark, self.root).select("path", "content")
 
+    def restore(self, archive: DataFrame) -> None:
+        """Lay out files given by `path` and `content`."""
+        write_files(archive, self.root)
+
     def save(self, snapshots: DataFrame) -> DataFrame:
         """Write the attachments of nested snapshot messages, and return what became of each.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.sources import feed, media_lake, snapshots
 from feedmart.sources.dataset import read_input, scratch_store
+from feedmart.sources.storage import scratch_folder
 
 
 def channel_feed_totals(spark: SparkSession, data_dir: str, cap: int = feed.MESSAGE_CAP) -> DataFrame:
@@ -22,3 +23,10 @@ def media_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table `media_manifest`: every media file with its channel, kind and size."""
     files = media_lake.MediaArchive(read_input(spark, data_dir, "media_files")).files()
     return scratch_store(spark, data_dir).publish("media_manifest", media_lake.media_manifest(files))
+
+
+def restore_media_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the archived media files into a lake folder, and list that folder through all its depths."""
+    lake = media_lake.MediaLake(spark, scratch_folder(spark, "media"))
+    lake.restore(read_input(spark, data_dir, "media_files"))
+    return lake.files().select("path", "size_bytes")
