@@ -48,8 +48,9 @@ def frequent_terms(messages: DataFrame, one_in: int = 500) -> DataFrame:
     The counts are exact: tasks add up their own words first, so the shuffle follows the vocabulary and
     not the amount of text.
     """
-    words = messages.select(F.explode(text.terms("message")).alias("term"))
+    spellings = messages.select(F.explode(text.words("message")).alias("word")).groupBy("word").count()
     counts, totals = materialize_with(
-        words.groupBy("term").agg(F.count("*").alias("occurrences")), words=F.sum("occurrences")
+        spellings.groupBy(F.lower("word").alias("term")).agg(F.sum("count").alias("occurrences")),
+        words=F.sum("occurrences"),
     )
     return counts.where(F.col("occurrences") * one_in >= (totals["words"] or 0))

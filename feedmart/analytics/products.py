@@ -112,7 +112,7 @@ def keyword_products(
     `share` relates to the keyword's messages that have any detection. Only these texts are searched.
     """
     labelled = messages.select("id", "message").join(product_sets(detections), "id")
-    matches = containing(labelled, F.lower("message"), keywords)
+    matches = containing(labelled, "message", keywords)
     counts = (
         matches.select(F.col("needle").alias("keyword"), F.posexplode("products").alias("position", "product"))
         .groupBy("keyword", "product")

@@ -14,7 +14,8 @@ MAX_NAME_BYTES = 200
 
 # Characters that a file system or Hadoop refuses in a name, with their spelling on disk.
 _ESCAPES = (("/", "%2F"), (":", "%3A"), ("\0", "%00"))
-# Stands for nothing. It shields empty names, and leading dots and underscores, which hide a file from Spark.
+# Stands for nothing. One shields a leading dot or underscore, which would hide a file from Spark;
+# two are the empty name.
 _FILLER = "%FF"
 # Continues an overlong name in a subfolder.
 _FOLD = "%FE/%FF"
@@ -56,8 +57,7 @@ def photo_endings(path: Column) -> Column:
 
     A path of the usual depth has one; deeper paths have more because a channel name may hold a slash.
     """
-    is_photo = path.rlike(r"/photo_[^/]*\.jpg\z")
-    return F.when(is_photo, F.regexp_extract_all(path, F.lit(r"(?s)(?=(/.*/.*))"), 1))
+    return F.regexp_extract_all(path, F.lit(r"(?s)(?=(/.*/photo_[^/]*\.jpg\z))"), 1)
 
 
 def is_usable_name(name: Column) -> Column:
@@ -70,14 +70,14 @@ def escape_name(name: Column) -> Column:
     escaped = F.regexp_replace(name, _AMBIGUOUS_PERCENT, "%25")
     for character, code in _ESCAPES:
         escaped = F.replace(escaped, F.lit(character), F.lit(code))
-    escaped = F.regexp_replace(escaped, r"\A(?=[._]|\z)", _FILLER)
+    escaped = F.when(name == "", _FILLER * 2).otherwise(F.regexp_replace(escaped, r"\A(?=[._])", _FILLER))
     folded = F.regexp_replace(escaped, rf"(?s)\G.{{{MAX_NAME_BYTES // 4}}}(?=.{{8}})", f"$0{_FOLD}")
     return F.when(F.octet_length(escaped) > MAX_NAME_BYTES, folded).otherwise(escaped)
 
 
 def unfold_path(path: Column) -> Column:
-    """Join the pieces of overlong names again, so that every remaining '/' separates two names."""
-    return F.replace(path, F.lit(_FOLD))
+    """A stored path with overlong names joined again and shields removed, but still escaped otherwise."""
+    return F.replace(F.replace(path, F.lit(_FOLD)), F.lit(f"/{_FILLER}"), F.lit("/"))
 
 
 def unescape_name(name: Column) -> Column:

@@ -9,7 +9,7 @@ _HASHTAG = r"#([\p{L}\p{Nd}_]+)"
 # The look-behind keeps e-mail addresses out.
 _HANDLE = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
 _LINK_HOST = r"(?i)https?://([A-Za-z0-9.-]*)"
-_TERM = r"(\p{L}{2,})"
+_WORD = r"\p{L}{2,}"
 
 
 def _lower_case_matches(text: Column | str, pattern: str) -> Column:
@@ -32,6 +32,6 @@ def link_hosts(text: Column | str) -> Column:
     return F.array_remove(hosts, "")
 
 
-def terms(text: Column | str) -> Column:
-    """Every lower-cased run of two or more letters in a text, repeats included."""
-    return _lower_case_matches(text, _TERM)
+def words(text: Column | str) -> Column:
+    """Every run of two or more letters in a text, as written and with repeats."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)

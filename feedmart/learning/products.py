@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.text import terms
+from feedmart.functions.text import words
 from feedmart.functions.times import instant
 from feedmart.learning.classifier import FEATURES, VoteClassifier
 from feedmart.operators.joins import lookup_side
@@ -16,7 +16,7 @@ from feedmart.operators.ranking import first_per_group
 from feedmart.sources.media_lake import MediaSource
 from feedmart.sources.storage import materialize
 from feedmart.vision.images import Decoder, map_images
-from feedmart.vision.lookup import with_photo_path
+from feedmart.vision.lookup import with_image_paths
 
 # Colours are told apart by the top three bits of red, green and blue, and count from this share of an image.
 _COLOUR_CELLS = 512
@@ -33,7 +33,7 @@ def main_products(detections: DataFrame) -> DataFrame:
 def text_examples(messages: DataFrame) -> DataFrame:
     """The dated messages with text, with their distinct words as `features`."""
     features = F.transform(
-        F.array_distinct(terms("message")),
+        F.array_distinct(words(F.lower("message"))),
         lambda word: F.struct(word.alias("feature"), F.lit(1.0).alias("weight")),
     )
     texts = messages.where(F.col("message") != "").dropna(subset="date")
@@ -42,7 +42,7 @@ def text_examples(messages: DataFrame) -> DataFrame:
 
 def photo_examples(messages: DataFrame, media: MediaSource, decoder: Decoder | None = None) -> DataFrame:
     """The media messages whose photo can be decoded, with the shares of its colours as `features`."""
-    located = with_photo_path(messages.where("media"), media.files()).dropna(subset="photo_path")
+    located = with_image_paths(messages.where("media"), media.files()).dropna(subset="photo_path")
     photos = materialize(located.select(F.col("id").alias("message_id"), "date", F.col("photo_path").alias("path")))
     described = map_images(media.contents(photos.select("path").distinct()), lambda: _colour_shares, FEATURES, decoder)
     features = described.where(F.col("error").isNull()).select("path", F.col("result").alias("features"))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import join_null_safe
+from feedmart.operators.joins import join_within
 
 
 @dataclass(frozen=True)
@@ -55,16 +55,17 @@ class Relationship:
     name = "relationships"
 
     def failures(self, rows: DataFrame) -> DataFrame:
-        key = [*self.within, self.column]
-        return join_null_safe(rows.dropna(subset=self.column), self.parent.select(*key), key, "left_anti")
+        return join_within(rows.dropna(subset=self.column), self._known(), self.column, self.within, "left_anti")
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        key = [*self.within, self.column]
-        known = self.parent.select(*key).distinct().withColumn("known", F.lit(True))
-        is_orphan = F.col(self.column).isNotNull() & F.col("known").isNull()
-        joined = join_null_safe(_row_counts(rows, key), known, key, "left")
+        values = _row_counts(rows, [*self.within, self.column])
+        is_orphan = F.col(self.column).isNotNull() & F.col("_known").isNull()
+        joined = join_within(values, self._known(), self.column, self.within, "left")
         return joined.withColumn("failures", F.when(is_orphan, F.col("row_count")).otherwise(0))
 
+    def _known(self) -> DataFrame:
+        return self.parent.select(*self.within, self.column).distinct().withColumn("_known", F.lit(True))
+
 
 Check = RowCheck | Unique | Relationship
 

@@ -7,7 +7,8 @@ into the join, which is one reason why `lookup_side` saves its input first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,23 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner or left equi-join in which null matches null. The key columns come from the left."""
-    renamed = {column: f"_right_{column}" for column in key}
-    condition = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
+    return _join(left, right, dict.fromkeys(key, _null_safe_equal), how)
+
+
+def join_within(left: DataFrame, right: DataFrame, column: str, scope: Sequence[str], how: str) -> DataFrame:
+    """An ordinary join on an id `column` among rows that agree, nulls included, in the `scope` columns."""
+    return _join(left, right, {column: operator.eq, **dict.fromkeys(scope, _null_safe_equal)}, how)
+
+
+def _null_safe_equal(a: Column, b: Column) -> Column:
+    return a.eqNullSafe(b)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, equal: Mapping[str, Callable[[Column, Column], Column]], how: str
+) -> DataFrame:
+    renamed = {column: f"_right_{column}" for column in equal}
+    condition = [equal[column](F.col(column), F.col(other)) for column, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -1,8 +1,10 @@
 """Find which of many needles each text contains, without comparing every text with every needle."""
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,37 +16,57 @@ MAX_AUTOMATON_NEEDLES = 100_000
 _ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
 
 
-def containing(rows: DataFrame, text: Column, needles: DataFrame) -> DataFrame:
-    """Each row once for every distinct `needle` in its text, with that needle. Null text contains none.
+def containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame:
+    """Each row once for every distinct `needle` in its lower-cased text, with that needle.
 
     A bounded set of needles is matched in one pass without a shuffle; any larger set by an equi-join.
     """
-    needles = needles.select("needle").distinct()
+    rows, needles = rows.where(F.col(text).isNotNull()), needles.select("needle").distinct()
     bounded = needles.limit(MAX_AUTOMATON_NEEDLES + 1).toArrow()["needle"].to_pylist()
     if len(bounded) <= MAX_AUTOMATON_NEEDLES:
-        return rows.withColumn("needle", F.explode(_needles_in(text, bounded)))
-    return _join_on_anchors(rows, text, needles)
+        return rows.withColumn("needle", F.explode(_needles_in(F.lower(text), bounded)))
+    return _join_on_anchors(rows, F.lower(text), needles)
 
 
 def _needles_in(text: Column, needles: Sequence[str]) -> Column:
     @F.arrow_udf("array<string>")
     def find_needles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for needle in needles:
-            automaton.add_word(needle, needle)
-        automaton.make_automaton()
-        everywhere = [""] if "" in needles else []
+        return map(_Automaton(needles).find, batches)
 
-        def find(value: str | None) -> list[str] | None:
-            if value is None:
-                return None
-            found = {needle for _, needle in automaton.iter(value)} if len(automaton) else ()
-            return [*everywhere, *found]
+    return find_needles(text)
 
-        for batch in batches:
-            yield pa.array([find(value) for value in batch.to_pylist()], pa.list_(pa.string()))
 
-    return find_needles(text)
+class _Automaton:
+    """Aho-Corasick over the UTF-8 bytes of a whole batch of texts at once.
+
+    Latin-1 maps every byte to one character, which lets an automaton for strings report byte offsets.
+    """
+
+    def __init__(self, needles: Sequence[str]) -> None:
+        self._needles = pa.array(needles, pa.string())
+        self._sizes = np.array([len(needle.encode()) for needle in needles], np.int64)
+        self._trie = ahocorasick.Automaton()
+        for number, needle in enumerate(needles):
+            self._trie.add_word(needle.encode().decode("latin-1"), number)
+        self._trie.make_automaton()
+
+    def find(self, texts: pa.Array) -> pa.Array:
+        """The distinct needles of each text; none of the texts may be null."""
+        _, offsets, content = texts.cast(pa.large_binary()).buffers()
+        starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        haystack = str(memoryview(content or b"")[starts[0] : starts[-1]], "latin-1")
+        starts = starts - starts[0]
+
+        hits = chain.from_iterable(self._trie.iter(haystack) if len(self._trie) else ())
+        last_byte, number = np.fromiter(hits, np.int64).reshape(-1, 2).T
+        row = np.searchsorted(starts, last_byte, side="right") - 1
+        is_within_text = last_byte - self._sizes[number] + 1 >= starts[row]
+
+        first_slots = np.arange(len(texts) + 1) * len(self._needles)
+        empty_needle = [first_slots[:-1] + empty for empty in np.flatnonzero(self._sizes == 0)]
+        slots = np.unique(np.concatenate([(first_slots[row] + number)[is_within_text], *empty_needle]))
+        found = self._needles.take(slots % max(len(self._needles), 1))
+        return pa.ListArray.from_arrays(np.searchsorted(slots, first_slots).astype(np.int32), found)
 
 
 def _join_on_anchors(rows: DataFrame, text: Column, needles: DataFrame) -> DataFrame:
@@ -52,7 +74,7 @@ def _join_on_anchors(rows: DataFrame, text: Column, needles: DataFrame) -> DataF
     anchor_length = F.coalesce(*(F.when(F.length("needle") >= n, n) for n in _ANCHOR_LENGTHS))
     anchored = needles.withColumn("_anchor", F.left("needle", anchor_length))
     pieces = F.concat(*(F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in _ANCHOR_LENGTHS))
-    keyed = rows.where(text.isNotNull()).withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
     candidates = (
         keyed.select("_digest", text.alias("_text"))
         .distinct()

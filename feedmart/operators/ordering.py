@@ -85,10 +85,21 @@ class OrderedGroups:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number distinct rows without gaps, ascending with nulls last, and without a single-task sort."""
-    sort_key = F.struct(
-        *(part for c in order for part in (F.col(c).isNull().alias(f"{c}_is_null"), F.col(c)))
+    """Number distinct rows without gaps, ascending with nulls last, and without a single-task sort.
+
+    Tasks number their own block. Only the sizes of the blocks, one row each, are then added up in one place.
+    """
+    nulls_last = [F.asc_nulls_last(column) for column in order]
+    blocks = materialize(
+        rows.repartitionByRange(*nulls_last)
+        .sortWithinPartitions(*nulls_last)
+        .withColumns({_BLOCK: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    ordered = OrderedGroups.of(rows.withColumn("_sort_key", sort_key), [], ["_sort_key"])
-    numbered = ordered.with_sums(F.lit(1), before=name).rows
-    return numbered.select((F.col(name) + start).alias(name), *rows.columns)
+    earlier_rows = F.sum("size").over(Window.orderBy(_BLOCK)) - F.col("size")
+    shifts = (
+        blocks.groupBy(_BLOCK)
+        .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
+        .select(_BLOCK, (earlier_rows + start - F.col("first_serial")).alias("_shift"))
+    )
+    numbered = blocks.join(F.broadcast(shifts), _BLOCK)
+    return numbered.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.checks import count_failures
-from feedmart.operators.joins import join_null_safe, lookup_side
+from feedmart.operators.joins import lookup_side
 from feedmart.sources.frames import Record, small_frame
 from feedmart.sources.storage import exists, materialize
 from feedmart.sources.store import Store
@@ -28,8 +28,8 @@ NEEDS = {
     "fct_image_detections": ("fct_messages",),
 }
 
-MODEL_RESULTS = "model string, status string, row_count bigint, failed_assertions bigint"
-ASSERTION_RESULTS = "model string, assertion string, column_name string, failures bigint, passed boolean"
+_MODEL_RESULTS = "model string, status string, row_count bigint, failed_assertions bigint"
+_ASSERTION_RESULTS = "model string, assertion string, column_name string, failures bigint, passed boolean"
 
 
 class BuildFailed(RuntimeError):
@@ -38,34 +38,40 @@ class BuildFailed(RuntimeError):
 
 @dataclass
 class BuildResult:
-    """The outcome of every model (passed, failed or skipped) and of every assertion that was run."""
+    """The assertions that a build has run. A model without any was skipped."""
 
-    models: list[Record] = field(default_factory=list)
     assertions: list[Record] = field(default_factory=list)
 
-    @property
-    def passed(self) -> bool:
-        return self.has_passed(NEEDS)
-
-    def has_passed(self, models: Sequence[str]) -> bool:
-        return {result["model"] for result in self.models if result["status"] == "passed"} >= set(models)
-
-    def add(self, model: str, counts: Sequence[Record]) -> None:
-        failed = sum(count["failures"] > 0 for count in counts)
-        self.assertions += [{**count, "model": model, "passed": count["failures"] == 0} for count in counts]
-        self.models.append(
-            {
-                "model": model,
-                "status": "failed" if failed else "passed",
-                "row_count": counts[0]["row_count"],
-                "failed_assertions": failed,
-            }
-        )
+    def outcome(self, model: str) -> Record:
+        """A model's status (passed, failed or skipped), rows and number of failed assertions."""
+        results = [result for result in self.assertions if result["model"] == model]
+        if not results:
+            return {"model": model, "status": "skipped"}
+        failed = sum(not result["passed"] for result in results)
+        return {
+            "model": model,
+            "status": "failed" if failed else "passed",
+            "row_count": results[0]["row_count"],
+            "failed_assertions": failed,
+        }
+
+    def outcomes(self) -> list[Record]:
+        return [self.outcome(model) for model in NEEDS]
+
+    def has_passed(self, models: Iterable[str] = NEEDS) -> bool:
+        return all(self.outcome(model)["status"] == "passed" for model in models)
+
+    def model_results(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, self.outcomes(), _MODEL_RESULTS)
+
+    def assertion_results(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, self.assertions, _ASSERTION_RESULTS)
 
     def raise_if_failed(self) -> None:
-        failed = [result for result in self.assertions if not result["passed"]]
-        if failed:
-            raise BuildFailed("; ".join("{model}.{column_name} {assertion}: {failures}".format(**r) for r in failed))
+        """Raise BuildFailed, naming the failed assertions, if there are any."""
+        summary = "{model}.{column_name} {assertion}: {failures}"
+        if failed := [summary.format(**result) for result in self.assertions if not result["passed"]]:
+            raise BuildFailed("; ".join(failed))
 
 
 class Models:
@@ -152,7 +158,7 @@ def build_with_quarantine(store: Store, built_at: datetime | None = None) -> Bui
 
     verdicts = staged.select(F.col("id").alias("message_id"), F.col("reason").isNull().alias("is_kept"))
     reason = F.when(F.col("is_kept").isNull(), "no_staged_message").when(~F.col("is_kept"), "message_quarantined")
-    judged = join_null_safe(store.raw_detections.read(), verdicts, ["message_id"], "left")
+    judged = store.raw_detections.read().join(verdicts, "message_id", "left")
     judged = materialize(judged.withColumn("reason", reason).drop("is_kept"))
     store.publish("quarantined_detections", judged.where(F.col("reason").isNotNull()))
 
@@ -161,17 +167,29 @@ def build_with_quarantine(store: Store, built_at: datetime | None = None) -> Bui
 
 
 def _build_and_check(models: Models, gate: bool) -> BuildResult:
-    store, result = models.store, BuildResult()
-    for model, needs in NEEDS.items():
-        if gate and not result.has_passed(needs):
-            result.models.append({"model": model, "status": "skipped"})
-        else:
-            counts = count_failures(models[model], assertions_of(model, models, store.id_scope))
-            result.add(model, [count.asDict() for count in counts.collect()])
-    store.publish("assertion_results", small_frame(store.spark, result.assertions, ASSERTION_RESULTS).coalesce(1))
+    result = BuildResult()
+    if gate:
+        for model, needs in NEEDS.items():
+            if result.has_passed(needs):
+                result.assertions += _check(models, [model])
+    else:
+        result.assertions += _check(models, list(NEEDS))
+    store = models.store
+    store.publish("assertion_results", result.assertion_results(store.spark).coalesce(1))
     return result
 
 
+def _check(models: Models, names: Sequence[str]) -> list[Record]:
+    """Build some models and run all their assertions in one job."""
+    id_scope = models.store.id_scope
+    counts = (
+        count_failures(models[name], assertions_of(name, models, id_scope)).withColumn("model", F.lit(name))
+        for name in names
+    )
+    results = reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("failures") == 0)
+    return [result.asDict() for result in results.collect()]
+
+
 def register_catalog(store: Store, database: str) -> None:
     """Expose the raw tables, the staging view and the marts built so far to SQL clients as a database."""
     spark = store.spark

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import join_null_safe
+from feedmart.operators.joins import join_within
 from feedmart.plans.build import BuildResult, build_warehouse
 from feedmart.plans.collect import collect_media, collect_messages, visits_on
 from feedmart.plans.enrich import EnrichmentResult, enrich_images
@@ -76,7 +76,7 @@ def channel_summary(run: DailyResult, store: Store) -> DataFrame:
         F.col("id").alias("message_id"), "channel", "media", has_content().alias("is_fact")
     )
     return (
-        join_null_safe(messages, per_message, key, "left")
+        join_within(messages, per_message, "message_id", store.id_scope, "left")
         .fillna(0, counters)
         .groupBy("channel")
         .agg(

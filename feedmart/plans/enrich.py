@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import instant
-from feedmart.operators.joins import join_null_safe, lookup_side
+from feedmart.operators.joins import join_within, lookup_side
 from feedmart.sources.media_lake import MediaSource
 from feedmart.sources.storage import materialize, materialize_with
 from feedmart.sources.store import Store
@@ -20,6 +21,8 @@ from feedmart.vision.lookup import locate_images, pending_messages
 
 ATTEMPTS = "message_id bigint, attempts int, status string, image_path string, detections bigint"
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class EnrichmentResult:
@@ -60,12 +63,15 @@ def enrich_with_log(
 ) -> EnrichmentResult:
     """`enrich_images`, but images known to show nothing are not tried again, and attempts are logged."""
     log, key = attempt_log(store), _message_key(store)
-    earlier = log.read().select(*key, F.col("attempts").alias("tried"), F.col("status").alias("last_status"))
-    worth_trying = join_null_safe(_pending(store), earlier.where(F.col("last_status") == "empty"), key, "left_anti")
+    earlier = log.read()
+    known_empty = earlier.where(F.col("status") == "empty")
+    worth_trying = join_within(_pending(store), known_empty, "message_id", store.id_scope, "left_anti")
     outcomes, counts = _label(worth_trying, store, media, detector)
-    attempts = outcomes.groupBy(*key, "status", "image_path").agg(F.count("object_class").alias("detections"))
-    # The log goes first. After a stop between the two writes the message is still pending and is tried again.
-    log.merge(join_null_safe(attempts, earlier, key, "left").withColumn("attempts", F.coalesce("tried", F.lit(0)) + 1))
+
+    tried = outcomes.groupBy(*key, "status", "image_path").agg(F.count("object_class").alias("detections"))
+    entries = join_within(tried, earlier.select(*key, "attempts"), "message_id", store.id_scope, "left")
+    # The log goes first: after a stop between the two writes, a message is still pending and is tried again.
+    log.merge(entries.withColumn("attempts", F.zeroifnull("attempts") + 1))
     return _store_detections(outcomes, counts, store, detected_at)
 
 
@@ -111,4 +117,6 @@ def _store_detections(
     rows = outcomes.dropna(subset="object_class").select(*key).distinct()
     stamped = rows.withColumn("detected_at", instant(detected_at))
     inserted = store.raw_detections.append_absent(stamped, key, together=_message_key(store))
-    return EnrichmentResult(outcomes, inserted, {**counts, "inserted": inserted.count()})
+    counts = {**counts, "inserted": inserted.row_count}
+    _logger.info("stored detections in %s: %s", store.raw_detections.path, counts)
+    return EnrichmentResult(outcomes, inserted.rows, counts)

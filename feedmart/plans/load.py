@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -23,6 +24,8 @@ SIGHTINGS = (
     "message string, from_id bigint, chat_id bigint, media boolean"
 )
 
+_logger = logging.getLogger(__name__)
+
 
 def rejected_files(store: Store) -> Table:
     """Every lake file that a job has ever rejected, with the reason."""
@@ -79,7 +82,9 @@ def load_files(
     winners = first_per_group(snapshot_messages(parsed, *precedence), key, [*precedence, "file_path", "element_no"])
     rows = winners.withColumn("loaded_at", instant(loaded_at)).select(store.raw_messages.columns)
     inserted = store.raw_messages.append_absent(rows, key)
-    return LoadResult(parsed, inserted, {**counts, "inserted": inserted.count()})
+    counts["inserted"] = inserted.row_count
+    _logger.info("loaded messages into %s: %s", store.raw_messages.path, counts)
+    return LoadResult(parsed, inserted.rows, counts)
 
 
 def account_for_files(load: LoadResult, store: Store) -> DataFrame:
@@ -111,8 +116,10 @@ def compact_days(
     lake: MessageLake, store: Store, first: date | None = None, last: date | None = None
 ) -> dict[str, int]:
     """Copy a range of scrape days into the typed table `message_sightings`, replacing only those days."""
-    parsed, counts = _parse_and_reject(lake.read(lake.days(first, last)), store)
-    sightings(store).replace_partitions(snapshot_messages(parsed), "scrape_date")
+    days = lake.days(first, last)
+    parsed, counts = _parse_and_reject(lake.read(days), store)
+    filled = parsed.where(F.array_size("messages") > 0).agg(F.collect_set("scrape_date")).first()[0]
+    sightings(store).replace_days(snapshot_messages(parsed), "scrape_date", emptied=set(days) - set(filled))
     return counts
 
 
@@ -129,5 +136,6 @@ def _parse_and_reject(files: DataFrame, store: Store) -> tuple[DataFrame, dict[s
         offered=F.coalesce(F.sum(F.array_size("messages")), F.lit(0)),
     )
     if counts["rejected"]:
-        rejected_files(store).append_absent(rejected_snapshots(parsed), ["path", "reason"])
+        known = rejected_files(store)
+        known.append(rejected_snapshots(parsed).subtract(known.read()))
     return parsed, counts

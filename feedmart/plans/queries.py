@@ -18,7 +18,7 @@ from feedmart.sources.feed import MESSAGE_CAP
 from feedmart.sources.media_lake import MediaArchive, MediaLake
 from feedmart.sources.message_lake import MessageLake
 from feedmart.sources.snapshots import MESSAGE_FIELDS, parse_snapshots, snapshot_messages
-from feedmart.sources.storage import materialize, scratch_folder
+from feedmart.sources.storage import scratch_folder
 from feedmart.sources.store import Store
 from feedmart.vision.detectors import colour_detector
 
@@ -27,7 +27,7 @@ def collect_channel_snapshots(spark: SparkSession, data_dir: str, cap: int = MES
     """Land the feed as JSON snapshots, and return their elements as read back."""
     lake = MessageLake(spark, scratch_folder(spark, "messages"))
     collect.collect_messages(read_input(spark, data_dir, "channel_feed"), lake, cap)
-    elements = snapshot_messages(materialize(parse_snapshots(lake.read(lake.days()))))
+    elements = snapshot_messages(parse_snapshots(lake.read(lake.days())))
     return elements.select("scrape_date", "channel", "element_no", *MESSAGE_FIELDS)
 
 
@@ -63,7 +63,8 @@ def load_by_channel_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake into a table keyed by channel and id, and return the added rows."""
     messages = read_input(spark, data_dir, "raw_messages")
     store = Store(spark, scratch_folder(spark, "store"), ids_per_channel=True, messages=messages)
-    return load.load_days(scratch_lake(spark, data_dir), store).inserted.drop("loaded_at")
+    load.load_days(scratch_lake(spark, data_dir), store)
+    return store.raw_messages.read_added().drop("loaded_at")
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +99,11 @@ def retry_failed_images(
 def append_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the selected candidate boxes, and return the whole detection table with the new rows marked."""
     store = scratch_store(spark, data_dir, "raw_detections")
-    before = store.raw_detections.read()
-    result = enrich.append_boxes(
+    before = store.raw_detections.read().withColumn("is_new", F.lit(False))
+    enrich.append_boxes(
         store, read_input(spark, data_dir, "detector_boxes"), read_input(spark, data_dir, "detector_classes")
     )
-    return before.withColumn("is_new", F.lit(False)).unionByName(result.inserted.withColumn("is_new", F.lit(True)))
+    return before.unionByName(store.raw_detections.read_added().withColumn("is_new", F.lit(True)))
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 9)) -> DataFrame:

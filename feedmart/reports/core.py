@@ -34,6 +34,14 @@ def top_products(detections: DataFrame, limit: int = DEFAULT_PRODUCT_LIMIT) -> D
     return top_overall(counts, [F.desc("mentions"), "product"], limit)
 
 
+def channel_messages(messages: DataFrame, channel: str, must_exist: bool = False) -> DataFrame:
+    """The messages stored under exactly this name. If there are none and it `must_exist`, that is an error."""
+    posts = messages.where(F.col("channel") == channel)
+    if must_exist and posts.isEmpty():
+        raise ChannelNotFound(f"channel {channel!r} has no messages")
+    return posts
+
+
 def channel_activity(
     messages: DataFrame, channel: str, grain: str = "day", must_exist: bool = False
 ) -> DataFrame:
@@ -44,9 +52,7 @@ def channel_activity(
     """
     if grain not in ACTIVITY_GRAINS:
         raise ValueError(f"the grain must be one of {ACTIVITY_GRAINS}, not {grain!r}")
-    posts = messages.where(F.col("channel") == channel)
-    if must_exist and posts.isEmpty():
-        raise ChannelNotFound(f"channel {channel!r} has no messages")
+    posts = channel_messages(messages, channel, must_exist)
     bucket = utc_midnight("date") if grain == "day" else F.col("date")
     counts = posts.groupBy(bucket.alias("date")).agg(F.count("*").alias("messages"))
     return counts.withColumn("date", utc_midnight("date")).orderBy(F.asc_nulls_last("date"))

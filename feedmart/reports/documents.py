@@ -35,6 +35,11 @@ def activity_documents(messages: DataFrame) -> DataFrame:
     return daily.groupBy("channel").agg(points.alias("points"))
 
 
+def activity_document(messages: DataFrame, channel: str) -> DataFrame:
+    """The activity document of one channel. Raises ChannelNotFound if it has no messages."""
+    return activity_documents(core.channel_messages(messages, channel, must_exist=True))
+
+
 def search_document(
     messages: DataFrame, keyword: str, limit: int = core.DEFAULT_SEARCH_LIMIT, literal: bool = False
 ) -> DataFrame:

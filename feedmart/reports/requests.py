@@ -77,9 +77,8 @@ def answer_searches(requests: DataFrame, messages: DataFrame) -> DataFrame:
         .withColumn("needle", patterns.longest_literal(pattern))
         .withColumn("regex", F.when(~patterns.is_substring_search(pattern), patterns.pattern_regex(pattern)))
     )
-    text = F.lower("text")
-    candidates = containing(core.search_results(messages), text, index).join(index, "needle")
-    matches = candidates.where(F.col("regex").isNull() | F.rlike(text, "regex"))
+    candidates = containing(core.search_results(messages), "text", index).join(index, "needle")
+    matches = candidates.where(F.col("regex").isNull() | F.rlike(F.lower("text"), "regex"))
     best = top_per_group(matches, ["pattern"], core.search_order(), core.LIMIT_BOUNDS[1])
     answer = ("place", "message_id", "channel", "text", "date")
     return (

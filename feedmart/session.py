@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,17 +35,40 @@ STARTUP_SETTINGS = {
     ),
 }
 
+# Their defaults, 200 and 10,000, suit a cluster. On a single machine they follow the number of cores.
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on the machine of the application."""
     return spark.sparkContext.master.startswith("local")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks for work whose size Spark cannot see. A cluster may not have scaled up yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the actions inside the block, unless it has one already."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Opening a dataset, lake or store does this by itself."""
     preferred = dict(PREFERRED_SETTINGS)
     if is_single_machine(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred |= dict.fromkeys((_SHUFFLE_PARTITIONS, _LISTING_TASKS), str(parallelism(spark)))
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -16,10 +16,11 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.session import parallelism
 from feedmart.sources import storage
 from feedmart.sources.frames import Record, map_records, small_frame
 
-_UNFINISHED = "_temporary"
+_DRAFT_PREFIX = ".feedmart-draft-"
 _ENTRY = "path string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -53,9 +54,9 @@ class Folder:
         if not self._has_folders:
             self._put(target, content)
             return
-        draft = self._resolve(f"{_UNFINISHED}/{uuid.uuid4().hex}")
-        for file in (draft, target):
-            self._filesystem.create_dir(posixpath.dirname(file))
+        folder = posixpath.dirname(target)
+        draft = f"{folder}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
+        self._filesystem.create_dir(folder)
         self._put(draft, content)
         try:
             self._filesystem.move(draft, target)
@@ -68,9 +69,9 @@ class Folder:
         selector = arrow_fs.FileSelector(self._resolve(folder), allow_not_found=True, recursive=recursive)
         for info in self._filesystem.get_file_info(selector):
             path = info.path[len(self._base) :].lstrip("/")
-            if info.is_file:
+            if info.is_file and not info.base_name.startswith(_DRAFT_PREFIX):
                 yield {"path": path, "size_bytes": info.size, "modified_at": info.mtime, "is_folder": False}
-            elif info.type == arrow_fs.FileType.Directory and not recursive and path != _UNFINISHED:
+            elif info.type == arrow_fs.FileType.Directory and not recursive:
                 yield {"path": path, "is_folder": True}
 
     def _put(self, file: str, content: bytes) -> None:
@@ -128,7 +129,7 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
                 yield record
 
     # Paths weigh next to nothing, so Spark would otherwise leave all the reading to a few tasks.
-    spread = paths.select("path").repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+    spread = paths.select("path").repartition(parallelism(paths.sparkSession), "path")
     return map_records(spread, read, "path string, content binary", batch_size=32)
 
 
@@ -148,5 +149,5 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), l
 
     entries = small_frame(spark, ({"path": folder, "is_folder": True} for folder in folders), _ENTRY)
     for _ in range(levels):
-        entries = descend(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = descend(entries, recursive=False).repartition(parallelism(spark), "path")
     return descend(entries, recursive=True).drop("is_folder")

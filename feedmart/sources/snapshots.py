@@ -116,8 +116,10 @@ def validate_snapshots(files: DataFrame) -> DataFrame:
 def snapshot_messages(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per element of the accepted files, with its origin and any `carried` columns of its file."""
     origin = ["scrape_date", "channel", *carried]
-    elements = parsed.select("path", *origin, F.posexplode("messages").alias("element_no", "element"))
-    return elements.select(F.col("path").alias("file_path"), "element_no", *origin, "element.*")
+    # A plain explode would make Spark add a filter that parses every file a second time.
+    elements = parsed.select("path", *origin, F.posexplode_outer("messages").alias("element_no", "element"))
+    accepted = elements.dropna(subset="element_no")
+    return accepted.select(F.col("path").alias("file_path"), "element_no", *origin, "element.*")
 
 
 def rejected_snapshots(parsed: DataFrame) -> DataFrame:

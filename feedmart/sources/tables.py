@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmart.operators.joins import absent_from, join_null_safe
+from feedmart.operators.joins import absent_from, broadcast_if_small, join_null_safe
 from feedmart.operators.ranking import first_per_group
 from feedmart.sources import storage
 from feedmart.sources.frames import empty_frame
@@ -24,6 +25,13 @@ def _column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
+class Appended(NamedTuple):
+    """The rows that an append added, and their number."""
+
+    rows: DataFrame
+    row_count: int
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files that any Spark reader can open.
@@ -54,11 +62,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored at the time of the call; none if the table does not exist."""
-        if storage.exists(self.spark, self.path):
-            rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
-        else:
-            rows = empty_frame(self.spark, self.schema)
-        return rows if self.history is None else self.history.select(self.columns).unionByName(rows)
+        added = self.read_added()
+        return added if self.history is None else self.history.select(self.columns).unionByName(added)
+
+    def read_added(self) -> DataFrame:
+        """The stored rows without the `history`."""
+        if not storage.exists(self.spark, self.path):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
 
     def stream(self) -> DataFrame:
         """The rows appended to the folder, as a stream."""
@@ -70,15 +81,17 @@ class Table:
         """Add rows, creating the table if absent."""
         rows.select(self.columns).write.mode("append").parquet(self.path)
 
-    def append_absent(self, rows: DataFrame, key: Sequence[str], together: Sequence[str] = ()) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them. `rows` must be unique on the key.
+    def append_absent(self, rows: DataFrame, key: Sequence[str], together: Sequence[str] = ()) -> Appended:
+        """Add the rows whose key is not stored yet. `rows` must be unique on the key.
 
         A stop while files are being committed can leave only some of them, and a rerun adds the rest.
         Rows that agree in the `together` columns share a file, so they appear all at once or not at all.
         """
-        fresh = storage.materialize(absent_from(rows, self.read(), key))
-        self.append(fresh.repartition(*together) if together else fresh)
-        return fresh
+        fresh = absent_from(rows, self.read(), key)
+        arranged = fresh.repartition(*together) if together else fresh
+        written = Observation()
+        self.append(arranged.observe(written, F.count("*").alias("rows")))
+        return Appended(fresh, written.get["rows"])
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch in a partition of its own, so that a replay replaces the first attempt."""
@@ -89,10 +102,13 @@ class Table:
         rows.select(self.columns).write.mode("overwrite").parquet(self.path)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, *partition_by: str) -> None:
-        """Replace the partitions that occur in `rows` and leave the others alone."""
-        writer = rows.select(self.columns).hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    def replace_days(self, rows: DataFrame, column: str, emptied: Iterable[date] = ()) -> None:
+        """In a table partitioned by a date, replace the days in `rows`, clear those `emptied`, keep the rest."""
+        writer = rows.select(self.columns).hint("rebalance", column).write.partitionBy(column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for day in emptied:
+            nothing = empty_frame(self.spark, self.schema).drop(column)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={day}")
 
 
 class _Commit(NamedTuple):
@@ -197,5 +213,6 @@ class VersionedTable:
         return self._apply(base, changes)
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
+        changed_keys = broadcast_if_small(changes.select(*self.key))
+        untouched = join_null_safe(base, changed_keys, self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(self.columns))

@@ -70,7 +70,7 @@ def start_keyword_alerts(
     key = ["keyword", "channel", "id"]
 
     def alert(sightings: DataFrame, _: int) -> None:
-        matches = containing(sightings, F.lower("message"), keywords).withColumnRenamed("needle", "keyword")
+        matches = containing(sightings, "message", keywords).withColumnRenamed("needle", "keyword")
         keyword_alerts(store).append_absent(first_per_group(matches, key, ["alerted_at"]), key)
 
     texts = feed.select("channel", "id", F.col("scraped_at").alias("alerted_at"), "message")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.reports.requests import searched_keywords
-from feedmart.schemas import RAW_MESSAGES
 from feedmart.sources.dataset import read_input, scratch_store
 from feedmart.sources.message_lake import MessageLake
 from feedmart.sources.storage import scratch_folder
@@ -38,7 +37,7 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str, parts: int = 2) -> Da
     for files in _deliveries(spark, data_dir, "message_files", parts):
         lake.restore(files)
         ingest.ingest_unseen_files(lake, store, arrivals=files)
-    return store.table("raw_messages", RAW_MESSAGES).read().drop("loaded_at")
+    return store.raw_messages.read_added().drop("loaded_at")
 
 
 def stream_image_detection(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:

@@ -5,15 +5,18 @@ Neither bytes nor pixels are ever shuffled: only paths, digests and results leav
 
 from __future__ import annotations
 
+import hashlib
+import math
+import posixpath
 from collections.abc import Callable, Iterator
-from functools import reduce
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.paths import file_name, has_image_ending
+from feedmart.functions.paths import has_image_ending
+from feedmart.session import parallelism, preferring
 from feedmart.sources import storage
 from feedmart.sources.files import Folder
 from feedmart.sources.frames import Record, empty_frame, map_records
@@ -46,24 +49,8 @@ def map_images(
     """
     outcome = f"result {result_type}, error string"
     if decoder:
-        return storage.materialize(_decode_in_tasks(files, make_function, outcome, decoder))
-
-    def run(images: Iterator[Record]) -> Iterator[Record]:
-        function = make_function()
-        for image in images:
-            yield {"digest": image["digest"], **_attempt(function, _rgb_pixels, image)}
-
-    spark = files.sparkSession
-    spool = storage.qualified(spark, storage.scratch_folder(spark, "images"))
-    index = _spool(files, spool)
-    results = [empty_frame(spark, f"digest string, {outcome}")]
-    for shards in _scans(index):
-        images = spark.read.format("image").load([f"{spool}/{shard}" for shard in shards])
-        decoded = images.select(file_name(F.col("image.origin")).alias("digest"), "image.*").drop("origin")
-        results.append(storage.materialize(map_records(decoded, run, f"digest string, {outcome}")))
-    joined = index.join(reduce(DataFrame.unionByName, results), "digest", "left")
-    error = F.when(F.col("image_format").isNull(), _NOT_AN_IMAGE).otherwise(F.col("error"))
-    return joined.select("path", "image_format", "result", error.alias("error"))
+        return _decode_in_tasks(files, make_function, outcome, decoder)
+    return _decode_from_spool(files, make_function, outcome)
 
 
 def _attempt(function: ImageFunction, decode: Callable[[Any], np.ndarray], image: Any) -> Record:
@@ -73,59 +60,67 @@ def _attempt(function: ImageFunction, decode: Callable[[Any], np.ndarray], image
         return {"error": f"{type(error).__name__}: {error}"}
 
 
-def _rgb_pixels(image: Record) -> np.ndarray:
-    """Spark's image rows hold grey, BGR or BGRA bytes, and a negative width if decoding failed."""
-    if image["width"] <= 0:
-        raise ValueError(_NOT_AN_IMAGE)
-    pixels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-    return pixels[..., [0, 0, 0] if image["nChannels"] == 1 else [2, 1, 0]]
-
-
 def _decode_in_tasks(
     files: DataFrame, make_function: Callable[[], ImageFunction], outcome: str, decoder: Decoder
 ) -> DataFrame:
     def run(records: Iterator[Record]) -> Iterator[Record]:
         function = make_function()
         for file in records:
-            content = file["content"] or b""
-            yield {"path": file["path"], "image_format": complete_format(content), **_attempt(function, decoder, content)}
+            content = file.pop("content") or b""
+            yield {**file, "image_format": complete_format(content), **_attempt(function, decoder, content)}
 
-    return map_records(files.select("path", "content"), run, f"path string, image_format string, {outcome}")
+    schema = f"path string, image_format string, {outcome}"
+    return storage.materialize(map_records(files.select("path", "content"), run, schema))
+
+
+def _decode_from_spool(
+    files: DataFrame, make_function: Callable[[], ImageFunction], outcome: str
+) -> DataFrame:
+    def run(images: Iterator[Record]) -> Iterator[Record]:
+        function = make_function()
+        for image in images:
+            digest = posixpath.basename(image["origin"])
+            yield {"digest": digest, **_attempt(function, _rgb_pixels, image)}
+
+    spark, schema = files.sparkSession, f"digest string, {outcome}"
+    spool = storage.qualified(spark, storage.scratch_folder(spark, "images"))
+    index, totals = storage.materialize_with(_spool(files, spool), images=F.count("image_format"))
+    shards = [f"{spool}/{name}" for name in storage.child_names(spark, spool)]
+    scans = min(math.ceil(totals["images"] / MAX_IMAGES_PER_SCAN), len(shards))
+    results = empty_frame(spark, schema)
+    # The image source generates a row converter for every single file, which costs more than it saves.
+    with preferring(spark, "spark.sql.codegen.factoryMode", "NO_CODEGEN"):
+        for scan in range(scans):
+            images = spark.read.format("image").load(shards[scan::scans]).select("image.*")
+            results = results.unionByName(storage.materialize(map_records(images, run, schema)))
+    error = F.when(F.col("image_format").isNull(), _NOT_AN_IMAGE).otherwise(F.col("error"))
+    return index.join(results, "digest", "left").select("path", "image_format", "result", error.alias("error"))
 
 
 def _spool(files: DataFrame, spool: str) -> DataFrame:
-    """Write each complete image once, as `<shard>/<digest>`, and return where every path's content went."""
+    """Write each complete image once, as `<shard>/<digest>`, and give every path's digest and format."""
+    shards = parallelism(files.sparkSession)
 
     def write(records: Iterator[Record]) -> Iterator[Record]:
         folder = Folder(spool)
         for file in records:
-            content, name = file.pop("content"), f"{file['shard']}/{file['digest']}"
-            image_format = complete_format(content)
+            content = file.pop("content") or b""
+            digest, image_format = hashlib.sha256(content).hexdigest(), complete_format(content)
+            name = f"{int(digest, 16) % shards}/{digest}"
             if image_format and not folder.has(name):
                 folder.write(name, content)
-            yield {**file, "image_format": image_format}
+            yield {**file, "digest": digest, "image_format": image_format}
 
-    shards = files.sparkSession.sparkContext.defaultParallelism
-    addressed = (
-        files.select("path", F.coalesce("content", F.lit(b"")).alias("content"))
-        .withColumn("digest", F.sha2("content", 256))
-        .withColumn("shard", F.pmod(F.hash("digest"), shards))
-    )
-    index = "path string, digest string, shard int, image_format string"
-    return storage.materialize(map_records(addressed, write, index))
-
-
-def _scans(index: DataFrame) -> list[list[int]]:
-    """Group the shards that hold any image into scans of bounded size."""
-    scans: list[list[int]] = []
-    room = 0
-    for shard, images in index.dropna(subset="image_format").groupBy("shard").count().collect():
-        if images > room:
-            scans.append([])
-            room = MAX_IMAGES_PER_SCAN
-        scans[-1].append(shard)
-        room -= images
-    return scans
+    schema = "path string, digest string, image_format string"
+    return map_records(files.select("path", "content"), write, schema)
+
+
+def _rgb_pixels(image: Record) -> np.ndarray:
+    """Spark's image rows hold grey, BGR or BGRA bytes, and a negative width if decoding failed."""
+    if image["width"] <= 0:
+        raise ValueError(_NOT_AN_IMAGE)
+    pixels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+    return pixels[..., [0, 0, 0] if image["nChannels"] == 1 else [2, 1, 0]]
 
 
 def image_files(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.paths import photo_ending, photo_endings
 from feedmart.functions.times import file_time_token
-from feedmart.operators.joins import join_null_safe, lookup_side
+from feedmart.operators.joins import join_within, lookup_side
 from feedmart.sources.storage import materialize
 from feedmart.vision.images import image_files
 
@@ -24,32 +24,53 @@ def _own_photo_ending() -> Column:
 
 def pending_messages(messages: DataFrame, detections: DataFrame, id_scope: Sequence[str] = ()) -> DataFrame:
     """The messages with media that have no detection yet."""
-    key = ["message_id", *id_scope]
+    labelled = detections.select("message_id", *id_scope).distinct()
     media = messages.where("media").select(F.col("id").alias("message_id"), "channel", "date", "file_path")
-    return join_null_safe(media, detections.select(*key).distinct(), key, "left_anti")
+    return join_within(media, labelled, "message_id", id_scope, "left_anti")
 
 
-def with_photo_path(messages: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the `photo_path` named after each message; the earliest download if there are several."""
-    photos = (
-        files.select("path", F.explode(photo_endings(F.col("path"))).alias("ending"))
-        .groupBy("ending")
-        .agg(F.min("path").alias("photo_path"))
+def _links(direct: Column, endings: Column) -> Column:
+    """Rows of (`is_direct`, `target`): the terms in which messages point to files and files are reached."""
+
+    def link(is_direct: bool, target: Column) -> Column:
+        return F.struct(F.lit(is_direct).alias("is_direct"), target.alias("target"))
+
+    by_name = F.transform(endings, lambda ending: link(False, ending))
+    return F.inline(F.concat(F.array(link(True, direct)), by_name))
+
+
+def _file_links(files: DataFrame) -> DataFrame:
+    path = F.col("path")
+    return files.select(path, _links(path, photo_endings(path)))
+
+
+def with_image_paths(messages: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the image that each message reaches directly (`direct_path`) and by name (`photo_path`).
+
+    Of several downloads of a photo, the earliest is taken.
+    """
+    index = lookup_side(
+        _file_links(image_files(files)).groupBy("is_direct", "target").agg(F.min("path").alias("path"))
+    )
+    direct = index.where("is_direct").select(F.col("path").alias("direct_path"))
+    named = index.where(~F.col("is_direct")).select("target", F.col("path").alias("photo_path"))
+    return (
+        messages.join(direct, F.col("file_path") == F.col("direct_path"), "left")
+        .join(named, _own_photo_ending() == F.col("target"), "left")
+        .drop("target")
     )
-    return messages.join(lookup_side(photos), _own_photo_ending() == F.col("ending"), "left").drop("ending")
 
 
 def locate_images(pending: DataFrame, files: DataFrame) -> DataFrame:
     """The `image_path` of each pending message and how it was found: direct, name or not_found."""
-    images = lookup_side(image_files(files).select("path"))
-    located = with_photo_path(pending, images).join(images, F.col("file_path") == F.col("path"), "left")
-    found_by = F.when(F.col("path").isNotNull(), "direct").when(F.col("photo_path").isNotNull(), "name")
-    return located.select(
+    direct, named = F.col("direct_path"), F.col("photo_path")
+    found_by = F.when(direct.isNotNull(), "direct").when(named.isNotNull(), "name").otherwise("not_found")
+    return with_image_paths(pending, files).select(
         "message_id",
         "channel",
         file_time_token("date").alias("time_token"),
-        F.coalesce("path", "photo_path").alias("image_path"),
-        found_by.otherwise("not_found").alias("found_by"),
+        F.coalesce(direct, named).alias("image_path"),
+        found_by.alias("found_by"),
     )
 
 
@@ -82,20 +103,14 @@ def reconcile_media(files: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _pointing_messages(files: DataFrame, messages: DataFrame) -> DataFrame:
     """Per `path`, the media messages that reach it. One that does so both ways counts under the name."""
-
-    def link(is_direct: bool, target: Column) -> Column:
-        return F.struct(F.lit(is_direct).alias("is_direct"), target.alias("target"))
-
-    path, file_path, ending = F.col("path"), F.col("file_path"), F.col("ending")
+    file_path, ending = F.col("file_path"), F.col("ending")
     other_file = F.when(~file_path.endswith(ending).eqNullSafe(True), file_path)
     pointers = (
         messages.where("media")
         .withColumn("ending", _own_photo_ending())
-        .select(F.inline(F.array(link(True, other_file), link(False, ending))))
+        .select(_links(other_file, F.array(ending)))
         .groupBy("is_direct", "target")
         .count()
     )
-    by_path = files.select(path, F.lit(True).alias("is_direct"), path.alias("target"))
-    by_name = files.select(path, F.lit(False).alias("is_direct"), F.explode(photo_endings(path)).alias("target"))
-    reached = by_path.unionByName(by_name).join(pointers, ["is_direct", "target"])
+    reached = _file_links(files).join(pointers, ["is_direct", "target"])
     return reached.groupBy("path").agg(F.sum("count").alias("messages"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import instant, utc_day, weekday_from_sunday
-from feedmart.operators.joins import broadcast_if_small, join_null_safe
+from feedmart.operators.joins import broadcast_if_small, join_within
 from feedmart.operators.ordering import number_rows
 
 CHANNEL_KEY = ("channel", "chat_id")
@@ -96,6 +96,7 @@ def fct_image_detections(
 ) -> DataFrame:
     """One row per detection with the keys of its message. Detections of unknown messages get null keys."""
     key = ["message_id", *id_scope]
-    linked = join_null_safe(detections, message_facts.select(*key, "channel_id", "date_id"), key, "left")
+    dimension_keys = message_facts.select(*key, "channel_id", "date_id")
+    linked = join_within(detections, dimension_keys, "message_id", id_scope, "left")
     facts = linked.select(*key, "channel_id", "date_id", "object_class", "confidence")
     return _with_audit_columns(facts, built_at)

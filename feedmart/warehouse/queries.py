@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedmart.plans import build
 from feedmart.sources.dataset import read_input, scratch_store
-from feedmart.sources.frames import small_frame
 from feedmart.sources.storage import scratch_folder
 from feedmart.sources.store import Store
 from feedmart.warehouse import assertions, staging
@@ -48,8 +47,7 @@ def fct_image_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model regardless of failures and report all 24 assertions."""
-    result = build.build_warehouse(_store(spark, data_dir), gate=False)
-    return small_frame(spark, result.assertions, build.ASSERTION_RESULTS)
+    return build.build_warehouse(_store(spark, data_dir), gate=False).assertion_results(spark)
 
 
 def assertion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +65,12 @@ def build_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far a gated build gets on all messages, and on those with a date, chat and channel."""
     messages = read_input(spark, data_dir, "raw_messages")
     detections = read_input(spark, data_dir, "raw_detections")
-    inputs = {"all": messages, "complete": messages.dropna(subset=staging.REQUIRED_COLUMNS)}
-    results = []
-    for name, rows in inputs.items():
+
+    def run(name: str, rows: DataFrame) -> DataFrame:
         store = Store(spark, scratch_folder(spark, "store"), messages=rows, detections=detections)
-        results += [{"build": name, **model} for model in build.build_warehouse(store).models]
-    return small_frame(spark, results, f"build string, {build.MODEL_RESULTS}")
+        return build.build_warehouse(store).model_results(spark).select(F.lit(name).alias("build"), "*")
+
+    return run("all", messages).union(run("complete", messages.dropna(subset=staging.REQUIRED_COLUMNS)))
 
 
 def build_warehouse_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:

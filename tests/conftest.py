@@ -1,6 +1,7 @@
 """Fixtures shared by all tests. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,10 @@ import pytest
 from feedmart.session import start_session
 from feedmart.sources.media_lake import MediaLake
 from feedmart.sources.message_lake import MessageLake
+from feedmart.sources.storage import scratch_scope
 from feedmart.sources.store import Store
+from tests.odd_dataset import write_empty_dataset, write_odd_dataset
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +39,20 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_dataset(spark, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    write_empty_dataset(spark, folder)
+    return folder
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
@@ -50,27 +68,14 @@ def media_lake(spark, tmp_path):
     return MediaLake(spark, str(tmp_path / "media"))
 
 
-@pytest.fixture
-def set_conf(spark):
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(key, value):
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
+@pytest.fixture(autouse=True)
+def own_scratch_space(spark):
+    with scratch_scope(spark):
+        yield
 
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
 
-
-@pytest.fixture
-def as_if_large(set_conf, monkeypatch):
-    """Take the paths meant for big data: many partitions, no broadcast sides, no shipped keyword list."""
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("feedmart.operators.joins.MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr("feedmart.operators.matching.MAX_AUTOMATON_NEEDLES", 0)
+@pytest.fixture(params=["small", "large"])
+def any_size(spark, request):
+    """Run a test twice: as it is, and on the paths that big data would take."""
+    with large_data_paths(spark) if request.param == "large" else nullcontext():
+        yield

@@ -1,28 +1,44 @@
 """Helpers for building small tables and comparing results."""
 
-import inspect
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from importlib import import_module
+from unittest.mock import patch
 
 import duckdb
+from pyarrow import parquet
 
 from feedmart import schemas
 from feedmart.sources.frames import small_frame
 
-QUERY_PACKAGES = ("sources", "plans", "warehouse", "reports", "vision", "analytics", "streaming", "learning")
 
-
-def ready_made_queries():
-    """Every query that needs nothing but a session and a dataset folder, by name."""
-    queries = {}
-    for package in QUERY_PACKAGES:
-        module = import_module(f"feedmart.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            required = [p for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-            if function.__module__ == module.__name__ and not name.startswith("_") and len(required) == 2:
-                queries[name] = function
-    return queries
+@contextmanager
+def settings(spark, changes):
+    """Change session settings inside a block."""
+    earlier = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def large_data_paths(spark):
+    """Act as on big data: keep all partitions, broadcast no measured side and ship no keyword list."""
+    changes = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with (
+        settings(spark, changes),
+        patch("feedmart.operators.joins.MAX_BROADCAST_BYTES", -1),
+        patch("feedmart.operators.matching.MAX_AUTOMATON_NEEDLES", 0),
+    ):
+        yield
 
 
 def at(text):
@@ -68,6 +84,16 @@ def table(spark, name, records):
     return small_frame(spark, records, schemas.INPUT_TABLES[name])
 
 
+def records(data_dir, name):
+    """All rows of a small input table, for working out a result by brute force."""
+    return parquet.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def files_under(folder):
+    """The content of every file below a local folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def tuples(frame, *columns):
     """The rows of a frame in its own order, with times in UTC."""
     return _tuples((frame.select(*columns) if columns else frame).toArrow())
@@ -110,12 +136,14 @@ def _tuples(arrow_table):
 
 
 def _sort_key(row):
-    def comparable(value):
+    def rank(value):
+        if value is None:
+            return 2, 0
         if isinstance(value, float):
-            return math.inf if math.isnan(value) else float(f"{value:.7g}")
-        return 0 if value is None else value
+            return (1, 0) if math.isnan(value) else (0, float(f"{value:.7g}"))
+        return 0, value
 
-    return [(value is None, comparable(value)) for value in row]
+    return [rank(value) for value in row]
 
 
 def _same_value(a, b):
