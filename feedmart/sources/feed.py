@@ -27,8 +27,8 @@ def _check_cap(cap: int) -> None:
 
 def has_attachment() -> Column:
     """Whether a feed row has an attachment of any kind, downloaded or not."""
-    # Naming one small field lets Spark read just that one, and not the bytes of every attachment.
-    return F.col("media.kind").isNotNull() | F.col("media").isNotNull()
+    # A bare null test reads the whole struct. Using one small field lets Spark skip the attachment's bytes.
+    return F.coalesce(F.length("media.kind") >= 0, F.col("media").isNotNull())
 
 
 def distinct_sightings(feed: DataFrame) -> DataFrame:
