@@ -14,18 +14,20 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedmart import schemas
 from feedmart.plans import build, collect, daily, enrich, load, merge
 from feedmart.ready_made import ready_made_queries
-from feedmart.reports import core, documents
+from feedmart.reports import core, documents, requests
 from feedmart.session import start_session
 from feedmart.sources.feed import MESSAGE_CAP
 from feedmart.sources.media_lake import MediaLake, media_manifest
 from feedmart.sources.message_lake import MessageLake
 from feedmart.sources.storage import scratch_scope
 from feedmart.sources.store import Store
-from feedmart.streaming.ingest import ingest_unseen_files
+from feedmart.sources.tables import Table
+from feedmart.streaming import detections, feed, ingest, sessions
 from feedmart.vision.detectors import Detector, FunctionDetector, colour_detector
 from feedmart.vision.network import NetworkDetector
 
@@ -49,6 +51,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--gate": {**_FLAG, "help": "skip the models that depend on a failed one, and fail"},
     "--no-gate": {**_FLAG, "help": "build every model and only report failed assertions"},
     "--quarantine": {**_FLAG, "help": "set aside the rows that would fail assertions"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'; default: stop when caught up"},
+    "--requests": {"required": True, "help": "Parquet log of report requests"},
     "--database": {"required": True, "help": "name of the catalog database"},
     "--limit": {"type": int, "help": "number of results, 1 to 100"},
     "--literal": {**_FLAG, "help": "switch the wildcards off"},
@@ -59,6 +63,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "data_dir": {"help": "folder of the input tables"},
 }
 _STORE = ("--store", "--ids-per-channel")
+_WATCH = (*_STORE, "--every")
 _LAKES = ("--feed", "--message-lake", "--media-lake", "--date", "--cap")
 _DETECTOR = ("--classes", "--network", "--detector")
 
@@ -82,6 +87,10 @@ class Run:
     def feed(self) -> DataFrame:
         return self.spark.read.schema(schemas.CHANNEL_FEED).parquet(self.args.feed)
 
+    @property
+    def live_feed(self) -> DataFrame:
+        return Table(self.spark, self.args.feed, schemas.CHANNEL_FEED).stream()
+
     @property
     def messages(self) -> MessageLake:
         return MessageLake(self.spark, self.args.message_lake)
@@ -123,7 +132,7 @@ def _backfill(run: Run) -> Any:
 
 def _ingest(run: Run) -> Any:
     """Load every snapshot that has arrived since the last call."""
-    ingest_unseen_files(run.messages, run.store)
+    ingest.ingest_unseen_files(run.messages, run.store)
     return {"stored": run.store.raw_messages.read().count()}
 
 
@@ -178,6 +187,50 @@ def _register(run: Run) -> Any:
     return [table.name for table in run.spark.catalog.listTables(run.args.database)]
 
 
+def _wait_for(stream: StreamingQuery) -> Any:
+    stream.awaitTermination()
+    return {"batches": sum(progress.numInputRows > 0 for progress in stream.recentProgress)}
+
+
+def _watch_images(run: Run) -> Any:
+    """Label images as they land in the media lake."""
+    return _wait_for(ingest.start_image_detection(run.media.stream(), run.store, run.detector, run.args.every))
+
+
+def _watch_staging(run: Run) -> Any:
+    """Stage or quarantine messages as they are loaded."""
+    return _wait_for(ingest.start_staging(run.store.raw_messages.stream(), run.store, run.args.every))
+
+
+def _watch_sessions(run: Run) -> Any:
+    """Keep the posting sessions current as messages are loaded."""
+    messages = run.store.raw_messages.stream()
+    return _wait_for(sessions.start_posting_sessions(messages, run.store, every=run.args.every))
+
+
+def _watch_products(run: Run) -> Any:
+    """Keep the top products of every sliding week current."""
+    found = run.store.raw_detections.stream()
+    return _wait_for(detections.start_top_products(found, run.store, every=run.args.every))
+
+
+def _watch_facts(run: Run) -> Any:
+    """Join detections to their messages as both are stored."""
+    found, messages = run.store.raw_detections.stream(), run.store.raw_messages.stream()
+    return _wait_for(detections.start_detection_facts(found, messages, run.store, every=run.args.every))
+
+
+def _watch_activity(run: Run) -> Any:
+    """Keep daily message counts current from the feed."""
+    return _wait_for(feed.start_channel_activity(run.live_feed, run.store, run.args.every))
+
+
+def _watch_keywords(run: Run) -> Any:
+    """Raise alerts on the feed for the keywords that people have searched for."""
+    keywords = requests.searched_keywords(run.spark.read.schema(schemas.REPORT_REQUESTS).parquet(run.args.requests))
+    return _wait_for(feed.start_keyword_alerts(run.live_feed, keywords, run.store, run.args.every))
+
+
 def _document(document: DataFrame) -> Any:
     return json.loads(documents.as_json(document).first().body)
 
@@ -199,6 +252,12 @@ def _search(run: Run) -> Any:
     return _document(documents.search_document(messages, run.args.keyword, limit, run.args.literal))
 
 
+def _publish(run: Run) -> Any:
+    """Write the three reports as JSON files, with an activity document for every channel."""
+    messages, found = run.store.raw_messages.read(), run.store.raw_detections.read()
+    return {"documents": documents.publish_reports(messages, found, run.args.keyword, run.args.out).count()}
+
+
 def _query(run: Run) -> Any:
     """Run a ready-made query on a dataset and write its result to a new Parquet folder."""
     queries = ready_made_queries()
@@ -220,9 +279,17 @@ _COMMANDS: dict[str, tuple[Callable[[Run], Any], Sequence[str]]] = {
     "build": (_build, (*_STORE, "--no-gate", "--quarantine")),
     "refresh": (_refresh, (*_STORE, "--feed")),
     "register": (_register, (*_STORE, "--database")),
+    "watch-images": (_watch_images, (*_WATCH, "--media-lake", *_DETECTOR)),
+    "watch-staging": (_watch_staging, _WATCH),
+    "watch-sessions": (_watch_sessions, _WATCH),
+    "watch-products": (_watch_products, _WATCH),
+    "watch-facts": (_watch_facts, _WATCH),
+    "watch-activity": (_watch_activity, (*_WATCH, "--feed")),
+    "watch-keywords": (_watch_keywords, (*_WATCH, "--feed", "--requests")),
     "top-products": (_top_products, (*_STORE, "--limit")),
     "activity": (_activity, (*_STORE, "channel")),
     "search": (_search, (*_STORE, "keyword", "--limit", "--literal")),
+    "publish": (_publish, (*_STORE, "keyword", "--out")),
     "query": (_query, ("name", "data_dir", "--out")),
 }
 

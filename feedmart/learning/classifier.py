@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.joins import broadcast_if_small
-from feedmart.sources.tables import Table
+from feedmart.sources.tables import VersionedTable
 
 FEATURES = "array<struct<feature: string, weight: double>>"
 
-_VOTES = "feature string, label string, strength double"
 _SMOOTHING = 3
 # Votes are added up as whole numbers, so equal examples get equal sums in whatever order they are added.
 _VOTE_SCALE = 10**12
 
 
+def _saved_votes(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, folder, "feature string, label string, strength double", ["feature"])
+
+
 @dataclass(frozen=True)
 class VoteClassifier:
     """A trained model. The row of `votes` without a feature holds the commonest label, as the fallback."""
@@ -32,23 +35,24 @@ class VoteClassifier:
     votes: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str) -> VoteClassifier:
-        """Learn from `features` and `label`, and save the model at `path` in place of any earlier one."""
+    def train(cls, examples: DataFrame, folder: str) -> VoteClassifier:
+        """Learn from `features` and `label`, and save the model in `folder` as its newest version."""
         every_example = F.struct(F.lit(None).cast("string").alias("feature"), F.lit(1.0).alias("weight"))
         seen = examples.select("label", F.inline(F.concat("features", F.array(every_example))))
+        commonest = F.min_by("label", F.struct(-F.col("count"), "label"))
         share = F.max("count") / (F.sum("count") + _SMOOTHING)
-        votes = (
-            seen.groupBy("feature", "label")
-            .count()
-            .groupBy("feature")
-            .agg(F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"), (share**3).alias("strength"))
-        )
-        return cls(Table(examples.sparkSession, path, _VOTES).replace(votes))
+        counts = seen.groupBy("feature", "label").count()
+        votes = counts.groupBy("feature").agg(commonest.alias("label"), (share**3).alias("strength"))
+        _saved_votes(examples.sparkSession, folder).replace(votes)
+        return cls.load(examples.sparkSession, folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> VoteClassifier:
-        """A model that `train` has saved."""
-        return cls(spark.read.schema(_VOTES).parquet(path))
+    def load(cls, spark: SparkSession, folder: str) -> VoteClassifier:
+        """The newest model that `train` has saved in a folder."""
+        saved = _saved_votes(spark, folder)
+        if saved.version() is None:
+            raise FileNotFoundError(f"no model has been saved in {folder}")
+        return cls(saved.read())
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace `features` by the `predicted` label. The other columns must identify each example."""

@@ -43,9 +43,11 @@ def text_examples(messages: DataFrame) -> DataFrame:
 def photo_examples(messages: DataFrame, media: MediaSource, decoder: Decoder | None = None) -> DataFrame:
     """The media messages whose photo can be decoded, with the shares of its colours as `features`."""
     located = with_image_paths(messages.where("media"), media.files()).dropna(subset="photo_path")
-    photos = materialize(located.select(F.col("id").alias("message_id"), "date", F.col("photo_path").alias("path")))
-    described = map_images(media.contents(photos.select("path").distinct()), lambda: _colour_shares, FEATURES, decoder)
-    features = described.where(F.col("error").isNull()).select("path", F.col("result").alias("features"))
+    photos = located.select(F.col("id").alias("message_id"), "date", F.col("photo_path").alias("path"))
+    photos = materialize(photos)
+    files = media.contents(photos.select("path").distinct())
+    decoded = map_images(files, lambda: _colour_shares, FEATURES, decoder).where(F.col("error").isNull())
+    features = decoded.select("path", F.col("result").alias("features"))
     return photos.join(lookup_side(features), "path").drop("path")
 
 
@@ -65,4 +67,5 @@ def train_and_predict(examples: DataFrame, detections: DataFrame, cut: datetime,
     is_early = F.col("date") < instant(cut)
     model = VoteClassifier.train(examples.where(is_early).join(labels, "message_id"), model_path)
     predictions = model.predict(examples.where(~is_early).drop("date"))
-    return predictions.join(labels, "message_id", "left").select("message_id", F.col("label").alias("actual"), "predicted")
+    compared = predictions.join(labels, "message_id", "left")
+    return compared.select("message_id", F.col("label").alias("actual"), "predicted")

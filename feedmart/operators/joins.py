@@ -16,14 +16,15 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from feedmart.sources.storage import materialize_with
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
+_BYTES_PER_ROW = 64
 _BYTES_PER_VALUE = 16
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that gives the uncompressed size of the columns of `rows`."""
-    size = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
+    """An aggregate that gives the size of `rows` as a hash table in memory."""
+    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -84,13 +84,13 @@ def append_boxes(
 ) -> EnrichmentResult:
     """Select among candidate boxes that a network produced elsewhere, name them and store the new ones.
 
-    Boxes of a class that is not in `classes` are not stored. They are counted as unknown_class and appear
-    in the outcomes with a null `object_class`.
+    Boxes of a class that is not in `classes` are not stored. They are counted as unknown_class, and the
+    table `unknown_class_boxes` lists those of the latest run.
     """
+    is_unknown = F.col("object_class").isNull()
     named = name_boxes(select_boxes(boxes, _message_key(store), limits), classes)
-    outcomes, counts = materialize_with(
-        named, offered=F.count("object_class"), unknown_class=F.count_if(F.col("object_class").isNull())
-    )
+    outcomes, counts = materialize_with(named, offered=F.count_if(~is_unknown), unknown_class=F.count_if(is_unknown))
+    store.publish("unknown_class_boxes", outcomes.where(is_unknown).drop("object_class"))
     return _store_detections(outcomes, counts, store, detected_at)
 
 
@@ -112,7 +112,10 @@ def _label(
 def _store_detections(
     outcomes: DataFrame, counts: dict[str, int], store: Store, detected_at: datetime | None
 ) -> EnrichmentResult:
-    """One stored detection ends a message's wait, so all of a message's detections are stored together."""
+    """Append the detections that are not stored yet, creating the table if absent.
+
+    One stored detection ends a message's wait, so all those of a message are stored together.
+    """
     key = [*_message_key(store), "object_class", "confidence"]
     rows = outcomes.dropna(subset="object_class").select(*key).distinct()
     stamped = rows.withColumn("detected_at", instant(detected_at))

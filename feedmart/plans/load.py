@@ -74,8 +74,8 @@ def load_files(
 ) -> LoadResult:
     """Append the messages of snapshot files whose key is new, and record the files that are rejected.
 
-    Stored rows never change, and a rerun adds nothing. Among elements with one key the first wins: by the
-    files' `precedence` columns, then by path, then by position.
+    The raw table is created if absent. Stored rows never change, and a rerun adds nothing. Among elements
+    with one key the first wins: by the files' `precedence` columns, then by path, then by position.
     """
     key = ["id", *store.id_scope]
     parsed, counts = _parse_and_reject(files, store)
@@ -98,16 +98,15 @@ def account_for_files(load: LoadResult, store: Store) -> DataFrame:
     offers, stored = with_counterparts(offers, store.raw_messages.read(), key)
     owned = offers.join(stored.select(*key, F.col("channel").alias("owner")), key)
     collisions = owned.where(~F.col("channel").eqNullSafe(F.col("owner")))
-    entries = (
-        load.files.select("path", (F.col("status") == "ok").alias("accepted"), F.array_size("messages").alias("offered"))
-        .unionByName(load.inserted.select(F.col("file_path").alias("path"), F.lit(1).alias("inserted")), True)
-        .unionByName(collisions.select(F.col("file_path").alias("path"), F.col("count").alias("collided")), True)
-    )
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("offered", "inserted", "collided"))
+    collided = collisions.groupBy("file_path").agg(F.sum("count").alias("collided"))
+    inserted = load.inserted.groupBy("file_path").agg(F.count("*").alias("inserted"))
+    offered = F.array_size("messages").cast("bigint")
     repeated = F.col("offered") - F.col("inserted") - F.col("collided")
     return (
-        entries.groupBy("path")
-        .agg(F.max("accepted").alias("accepted"), *totals)
+        load.files.withColumns({"accepted": F.col("status") == "ok", "offered": offered})
+        .join(inserted.withColumnRenamed("file_path", "path"), "path", "left")
+        .join(collided.withColumnRenamed("file_path", "path"), "path", "left")
+        .fillna(0, ["offered", "inserted", "collided"])
         .select("path", "accepted", "offered", "inserted", repeated.alias("repeated"), "collided")
     )
 

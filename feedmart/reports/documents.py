@@ -54,21 +54,18 @@ def as_json(documents: DataFrame) -> DataFrame:
     return documents.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("body"))
 
 
-def write_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder of JSON files, one document per line, and return the `body` of each as written."""
-    documents.write.mode("overwrite").options(**_JSON_OPTIONS).json(folder)
-    return documents.sparkSession.read.text(folder).toDF("body")
-
-
 def publish_reports(messages: DataFrame, detections: DataFrame, keyword: str, root: str) -> DataFrame:
-    """Write all three reports, each in the subfolder of its name; returns `report`, `subject` and `body`."""
+    """Replace the three reports under `root`, each a subfolder of JSON files with one document per line.
+
+    Returns the `report`, `subject` and `body` of every document as written.
+    """
 
     def publish(report: str, documents: DataFrame, subject: Column) -> DataFrame:
-        written = write_documents(documents, f"{root}/{report}")
+        documents.write.mode("overwrite").options(**_JSON_OPTIONS).json(f"{root}/{report}")
+        written = messages.sparkSession.read.text(f"{root}/{report}").toDF("body")
         return written.select(F.lit(report).alias("report"), subject.alias("subject"), "body")
 
-    return (
-        publish("top_products", top_products_document(detections), F.lit("all"))
-        .union(publish("channel_activity", activity_documents(messages), F.get_json_object("body", "$.channel")))
-        .union(publish("search_messages", search_document(messages, keyword), F.lit(keyword)))
-    )
+    products = publish("top_products", top_products_document(detections), F.lit("all"))
+    activity = publish("channel_activity", activity_documents(messages), F.get_json_object("body", "$.channel"))
+    search = publish("search_messages", search_document(messages, keyword), F.lit(keyword))
+    return products.union(activity).union(search)

@@ -87,8 +87,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in folders:
-            filesystem, location = _locate(spark, folder)
-            filesystem.delete(location, True)
+            _remove_scratch_folder(spark, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """The qualified path of a new scratch folder, which is removed on leaving."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield qualified(spark, folder)
+    finally:
+        _remove_scratch_folder(spark, folder)
+
+
+def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

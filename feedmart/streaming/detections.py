@@ -70,10 +70,14 @@ def start_detection_facts(
 ) -> StreamingQuery:
     """Join detections to the message loaded at most `max_wait` before them, appending to `settled_facts`.
 
-    Either stream may run ahead of the other, and each may be out of order by `lateness`; the watermarks
-    then bound the state. Stream joins cannot split a hot key by themselves, so the detections of a message
-    are dealt over `salts` keys, under each of which the message's few columns are offered.
+    Either stream may run ahead of the other, and each may be out of order by `lateness`. A match is written
+    at once, an unmatched detection when both streams have moved past it; that also bounds the state.
+
+    Stream joins cannot split a hot key by themselves, so the detections of a message are dealt over `salts`
+    keys, under each of which the message's few columns are offered. Keep that number across restarts.
     """
+    if store.id_scope:
+        raise ValueError("the stream of facts needs a store in which a message is identified by its id alone")
     salt = F.pmod(F.hash("object_class", "confidence"), salts)
     found = detections.withWatermark("detected_at", lateness).withColumn("salt", salt)
     posted = (
@@ -95,5 +99,5 @@ def start_detection_facts(
 def current_facts(detections: DataFrame, store: Store) -> DataFrame:
     """One fact for each of the streamed `detections`; those still waiting for a message are unmatched."""
     settled = settled_facts(store).read()
-    waiting = detections.join(settled, _DETECTION_KEY, "left_anti")
-    return settled.unionByName(waiting.select(*_DETECTION_KEY, F.lit(False).alias("matched")), allowMissingColumns=True)
+    waiting = detections.select(*_DETECTION_KEY).join(settled, _DETECTION_KEY, "left_anti")
+    return settled.unionByName(waiting.withColumn("matched", F.lit(False)), allowMissingColumns=True)

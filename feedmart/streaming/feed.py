@@ -28,18 +28,13 @@ def _first_sightings(feed: DataFrame) -> DataFrame:
     `dropDuplicates` would pick any sighting of that batch. The state holds a few numbers per message and
     has no watermark, as no message is too old to come again.
     """
-    sightings = feed.select(
-        "channel",
-        "id",
-        F.struct(utc_day("date").alias("activity_day"), has_attachment().alias("media")).alias("seen"),
-        "scraped_at",
-        F.current_timestamp().alias("batch_time"),
-    )
+    sightings = feed.withColumn("batch_time", F.current_timestamp())
     state = sightings.groupBy("channel", "id").agg(
-        F.min_by("seen", "scraped_at").alias("seen"),
+        F.min_by(utc_day("date"), "scraped_at").alias("activity_day"),
+        F.min_by(has_attachment(), "scraped_at").alias("media"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
-    return state.where("is_new").select("channel", "seen.*")
+    return state.where("is_new")
 
 
 def start_channel_activity(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

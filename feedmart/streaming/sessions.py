@@ -78,8 +78,12 @@ def _sessions_near(sessions: DataFrame, bursts: DataFrame, pause: int) -> DataFr
         (F.unix_micros(F.min("session_start")) - pause).alias("earliest"),
         (F.unix_micros(F.max("session_end")) + pause).alias("latest"),
     )
-    is_near = (F.unix_micros("session_end") >= F.col("earliest")) & (F.unix_micros("session_start") <= F.col("latest"))
-    return sessions.join(lookup_side(reach), "channel").where(is_near).select(sessions.columns)
+    return (
+        sessions.join(lookup_side(reach), "channel")
+        .where(F.unix_micros("session_end") >= F.col("earliest"))
+        .where(F.unix_micros("session_start") <= F.col("latest"))
+        .select(sessions.columns)
+    )
 
 
 def _with_joint_start(pieces: DataFrame, pause: int) -> DataFrame:

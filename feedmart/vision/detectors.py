@@ -22,7 +22,7 @@ DETECTIONS = "array<struct<object_class: string, confidence: double>>"
 DetectFunction = Callable[[np.ndarray], Iterable[tuple[str, float]]]
 
 _COLOUR_TOLERANCE = 12
-_COMPARISONS_PER_STEP = 1 << 22
+_SHADES_PER_STEP = 8192
 
 
 class Detector(Protocol):
@@ -65,26 +65,28 @@ def colour_detector(classes: DataFrame, decoder: Decoder | None = None) -> Funct
     the square root of the share of such pixels.
     """
     rows = class_list(classes)
-    labels = [row.label for row in rows]
-    colours = np.array([(row.red, row.green, row.blue) for row in rows]).reshape(-1, 3)
-    step = _COMPARISONS_PER_STEP // max(len(labels), 1)
-
-    def load() -> DetectFunction:
-        red, green, blue = np.abs(np.arange(256)[:, None] - colours.T[:, None, :]) <= _COLOUR_TOLERANCE
-
-        def detect(pixels: np.ndarray) -> list[tuple[str, float]]:
-            wide = pixels.astype(np.int32)
-            shades, counts = np.unique(wide[..., 0] << 16 | wide[..., 1] << 8 | wide[..., 2], return_counts=True)
-            shown = np.zeros(len(labels))
-            for start in range(0, len(shades), step):
-                some = shades[start : start + step]
-                shown += counts[start : start + step] @ (red[some >> 16] & green[some >> 8 & 255] & blue[some & 255])
-            confidence = np.sqrt(shown / counts.sum())
-            return [(labels[index], confidence[index]) for index in np.flatnonzero(confidence > MIN_CONFIDENCE)]
-
-        return detect
-
-    return FunctionDetector(load, decoder)
+    palette = _Palette([row.label for row in rows], [(row.red, row.green, row.blue) for row in rows])
+    return FunctionDetector(lambda: palette.detect, decoder)
+
+
+class _Palette:
+    """Looks each distinct shade of an image up in three tables that say which classes a byte value suits."""
+
+    def __init__(self, labels: list[str], colours: list[tuple[int, int, int]]) -> None:
+        self._labels = labels
+        levels = np.array(colours).reshape(-1, 3).T[:, None, :]
+        self._red, self._green, self._blue = np.abs(np.arange(256)[:, None] - levels) <= _COLOUR_TOLERANCE
+
+    def detect(self, pixels: np.ndarray) -> list[tuple[str, float]]:
+        red, green, blue = np.moveaxis(pixels, -1, 0).astype(np.int32)
+        shades, counts = np.unique(red << 16 | green << 8 | blue, return_counts=True)
+        steps = (slice(start, start + _SHADES_PER_STEP) for start in range(0, len(shades), _SHADES_PER_STEP))
+        shown = sum(counts[step] @ self._classes_of(shades[step]) for step in steps)
+        confidence = np.sqrt(shown / red.size)
+        return [(self._labels[index], confidence[index]) for index in np.flatnonzero(confidence > MIN_CONFIDENCE)]
+
+    def _classes_of(self, shades: np.ndarray) -> np.ndarray:
+        return self._red[shades >> 16] & self._green[shades >> 8 & 255] & self._blue[shades & 255]
 
 
 def one_row_per_detection(labelled: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from itertools import count
 
 from tests import pictures
 
-IMAGE_ENDINGS = (".jpg", ".jpeg", ".png", ".webp", ".bmp", ".tif", ".tiff")
-
 # The classes, with their blocks out of 64, in each picture of the odd dataset.
 _SCENES = [{"cup": 16}, {"bottle": 25, "person": 9}, {}]
 _SHOWN = {encode(pictures.scene(**s)): s for s in _SCENES for encode in (pictures.jpeg, pictures.png)}
 
 
+def is_image(path):
+    return path.lower().endswith((".jpg", ".jpeg", ".png", ".webp", ".bmp", ".tif", ".tiff"))
+
+
 def labels(content):
     """The (object_class, confidence, status) rows of a file of the odd dataset."""
     if content not in _SHOWN:
@@ -30,7 +32,7 @@ def pending(messages, detections):
 def enrich(message, files):
     """The (message_id, object_class, confidence, image_path, status) rows of one message."""
     path = message["file_path"]
-    if not (path in files and path.lower().endswith(IMAGE_ENDINGS)):
+    if not (path in files and is_image(path)):
         path = None
         if message["channel"] is not None and message["date"]:
             ending = f"/{message['channel']}/photo_{message['date']:%Y-%m-%d_%H-%M-%S}.jpg"

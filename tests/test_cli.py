@@ -6,7 +6,7 @@ import pytest
 
 from feedmart.cli import main
 from tests import pictures
-from tests.support import sighting, table
+from tests.support import detection, message, sighting, table
 
 
 @pytest.fixture
@@ -49,6 +49,27 @@ def test_a_daily_run_and_its_reports(feedmart):
     assert feedmart("activity --store @store beta") == 1
     assert len(feedmart("search --store @store 50%")["results"]) == 2
     assert len(feedmart("search --store @store 50% --literal")["results"]) == 1
+    assert feedmart("publish --store @store 50% --out @reports") == {"documents": 3}
+
+
+def test_streams_catch_up_and_then_find_nothing_new(spark, feedmart, tmp_path):
+    table(spark, "raw_messages", [message(1)]).write.parquet(f"{tmp_path}/store/raw_messages")
+    table(spark, "raw_detections", [detection(1)]).write.parquet(f"{tmp_path}/store/raw_detections")
+    searches = [{"report": "search_messages", "keyword": "OFF"}]
+    table(spark, "report_requests", searches).write.parquet(f"{tmp_path}/requests")
+    feedmart("collect --feed @feed --message-lake @messages --media-lake @media --date 2025-01-02")
+    outputs = {
+        "watch-images --media-lake @media --classes @classes": "image_labels",
+        "watch-staging": "staged_messages",
+        "watch-sessions": "posting_sessions",
+        "watch-products": "weekly_top_products",
+        "watch-facts": "live_detection_facts",
+        "watch-activity --feed @feed": "live_activity",
+        "watch-keywords --feed @feed --requests @requests": "keyword_alerts",
+    }
+    for command, output in outputs.items():
+        assert [feedmart(f"{command} --store @store")["batches"] for _ in range(2)] == [1, 0]
+        assert not spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/store/{output}").isEmpty()
 
 
 def test_a_ready_made_query(feedmart, data_dir):

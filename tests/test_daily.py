@@ -44,7 +44,11 @@ def test_a_crash_stops_the_later_steps_and_a_restart_finishes(spark, message_lak
     def run():
         return daily.run_day(date(2025, 1, 2), feed, message_lake, media_lake, store, detector)
 
-    tables_before = {"load_day": [], "enrich_images": ["raw_messages"], "build_warehouse": ["raw_detections", "raw_messages"]}
+    tables_before = {
+        "load_day": [],
+        "enrich_images": ["raw_messages"],
+        "build_warehouse": ["raw_detections", "raw_messages"],
+    }
     for step, tables in tables_before.items():
         with patch.object(daily, step, side_effect=OSError), pytest.raises(OSError):
             run()

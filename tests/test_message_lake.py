@@ -32,8 +32,9 @@ STATUSES = {
         *(f'[{{"id": 1, "date": {day}}}]' for day in ('"soon"', '"2025-02-30T00:00:00Z"', 20250101, '""', "{}")),
     ],
     "bad_field": [
-        f'[{{"id": 1, "date": null, {field}}}]'
-        for field in ('"message": 5', '"message": []', '"from_id": "5"', '"chat_id": 1.5', '"media": "true"', '"media": 1')
+        json.dumps([{"id": 1, "date": None, key: value}])
+        for key, wrong in {"message": [5, []], "from_id": ["5"], "chat_id": [1.5], "media": ["true", 1]}.items()
+        for value in wrong
     ],
 }
 

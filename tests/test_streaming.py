@@ -16,7 +16,17 @@ from feedmart.streaming import detections, ingest, sessions
 from feedmart.streaming.queries import stream_image_detection
 from feedmart.streaming.runner import replay
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, at, detection, message, records, sorted_tuples, table, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    detection,
+    message,
+    records,
+    sorted_tuples,
+    table,
+    tuples,
+)
 
 STREAMS = {name: query for name, query in ready_made_queries().items() if name.startswith("stream_")}
 
@@ -54,7 +64,7 @@ def test_a_replayed_batch_loses_and_repeats_nothing(spark, odd_dir, crash_after_
 
 
 def test_every_image_is_labelled_once(spark, odd_dir, crash_after_second_batch):
-    images = [row for row in records(odd_dir, "media_files") if row["path"].lower().endswith(brute_force.IMAGE_ENDINGS)]
+    images = [row for row in records(odd_dir, "media_files") if brute_force.is_image(row["path"])]
     expected = [(row["path"], *label) for row in images for label in brute_force.labels(row["content"])]
     assert_same_rows(tuples(stream_image_detection(spark, odd_dir, parts=3)), expected)
 

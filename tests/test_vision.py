@@ -59,7 +59,7 @@ def test_the_sample_images_decode_unless_they_are_damaged(spark, data_dir):
         is_bmp = content.startswith(b"BM") and int.from_bytes(content[2:6], "little") == len(content)
         return is_bmp or content.endswith((b"\xff\xd9", b"IEND\xaeB`\x82"))
 
-    images = [row for row in records(data_dir, "media_files") if row["path"].lower().endswith(brute_force.IMAGE_ENDINGS)]
+    images = [row for row in records(data_dir, "media_files") if brute_force.is_image(row["path"])]
     expected = [(row["path"], "ok" if is_whole(row["content"]) else "error") for row in images]
     assert_same_rows(tuples(decode_images(spark, data_dir), "path", "status"), expected)
 
