@@ -12,14 +12,10 @@ IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "webp", "bmp", "tif", "tiff")
 
 MAX_NAME_BYTES = 200
 
-# Characters that a file system or Hadoop refuses in a name, with their spelling on disk.
-_ESCAPES = (("/", "%2F"), (":", "%3A"), ("\0", "%00"))
-# Stands for nothing. One shields a leading dot or underscore, which would hide a file from Spark;
-# two are the empty name.
-_FILLER = "%FF"
-# Continues an overlong name in a subfolder.
-_FOLD = "%FE/%FF"
-_AMBIGUOUS_PERCENT = "%(?=25|2F|3A|00|FE|FF)"
+# Names that are empty, hidden from Spark, refused by Hadoop or a file system, or look escaped already.
+_AWKWARD_NAME = r"\A\z|\A[._]|[/:\x00]|%%"
+_ESCAPED = "%%"
+_FOLD = "%%/%%"
 
 
 def file_name(path: Column) -> Column:
@@ -65,24 +61,24 @@ def is_usable_name(name: Column) -> Column:
     return ~name.rlike(r"\A\.*\z|[/\x00]") & (F.octet_length(name) <= MAX_NAME_BYTES)
 
 
-def escape_name(name: Column) -> Column:
-    """Spell any name so that it can be stored and Spark can find it. Ordinary names stay as they are."""
-    escaped = F.regexp_replace(name, _AMBIGUOUS_PERCENT, "%25")
-    for character, code in _ESCAPES:
-        escaped = F.replace(escaped, F.lit(character), F.lit(code))
-    escaped = F.when(name == "", _FILLER * 2).otherwise(F.regexp_replace(escaped, r"\A(?=[._])", _FILLER))
-    folded = F.regexp_replace(escaped, rf"(?s)\G.{{{MAX_NAME_BYTES // 4}}}(?=.{{8}})", f"$0{_FOLD}")
-    return F.when(F.octet_length(escaped) > MAX_NAME_BYTES, folded).otherwise(escaped)
+def escape_name(name: Column, ascii_only: bool = False) -> Column:
+    """Spell any name so that it can be stored and Spark can find it.
+
+    Ordinary names stay as they are. Others are marked and URL-encoded, and continue in subfolders if long.
+    """
+    awkward = rf"{_AWKWARD_NAME}|\P{{ASCII}}" if ascii_only else _AWKWARD_NAME
+    is_ordinary = ~name.rlike(awkward) & (F.octet_length(name) <= MAX_NAME_BYTES)
+    # The look-ahead keeps a file extension in one piece.
+    folded = F.regexp_replace(F.url_encode(name), rf"\G.{{{MAX_NAME_BYTES}}}(?=.{{8}})", f"$0{_FOLD}")
+    return F.when(is_ordinary, name).otherwise(F.concat(F.lit(_ESCAPED), folded))
 
 
 def unfold_path(path: Column) -> Column:
-    """A stored path with overlong names joined again and shields removed, but still escaped otherwise."""
-    return F.replace(F.replace(path, F.lit(_FOLD)), F.lit(f"/{_FILLER}"), F.lit("/"))
+    """Join the pieces of long escaped names again, so that every remaining '/' separates two names."""
+    return F.replace(path, F.lit(_FOLD))
 
 
 def unescape_name(name: Column) -> Column:
-    """The inverse of `escape_name`. It also undoes a whole path of escaped names."""
-    name = F.replace(unfold_path(name), F.lit(_FILLER))
-    for character, code in (*_ESCAPES, ("%", "%25")):
-        name = F.replace(name, F.lit(code), F.lit(character))
-    return name
+    """The inverse of `escape_name`."""
+    encoded = F.substr(unfold_path(name), F.lit(len(_ESCAPED) + 1))
+    return F.coalesce(F.when(name.startswith(_ESCAPED), F.try_url_decode(encoded)), name)

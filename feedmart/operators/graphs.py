@@ -5,15 +5,11 @@ Every iteration is saved to scratch space, so plans stay short and a lost execut
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.joins import broadcast_if_small, lookup_side, total_bytes
-from feedmart.sources.storage import materialize, materialize_with
-
-_LEVELS_PER_TABLE = 8
+from feedmart.sources.storage import materialize, materialize_with, scratch_table
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -49,21 +45,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `node` reachable from the distinct start nodes, at any depth, with the fewest `hops` needed."""
-    level = starts.select("node", F.lit(0).alias("hops"))
-    reached = level.limit(0)
-    for hops in count(1):
-        level, totals = materialize_with(level, size=total_bytes(level))
-        if totals["size"] == 0:
-            return reached
-        reached = reached.unionByName(level)
-        if hops % _LEVELS_PER_TABLE == 0:
-            reached = materialize(reached)
-        frontier = broadcast_if_small(level.select(F.col("node").alias("source")), totals["size"])
-        level = (
-            edges.join(frontier, "source", "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min(F.lit(hops)).alias("hops"))
-            .join(reached, "node", "left_anti")
+    hops = F.col("hops")
+    reached = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("is_new"))
+    while True:
+        reached, totals = materialize_with(reached, new_bytes=total_bytes(reached, only=F.col("is_new")))
+        if not totals["new_bytes"]:
+            return reached.drop("is_new")
+        frontier = broadcast_if_small(reached.where("is_new"), totals["new_bytes"])
+        onward = edges.join(frontier, F.col("source") == F.col("node")).select("target", hops + 1, "is_new")
+        reached = (
+            reached.withColumn("is_new", F.lit(False))
+            .union(onward)
+            .groupBy("node")
+            .agg(F.min(hops).alias("hops"), F.bool_and("is_new").alias("is_new"))
         )
 
 
@@ -81,7 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _downward(links: DataFrame) -> DataFrame:
     oriented = links.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
-    return materialize(oriented.where(F.col("high") != F.col("low")).distinct())
+    # A checkpoint would inherit the plan's size estimate, which every self-join squares.
+    return scratch_table(oriented.where(F.col("high") != F.col("low")).distinct())
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -22,15 +22,15 @@ _BYTES_PER_ROW = 64
 _BYTES_PER_VALUE = 16
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that gives the size of `rows` as a hash table in memory."""
+def total_bytes(rows: DataFrame, only: Column | None = None) -> Column:
+    """An aggregate that gives the size of all `rows`, or `only` of some, as a hash table in memory."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+    return F.zeroifnull(F.sum(size if only is None else F.when(only, size)))
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmart.operators.joins import join_null_safe
-from feedmart.sources.storage import materialize
+from feedmart.sources.storage import materialize, scratch_table
 
 _BLOCK = "_block"
 
@@ -31,7 +31,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut rows into blocks. The borders come from a sample, so the result is saved to pin them."""
         ranged = rows.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id())
-        return cls(materialize(ranged), group, order)
+        return cls(scratch_table(ranged), group, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -100,10 +100,9 @@ def account_for_files(load: LoadResult, store: Store) -> DataFrame:
     collisions = owned.where(~F.col("channel").eqNullSafe(F.col("owner")))
     collided = collisions.groupBy("file_path").agg(F.sum("count").alias("collided"))
     inserted = load.inserted.groupBy("file_path").agg(F.count("*").alias("inserted"))
-    offered = F.array_size("messages").cast("bigint")
     repeated = F.col("offered") - F.col("inserted") - F.col("collided")
     return (
-        load.files.withColumns({"accepted": F.col("status") == "ok", "offered": offered})
+        load.files.withColumns({"accepted": F.col("status") == "ok", "offered": F.col("elements")})
         .join(inserted.withColumnRenamed("file_path", "path"), "path", "left")
         .join(collided.withColumnRenamed("file_path", "path"), "path", "left")
         .fillna(0, ["offered", "inserted", "collided"])
@@ -132,7 +131,7 @@ def _parse_and_reject(files: DataFrame, store: Store) -> tuple[DataFrame, dict[s
         parse_snapshots(files),
         files=F.count("*"),
         rejected=F.count_if(F.col("status") != "ok"),
-        offered=F.coalesce(F.sum(F.array_size("messages")), F.lit(0)),
+        offered=F.zeroifnull(F.sum("elements")),
     )
     if counts["rejected"]:
         known = rejected_files(store)

@@ -26,14 +26,17 @@ def _folder_day(name: str) -> date | None:
         return None
 
 
+def _snapshot_path(channel: Column) -> Column:
+    return F.concat(F.col("scrape_date").cast("string"), F.lit("/"), channel, F.lit(".json"))
+
+
 def _snapshots_among(files: DataFrame) -> DataFrame:
-    named = files.withColumns(snapshot_name(unfold_path(F.col("path"))))
-    return named.where(F.col("channel").isNotNull()).select(
-        unescape_name(F.col("path")).alias("path"),
-        "scrape_date",
-        unescape_name(F.col("channel")).alias("channel"),
-        "modified_at",
-        F.col("content").cast("string"),
+    return (
+        files.withColumns(snapshot_name(unfold_path(F.col("path"))))
+        .where(F.col("channel").isNotNull())
+        .withColumn("channel", unescape_name(F.col("channel")))
+        .withColumns({"path": _snapshot_path(F.col("channel")), "content": F.col("content").cast("string")})
+        .select("path", "scrape_date", "channel", "modified_at", "content")
     )
 
 
@@ -43,6 +46,7 @@ class MessageLake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = storage.qualified(spark, root)
+        self._ascii_only = not storage.takes_unicode_names(spark, root)
 
     def days(self, first: date | None = None, last: date | None = None) -> list[date]:
         """The scrape days that have a folder, oldest first, optionally within inclusive bounds."""
@@ -51,12 +55,16 @@ class MessageLake:
 
     def write(self, messages: DataFrame) -> None:
         """Write flat snapshot messages. Only the files of their own days and channels are replaced."""
-        name = F.concat(escape_name(F.col("channel")), F.lit(".json"))
-        self._put(encode_snapshots(messages), F.concat_ws("/", F.col("scrape_date").cast("string"), name))
+        self._put(encode_snapshots(messages), _snapshot_path(escape_name(F.col("channel"), self._ascii_only)))
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out files given by `path` and text `content`, whether they are valid snapshots or not."""
-        self._put(archive, F.array_join(F.transform(F.split("path", "/"), escape_name), "/"))
+
+        def stored_name(name: Column) -> Column:
+            # Escaped, a bare extension would pass for the snapshot of a channel without a name.
+            return F.when(name == ".json", name).otherwise(escape_name(name, self._ascii_only))
+
+        self._put(archive, F.array_join(F.transform(F.split("path", "/"), stored_name), "/"))
 
     def read(self, days: Sequence[date]) -> DataFrame:
         """The snapshot files in the folders of the given days, which must exist. No other is listed."""

@@ -1,7 +1,7 @@
 """The format of the message lake: `<yyyy-MM-dd>/<channel>.json`, each file one JSON array of messages.
 
-Files are read as VARIANT, because `from_json` cannot tell an absent key from a null, quietly converts
-between types and has no array positions.
+Files are checked as VARIANT, because `from_json` cannot tell an absent key from a null and quietly converts
+between types.
 """
 
 from __future__ import annotations
@@ -59,6 +59,7 @@ def _json_elements(content: Column) -> Column:
         is_whole = F.try_variant_get(document, "$[1]", "bigint") == seal
         return F.when(is_whole, F.try_variant_get(document, "$[0]", _ELEMENTS))
 
+    # Passing the document through a lambda makes Spark parse it once for both of its uses.
     return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
@@ -88,29 +89,38 @@ def _fault_number(element: Column) -> Column:
     )
 
 
+def _messages(elements: Column, content: Column) -> Column:
+    """The values of typed elements, with each text taken from `from_json`.
+
+    VARIANT decodes strings in the JVM's default charset, which garbles them on hosts without a UTF-8 locale.
+    """
+    texts = F.from_json(content, "array<struct<message: string>>")["message"]
+    return F.zip_with(elements["values"], texts, lambda values, text: values.withField("message", text))
+
+
 def parse_snapshots(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by a `status` and, if that is ok, its typed `messages`.
+    """Replace each file's `content` by a `status` and, if that is ok, its number of `elements` and `messages`.
 
     One bad element rejects its whole file, with one of FAULTS as the status. Files without a `channel`
     are not snapshots; they are not parsed and get the status ignored.
     """
-    is_snapshot = F.col("channel").isNotNull()
-    elements = F.col("_elements")
-    fault = F.get(F.lit(list(FAULTS)), F.array_min(F.transform(elements, _fault_number)))
-    status = F.when(~is_snapshot, "ignored").when(elements.isNull(), "not_array").otherwise(fault)
+    content, typed = F.col("content"), F.col("_typed")
+    is_snapshot, is_ok = F.col("channel").isNotNull(), F.col("status") == "ok"
+    fault = F.get(F.lit(list(FAULTS)), F.array_min(F.transform(typed, _fault_number)))
+    status = F.when(~is_snapshot, "ignored").when(typed.isNull(), "not_array").otherwise(fault)
     return (
-        files.withColumn("_elements", F.when(is_snapshot, F.transform(_json_elements(F.col("content")), _typed)))
+        files.withColumn("_typed", F.when(is_snapshot, F.transform(_json_elements(content), _typed)))
         .withColumn("status", F.coalesce(status, F.lit("ok")))
-        .withColumn("messages", F.when(F.col("status") == "ok", elements["values"]))
-        .drop("content", "_elements")
+        .withColumn("elements", F.when(is_ok, F.array_size(typed).cast("bigint")))
+        .withColumn("messages", F.when(is_ok, _messages(typed, content)))
+        .drop("content", "_typed")
     )
 
 
 def validate_snapshots(files: DataFrame) -> DataFrame:
     """For files given by `path` and `content`: whether each can be loaded, why not, and its length."""
     parsed = parse_snapshots(files.withColumns(snapshot_name(F.col("path"))))
-    elements = F.array_size("messages").cast("bigint").alias("elements")
-    return parsed.select("path", "scrape_date", "channel", "status", elements)
+    return parsed.select("path", "scrape_date", "channel", "status", "elements")
 
 
 def snapshot_messages(parsed: DataFrame, *carried: str) -> DataFrame:

@@ -30,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def takes_unicode_names(spark: SparkSession, path: str) -> bool:
+    """Whether Spark can open names outside ASCII there. On local disks that takes a UTF-8 locale."""
+    is_local = qualified(spark, path).startswith("file:")
+    return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     filesystem, location = _locate(spark, path)
@@ -71,7 +77,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    folder = f"{shared_folder(spark).rstrip('/')}/feedmart-{purpose}-{uuid.uuid4().hex}"
+    return _add_to_scope(f"{shared_folder(spark).rstrip('/')}/feedmart-{purpose}-{uuid.uuid4().hex}")
+
+
+def _add_to_scope(folder: str) -> str:
     if (folders := _scope_folders.get()) is not None:
         folders.append(folder)
     return folder
@@ -105,16 +114,21 @@ def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
     filesystem.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from a scratch table.
-
-    Besides cutting the lineage, the table gives later plans column pruning and its true size.
-    """
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute a frame once and continue from a Parquet table, which has column pruning and a known size."""
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a frame once and continue from a checkpoint, which is cheaper to make than a table."""
+    shared_folder(rows.sparkSession)
+    saved = rows.checkpoint()
+    _add_to_scope(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
+
+
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and compute some aggregates over all rows in the same pass."""
     observation = Observation()

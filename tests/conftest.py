@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Cluster hosts often lack a UTF-8 locale, and no result may depend on having one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

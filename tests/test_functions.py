@@ -63,11 +63,13 @@ def test_path_pieces(spark):
     check(spark, paths.photo_endings, endings)
 
 
-def test_any_name_can_be_stored_and_comes_back(spark):
+@pytest.mark.parametrize("ascii_only", [False, True])
+def test_any_name_can_be_stored_and_comes_back(spark, ascii_only):
     random = Random(0)
-    pieces = ["%", "2F", "25", "FF", "FE", "/", ":", ".", "_", "\0", "😀" * 30]
+    pieces = ["%", "%%", "2F", "+", " ", "/", ":", ".", "_", "\0", "😀" * 30]
     names = [*CHANNELS, *UNFILEABLE_CHANNELS, *("".join(random.choices(pieces, k=8)) for _ in range(500))]
-    escaped = apply(spark, paths.escape_name, names)
+    escaped = apply(spark, lambda name: paths.escape_name(name, ascii_only), names)
+    assert "".join(escaped).isascii() == ascii_only
     assert apply(spark, paths.unescape_name, escaped) == names
     for piece in "/".join(escaped).split("/"):
         assert re.fullmatch(r"[^._:\0][^:\0]*", piece)

@@ -16,6 +16,10 @@ from feedmart.warehouse.staging import stage_messages
 from tests.support import at, large_data_paths, settings
 
 QUERIES = ready_made_queries()
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 @pytest.fixture
@@ -66,8 +70,18 @@ def test_message_facts_are_not_shuffled_while_the_channels_fit_in_memory(spark,
 
 def test_a_hot_key_is_split_when_a_lookup_side_is_too_large_to_broadcast(spark, plan):
     rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") < 1000, F.col("id")).otherwise(0))
-    thresholds = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
-    with large_data_paths(spark), settings(spark, {f"spark.sql.adaptive.{name}": "20k" for name in thresholds}):
+    with large_data_paths(spark), settings(spark, SMALL_PARTITIONS):
         joined = rows.join(lookup_side(rows.groupBy("key").count()), "key", "left")
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan(joined)
+
+
+def test_a_message_with_very_many_detections_is_split_in_the_fact_join(spark, plan):
+    keys = ("id AS message_id", "1 AS channel_id", "current_date() AS date_id")
+    found = ("if(id < 1000, id, 0) AS message_id", "'cup' AS object_class", "1 / (id + 1) AS confidence")
+    facts = marts.fct_image_detections(
+        spark.range(0, 90_000, 1, 8).selectExpr(*found), spark.range(1000).selectExpr(*keys)
+    )
+    with large_data_paths(spark), settings(spark, SMALL_PARTITIONS):
+        assert facts.toArrow().num_rows == 90_000
+        assert "skew=true" in plan(facts)

@@ -1,6 +1,5 @@
 """Tables and scratch space."""
 
-from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
@@ -67,15 +66,14 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, store):
         table.merge(amounts(spark, ("a", 4)), version=20)
 
 
-def test_a_scope_frees_only_the_scratch_space_made_inside_it(spark):
-    def folder_of(frame):
-        return Path(frame.inputFiles()[0].removeprefix("file://")).parent
-
-    outer = storage.materialize(spark.range(3))
+@pytest.mark.parametrize("save", [storage.materialize, storage.scratch_table])
+def test_a_scope_frees_only_the_scratch_space_made_inside_it(spark, save):
+    outer = save(spark.range(3))
     with storage.scratch_scope(spark):
-        inner_folder = folder_of(storage.materialize(outer))
-        assert inner_folder.parent == Path(storage.shared_folder(spark).removeprefix("file:"))
-    assert not inner_folder.exists()
+        inner = save(outer)
+        assert inner.count() == 3
+    with pytest.raises(Exception, match="does not exist"):
+        inner.collect()
     assert outer.count() == 3
 
 
