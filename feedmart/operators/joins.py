@@ -34,10 +34,13 @@ def total_bytes(rows: DataFrame, only: Column | None = None) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFrame:
-    """Mark a frame for broadcast if it is small enough. Without `size_bytes`, one pass measures it."""
+    """Mark a frame for broadcast if it is small enough. Without `size_bytes`, one pass measures it.
+
+    A larger frame is marked for a shuffle, since Spark's own estimate of it may be far too low.
+    """
     if size_bytes is None:
         size_bytes = rows.agg(total_bytes(rows)).first()[0]
-    return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -75,9 +78,9 @@ def with_counterparts(rows: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     results does not shuffle years of history. Otherwise the table comes back whole.
     """
     rows, totals = materialize_with(rows, size=total_bytes(rows.select(*key)))
-    if totals["size"] <= MAX_BROADCAST_BYTES:
-        stored = join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
-    return rows, stored
+    if totals["size"] > MAX_BROADCAST_BYTES:
+        return rows, stored
+    return rows, join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

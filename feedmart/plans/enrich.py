@@ -119,7 +119,7 @@ def _store_detections(
     key = [*_message_key(store), "object_class", "confidence"]
     rows = outcomes.dropna(subset="object_class").select(*key).distinct()
     stamped = rows.withColumn("detected_at", instant(detected_at))
-    inserted = store.raw_detections.append_absent(stamped, key, together=_message_key(store))
+    inserted = store.raw_detections.append_absent(stamped, key, lambda new: new.repartition("message_id"))
     counts = {**counts, "inserted": inserted.row_count}
     _logger.info("stored detections in %s: %s", store.raw_detections.path, counts)
     return EnrichmentResult(outcomes, inserted.rows, counts)

@@ -81,7 +81,8 @@ def load_files(
     parsed, counts = _parse_and_reject(files, store)
     winners = first_per_group(snapshot_messages(parsed, *precedence), key, [*precedence, "file_path", "element_no"])
     rows = winners.withColumn("loaded_at", instant(loaded_at)).select(store.raw_messages.columns)
-    inserted = store.raw_messages.append_absent(rows, key)
+    # Sorted files let a report on one channel skip the row groups of all others.
+    inserted = store.raw_messages.append_absent(rows, key, lambda new: new.sortWithinPartitions("channel", "date"))
     counts["inserted"] = inserted.row_count
     _logger.info("loaded messages into %s: %s", store.raw_messages.path, counts)
     return LoadResult(parsed, inserted.rows, counts)
@@ -116,7 +117,7 @@ def compact_days(
     """Copy a range of scrape days into the typed table `message_sightings`, replacing only those days."""
     days = lake.days(first, last)
     parsed, counts = _parse_and_reject(lake.read(days), store)
-    filled = parsed.where(F.array_size("messages") > 0).agg(F.collect_set("scrape_date")).first()[0]
+    filled = parsed.where(F.col("elements") > 0).agg(F.collect_set("scrape_date")).first()[0]
     sightings(store).replace_days(snapshot_messages(parsed), "scrape_date", emptied=set(days) - set(filled))
     return counts
 

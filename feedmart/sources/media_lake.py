@@ -58,7 +58,8 @@ class MediaLake:
         self.root = storage.qualified(spark, root)
 
     def files(self) -> DataFrame:
-        return list_files(self.spark, self.root)
+        # As a table, the listing is made once and has its true size; Spark would take it for a single row.
+        return storage.scratch_table(list_files(self.spark, self.root))
 
     def contents(self, wanted: DataFrame | None = None) -> DataFrame:
         return read_files(self.files() if wanted is None else wanted, self.root)

@@ -125,6 +125,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once and continue from a checkpoint, which is cheaper to make than a table."""
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
+    # PySpark does not tell where a checkpoint went, but a scope has to know in order to free it.
     _add_to_scope(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return saved
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -81,16 +81,17 @@ class Table:
         """Add rows, creating the table if absent."""
         rows.select(self.columns).write.mode("append").parquet(self.path)
 
-    def append_absent(self, rows: DataFrame, key: Sequence[str], together: Sequence[str] = ()) -> Appended:
-        """Add the rows whose key is not stored yet. `rows` must be unique on the key.
+    def append_absent(
+        self, rows: DataFrame, key: Sequence[str], arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Appended:
+        """Add the rows whose key is not stored yet, laid out over files by `arrange`.
 
-        A stop while files are being committed can leave only some of them, and a rerun adds the rest.
-        Rows that agree in the `together` columns share a file, so they appear all at once or not at all.
+        `rows` must be unique on the key. A stop while files are being committed can leave only some of
+        them, and a rerun adds the rest.
         """
         fresh = absent_from(rows, self.read(), key)
-        arranged = fresh.repartition(*together) if together else fresh
         written = Observation()
-        self.append(arranged.observe(written, F.count("*").alias("rows")))
+        self.append(arrange(fresh).observe(written, F.count("*").alias("rows")))
         return Appended(fresh, written.get["rows"])
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:

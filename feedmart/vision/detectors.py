@@ -90,12 +90,6 @@ class _Palette:
 
 
 def one_row_per_detection(labelled: DataFrame) -> DataFrame:
-    """Spread `detections` over rows and add a `status`: ok, or empty or error on a row without a class.
-
-    Objects of one class with the very same confidence count once.
-    """
-    status = (
-        F.when(F.col("error").isNotNull(), "error").when(F.array_size("detections") > 0, "ok").otherwise("empty")
-    )
-    spread = labelled.withColumn("status", status).select("*", F.inline_outer(F.array_distinct("detections")))
-    return spread.drop("detections")
+    """Spread `detections` over rows and add a `status`: ok, or empty or error on a row without a class."""
+    status = F.when(F.col("error").isNotNull(), "error").when(F.array_size("detections") > 0, "ok").otherwise("empty")
+    return labelled.select("*", status.alias("status"), F.inline_outer("detections")).drop("detections")

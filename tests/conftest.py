@@ -14,6 +14,15 @@ from feedmart.sources.store import Store
 from tests.odd_dataset import write_empty_dataset, write_odd_dataset
 from tests.support import large_data_paths
 
+JVM_OPTIONS = (
+    # Cluster hosts often lack a UTF-8 locale, and no result may depend on having one.
+    "-Dfile.encoding=US-ASCII",
+    # The tests run many tiny jobs, which the optimising compiler only slows down.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,10 +31,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Cluster hosts often lack a UTF-8 locale, and no result may depend on having one.
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
-    session = start_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = start_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

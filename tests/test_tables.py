@@ -28,7 +28,7 @@ def test_a_missing_table_is_empty_and_creating_twice_keeps_its_rows(spark, store
 def test_only_absent_keys_are_appended(spark, store, any_size):
     table = store.table("amounts", SCHEMA, history=amounts(spark, ("a", 1)))
     added = table.append_absent(amounts(spark, ("a", 2), ("b", 2)), ["name"])
-    assert table.append_absent(amounts(spark, ("b", 3)), ["name"], together=["name"]).row_count == 0
+    assert table.append_absent(amounts(spark, ("b", 3)), ["name"]).row_count == 0
     assert (sorted_tuples(added.rows), added.row_count) == ([("b", 2)], 1)
     assert sorted_tuples(table.read()) == [("a", 1), ("b", 2)]
 

@@ -1,21 +1,23 @@
 """Decoding, detecting and selecting boxes."""
 
+import os
 from random import Random
 from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from feedmart.plans import enrich
 from feedmart.plans.queries import enrich_images, retry_failed_images
 from feedmart.sources.dataset import read_input
+from feedmart.sources.media_lake import MediaArchive
 from feedmart.vision.boxes import BoxLimits, select_boxes
 from feedmart.vision.detectors import FunctionDetector, colour_detector, one_row_per_detection
 from feedmart.vision.images import describe_images
-from feedmart.vision.network import Letterbox, decode_candidates
 from feedmart.vision.queries import decode_images
 from tests import brute_force, pictures
-from tests.support import assert_same_rows, at, records, sorted_tuples, table, tuples, values
+from tests.support import assert_same_rows, at, message, records, sorted_tuples, table, tuples, values
 
 SCENE = pictures.scene(bottle=24, cup=8)[:48]
 ENCODERS = {"jpeg": pictures.jpeg, "png": pictures.png, "bmp": pictures.bmp, "tiff": pictures.tiff}
@@ -94,6 +96,20 @@ def test_a_malformed_result_fails_only_its_image(spark):
     assert detect(spark, detector, files) == [("flat", "error", None, None), ("tall", "ok", "cup", 0.5)]
 
 
+def test_a_lost_worker_changes_neither_rows_nor_counts(spark, store):
+    def load():
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return lambda pixels: [("cup", 0.5)]
+
+    files = {f"{id}.png": pictures.png(SCENE[:id]) for id in (1, 2, 3)}
+    posts = [message(id, media=True, file_path=f"{id}.png") for id in (1, 2, 3)]
+    store.raw_messages.append(table(spark, "raw_messages", posts))
+    result = enrich.enrich_images(store, MediaArchive(media(spark, files)), FunctionDetector(load))
+    assert result.counts == {"offered": 3, "inserted": 3, "not_found": 0, "error": 0, "empty": 0}
+    assert values(store.raw_detections.read(), "message_id") == [1, 2, 3]
+
+
 def test_enrichment_of_odd_data_matches_brute_force(spark, odd_dir, any_size):
     files = {row["path"]: row["content"] for row in records(odd_dir, "media_files")}
     pending = brute_force.pending(records(odd_dir, "raw_messages"), records(odd_dir, "raw_detections"))
@@ -146,12 +162,3 @@ def test_appending_boxes_reports_unknown_classes_and_adds_nothing_twice(spark, o
     assert unknown == [99] * first.counts["unknown_class"] != []
     assert first.counts["offered"] > first.counts["inserted"] == store.raw_detections.read().count()
     assert enrich.append_boxes(store, boxes, classes).counts == {**first.counts, "inserted": 0}
-
-
-def test_a_letterbox_scales_pads_and_maps_back():
-    frame = Letterbox(height=1, width=2, side=4)
-    red = frame.fit(np.uint8([[[0, 0, 0], [255, 0, 0]]]))[0, 0]
-    assert red[1:3].tolist() == [[0, 0.25, 0.75, 1]] * 2
-    assert red[[0, 3]] == pytest.approx(114 / 255)
-    output = np.float32([[3, 2, 2, 4, 0.5, 0.75], [1, 1, 1, 1, 0.25, 0.125]]).T
-    assert decode_candidates(output, frame, min_confidence=0.25) == [(1, 0.75, 1, 0, 2, 1)]

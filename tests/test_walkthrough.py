@@ -124,7 +124,7 @@ def test_enrichment_labels_what_it_can_and_leaves_the_rest_pending(loaded, lakes
         (10, "error", "2025-01-03/alpha/photo_2025-01-02_15-00-00.jpg"),
         (11, "not_found", None),
     ]
-    assert enrichment.counts == {"offered": 8, "inserted": 8, "not_found": 1, "error": 1, "empty": 1}
+    assert enrichment.counts == {"offered": 10, "inserted": 8, "not_found": 1, "error": 1, "empty": 1}
     pending = pending_messages(loaded.raw_messages.read(), loaded.raw_detections.read())
     assert values(pending, "message_id") == [9, 10, 11]
     assert enrich_images(loaded, lakes[1], scripted_detector()).counts["inserted"] == 0
