@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions import text
 from feedmart.functions.times import utc_month
 from feedmart.operators.ranking import top_per_group
-from feedmart.sources.storage import materialize_with
+from feedmart.storage import materialize_with
 
 
 def top_hashtags_by_month(messages: DataFrame, limit: int = 10) -> DataFrame:

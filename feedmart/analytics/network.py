@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.text import handles
 from feedmart.operators import graphs
 from feedmart.operators.joins import lookup_side
-from feedmart.sources.storage import materialize
+from feedmart.storage import materialize
 
 
 def _stored_channels(messages: DataFrame) -> DataFrame:

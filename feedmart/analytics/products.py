@@ -15,7 +15,7 @@ from feedmart.functions.times import utc_day
 from feedmart.operators.matching import containing
 from feedmart.operators.ranking import top_per_group
 from feedmart.operators.series import fill_calendar
-from feedmart.sources.storage import materialize_with
+from feedmart.storage import materialize_with
 from feedmart.warehouse.staging import stage_messages
 
 

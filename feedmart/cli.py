@@ -24,9 +24,9 @@ from feedmart.session import start_session
 from feedmart.sources.feed import MESSAGE_CAP
 from feedmart.sources.media_lake import MediaLake, media_manifest
 from feedmart.sources.message_lake import MessageLake
-from feedmart.sources.storage import scratch_scope
 from feedmart.sources.store import Store
 from feedmart.sources.tables import Table
+from feedmart.storage import scratch_scope
 from feedmart.streaming import detections, feed, ingest, sessions
 from feedmart.vision.detectors import Detector, FunctionDetector, colour_detector
 from feedmart.vision.network import NetworkDetector

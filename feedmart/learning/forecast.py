@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.analytics.activity import daily_counts
-from feedmart.sources.storage import materialize
+from feedmart.storage import materialize
 
 _WEEK = 7
 

@@ -14,7 +14,7 @@ from feedmart.learning.classifier import FEATURES, VoteClassifier
 from feedmart.operators.joins import lookup_side
 from feedmart.operators.ranking import first_per_group
 from feedmart.sources.media_lake import MediaSource
-from feedmart.sources.storage import materialize
+from feedmart.storage import materialize
 from feedmart.vision.images import Decoder, map_images
 from feedmart.vision.lookup import with_image_paths
 

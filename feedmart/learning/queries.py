@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.learning import forecast, products, segments
 from feedmart.sources.dataset import read_input
 from feedmart.sources.media_lake import MediaArchive
-from feedmart.sources.storage import scratch_folder
+from feedmart.storage import scratch_folder
 
 TRAINING_CUT = datetime(2025, 2, 1, tzinfo=UTC)
 

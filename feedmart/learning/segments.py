@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.analytics.products import product_sets
-from feedmart.sources.storage import materialize, materialize_with
+from feedmart.storage import materialize, materialize_with
 from feedmart.vision.detectors import class_list
 
 _MAX_STARTS = 20

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.joins import broadcast_if_small, lookup_side, total_bytes
-from feedmart.sources.storage import materialize, materialize_with, scratch_table
+from feedmart.storage import materialize, materialize_with, scratch_table
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

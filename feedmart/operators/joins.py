@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from feedmart.sources.storage import materialize_with
+from feedmart.storage import materialize_with
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 

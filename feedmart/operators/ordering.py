@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedmart.frames import small_frame
 from feedmart.operators.joins import join_null_safe
-from feedmart.sources.storage import materialize, scratch_table
+from feedmart.storage import materialize, scratch_table
 
 _BLOCK = "_block"
 
@@ -95,11 +96,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
         .sortWithinPartitions(*nulls_last)
         .withColumns({_BLOCK: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    earlier_rows = F.sum("size").over(Window.orderBy(_BLOCK)) - F.col("size")
-    shifts = (
-        blocks.groupBy(_BLOCK)
-        .agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
-        .select(_BLOCK, (earlier_rows + start - F.col("first_serial")).alias("_shift"))
-    )
-    numbered = blocks.join(F.broadcast(shifts), _BLOCK)
+    sizes = blocks.groupBy(_BLOCK).agg(F.count("*"), F.min("_serial")).collect()
+    shifts = []
+    for block, size, first_serial in sorted(sizes):
+        shifts.append({_BLOCK: block, "_shift": start - first_serial})
+        start += size
+    numbered = blocks.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{_BLOCK} int, _shift bigint")), _BLOCK)
     return numbered.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)

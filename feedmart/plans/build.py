@@ -10,11 +10,11 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.frames import Record, small_frame
 from feedmart.operators.checks import count_failures
 from feedmart.operators.joins import lookup_side
-from feedmart.sources.frames import Record, small_frame
-from feedmart.sources.storage import exists, materialize
 from feedmart.sources.store import Store
+from feedmart.storage import exists, materialize
 from feedmart.warehouse import marts
 from feedmart.warehouse.assertions import assertions_of
 from feedmart.warehouse.staging import has_content, missing_key_reason, stage_messages, staging_sql

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from feedmart.functions.times import instant
 from feedmart.operators.joins import join_within, lookup_side
 from feedmart.sources.media_lake import MediaSource
-from feedmart.sources.storage import materialize, materialize_with
 from feedmart.sources.store import Store
 from feedmart.sources.tables import VersionedTable
+from feedmart.storage import materialize, materialize_with
 from feedmart.vision.boxes import BoxLimits, name_boxes, select_boxes
 from feedmart.vision.detectors import Detector, one_row_per_detection
 from feedmart.vision.lookup import locate_images, pending_messages

@@ -15,9 +15,9 @@ from feedmart.operators.joins import with_counterparts
 from feedmart.operators.ranking import first_per_group
 from feedmart.sources.message_lake import MessageLake
 from feedmart.sources.snapshots import parse_snapshots, rejected_snapshots, snapshot_messages
-from feedmart.sources.storage import materialize_with
 from feedmart.sources.store import Store
-from feedmart.sources.tables import Table
+from feedmart.sources.tables import Appended, Table
+from feedmart.storage import materialize_with
 
 SIGHTINGS = (
     "file_path string, element_no int, scrape_date date, channel string, id bigint, date timestamp, "
@@ -81,8 +81,12 @@ def load_files(
     parsed, counts = _parse_and_reject(files, store)
     winners = first_per_group(snapshot_messages(parsed, *precedence), key, [*precedence, "file_path", "element_no"])
     rows = winners.withColumn("loaded_at", instant(loaded_at)).select(store.raw_messages.columns)
-    # Sorted files let a report on one channel skip the row groups of all others.
-    inserted = store.raw_messages.append_absent(rows, key, lambda new: new.sortWithinPartitions("channel", "date"))
+    if counts["offered"]:
+        # Sorted files let a report on one channel skip the row groups of all others.
+        inserted = store.raw_messages.append_absent(rows, key, lambda new: new.sortWithinPartitions("channel", "date"))
+    else:
+        inserted = Appended(rows, 0)
+        store.raw_messages.create()
     counts["inserted"] = inserted.row_count
     _logger.info("loaded messages into %s: %s", store.raw_messages.path, counts)
     return LoadResult(parsed, inserted.rows, counts)
@@ -122,11 +126,6 @@ def compact_days(
     return counts
 
 
-def reject_files(files: DataFrame, store: Store) -> None:
-    """Record the bad ones among some snapshot files without loading anything."""
-    _parse_and_reject(files, store)
-
-
 def _parse_and_reject(files: DataFrame, store: Store) -> tuple[DataFrame, dict[str, int]]:
     parsed, counts = materialize_with(
         parse_snapshots(files),

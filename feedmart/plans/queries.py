@@ -18,8 +18,8 @@ from feedmart.sources.feed import MESSAGE_CAP
 from feedmart.sources.media_lake import MediaArchive, MediaLake
 from feedmart.sources.message_lake import MessageLake
 from feedmart.sources.snapshots import MESSAGE_FIELDS, parse_snapshots, snapshot_messages
-from feedmart.sources.storage import scratch_folder
 from feedmart.sources.store import Store
+from feedmart.storage import scratch_folder
 from feedmart.vision.detectors import colour_detector
 
 

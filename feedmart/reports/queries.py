@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.reports import core, documents, requests
 from feedmart.sources.dataset import read_input
-from feedmart.sources.storage import scratch_folder
+from feedmart.storage import scratch_folder
 
 DEFAULT_CHANNEL = "zelvoria_market"
 DEFAULT_KEYWORD = "cream"

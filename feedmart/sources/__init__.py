@@ -1 +1 @@
-"""Sources and sinks: the two file lakes, Parquet tables and shared scratch space."""
+"""Sources and sinks: the feed, the two file lakes and Parquet tables."""

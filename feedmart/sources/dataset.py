@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.schemas import INPUT_TABLES
 from feedmart.session import configure
 from feedmart.sources.message_lake import MessageLake
-from feedmart.sources.storage import scratch_folder
 from feedmart.sources.store import Store
+from feedmart.storage import scratch_folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

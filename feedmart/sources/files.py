@@ -10,17 +10,19 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart import storage
+from feedmart.frames import Record, map_records, small_frame
 from feedmart.session import parallelism
-from feedmart.sources import storage
-from feedmart.sources.frames import Record, map_records, small_frame
 
 _DRAFT_PREFIX = ".feedmart-draft-"
+_FILES_PER_BATCH = 32
 _ENTRY = "path string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -104,6 +106,26 @@ def stream_files(
     return _relative_to(reader.load(root), root)
 
 
+def overlooked_files(spark: SparkSession, root: str, folders: Sequence[str], name_glob: str = "*") -> DataFrame:
+    """`path`, `modified_at` and `content` of those files below some folders that Spark silently passes over."""
+    takes_unicode = storage.takes_unicode_names(spark, root)
+
+    def is_overlooked(entry: Record) -> bool:
+        name = posixpath.basename(entry["path"])
+        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        is_unreadable = not (takes_unicode or name.isascii())
+        return fnmatchcase(name, name_glob) and (is_hidden or is_unreadable or entry["size_bytes"] == 0)
+
+    def read(records: Iterator[Record]) -> Iterator[Record]:
+        folder = Folder(root)
+        for record in records:
+            for entry in filter(is_overlooked, folder.entries(record["path"], recursive=True)):
+                yield {**entry, "content": folder.read(entry["path"])}
+
+    starts = small_frame(spark, ({"path": folder} for folder in folders), "path string")
+    return map_records(starts, read, "path string, modified_at timestamp, content binary", _FILES_PER_BATCH)
+
+
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's binary `content` to its `path` under `root`."""
 
@@ -130,11 +152,11 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
 
     # Paths weigh next to nothing, so Spark would otherwise leave all the reading to a few tasks.
     spread = paths.select("path").repartition(parallelism(paths.sparkSession), "path")
-    return map_records(spread, read, "path string, content binary", batch_size=32)
+    return map_records(spread, read, "path string, content binary", _FILES_PER_BATCH)
 
 
-def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), levels: int = 2) -> DataFrame:
-    """Every file below `folders` of `root`, as `path`, `size_bytes` and `modified_at`.
+def list_files(spark: SparkSession, root: str, levels: int = 2) -> DataFrame:
+    """Every file below `root`, as `path`, `size_bytes` and `modified_at`.
 
     The first `levels` levels of subfolders are dealt out to all tasks before they are walked.
     """
@@ -147,7 +169,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), l
 
         return map_records(entries, expand, _ENTRY)
 
-    entries = small_frame(spark, ({"path": folder, "is_folder": True} for folder in folders), _ENTRY)
+    entries = small_frame(spark, [{"path": "", "is_folder": True}], _ENTRY)
     for _ in range(levels):
         entries = descend(entries, recursive=False).repartition(parallelism(spark), "path")
     return descend(entries, recursive=True).drop("is_folder")

@@ -11,13 +11,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart import storage
+from feedmart.frames import Record, map_records
 from feedmart.functions import paths
 from feedmart.operators.joins import lookup_side
 from feedmart.session import configure
-from feedmart.sources import storage
 from feedmart.sources.feed import SNAPSHOT, has_attachment
 from feedmart.sources.files import Folder, list_files, read_files, stream_files, write_files
-from feedmart.sources.frames import Record, map_records
 
 SAVED_ATTACHMENTS = (
     "scrape_date date, channel string, id bigint, status string, "

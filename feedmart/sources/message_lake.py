@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart import storage
+from feedmart.frames import empty_frame
 from feedmart.functions.paths import escape_name, unescape_name, unfold_path
 from feedmart.session import configure
-from feedmart.sources import storage
-from feedmart.sources.files import list_files, scan_files, stream_files, write_files
-from feedmart.sources.frames import empty_frame
+from feedmart.sources.files import overlooked_files, scan_files, stream_files, write_files
 from feedmart.sources.snapshots import encode_snapshots, snapshot_name
 
 SNAPSHOT_FILES = "path string, scrape_date date, channel string, modified_at timestamp, content string"
@@ -71,16 +71,16 @@ class MessageLake:
         if not days:
             return empty_frame(self.spark, SNAPSHOT_FILES)
         files = scan_files(self.spark, self.root, [day.isoformat() for day in days], "*.json")
-        return _snapshots_among(files).unionByName(self.empty_files(days))
+        return _snapshots_among(files).unionByName(self.overlooked(days))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The snapshot files as they arrive, however old their folder. See also `empty_files`."""
+        """The snapshot files as they arrive, however old their folder. See also `overlooked`."""
         return _snapshots_among(stream_files(self.spark, self.root, "*.json", max_files_per_batch))
 
-    def empty_files(self, days: Sequence[date]) -> DataFrame:
-        """The snapshots of zero bytes, which Spark's file sources pass over but a load has to report."""
-        files = list_files(self.spark, self.root, [day.isoformat() for day in days], levels=0)
-        return _snapshots_among(files.where(F.col("size_bytes") == 0).withColumn("content", F.lit("")))
+    def overlooked(self, days: Sequence[date]) -> DataFrame:
+        """The snapshots that Spark's file source misses: empty ones, and some whose names were not escaped."""
+        files = overlooked_files(self.spark, self.root, [day.isoformat() for day in days], "*.json")
+        return _snapshots_among(files)
 
     def _put(self, files: DataFrame, stored_path: Column) -> None:
         write_files(files.select(stored_path.alias("path"), F.col("content").cast("binary")), self.root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.sources import feed, media_lake, snapshots
 from feedmart.sources.dataset import read_input, scratch_store
-from feedmart.sources.storage import scratch_folder
+from feedmart.storage import scratch_folder
 
 
 def channel_feed_totals(spark: SparkSession, data_dir: str, cap: int = feed.MESSAGE_CAP) -> DataFrame:

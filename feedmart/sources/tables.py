@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedmart import storage
+from feedmart.frames import empty_frame
 from feedmart.operators.joins import absent_from, broadcast_if_small, join_null_safe
 from feedmart.operators.ranking import first_per_group
-from feedmart.sources import storage
-from feedmart.sources.frames import empty_frame
 
 # After this many merges a versioned table is written out whole, which bounds the work of reading it.
 MERGES_PER_REWRITE = 16

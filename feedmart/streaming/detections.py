@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.functions.times import utc_day
 from feedmart.operators.ranking import top_per_group
-from feedmart.sources.storage import materialize
 from feedmart.sources.store import Store
 from feedmart.sources.tables import Table
+from feedmart.storage import materialize
 from feedmart.streaming.runner import for_each_batch, start
 from feedmart.warehouse.staging import has_content
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.functions.times import utc_day
 from feedmart.operators.joins import broadcast_if_small
-from feedmart.plans.load import load_files, reject_files
+from feedmart.plans.load import load_files
 from feedmart.schemas import RAW_MESSAGES
 from feedmart.sources.message_lake import MessageLake
 from feedmart.sources.store import Store
@@ -49,10 +49,10 @@ def ingest_unseen_files(
 ) -> None:
     """Load every file that has arrived since the last call, and stop.
 
-    Files of zero bytes never enter a stream, so they are looked for afterwards and recorded as rejected.
+    Empty and hidden files never enter a stream, so they are looked for afterwards and loaded or rejected.
     """
     start_lake_ingest(lake, store, arrivals, max_files_per_batch).awaitTermination()
-    reject_files(lake.empty_files(lake.days()), store)
+    load_files(lake.overlooked(lake.days()), store, precedence=["modified_at"])
 
 
 def image_labels(store: Store) -> Table:

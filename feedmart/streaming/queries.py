@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.reports.requests import searched_keywords
 from feedmart.sources.dataset import read_input, scratch_store
 from feedmart.sources.message_lake import MessageLake
-from feedmart.sources.storage import scratch_folder
+from feedmart.storage import scratch_folder
 from feedmart.streaming import detections, feed, ingest, sessions
 from feedmart.streaming.runner import deliveries, replay
 from feedmart.vision.detectors import colour_detector

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmart.sources.storage import scratch_folder, scratch_scope
 from feedmart.sources.store import Store
 from feedmart.sources.tables import Table
+from feedmart.storage import scratch_folder, scratch_scope
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.operators.joins import lookup_side
-from feedmart.sources.storage import materialize
 from feedmart.sources.store import Store
 from feedmart.sources.tables import VersionedTable
+from feedmart.storage import materialize
 from feedmart.streaming.runner import for_each_batch, start
 
 MAX_PAUSE = timedelta(minutes=30)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.joins import broadcast_if_small
 from feedmart.operators.ranking import top_per_group
-from feedmart.sources.storage import materialize, materialize_with
+from feedmart.storage import materialize, materialize_with
 
 MIN_CONFIDENCE = 0.25
 

@@ -15,11 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart import storage
+from feedmart.frames import Record, empty_frame, map_records
 from feedmart.functions.paths import has_image_ending
 from feedmart.session import parallelism, preferring
-from feedmart.sources import storage
 from feedmart.sources.files import Folder
-from feedmart.sources.frames import Record, empty_frame, map_records
 from feedmart.vision.formats import complete_format
 
 # Takes the pixels of one image as a (height, width, 3) array of red, green and blue bytes.

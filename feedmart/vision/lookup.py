@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.paths import photo_ending, photo_endings
 from feedmart.functions.times import file_time_token
 from feedmart.operators.joins import join_within, lookup_side
-from feedmart.sources.storage import materialize
+from feedmart.storage import materialize
 from feedmart.vision.images import image_files
 
 

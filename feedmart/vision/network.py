@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.sources.files import Folder
-from feedmart.sources.storage import qualified
+from feedmart.storage import qualified
 from feedmart.vision.boxes import CORNERS, BoxLimits, name_boxes, select_boxes
 from feedmart.vision.images import Decoder, ImageFunction, map_images
 

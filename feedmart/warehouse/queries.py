@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmart.plans import build
 from feedmart.sources.dataset import read_input, scratch_store
-from feedmart.sources.storage import scratch_folder
 from feedmart.sources.store import Store
+from feedmart.storage import scratch_folder
 from feedmart.warehouse import assertions, staging
 
 

@@ -9,8 +9,8 @@ import pytest
 from feedmart.session import start_session
 from feedmart.sources.media_lake import MediaLake
 from feedmart.sources.message_lake import MessageLake
-from feedmart.sources.storage import scratch_scope
 from feedmart.sources.store import Store
+from feedmart.storage import scratch_scope
 from tests.odd_dataset import write_empty_dataset, write_odd_dataset
 from tests.support import large_data_paths
 

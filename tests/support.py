@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from unittest.mock import patch
@@ -9,7 +10,8 @@ import duckdb
 from pyarrow import parquet
 
 from feedmart import schemas
-from feedmart.sources.frames import small_frame
+from feedmart.frames import small_frame
+from feedmart.storage import scratch_scope
 
 
 @contextmanager
@@ -41,6 +43,24 @@ def large_data_paths(spark):
         yield
 
 
+@contextmanager
+def running_ahead(spark, request, check):
+    """Start `check(name)` for every selected test that uses the requesting fixture; gives futures by name.
+
+    On small tables a query leaves most cores idle, so several run side by side.
+    """
+
+    def run(name):
+        with scratch_scope(spark):
+            check(name)
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def at(text):
     """An instant from ISO-8601 text, in UTC unless it has an offset."""
     moment = datetime.fromisoformat(text)

@@ -4,10 +4,20 @@ import pytest
 
 from feedmart.plain_sql import has_plain_sql
 from feedmart.ready_made import ready_made_queries
+from tests.support import running_ahead
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if not has_plain_sql(name)}
 
 
+@pytest.fixture(scope="module")
+def runs_without_input(spark, request, empty_dir):
+    def check(name):
+        assert QUERIES[name](spark, empty_dir).collect() == []
+
+    with running_ahead(spark, request, check) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_input_gives_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(runs_without_input, name):
+    runs_without_input[name].result()

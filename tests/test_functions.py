@@ -8,8 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from feedmart.frames import small_frame
 from feedmart.functions import paths, patterns, text, times
-from feedmart.sources.frames import small_frame
 from tests.odd_dataset import CHANNELS, UNFILEABLE_CHANNELS
 from tests.support import at, settings, tuples
 

@@ -2,11 +2,11 @@
 
 import pytest
 
+from feedmart.frames import small_frame
 from feedmart.plans.collect import collect_media
 from feedmart.plans.queries import store_media_files
 from feedmart.sources.dataset import read_input
 from feedmart.sources.files import Folder
-from feedmart.sources.frames import small_frame
 from tests import brute_force
 from tests.support import assert_same_rows, files_under, records, sighting, sorted_tuples, table, tuples
 

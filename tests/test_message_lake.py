@@ -115,6 +115,14 @@ def test_a_load_takes_one_day_and_reports_its_bad_files(message_lake, store, tmp
     ]
 
 
+def test_files_of_another_collector_load_once_even_if_spark_hides_them(message_lake, store, tmp_path):
+    channels = [".dot", "_metadata", "_under", "_x=y", "a%20b", "crème"]
+    for id, channel in enumerate(channels):
+        put(tmp_path, f"2025-01-02/{channel}.json", id)
+    assert load.load_days(message_lake, store).counts["offered"] == len(channels)
+    assert values(store.raw_messages.read(), "channel") == channels
+
+
 def test_a_missing_day_loads_nothing_but_creates_the_table(spark, message_lake, store):
     assert not any(load.load_day(message_lake, store, date(2025, 1, 2)).counts.values())
     assert spark.read.parquet(store.raw_messages.path).columns == store.raw_messages.columns

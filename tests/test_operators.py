@@ -6,10 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from feedmart.frames import small_frame
 from feedmart.operators import checks, graphs, joins
 from feedmart.operators.matching import containing
 from feedmart.operators.ordering import OrderedGroups, number_rows
-from feedmart.sources.frames import small_frame
 from tests.support import assert_same_rows, large_data_paths, sorted_tuples, tuples, values
 
 

@@ -1,14 +1,12 @@
 """Every query that plain SQL can state returns what that SQL returns: on sample, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
 
 from feedmart.plain_sql import has_plain_sql, plain_sql
 from feedmart.ready_made import ready_made_queries
-from feedmart.sources.storage import scratch_scope
-from tests.support import assert_matches_sql, large_data_paths
+from tests.support import assert_matches_sql, large_data_paths, running_ahead
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_plain_sql(name)}
 
@@ -19,18 +17,15 @@ BUILD_TIMES = ["created_at", "updated_at"]
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
 def comparisons(spark, request):
-    """The selected comparisons on one dataset. On small tables, a query leaves most cores idle for others."""
     folder = request.getfixturevalue(request.param)
 
     def compare(name):
-        with scratch_scope(spark):
-            result = QUERIES[name](spark, folder).drop(*RUN_TIMES.get(name, BUILD_TIMES))
-            assert_matches_sql(result, folder, plain_sql(name))
-
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with large_data_paths(spark) if request.param == "odd_dir" else nullcontext(), ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(compare, name) for name in dict.fromkeys(names)}
-        pool.shutdown(cancel_futures=True)
+        result = QUERIES[name](spark, folder).drop(*RUN_TIMES.get(name, BUILD_TIMES))
+        assert_matches_sql(result, folder, plain_sql(name))
+
+    size = large_data_paths(spark) if request.param == "odd_dir" else nullcontext()
+    with size, running_ahead(spark, request, compare) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize("name", QUERIES)

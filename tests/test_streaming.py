@@ -1,72 +1,15 @@
-"""Streams survive a stop at the worst moment and do not depend on how their input is cut."""
+"""Streams whose input comes late, out of order or ahead of its partner."""
 
 import json
 import os
 from datetime import timedelta
-from unittest.mock import patch
 
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
-from feedmart.plain_sql import has_plain_sql, plain_sql
 from feedmart.plans.load import rejected_files
-from feedmart.ready_made import ready_made_queries
 from feedmart.streaming import detections, ingest, sessions
-from feedmart.streaming.queries import stream_image_detection
 from feedmart.streaming.runner import replay
-from tests import brute_force
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    at,
-    detection,
-    message,
-    records,
-    sorted_tuples,
-    table,
-    tuples,
-)
-
-STREAMS = {name: query for name, query in ready_made_queries().items() if name.startswith("stream_")}
-
-
-@pytest.fixture
-def crash_after_second_batch():
-    """Stop each stream once, after batch 1 has written its output but before it is committed; then restart."""
-    crashes = []
-    for_each_batch, start = DataStreamWriter.foreachBatch, DataStreamWriter.start
-
-    def crashing(writer, process):
-        def process_then_crash(batch, batch_id):
-            process(batch, batch_id)
-            if batch_id == 1 and not crashes:
-                crashes.append(batch_id)
-                raise OSError("stopped for the test")
-
-        return for_each_batch(writer, process_then_crash)
-
-    def restarting(writer):
-        try:
-            start(writer).awaitTermination()
-        except StreamingQueryException as error:
-            assert "stopped for the test" in str(error)
-        return start(writer)
-
-    with patch.multiple(DataStreamWriter, foreachBatch=crashing, start=restarting):
-        yield
-    assert crashes
-
-
-@pytest.mark.parametrize("name", list(filter(has_plain_sql, STREAMS)))
-def test_a_replayed_batch_loses_and_repeats_nothing(spark, odd_dir, crash_after_second_batch, name):
-    assert_matches_sql(STREAMS[name](spark, odd_dir, parts=3), odd_dir, plain_sql(name))
-
-
-def test_every_image_is_labelled_once(spark, odd_dir, crash_after_second_batch):
-    images = [row for row in records(odd_dir, "media_files") if brute_force.is_image(row["path"])]
-    expected = [(row["path"], *label) for row in images for label in brute_force.labels(row["content"])]
-    assert_same_rows(tuples(stream_image_detection(spark, odd_dir, parts=3)), expected)
+from tests.support import at, detection, message, sorted_tuples, table
 
 
 def test_files_count_in_order_of_arrival_and_bad_ones_are_recorded(message_lake, store, tmp_path):

@@ -4,8 +4,8 @@ from unittest.mock import Mock, patch
 
 import pytest
 
-from feedmart.sources import storage
-from feedmart.sources.frames import small_frame
+from feedmart import storage
+from feedmart.frames import small_frame
 from tests.support import sorted_tuples
 
 SCHEMA = "name string, amount int"
