@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.times import utc_day, utc_hour, utc_month, weekday_from_sunday, whole_second
 from feedmart.operators.series import fill_calendar
 from feedmart.warehouse.staging import stage_messages
@@ -21,7 +22,7 @@ _CALENDAR_GRAINS = ("month", "quarter", "year")
 def daily_counts(messages: DataFrame) -> DataFrame:
     """The `messages` per `channel` and UTC `activity_day`, leaving out those that lack either."""
     return (
-        messages.dropna(subset=["channel", "date"])
+        messages.where(present("channel", "date"))
         .groupBy("channel", utc_day("date").alias("activity_day"))
         .agg(F.count("*").alias("messages"))
     )
@@ -85,7 +86,7 @@ def calendar_rollup(messages: DataFrame, detections: DataFrame) -> DataFrame:
     """Dated staged messages, their channels and their detections per month, quarter, year and in total."""
     counters = ("messages", "media_messages", "detections")
     monthly = (
-        with_detection_counts(stage_messages(messages).dropna(subset="date"), detections)
+        with_detection_counts(stage_messages(messages).where(present("date")), detections)
         .groupBy(utc_month("date").alias("month"), "channel")
         .agg(
             F.count("*").alias("messages"),
@@ -119,7 +120,7 @@ def posting_time_profile(messages: DataFrame) -> DataFrame:
     """Each channel's staged messages per UTC weekday and hour, with their share and the one peak slot."""
     slots = (
         stage_messages(messages)
-        .dropna(subset=["channel", "date"])
+        .where(present("channel", "date"))
         .groupBy(
             "channel",
             weekday_from_sunday(utc_day("date")).alias("day_of_week"),
@@ -159,7 +160,7 @@ def albums(messages: DataFrame, detections: DataFrame) -> DataFrame:
     and `distinct_detections` does not.
     """
     album = ["channel", "posted_at"]
-    parts = messages.where("media").dropna(subset=["channel", "date"]).withColumn("posted_at", whole_second("date"))
+    parts = messages.where("media").where(present("channel", "date")).withColumn("posted_at", whole_second("date"))
     grouped = parts.groupBy(*album).agg(
         F.count("*").alias("messages"),
         F.min("id").alias("first_message_id"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import text
+from feedmart.functions.nulls import present
 from feedmart.functions.times import utc_month
 from feedmart.operators.ranking import top_per_group
 from feedmart.storage import materialize_with
@@ -14,7 +15,7 @@ from feedmart.storage import materialize_with
 def top_hashtags_by_month(messages: DataFrame, limit: int = 10) -> DataFrame:
     """The hashtags used in the most messages of each UTC month, and in how many channels."""
     counts = (
-        messages.dropna(subset="date")
+        messages.where(present("date"))
         .where(F.col("message").contains("#"))
         .withColumn("hashtag", F.explode(text.hashtags("message")))
         .groupBy(utc_month("date").alias("month_start"), "hashtag")

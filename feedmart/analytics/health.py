@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.analytics.activity import with_detection_counts
+from feedmart.functions.nulls import present
 from feedmart.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_day, utc_month
 from feedmart.operators.ordering import OrderedGroups
 
@@ -29,7 +30,7 @@ def id_collisions(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def missing_id_ranges(messages: DataFrame) -> DataFrame:
     """The holes in each chat's run of ids, one row each however wide, with the dates on either side."""
-    rows = messages.select("chat_id", "id", "date").dropna(subset="chat_id")
+    rows = messages.select("chat_id", "id", "date").where(present("chat_id"))
     neighbours = OrderedGroups.of(rows, ["chat_id"], ["id"]).with_next("next", ["id", "date"]).rows
     last_missing = F.col("next.id") - 1
     return neighbours.where(last_missing > F.col("id")).select(
@@ -49,8 +50,10 @@ def freshness(messages: DataFrame, late_after_hours: int = 48) -> DataFrame:
     equal delays are counted and the middle is found from the counts before and after each.
     """
     delay, count = F.col("delay"), F.col("messages")
-    tally = messages.groupBy("channel", (F.unix_micros("loaded_at") - F.unix_micros("date")).alias("delay")).agg(
-        F.count("*").alias("messages"), F.max("date").alias("date"), F.max("loaded_at").alias("loaded_at")
+    tally = (
+        messages.withColumn("delay", F.unix_micros("loaded_at") - F.unix_micros("date"))
+        .groupBy("channel", "delay")
+        .agg(F.count("*").alias("messages"), F.max("date").alias("date"), F.max("loaded_at").alias("loaded_at"))
     )
     ordered = OrderedGroups.of(tally, ["channel"], ["delay"])
     newest_load = ordered.rows.agg(F.max("loaded_at")).scalar()
@@ -70,7 +73,8 @@ def freshness(messages: DataFrame, late_after_hours: int = 48) -> DataFrame:
         )
     )
     days_behind = F.datediff(utc_day(newest_load), utc_day("last_loaded_at")).alias("days_behind")
-    return summary.select(*summary.columns[:4], days_behind, *summary.columns[4:])
+    lateness = ("late_messages", "median_delay_seconds", "max_delay_seconds")
+    return summary.select("channel", "messages", "last_posted_at", "last_loaded_at", days_behind, *lateness)
 
 
 def enrichment_coverage(messages: DataFrame, detections: DataFrame) -> DataFrame:

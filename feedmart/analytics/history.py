@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.operators.joins import lookup_side
 from feedmart.operators.ordering import OrderedGroups
 from feedmart.operators.ranking import first_per_group
+from feedmart.storage import materialize
 
 
 def edit_history(feed: DataFrame) -> DataFrame:
@@ -53,16 +55,24 @@ def deleted_messages(feed: DataFrame) -> DataFrame:
 
 
 def name_history(messages: DataFrame) -> DataFrame:
-    """One row per period in which a chat was loaded under one name; the last period is open."""
-    rows = messages.select("chat_id", "loaded_at", "id", "channel").dropna(subset=["chat_id", "channel"])
+    """One row per period in which a chat was loaded under one name; the last period is open.
+
+    Most chats never change their name and are settled by counting. Only the others' messages are sorted.
+    """
+    rows = messages.select("chat_id", "loaded_at", "id", "channel").where(present("chat_id", "channel"))
+    period = [F.count("*").alias("messages"), F.min("loaded_at").alias("valid_from")]
+    names = materialize(rows.groupBy("chat_id", "channel").agg(*period))
+    renamed = lookup_side(names.groupBy("chat_id").count().where(F.col("count") > 1))
+    only_periods = names.join(renamed, "chat_id", "left_anti").withColumn("period_no", F.lit(1))
+
     ends_period = (F.col("channel") != F.col("next.channel")).eqNullSafe(True)
-    numbered = (
-        OrderedGroups.of(rows, ["chat_id"], ["loaded_at", "id"])
+    ordered = (
+        OrderedGroups.of(rows.join(renamed, "chat_id", "left_semi"), ["chat_id"], ["loaded_at", "id"])
         .with_next("next", ["channel", "loaded_at"])
         .with_sums(ends_period.cast("int"), before="renames")
     )
-    return numbered.rows.groupBy("chat_id", (F.col("renames") + 1).cast("int").alias("period_no"), "channel").agg(
-        F.count("*").alias("messages"),
-        F.min("loaded_at").alias("valid_from"),
-        F.max(F.when(ends_period, F.col("next.loaded_at"))).alias("valid_to"),
+    return (
+        ordered.rows.groupBy("chat_id", (F.col("renames") + 1).cast("int").alias("period_no"), "channel")
+        .agg(*period, F.max(F.when(ends_period, F.col("next.loaded_at"))).alias("valid_to"))
+        .unionByName(only_periods, allowMissingColumns=True)
     )

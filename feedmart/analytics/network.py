@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.text import handles
 from feedmart.operators import graphs
 from feedmart.operators.joins import lookup_side
@@ -12,7 +13,7 @@ from feedmart.storage import materialize
 
 
 def _stored_channels(messages: DataFrame) -> DataFrame:
-    return messages.select(F.lower("channel").alias("node")).dropna().distinct()
+    return messages.select(F.lower("channel").alias("node")).where(present("node")).distinct()
 
 
 def _mention_edges(messages: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def identity_groups(messages: DataFrame) -> DataFrame:
 
     Only chats that share a name enter the graph, each linked to the lowest chat of that name.
     """
-    pairs = materialize(messages.select("channel", "chat_id").dropna().distinct())
+    pairs = materialize(messages.select("channel", "chat_id").where(present("channel", "chat_id")).distinct())
     shared_names = (
         pairs.groupBy("channel")
         .agg(F.min("chat_id").alias("target"), F.count("*").alias("chats"))

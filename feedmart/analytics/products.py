@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.times import utc_day
 from feedmart.operators.matching import containing
 from feedmart.operators.ranking import top_per_group
@@ -31,11 +32,23 @@ def product_sets(detections: DataFrame) -> DataFrame:
     return detections.groupBy(F.col("message_id").alias("id")).agg(products)
 
 
+def messages_per_product(labelled: DataFrame, group: str) -> DataFrame:
+    """From messages with their `products`: the `messages` per group and product, of its `labelled_messages`."""
+    counts = (
+        labelled.select(group, F.posexplode("products").alias("position", "product"))
+        .groupBy(group, "product")
+        .agg(F.count("*").alias("messages"), F.count_if(F.col("position") == 0).alias("listed_first"))
+    )
+    # Every message has exactly one product listed first.
+    total = F.sum("listed_first").over(Window.partitionBy(group))
+    return counts.select(group, "product", "messages", total.alias("labelled_messages"))
+
+
 def top_products_per_channel(detections: DataFrame, messages: DataFrame, limit: int = 10) -> DataFrame:
     """Each channel's most detected products, with their share of all its detections."""
     counts = (
         products_shown(detections)
-        .join(stage_messages(messages).dropna(subset="channel"), "id")
+        .join(stage_messages(messages).where(present("channel")), "id")
         .groupBy("channel", "product")
         .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("messages"))
         .withColumn("share", F.col("mentions") / F.sum("mentions").over(Window.partitionBy("channel")))
@@ -48,7 +61,7 @@ def weekly_trend(detections: DataFrame, messages: DataFrame) -> DataFrame:
     """Each product's detections and channels per week of posting, without gaps, against the week before."""
     weekly = (
         products_shown(detections)
-        .join(stage_messages(messages).dropna(subset="date"), "id")
+        .join(stage_messages(messages).where(present("date")), "id")
         .groupBy("product", F.trunc(utc_day("date"), "week").alias("week_start"))
         .agg(F.sum("mentions").alias("mentions"), F.count_distinct("channel").alias("channels"))
     )
@@ -64,8 +77,9 @@ def cooccurrence(detections: DataFrame) -> DataFrame:
     Messages with the same set of products are counted first, so pairs are formed once per distinct set,
     among labels rather than among rows.
     """
-    baskets, totals = materialize_with(product_sets(detections).groupBy("products").count(), messages=F.sum("count"))
-    members = baskets.select("*", F.posexplode("products").alias("position", "product_a"))
+    distinct_sets = product_sets(detections).groupBy("products").count()
+    distinct_sets, totals = materialize_with(distinct_sets, messages=F.sum("count"))
+    members = distinct_sets.select("*", F.posexplode("products").alias("position", "product_a"))
     alone = members.groupBy("product_a").agg(F.sum("count").alias("messages_a"))
     later_members = F.slice("products", F.col("position") + 2, F.size("products"))
     together = (
@@ -112,14 +126,8 @@ def keyword_products(
     `share` relates to the keyword's messages that have any detection. Only these texts are searched.
     """
     labelled = messages.select("id", "message").join(product_sets(detections), "id")
-    matches = containing(labelled, "message", keywords)
-    counts = (
-        matches.select(F.col("needle").alias("keyword"), F.posexplode("products").alias("position", "product"))
-        .groupBy("keyword", "product")
-        .agg(F.count("*").alias("messages"), F.count_if(F.col("position") == 0).alias("listed_first"))
-    )
-    # Every matching message has exactly one product listed first.
-    matching_messages = F.sum("listed_first").over(Window.partitionBy("keyword"))
-    shares = counts.withColumn("share", F.col("messages") / matching_messages)
+    matches = containing(labelled, "message", keywords).withColumnRenamed("needle", "keyword")
+    counts = messages_per_product(matches, "keyword")
+    shares = counts.withColumn("share", F.col("messages") / F.col("labelled_messages"))
     ranked = top_per_group(shares, ["keyword"], [F.desc("messages"), "product"], limit)
     return ranked.select("keyword", "place", "product", "messages", "share")

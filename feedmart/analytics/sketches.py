@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.times import utc_month
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -17,7 +18,7 @@ def distinct_senders(messages: DataFrame, log2_registers: int = 14) -> DataFrame
     merged, so a sender counts once in every row. The default size has a standard error of about 0.8%.
     """
     sketches = (
-        messages.dropna(subset=["from_id", "channel", "date"])
+        messages.where(present("from_id", "channel", "date"))
         .groupBy("channel", utc_month("date").alias("month_start"))
         .agg(F.count("*").alias("messages"), F.hll_sketch_agg("from_id", log2_registers).alias("sketch"))
     )

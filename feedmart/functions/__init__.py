@@ -1 +1 @@
-"""Column expressions for times, paths, text and search patterns. All of them run inside the JVM."""
+"""Column expressions for nulls, times, paths, text and search patterns. All of them run inside the JVM."""

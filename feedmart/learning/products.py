@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.text import words
 from feedmart.functions.times import instant
 from feedmart.learning.classifier import FEATURES, VoteClassifier
@@ -30,25 +32,36 @@ def main_products(detections: DataFrame) -> DataFrame:
     return best.select("message_id", F.col("object_class").alias("label"))
 
 
-def text_examples(messages: DataFrame) -> DataFrame:
-    """The dated messages with text, with their distinct words as `features`."""
+class Examples(NamedTuple):
+    """Rows with a `message_id` and `date`, and an expression for the features of those that are used."""
+
+    rows: DataFrame
+    features: Column
+
+    def described(self) -> DataFrame:
+        """The `message_id` and `features` of every example, as a classifier takes them for predicting."""
+        return self.rows.select("message_id", self.features.alias("features"))
+
+
+def text_examples(messages: DataFrame) -> Examples:
+    """The dated messages with text, described by their distinct words."""
     features = F.transform(
         F.array_distinct(words(F.lower("message"))),
         lambda word: F.struct(word.alias("feature"), F.lit(1.0).alias("weight")),
     )
-    texts = messages.where(F.col("message") != "").dropna(subset="date")
-    return texts.select(F.col("id").alias("message_id"), "date", features.alias("features"))
+    texts = messages.where(F.col("message") != "").where(present("date"))
+    return Examples(texts.select(F.col("id").alias("message_id"), "date", "message"), features)
 
 
-def photo_examples(messages: DataFrame, media: MediaSource, decoder: Decoder | None = None) -> DataFrame:
-    """The media messages whose photo can be decoded, with the shares of its colours as `features`."""
-    located = with_image_paths(messages.where("media"), media.files()).dropna(subset="photo_path")
+def photo_examples(messages: DataFrame, media: MediaSource, decoder: Decoder | None = None) -> Examples:
+    """The media messages whose photo can be decoded, described by the shares of its colours."""
+    located = with_image_paths(messages.where("media"), media.files()).where(present("photo_path"))
     photos = located.select(F.col("id").alias("message_id"), "date", F.col("photo_path").alias("path"))
     photos = materialize(photos)
     files = media.contents(photos.select("path").distinct())
     decoded = map_images(files, lambda: _colour_shares, FEATURES, decoder).where(F.col("error").isNull())
     features = decoded.select("path", F.col("result").alias("features"))
-    return photos.join(lookup_side(features), "path").drop("path")
+    return Examples(photos.join(lookup_side(features), "path"), F.col("features"))
 
 
 def _colour_shares(pixels: np.ndarray) -> list[tuple[str, float]]:
@@ -58,14 +71,15 @@ def _colour_shares(pixels: np.ndarray) -> list[tuple[str, float]]:
     return [(f"{cell:03o}", float(shares[cell])) for cell in np.flatnonzero(shares >= _MIN_COLOUR_SHARE)]
 
 
-def train_and_predict(examples: DataFrame, detections: DataFrame, cut: datetime, model_path: str) -> DataFrame:
+def train_and_predict(examples: Examples, detections: DataFrame, cut: datetime, model_path: str) -> DataFrame:
     """Train on the labelled examples dated before `cut`, save the model, and predict all later examples.
 
     Each prediction stands beside the `actual` label, null if the message has none yet.
     """
     labels = materialize(main_products(detections))
     is_early = F.col("date") < instant(cut)
-    model = VoteClassifier.train(examples.where(is_early).join(labels, "message_id"), model_path)
-    predictions = model.predict(examples.where(~is_early).drop("date"))
+    training = examples.rows.where(is_early).join(labels, "message_id")
+    model = VoteClassifier.train(training.withColumn("features", examples.features), model_path)
+    predictions = model.predict(Examples(examples.rows.where(~is_early), examples.features).described())
     compared = predictions.join(labels, "message_id", "left")
     return compared.select("message_id", F.col("label").alias("actual"), "predicted")

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.analytics.products import product_sets
+from feedmart.analytics.products import messages_per_product, product_sets
+from feedmart.functions.nulls import present
 from feedmart.storage import materialize, materialize_with
 from feedmart.vision.detectors import class_list
 
@@ -33,24 +34,17 @@ def segment_channels(
 
 
 def _profiles(messages: DataFrame, detections: DataFrame, min_messages: int) -> DataFrame:
-    channels = materialize(
-        product_sets(detections)
-        .join(messages.dropna(subset="channel"), "id")
-        .select("channel", F.posexplode("products").alias("position", "product"))
-        .groupBy("channel", "product")
-        .agg(F.count("*").alias("messages"), F.count_if(F.col("position") == 0).alias("listed_first"))
-        .groupBy("channel")
-        .agg(
-            F.sum("listed_first").alias("labelled_messages"),
-            F.sum("messages").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("product", "messages"))).alias("counts"),
-        )
-        .where(F.col("labelled_messages") >= min_messages)
+    labelled = product_sets(detections).join(messages.where(present("channel")), "id")
+    counts = materialize(messages_per_product(labelled, "channel").where(F.col("labelled_messages") >= min_messages))
+    products = sorted(row.product for row in class_list(counts.select("product").distinct()))
+    channels = counts.groupBy("channel", "labelled_messages").agg(
+        F.sum("messages").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("product", "messages"))).alias("counts"),
     )
-    products = sorted(row[0] for row in class_list(channels.select(F.explode(F.map_keys("counts"))).distinct()))
     # Going through shares makes the profiles of proportional counts equal to the last bit.
     shares = F.transform(
-        F.lit(products).cast("array<string>"), lambda product: F.zeroifnull(F.col("counts")[product]) / F.col("total")
+        F.lit(products).cast("array<string>"),
+        lambda product: F.zeroifnull(F.col("counts")[product]) / F.col("total"),
     )
     length = F.sqrt(F.aggregate("shares", F.lit(0.0), lambda total, share: total + share * share))
     return (

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.operators.joins import join_within
 
 
@@ -20,6 +21,10 @@ class RowCheck:
     column: str
     fails: Column
 
+    @property
+    def counter(self) -> str:
+        return f"{self.name}_{self.column}"
+
     def failures(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.fails)
 
@@ -55,7 +60,7 @@ class Relationship:
     name = "relationships"
 
     def failures(self, rows: DataFrame) -> DataFrame:
-        return join_within(rows.dropna(subset=self.column), self._known(), self.column, self.within, "left_anti")
+        return join_within(rows.where(present(self.column)), self._known(), self.column, self.within, "left_anti")
 
     def tally(self, rows: DataFrame) -> DataFrame:
         values = _row_counts(rows, [*self.within, self.column])
@@ -74,24 +79,31 @@ def _row_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
 
 
-def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def row_counters(checks: Sequence[Check]) -> list[Column]:
+    """Aggregates that count all rows and the failures of each row check, to ride along in any grouping."""
+    failures = (F.count_if(check.fails).alias(check.counter) for check in checks if isinstance(check, RowCheck))
+    return [F.count("*").alias("row_count"), *failures]
+
+
+def count_failures(rows: DataFrame, checks: Sequence[Check], counted: DataFrame | None = None) -> DataFrame:
     """One row per check: `assertion`, `column_name`, its `failures` and the `row_count` it looked at.
 
-    All row checks share one scan. The others first reduce their column to its distinct values.
+    All row checks share one scan, or need none if `counted` is a grouping of the rows with their
+    `row_counters`. The other checks first reduce their column to its distinct values.
     """
 
-    def result(check: Check, failures: Column, row_count: Column) -> Column:
+    def result(check: Check, failures: str) -> Column:
         return F.struct(
             F.lit(check.name).alias("assertion"),
             F.lit(check.column).alias("column_name"),
-            F.coalesce(failures, F.lit(0)).alias("failures"),
-            F.coalesce(row_count, F.lit(0)).alias("row_count"),
+            F.zeroifnull(F.sum(failures)).alias("failures"),
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
         )
 
-    per_row = [result(c, F.count_if(c.fails), F.count("*")) for c in checks if isinstance(c, RowCheck)]
-    parts = [rows.agg(F.array(*per_row).alias("results"))] if per_row else []
-    for check in checks:
-        if not isinstance(check, RowCheck):
-            total = result(check, F.sum("failures"), F.sum("row_count"))
-            parts.append(check.tally(rows).agg(F.array(total).alias("results")))
+    def total(counts: DataFrame, *results: Column) -> DataFrame:
+        return counts.agg(F.array(*results).alias("results"))
+
+    parts = [total(check.tally(rows), result(check, "failures")) for check in checks if not isinstance(check, RowCheck)]
+    if per_row := [result(check, check.counter) for check in checks if isinstance(check, RowCheck)]:
+        parts.append(total(rows.agg(*row_counters(checks)) if counted is None else counted, *per_row))
     return reduce(DataFrame.unionByName, parts).select(F.inline("results"))

@@ -7,11 +7,11 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.frames import Record, small_frame
-from feedmart.operators.checks import count_failures
+from feedmart.operators.checks import Check, count_failures, row_counters
 from feedmart.operators.joins import lookup_side
 from feedmart.sources.store import Store
 from feedmart.storage import exists, materialize
@@ -105,11 +105,12 @@ class Models:
 
     @cached_property
     def dim_channels(self) -> DataFrame:
-        return self.store.publish("dim_channels", marts.dim_channels(self._outline, self._built_at))
+        return self.store.publish("dim_channels", marts.dim_channels(self._staging_summary, self._built_at))
 
     @cached_property
     def dim_dates(self) -> DataFrame:
-        return self.store.publish("dim_dates", marts.dim_dates(self._outline, self._built_at))
+        ends = self._staging_summary.select(F.explode("span").alias("date"))
+        return self.store.publish("dim_dates", marts.dim_dates(ends, self._built_at))
 
     @cached_property
     def fct_messages(self) -> DataFrame:
@@ -125,10 +126,20 @@ class Models:
         )
         return self.store.publish("fct_image_detections", facts)
 
+    def failure_counts(self, model: str) -> DataFrame:
+        """Build a model, and count the failures of each of its assertions."""
+        counted = self._staging_summary if model == "stg_messages" else None
+        return count_failures(self[model], self._assertions(model), counted).withColumn("model", F.lit(model))
+
+    def _assertions(self, model: str) -> list[Check]:
+        return assertions_of(model, self, self.store.id_scope)
+
     @cached_property
-    def _outline(self) -> DataFrame:
-        """One scan of the messages serves both dimensions."""
-        return materialize(marts.dimension_outline(self.stg_messages))
+    def _staging_summary(self) -> DataFrame:
+        """One row per channel. This single scan of the messages serves both dimensions and staging's checks."""
+        span = F.array(F.min("date"), F.max("date")).alias("span")
+        counters = row_counters(self._assertions("stg_messages"))
+        return materialize(self.stg_messages.groupBy(*marts.CHANNEL_KEY).agg(span, *counters))
 
 
 def build_warehouse(store: Store, gate: bool = True, built_at: datetime | None = None) -> BuildResult:
@@ -181,13 +192,8 @@ def _build_and_check(models: Models, gate: bool) -> BuildResult:
 
 def _check(models: Models, names: Sequence[str]) -> list[Record]:
     """Build some models and run all their assertions in one job."""
-    id_scope = models.store.id_scope
-    counts = (
-        count_failures(models[name], assertions_of(name, models, id_scope)).withColumn("model", F.lit(name))
-        for name in names
-    )
-    results = reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("failures") == 0)
-    return [result.asDict() for result in results.collect()]
+    counts = reduce(DataFrame.unionByName, map(models.failure_counts, names))
+    return [result.asDict() for result in counts.withColumn("passed", F.col("failures") == 0).collect()]
 
 
 def register_catalog(store: Store, database: str) -> None:

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.times import instant
 from feedmart.operators.joins import join_within, lookup_side
 from feedmart.sources.media_lake import MediaSource
@@ -98,7 +99,7 @@ def _label(
     pending: DataFrame, store: Store, media: MediaSource, detector: Detector
 ) -> tuple[DataFrame, dict[str, int]]:
     work = materialize(locate_images(pending, media.files()).select(*_message_key(store), "image_path"))
-    wanted = work.select(F.col("image_path").alias("path")).dropna().distinct()
+    wanted = work.select(F.col("image_path").alias("path")).where(present("path")).distinct()
     labels = one_row_per_detection(detector.detect(media.contents(wanted)))
     outcomes = (
         work.join(lookup_side(labels), F.col("image_path") == F.col("path"), "left")
@@ -117,7 +118,7 @@ def _store_detections(
     One stored detection ends a message's wait, so all those of a message are stored together.
     """
     key = [*_message_key(store), "object_class", "confidence"]
-    rows = outcomes.dropna(subset="object_class").select(*key).distinct()
+    rows = outcomes.where(present("object_class")).select(*key).distinct()
     stamped = rows.withColumn("detected_at", instant(detected_at))
     inserted = store.raw_detections.append_absent(stamped, key, lambda new: new.repartition("message_id"))
     counts = {**counts, "inserted": inserted.row_count}

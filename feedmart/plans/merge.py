@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,8 @@ def refresh_activity(store: Store, loaded_before: datetime | None = None) -> Non
     are thus committed together, and neither a rerun nor a restart counts a message twice. By default
     everything stored is merged; no load may be under way at that moment.
     """
+    if loaded_before and epoch_micros(loaded_before) > epoch_micros(datetime.now(UTC)):
+        raise ValueError("loaded_before lies in the future, so loads until then would never be counted")
     table = daily_activity(store)
     merged_until = table.version()
     loaded_at = F.col("loaded_at")
@@ -95,10 +97,11 @@ def refresh_activity(store: Store, loaded_before: datetime | None = None) -> Non
         until = epoch_micros(loaded_before)
     if until is None or table.has_reached(until):
         return
+    merged = F.lit(0).cast("bigint") if merged_until is None else F.count("*")
     counts = (
         waiting.where(loaded_at < F.timestamp_micros(F.lit(until)))
         .groupBy("channel", utc_day("date").alias("activity_day"))
-        .agg(F.count("*").alias("messages"), F.count_if(F.lit(merged_until is not None)).alias("merged_messages"))
+        .agg(F.count("*").alias("messages"), merged.alias("merged_messages"))
     )
     add_counts(table, counts, until)
 
@@ -112,6 +115,6 @@ def add_counts(table: VersionedTable, counts: DataFrame, version: int) -> None:
     if table.has_reached(version):
         return
     counters = [column for column in table.columns if column not in table.key]
-    paired = join_null_safe(counts, stored.select(*table.key, F.struct(*counters).alias("old")), table.key, "left")
-    totals = {counter: F.col(counter) + F.coalesce(F.col("old")[counter], F.lit(0)) for counter in counters}
-    table.merge(paired.withColumns(totals), version)
+    old_counts = stored.select(*table.key, F.struct(*counters).alias("old"))
+    totals = {counter: F.col(counter) + F.zeroifnull(F.col("old")[counter]) for counter in counters}
+    table.merge(join_null_safe(counts, old_counts, table.key, "left").withColumns(totals), version)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.patterns import matches_keyword
 from feedmart.functions.times import utc_midnight
 from feedmart.operators.ranking import top_overall
@@ -86,4 +87,4 @@ def export_matches(messages: DataFrame, *phrases: str) -> DataFrame:
     lowered = search_results(messages).withColumn("lowered", F.lower("text"))
     found = [F.when(F.col("lowered").contains(F.lower(F.lit(p))), p) for p in dict.fromkeys(phrases)]
     matches = lowered.select(F.explode(F.array(*found)).alias("phrase"), "*")
-    return matches.dropna(subset="phrase").drop("lowered")
+    return matches.where(present("phrase")).drop("lowered")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.times import utc_midnight
 from feedmart.reports import core
 
@@ -27,7 +28,7 @@ def top_products_document(detections: DataFrame, limit: int = core.DEFAULT_PRODU
 def activity_documents(messages: DataFrame) -> DataFrame:
     """One document per channel: {channel, points: [{date, messages}]}, undated messages last."""
     daily = (
-        messages.dropna(subset="channel")
+        messages.where(present("channel"))
         .groupBy("channel", utc_midnight("date").alias("date"))
         .agg(F.count("*").alias("messages"))
     )

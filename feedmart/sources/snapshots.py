@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.functions.paths import scrape_date
 from feedmart.functions.times import format_iso_time, parse_iso_time
 from feedmart.sources.feed import SNAPSHOT
@@ -128,7 +129,7 @@ def snapshot_messages(parsed: DataFrame, *carried: str) -> DataFrame:
     origin = ["scrape_date", "channel", *carried]
     # A plain explode would make Spark add a filter that parses every file a second time.
     elements = parsed.select("path", *origin, F.posexplode_outer("messages").alias("element_no", "element"))
-    accepted = elements.dropna(subset="element_no")
+    accepted = elements.where(present("element_no"))
     return accepted.select(F.col("path").alias("file_path"), "element_no", *origin, "element.*")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmart.functions.nulls import present
 from feedmart.operators.joins import lookup_side
 from feedmart.sources.store import Store
 from feedmart.sources.tables import VersionedTable
@@ -45,7 +46,7 @@ def start_posting_sessions(
         absorbed = pieces.where(F.col("is_stored") & (F.col("session_start") != F.col("joint_start")))
         table.merge(_combine(pieces, F.col("joint_start")), batch_id, deleted=absorbed)
 
-    dated = messages.select("channel", "date", "media").dropna(subset=["channel", "date"])
+    dated = messages.select("channel", "date", "media").where(present("channel", "date"))
     return start(for_each_batch(dated, extend), store, "posting_sessions", every)
 
 

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import broadcast_if_small
+from feedmart.functions.nulls import present
+from feedmart.operators.joins import broadcast_if_small, join_null_safe
 from feedmart.operators.ranking import top_per_group
 from feedmart.storage import materialize, materialize_with
 
@@ -54,9 +55,10 @@ def select_boxes(
         settled.append(wave)
         if not totals["unfinished"]:
             break
-        unfinished = broadcast_if_small(wave.dropna(subset="resume_after"))
+        unfinished = broadcast_if_small(wave.where(present("resume_after")))
         survives = (F.col("box") > F.col("resume_after")) & ~_is_suppressed(F.col("box"), F.col("kept"), limits)
-        waiting = materialize(waiting.join(unfinished, list(image)).where(survives).select(*image, "box"))
+        survivors = join_null_safe(waiting, unfinished, image, "inner").where(survives)
+        waiting = materialize(survivors.select(*image, "box"))
         kept_so_far = unfinished.select(*image, "kept")
 
     listed = reduce(DataFrame.unionByName, settled).select("*", F.posexplode("kept").alias("position", "box"))
@@ -69,23 +71,24 @@ def select_boxes(
     )
 
 
-def _settle_wave(
-    waiting: DataFrame, kept_so_far: DataFrame, image: Sequence[str], limits: BoxLimits
-) -> DataFrame:
+def _settle_wave(waiting: DataFrame, kept_so_far: DataFrame, image: Sequence[str], limits: BoxLimits) -> DataFrame:
+    """Per image: all boxes `kept` after this wave, how many were `kept_earlier`, and where to `resume_after`."""
+
     def keep_unless_suppressed(kept: Column, box: Column) -> Column:
         is_dropped = (F.size(kept) >= limits.max_boxes) | _is_suppressed(box, kept, limits)
         return F.when(is_dropped, kept).otherwise(F.concat(kept, F.array(box)))
 
-    box_list = f"array<{waiting.schema['box'].dataType.simpleString()}>"
+    best = top_per_group(waiting, image, ["box"], limits.wave_size)
+    waves = best.groupBy(*image).agg(F.sort_array(F.collect_list("box")).alias("wave"))
+    box_list = waves.schema["wave"].dataType.simpleString()
     earlier = F.coalesce(F.col("kept").cast(box_list), F.array().cast(box_list))
     may_have_more = (F.size("wave") == limits.wave_size) & (F.size("kept") < limits.max_boxes)
     return (
-        top_per_group(waiting, image, ["box"], limits.wave_size)
-        .groupBy(*image)
-        .agg(F.sort_array(F.collect_list("box")).alias("wave"))
-        .join(kept_so_far, list(image), "left")
-        .withColumns({"kept_earlier": F.size(earlier), "kept": F.aggregate("wave", earlier, keep_unless_suppressed)})
-        .select(*image, "kept_earlier", "kept", F.when(may_have_more, F.array_max("wave")).alias("resume_after"))
+        join_null_safe(waves, kept_so_far, image, "left")
+        .withColumn("kept_earlier", F.size(earlier))
+        .withColumn("kept", F.aggregate("wave", earlier, keep_unless_suppressed))
+        .withColumn("resume_after", F.when(may_have_more, F.array_max("wave")))
+        .drop("wave")
     )
 
 

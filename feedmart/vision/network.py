@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.sources.files import Folder
 from feedmart.storage import qualified
 from feedmart.vision.boxes import CORNERS, BoxLimits, name_boxes, select_boxes
@@ -53,7 +54,7 @@ class NetworkDetector:
 
     def _select(self, candidates: DataFrame) -> DataFrame:
         kept = select_boxes(candidates.select("path", F.inline("result")), ["path"], self.limits)
-        named = name_boxes(kept, self.classes).dropna(subset="object_class")
+        named = name_boxes(kept, self.classes).where(present("object_class"))
         return named.select("path", "box_no", "object_class", "confidence", *CORNERS)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.operators.checks import Check, Relationship, RowCheck, Unique, not_null
 from feedmart.warehouse.staging import REQUIRED_COLUMNS, lacks_text_and_media
 
@@ -49,29 +50,26 @@ def repair_list(staged: DataFrame, detections: DataFrame) -> DataFrame:
     `row_count` is 1 for a message, the number of names for a chat, and the number of detections for the
     message id that they point to.
     """
-    incomplete = _problems(
-        staged.select(F.col("id").alias("subject_id"), F.lit(1).alias("row_count"), *REQUIRED_COLUMNS),
-        {f"null_{column}": F.col(column).isNull() for column in REQUIRED_COLUMNS},
+    detected = detections.groupBy("message_id").agg(F.count("*").alias("detections"))
+    is_staged, found = F.col("id").isNotNull(), F.col("detections")
+    row_counts = {
+        **{f"null_{column}": F.when(is_staged & F.col(column).isNull(), 1) for column in REQUIRED_COLUMNS},
+        "orphan_detection": F.when(~is_staged, found),
+        "detection_without_channel": F.when(F.col("channel").isNull() | F.col("chat_id").isNull(), found),
+        "detection_without_date": F.when(F.col("date").isNull(), found),
+    }
+    of_messages = (
+        staged.join(detected, F.col("id") == F.col("message_id"), "full")
+        .withColumns({"subject_id": F.coalesce("id", "message_id"), **row_counts})
+        .unpivot("subject_id", list(row_counts), "problem", "row_count")
+        .where(present("row_count"))
     )
-    names = staged.dropna(subset="chat_id").select(F.col("chat_id").alias("subject_id"), "channel").distinct()
-    renamed = _problems(_count_per_subject(names), {"repeated_chat_id": F.col("row_count") > 1})
-    detected = _count_per_subject(detections.select(F.col("message_id").alias("subject_id")))
-    unlinked = _problems(
-        detected.join(staged, F.col("subject_id") == F.col("id"), "left"),
-        {
-            "orphan_detection": F.col("id").isNull(),
-            "detection_without_channel": F.col("channel").isNull() | F.col("chat_id").isNull(),
-            "detection_without_date": F.col("date").isNull(),
-        },
+    of_chats = (
+        staged.where(present("chat_id"))
+        .select("chat_id", "channel")
+        .distinct()
+        .groupBy(F.lit("repeated_chat_id").alias("problem"), F.col("chat_id").alias("subject_id"))
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") > 1)
     )
-    return incomplete.unionByName(renamed).unionByName(unlinked)
-
-
-def _count_per_subject(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("subject_id").agg(F.count("*").alias("row_count"))
-
-
-def _problems(subjects: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    problems = F.array(*(F.when(condition, problem) for problem, condition in conditions.items()))
-    listed = subjects.select(F.explode(problems).alias("problem"), "subject_id", F.col("row_count").cast("bigint"))
-    return listed.dropna(subset="problem")
+    return of_chats.unionByName(of_messages)

@@ -22,12 +22,6 @@ def _with_audit_columns(rows: DataFrame, built_at: datetime | None) -> DataFrame
     return rows.withColumns(dict.fromkeys(("created_at", "updated_at"), instant(built_at)))
 
 
-def dimension_outline(staged: DataFrame) -> DataFrame:
-    """Two rows per channel, with its first and last date, that give the same dimensions as all messages."""
-    spans = staged.groupBy(*CHANNEL_KEY).agg(F.array(F.min("date"), F.max("date")).alias("ends"))
-    return spans.select(*CHANNEL_KEY, F.explode("ends").alias("date"))
-
-
 def dim_channels(staged: DataFrame, built_at: datetime | None = None) -> DataFrame:
     """One row per distinct name and chat, nulls included, numbered from 1 in that order.
 

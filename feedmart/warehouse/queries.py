@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.nulls import present
 from feedmart.plans import build
 from feedmart.sources.dataset import read_input, scratch_store
 from feedmart.sources.store import Store
@@ -70,7 +71,7 @@ def build_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
         store = Store(spark, scratch_folder(spark, "store"), messages=rows, detections=detections)
         return build.build_warehouse(store).model_results(spark).select(F.lit(name).alias("build"), "*")
 
-    return run("all", messages).union(run("complete", messages.dropna(subset=staging.REQUIRED_COLUMNS)))
+    return run("all", messages).union(run("complete", messages.where(present(*staging.REQUIRED_COLUMNS))))
 
 
 def build_warehouse_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:

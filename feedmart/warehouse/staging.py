@@ -15,7 +15,7 @@ STAGED_MESSAGES = (
 REQUIRED_COLUMNS = ("date", "chat_id", "channel")
 
 # The model is kept as SQL expressions so that a catalog view can share it with the DataFrame function.
-_HAS_CONTENT = "coalesce(message, '') <> '' OR coalesce(media, false)"
+_HAS_CONTENT = "message <> '' OR media"
 _COLUMNS = (
     "id",
     "date",
@@ -35,12 +35,12 @@ _COLUMNS = (
 
 def has_content() -> Column:
     """Whether a raw message has text or media. White space is text, and unknown media counts as none."""
-    return F.expr(_HAS_CONTENT)
+    return F.coalesce(F.expr(_HAS_CONTENT), F.lit(False))
 
 
 def stage_messages(messages: DataFrame) -> DataFrame:
     """The messages with content. Text is neither trimmed nor normalised, and the flags are never null."""
-    return messages.where(has_content()).selectExpr(*_COLUMNS)
+    return messages.where(_HAS_CONTENT).selectExpr(*_COLUMNS)
 
 
 def staging_sql(raw_table: str) -> str:

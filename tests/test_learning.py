@@ -57,7 +57,7 @@ def test_a_saved_model_knows_no_later_label_and_falls_back_on_the_commonest(spar
     examples = text_examples(table(spark, "raw_messages", messages))
     expected = [(10, None, "cup"), (11, None, "cup"), (12, "pen", "book"), (13, None, "book"), (14, "pen", "cup")]
     assert sorted_tuples(train_and_predict(examples, detections, CUT, str(tmp_path))) == expected
-    again = VoteClassifier.load(spark, str(tmp_path)).predict(examples.where("message_id >= 10"))
+    again = VoteClassifier.load(spark, str(tmp_path)).predict(examples.described()).where("message_id >= 10")
     assert sorted_tuples(again, "message_id", "predicted") == [(id, predicted) for id, _, predicted in expected]
 
 

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from feedmart.plans import merge
 from tests.support import at, message, sighting, sorted_tuples, table
 
@@ -39,3 +41,5 @@ def test_no_load_is_counted_twice(spark, store):
     load(message(4, channel=None, date=None, loaded_at=at("2025-02-01T00:00:00.000001")))
     merge.refresh_activity(store)
     assert sorted_tuples(merge.daily_activity(store).read()) == [("alpha", date(2025, 1, 1), 2, 1), (None, None, 2, 1)]
+    with pytest.raises(ValueError, match="future"):
+        merge.refresh_activity(store, at("9000-01-01"))
