@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,6 @@ class RowCheck:
     column: str
     fails: Column
 
-    @property
-    def counter(self) -> str:
-        return f"{self.name}_{self.column}"
-
     def failures(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.fails)
 
@@ -43,11 +38,11 @@ class Unique:
     name = "unique"
 
     def failures(self, rows: DataFrame) -> DataFrame:
-        return self.tally(rows).where(F.col("failures") > 0).drop("failures")
+        values = rows.where(present(self.column)).groupBy(*self.within, self.column).count()
+        return values.where(F.col("count") > 1)
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        repeated = F.col(self.column).isNotNull() & (F.col("row_count") > 1)
-        return _row_counts(rows, [*self.within, self.column]).withColumn("failures", repeated.cast("bigint"))
+        return self.failures(rows).select(F.lit(1).alias("failures"))
 
 
 @dataclass(frozen=True)
@@ -60,50 +55,43 @@ class Relationship:
     name = "relationships"
 
     def failures(self, rows: DataFrame) -> DataFrame:
-        return join_within(rows.where(present(self.column)), self._known(), self.column, self.within, "left_anti")
+        return join_within(rows.where(present(self.column)), self.parent, self.column, self.within, "left_anti")
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        values = _row_counts(rows, [*self.within, self.column])
-        is_orphan = F.col(self.column).isNotNull() & F.col("_known").isNull()
-        joined = join_within(values, self._known(), self.column, self.within, "left")
-        return joined.withColumn("failures", F.when(is_orphan, F.col("row_count")).otherwise(0))
-
-    def _known(self) -> DataFrame:
-        return self.parent.select(*self.within, self.column).distinct().withColumn("_known", F.lit(True))
+        return self.failures(rows.groupBy(*self.within, self.column).agg(F.count("*").alias("failures")))
 
 
 Check = RowCheck | Unique | Relationship
 
 
-def _row_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-
-
 def row_counters(checks: Sequence[Check]) -> list[Column]:
     """Aggregates that count all rows and the failures of each row check, to ride along in any grouping."""
-    failures = (F.count_if(check.fails).alias(check.counter) for check in checks if isinstance(check, RowCheck))
+    failures = (F.count_if(check.fails).alias(_counter(check)) for check in checks if isinstance(check, RowCheck))
     return [F.count("*").alias("row_count"), *failures]
 
 
 def count_failures(rows: DataFrame, checks: Sequence[Check], counted: DataFrame | None = None) -> DataFrame:
-    """One row per check: `assertion`, `column_name`, its `failures` and the `row_count` it looked at.
+    """One row per check: `assertion`, `column_name`, its `failures`, and the `row_count` of the table.
 
     All row checks share one scan, or need none if `counted` is a grouping of the rows with their
     `row_counters`. The other checks first reduce their column to its distinct values.
     """
-
-    def result(check: Check, failures: str) -> Column:
-        return F.struct(
+    tallies = rows.agg(*row_counters(checks)) if counted is None else counted
+    for check in checks:
+        if not isinstance(check, RowCheck):
+            failures = check.tally(rows).select(F.col("failures").alias(_counter(check)))
+            tallies = tallies.unionByName(failures, allowMissingColumns=True)
+    results = (
+        F.struct(
             F.lit(check.name).alias("assertion"),
             F.lit(check.column).alias("column_name"),
-            F.zeroifnull(F.sum(failures)).alias("failures"),
+            F.zeroifnull(F.sum(_counter(check))).alias("failures"),
             F.zeroifnull(F.sum("row_count")).alias("row_count"),
         )
+        for check in checks
+    )
+    return tallies.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
-    def total(counts: DataFrame, *results: Column) -> DataFrame:
-        return counts.agg(F.array(*results).alias("results"))
 
-    parts = [total(check.tally(rows), result(check, "failures")) for check in checks if not isinstance(check, RowCheck)]
-    if per_row := [result(check, check.counter) for check in checks if isinstance(check, RowCheck)]:
-        parts.append(total(rows.agg(*row_counters(checks)) if counted is None else counted, *per_row))
-    return reduce(DataFrame.unionByName, parts).select(F.inline("results"))
+def _counter(check: Check) -> str:
+    return f"{check.name}_{check.column}"

@@ -34,6 +34,8 @@ STARTUP_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One run of a job generates several hundred classes, which a stream would compile anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

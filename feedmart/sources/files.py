@@ -150,8 +150,9 @@ def read_files(paths: DataFrame, root: str) -> DataFrame:
             except FileNotFoundError:
                 yield record
 
-    # Paths weigh next to nothing, so Spark would otherwise leave all the reading to a few tasks.
-    spread = paths.select("path").repartition(parallelism(paths.sparkSession), "path")
+    # Paths weigh next to nothing, so Spark would leave all the reading to a few tasks. Spreading them by
+    # the path itself is not enough: after a `distinct`, Spark drops that step as redundant.
+    spread = paths.select("path").repartition(parallelism(paths.sparkSession), F.xxhash64("path"))
     return map_records(spread, read, "path string, content binary", _FILES_PER_BATCH)
 
 

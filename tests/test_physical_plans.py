@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.operators.joins import lookup_side
 from feedmart.plans.collect import visits_on
 from feedmart.ready_made import ready_made_queries
+from feedmart.session import parallelism
 from feedmart.sources.dataset import read_input
 from feedmart.sources.feed import daily_snapshots, flatten_messages
 from feedmart.sources.snapshots import parse_snapshots, snapshot_messages, snapshot_name
@@ -85,3 +86,9 @@ def test_a_message_with_very_many_detections_is_split_in_the_fact_join(spark, pl
     with large_data_paths(spark), settings(spark, SMALL_PARTITIONS):
         assert facts.toArrow().num_rows == 90_000
         assert "skew=true" in plan(facts)
+
+
+def test_a_short_list_of_paths_is_still_read_by_all_cores(spark, media_lake):
+    wanted = spark.range(100).selectExpr("string(id) AS path").distinct()
+    with settings(spark, {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
+        assert media_lake.contents(wanted).rdd.getNumPartitions() == parallelism(spark)
