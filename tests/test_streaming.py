@@ -61,3 +61,17 @@ def test_either_joined_stream_may_run_months_ahead(spark, store, ahead):
     assert sorted_tuples(detections.settled_facts(store).read(), "message_id", "matched") == settled
     current = detections.current_facts(table(spark, "raw_detections", found), store)
     assert sorted_tuples(current, "message_id", "matched") == [*settled, (9, False)]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, store):
+    stream = ingest.start_staging(store.raw_messages.stream(), store, every="1 second")
+    try:
+        for rows in ([message(1), message(2, message="")], [message(3, chat_id=None, channel=None)]):
+            store.raw_messages.append(table(spark, "raw_messages", rows))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert sorted_tuples(ingest.staged_stream(store).read(), "id", "has_url") == [(1, False)]
+    assert sorted_tuples(ingest.quarantined_stream(store).read(), "id", "reason") == [(3, "null_chat_id")]
+    outcomes = sorted_tuples(ingest.staging_outcomes(store), "outcome", "messages")
+    assert outcomes == [("dropped", 1), ("null_chat_id", 1), ("staged", 1)]
