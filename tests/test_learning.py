@@ -21,6 +21,11 @@ LABELLED_TEXTS = """
 """
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample_dir(request, data_root):
+    return str(data_root / request.param)
+
+
 def accuracy(predictions):
     return np.mean([actual == predicted for _, actual, predicted in predictions if actual is not None])
 
@@ -67,10 +72,10 @@ def test_nothing_is_predicted_without_training_labels(spark, tmp_path):
     assert tuples(train_and_predict(examples, detections, CUT, str(tmp_path))) == [(2, "cup", None)]
 
 
-def test_the_forecast_beats_repeating_last_week(spark, data_dir):
+def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     daily = "SELECT (channel, date::DATE), count(*) FROM raw_messages WHERE channel IS NOT NULL GROUP BY 1"
-    counts = dict(connect(data_dir).sql(daily).fetchall())
-    forecast = tuples(queries.forecast_channel_activity(spark, data_dir))
+    counts = dict(connect(sample_dir).sql(daily).fetchall())
+    forecast = tuples(queries.forecast_channel_activity(spark, sample_dir))
     week = [date(2025, 2, 17) + timedelta(days=ahead) for ahead in range(7)]
     known = {channel for channel, day in counts if day and day < week[0]}
     assert_same_rows([row[:3] for row in forecast], [(c, d, counts.get((c, d), 0)) for c in known for d in week])
@@ -90,12 +95,12 @@ def test_a_steady_channel_stays_steady_whatever_comes_later(spark, days):
     assert [row[3] for row in forecast] == pytest.approx([4] * 7)
 
 
-def test_segments_are_tight_and_channels_lie_nearest_to_their_own(spark, data_dir):
-    shown = connect(data_dir).sql(
+def test_segments_are_tight_and_channels_lie_nearest_to_their_own(spark, sample_dir):
+    shown = connect(sample_dir).sql(
         "SELECT DISTINCT channel, id, object_class FROM raw_messages JOIN raw_detections ON message_id = id"
     ).df()
     labelled = shown.groupby("channel")["id"].nunique()
-    result = queries.cluster_channels_by_products(spark, data_dir).toPandas().set_index("channel")
+    result = queries.cluster_channels_by_products(spark, sample_dir).toPandas().set_index("channel")
     assert result["labelled_messages"].to_dict() == labelled[labelled >= 5].to_dict()
     counts = shown.groupby(["channel", "object_class"]).size().unstack(fill_value=0).loc[result.index].to_numpy()
     profiles = counts / np.linalg.norm(counts, axis=1, keepdims=True)
