@@ -50,6 +50,10 @@ class Folder:
         with self._filesystem.open_input_stream(self._resolve(path), compression=None) as source:
             return source.read()
 
+    def read_range(self, path: str, offset: int, size: int) -> bytes:
+        with self._filesystem.open_input_file(self._resolve(path)) as source:
+            return source.read_at(size, offset)
+
     def write(self, path: str, content: bytes) -> None:
         """Create or replace a file. Readers never see part of one, even if the task is lost midway."""
         target = self._resolve(path)
