@@ -7,12 +7,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedmart.functions.lambdas import let
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_COUNTED_DAY = r"\A(\d{4})-?(?:W(\d\d)-?([1-7])|(\d{3}))(?=[T ]|\z)"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 _EXTENDED_TIME = rf"\A{_DAY}T\d\d:\d\d:\d\d(\.\d+)?{_OFFSET}\z"
 
@@ -85,7 +88,7 @@ def format_iso_time(time: Column | str) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant that an ISO-8601 calendar time names, UTC unless it has an offset; null for other text.
+    """The instant that an ISO-8601 time names, UTC unless it has an offset; null for other text.
 
     A plain cast would also accept fragments such as '2025' or '10:30', hence the check of the shape.
     """
@@ -93,12 +96,26 @@ def parse_iso_time(text: Column) -> Column:
     def parse_extended(candidate: Column) -> Column:
         return F.regexp_extract(candidate, _EXTENDED_TIME, 0).try_cast("timestamp")
 
-    respelt = text
+    respelt = _with_calendar_date(text)
     for pattern, replacement in _TIME_SPELLINGS:
         respelt = F.regexp_replace(respelt, pattern, replacement)
     return F.coalesce(parse_extended(text), parse_extended(respelt))
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """Respell a leading week date (2025-W09-6) or ordinal date (2025-060) that exists as year, month and day."""
+
+    def respell(parts: Column) -> Column:
+        year, week, weekday, ordinal = (parts[index].try_cast("int") for index in range(4))
+        new_year = F.make_date(year, F.lit(1), F.lit(1))
+        by_week = F.date_add(F.trunc(F.date_add(new_year, 3), "week"), 7 * week + weekday - 8)
+        by_ordinal = F.date_add(new_year, ordinal - 1)
+        day = F.when(F.weekofyear(by_week) == week, by_week).when(F.year(by_ordinal) == year, by_ordinal)
+        return F.coalesce(F.regexp_replace(text, _COUNTED_DAY, day.cast("string")), text)
+
+    return let(F.array(*(F.regexp_extract(text, _COUNTED_DAY, group) for group in range(1, 5))), respell)
+
+
 def parse_iso_day(text: Column) -> Column:
     """The date that text of the exact form yyyy-MM-dd names; null for other text and impossible days."""
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))

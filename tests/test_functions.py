@@ -44,13 +44,14 @@ def test_iso_times_in_their_various_spellings(spark):
     valid = [
         *("2025-03-01T01:45:24+03:00", "2025-03-01T01:45:24Z", "2025-03-01T01:45:24.123456-0530"),
         *("2025-03-01T01:45:24", "2025-03-01 01:45:24,5+03", "2025-03-01T01:45+03:00", "2025-03-01T01Z"),
-        *("20250301T014524Z", "20250301T0145", "2024-02-29"),
+        *("20250301T014524Z", "20250301T0145", "2024-02-29", "2025-W01-1", "2020W537T0145Z"),
     ]
     invalid = [
         *("", "2025", "2025-03", "10:30", "now", "epoch", "2025-3-1T01:45:24Z", " 2025-03-01T01:45:24Z"),
         *("2025-02-30T00:00:00Z", "2025-03-01T25:00:00Z", "2025-03-01T01:45:24+25:00", "0000-01-01"),
-        *("2025-03-01T01:45:24 UTC", "2025-03-01T01:45:24Z\n", "2025-03-01T"),
+        *("2025-03-01T01:45:24 UTC", "2025-03-01T01:45:24Z\n", "2025-03-01T", "2025-W53-1", "2025-366", "2025-000"),
     ]
+    check(spark, times.parse_iso_time, {"2024-366": at("2024-12-31"), "2025060T01+03": at("2025-02-28T22:00")})
     check(spark, times.parse_iso_time, {value: at(value) for value in valid} | dict.fromkeys(invalid))
 
 
