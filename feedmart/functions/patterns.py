@@ -32,6 +32,11 @@ def longest_literal(pattern: Column) -> Column:
     return F.array_max(pieces)["piece"]
 
 
+def least_length(pattern: Column) -> Column:
+    """The length of the shortest text that fits a pattern."""
+    return F.length(F.replace(pattern, F.lit("M")))
+
+
 def is_substring_search(pattern: Column) -> Column:
     """Whether containing the pattern's longest literal is all it takes to fit the pattern."""
     return pattern.rlike(r"\AM([^MO]+M)?\z")

@@ -1,6 +1,8 @@
 """Find which of many needles each text contains, without comparing every text with every needle."""
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import chain
 
 import ahocorasick
@@ -9,23 +11,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many needles, each at most as long as a search keyword, travel to every task.
-MAX_AUTOMATON_NEEDLES = 100_000
+from feedmart.storage import materialize_with, scratch_table
 
-# The lengths of the pieces under which larger needle sets are indexed, longest first.
-_ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
+# About this many needles, each at most as long as a search keyword, travel to every task at a time.
+NEEDLES_PER_SHARD = 100_000
 
 
 def containing(rows: DataFrame, text: str, needles: DataFrame) -> DataFrame:
     """Each row once for every distinct `needle` in its lower-cased text, with that needle.
 
-    A bounded set of needles is matched in one pass without a shuffle; any larger set by an equi-join.
+    Needles are dealt into shards by their hash, and each shard's automaton passes over the texts once. Nothing
+    is shuffled. The passes run one after another, so only one shard is in memory at a time.
     """
-    rows, needles = rows.where(F.col(text).isNotNull()), needles.select("needle").distinct()
-    bounded = needles.limit(MAX_AUTOMATON_NEEDLES + 1).toArrow()["needle"].to_pylist()
-    if len(bounded) <= MAX_AUTOMATON_NEEDLES:
-        return rows.withColumn("needle", F.explode(_needles_in(F.lower(text), bounded)))
-    return _join_on_anchors(rows, F.lower(text), needles)
+    needles, totals = materialize_with(needles.select("needle").distinct(), needles=F.count("*"))
+    shards = max(1, math.ceil(totals["needles"] / NEEDLES_PER_SHARD))
+
+    def matches(shard: int) -> DataFrame:
+        its_needles = needles.where(F.pmod(F.xxhash64("needle"), shards) == shard).toArrow()["needle"].to_pylist()
+        found = _needles_in(F.lower(text), its_needles)
+        return rows.where(F.col(text).isNotNull()).withColumn("needle", F.explode(found))
+
+    earlier = [scratch_table(matches(shard)) for shard in range(1, shards)]
+    return reduce(DataFrame.union, earlier, matches(0))
 
 
 def _needles_in(text: Column, needles: Sequence[str]) -> Column:
@@ -67,19 +74,3 @@ class _Automaton:
         slots = np.unique(np.concatenate([(first_slots[row] + number)[is_within_text], *empty_needle]))
         found = self._needles.take(slots % max(len(self._needles), 1))
         return pa.ListArray.from_arrays(np.searchsorted(slots, first_slots).astype(np.int32), found)
-
-
-def _join_on_anchors(rows: DataFrame, text: Column, needles: DataFrame) -> DataFrame:
-    """Index each needle under one piece of itself, look up all pieces of all texts, then verify."""
-    anchor_length = F.coalesce(*(F.when(F.length("needle") >= n, n) for n in _ANCHOR_LENGTHS))
-    anchored = needles.withColumn("_anchor", F.left("needle", anchor_length))
-    pieces = F.concat(*(F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in _ANCHOR_LENGTHS))
-    keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    candidates = (
-        keyed.select("_digest", text.alias("_text"))
-        .distinct()
-        .select("_digest", F.explode(F.array_distinct(pieces)).alias("_anchor"))
-        .join(anchored, "_anchor")
-    )
-    matches = keyed.join(candidates, "_digest").where(text.contains(F.col("needle")))
-    return matches.select(*rows.columns, "needle")

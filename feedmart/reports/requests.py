@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions import patterns
-from feedmart.operators.joins import lookup_side
+from feedmart.operators.joins import broadcast_if_small, lookup_side
 from feedmart.operators.matching import containing
 from feedmart.operators.ranking import top_per_group
 from feedmart.reports import core
+from feedmart.storage import materialize
 
 OK = 200
 NOT_FOUND = 404
@@ -62,7 +63,8 @@ def answer_searches(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """The results of every valid search request, as `search_messages` would give them one by one.
 
     Each distinct pattern is searched once, all in one scan: a text is only tried against the patterns
-    whose longest literal piece it contains. Requests then take their share of the pattern's best matches.
+    whose longest literal piece it contains. Matches are ranked by date and id alone, texts are fetched for
+    each pattern's best, and requests then take their share of those.
     """
     valid = requests.where(_asks_for("search_messages") & _has_valid_keyword() & _has_valid_limit())
     searches = valid.select(
@@ -70,20 +72,41 @@ def answer_searches(requests: DataFrame, messages: DataFrame) -> DataFrame:
         patterns.search_pattern(F.col("keyword")).alias("pattern"),
         _effective_limit().alias("row_limit"),
     )
-    pattern = F.col("pattern")
-    index = lookup_side(
-        searches.select(pattern)
-        .distinct()
-        .withColumn("needle", patterns.longest_literal(pattern))
-        .withColumn("regex", F.when(~patterns.is_substring_search(pattern), patterns.pattern_regex(pattern)))
-    )
-    candidates = containing(core.search_results(messages), "text", index).join(index, "needle")
-    matches = candidates.where(F.col("regex").isNull() | F.rlike(F.lower("text"), "regex"))
+    distinct = searches.select("pattern").distinct()
+    distinct = materialize(distinct.withColumn("needle", patterns.longest_literal(F.col("pattern"))))
+    texts, has_literal = core.search_results(messages), F.col("needle") != ""
+    matches = _literal_matches(texts, distinct.where(has_literal))
+    matches = matches.union(_length_matches(texts, distinct.where(~has_literal)))
     best = top_per_group(matches, ["pattern"], core.search_order(), core.LIMIT_BOUNDS[1])
+
     answer = ("place", "message_id", "channel", "text", "date")
+    answers = texts.join(lookup_side(best.drop("date")), "message_id").select("pattern", *answer)
     return (
         searches.distinct()
-        .join(lookup_side(best.select("pattern", *answer)), "pattern")
+        .join(lookup_side(answers), "pattern")
         .where(F.col("place") <= F.col("row_limit"))
         .select("request_id", *answer)
     )
+
+
+def _literal_matches(texts: DataFrame, searched: DataFrame) -> DataFrame:
+    """The `pattern`, `message_id` and `date` of every match of the patterns that have a `needle`."""
+    pattern = F.col("pattern")
+    regex = F.when(~patterns.is_substring_search(pattern), patterns.pattern_regex(pattern))
+    index = broadcast_if_small(searched.withColumn("regex", regex))
+    candidates = containing(texts, "text", searched).join(index, "needle")
+    matches = candidates.where(F.col("regex").isNull() | F.rlike(F.lower("text"), "regex"))
+    return matches.select("pattern", "message_id", "date")
+
+
+def _length_matches(texts: DataFrame, searched: DataFrame) -> DataFrame:
+    """Likewise the best matches of the patterns that are all wildcards, which only ask for a least length.
+
+    No pattern is longer than a keyword, so the best texts of each length up to that are all that can win.
+    """
+    length = F.least(F.length(F.lower("text")), F.lit(core.KEYWORD_LENGTH_BOUNDS[1]))
+    measured = texts.where(F.col("text").isNotNull()).select("message_id", "date", length.alias("length"))
+    best = top_per_group(measured, ["length"], core.search_order(), core.LIMIT_BOUNDS[1])
+    suiting = best.withColumn("least_length", F.explode(F.sequence(F.lit(0), "length")))
+    wanted = searched.withColumn("least_length", patterns.least_length(F.col("pattern")))
+    return suiting.join(F.broadcast(wanted), "least_length").select("pattern", "message_id", "date")

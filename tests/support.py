@@ -29,7 +29,7 @@ def settings(spark, changes):
 
 @contextmanager
 def large_data_paths(spark):
-    """Act as on big data: keep all partitions, broadcast no measured side and ship no keyword list."""
+    """Act as on big data: keep all partitions, broadcast no measured side and cut keywords into shards."""
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -38,7 +38,7 @@ def large_data_paths(spark):
     with (
         settings(spark, changes),
         patch("feedmart.operators.joins.MAX_BROADCAST_BYTES", -1),
-        patch("feedmart.operators.matching.MAX_AUTOMATON_NEEDLES", 0),
+        patch("feedmart.operators.matching.NEEDLES_PER_SHARD", 8),
     ):
         yield
 

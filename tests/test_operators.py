@@ -57,6 +57,15 @@ def test_every_needle_of_every_text_is_found_once(spark, any_size, needles):
     assert_same_rows(tuples(found), expected)
 
 
+def test_needles_with_a_common_prefix_are_found_across_shards(spark):
+    needles = [f"https://shop.example/{number}" for number in range(30)]
+    texts = [f"see HTTPS://shop.example/{number}" for number in range(100)]
+    rows = frame(spark, zip(texts), "text string")
+    with large_data_paths(spark):
+        found = tuples(containing(rows, "text", frame(spark, zip(needles), "needle string")))
+    assert_same_rows(found, [(text, needle) for text in texts for needle in needles if needle in text.lower()])
+
+
 def test_components_of_a_long_chain_a_hub_and_cycles(spark):
     random = Random(0)
     nodes = random.sample(range(-500, 500), 420)
