@@ -5,11 +5,13 @@ Every iteration is saved to scratch space, so plans stay short and a lost execut
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import broadcast_if_small, lookup_side, total_bytes
-from feedmart.storage import materialize, materialize_with, scratch_table
+from feedmart.operators.joins import absent_from, broadcast_if_small, lookup_side, total_bytes
+from feedmart.storage import materialize, materialize_with, scratch_folder, scratch_table
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -44,21 +46,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every `node` reachable from the distinct start nodes, at any depth, with the fewest `hops` needed."""
-    hops = F.col("hops")
-    reached = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("is_new"))
-    while True:
-        reached, totals = materialize_with(reached, new_bytes=total_bytes(reached, only=F.col("is_new")))
-        if not totals["new_bytes"]:
-            return reached.drop("is_new")
-        frontier = broadcast_if_small(reached.where("is_new"), totals["new_bytes"])
-        onward = edges.join(frontier, F.col("source") == F.col("node")).select("target", hops + 1, "is_new")
-        reached = (
-            reached.withColumn("is_new", F.lit(False))
-            .union(onward)
-            .groupBy("node")
-            .agg(F.min(hops).alias("hops"), F.bool_and("is_new").alias("is_new"))
-        )
+    """Every `node` reachable from the distinct start nodes, at any depth, with the fewest `hops` needed.
+
+    Each level is written once, as a partition of the result. Earlier levels are only scanned for the candidates.
+    """
+    folder = scratch_folder(starts.sparkSession, "hops")
+    reader = starts.sparkSession.read.schema(starts.select("node", F.lit(0).alias("hops")).schema)
+    level = starts.select("node")
+    for hops in count():
+        level.write.parquet(f"{folder}/hops={hops}")
+        reached = reader.parquet(folder)
+        frontier = reached.where(F.col("hops") == hops).select(F.col("node").alias("source"))
+        if not (size := frontier.agg(total_bytes(frontier)).first()[0]):
+            return reached
+        onward = edges.join(broadcast_if_small(frontier, size), "source").select(F.col("target").alias("node"))
+        level = absent_from(onward.distinct(), reached, ["node"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, MapType, StringType, StructType
 
 from feedmart.storage import materialize_with
 
@@ -74,10 +74,15 @@ def _join(
 def with_counterparts(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Compute an increment once, and narrow a big table down to what can match it on `key`.
 
-    If the keys of the increment are few, they filter the table as it is scanned, so that a join of the two
-    results does not shuffle years of history. Otherwise the table comes back whole.
+    The range of the increment's ids reaches the scan, which thereby skips the files of earlier times. If its keys
+    are few, they also filter the rows that are read, so that a join of the two results does not shuffle the table.
     """
-    rows, totals = materialize_with(rows, size=total_bytes(rows.select(*key)))
+    ids = [column for column in key if isinstance(rows.schema[column].dataType, LongType)]
+    ranges = {f"{column}_{total.__name__}": total(column) for column in ids for total in (F.min, F.max, F.count)}
+    rows, totals = materialize_with(rows, size=total_bytes(rows.select(*key)), count=F.count("*"), **ranges)
+    for column in ids:
+        if totals[f"{column}_count"] == totals["count"]:
+            stored = stored.where(F.col(column).between(totals[f"{column}_min"], totals[f"{column}_max"]))
     if totals["size"] > MAX_BROADCAST_BYTES:
         return rows, stored
     return rows, join_null_safe(stored, F.broadcast(rows.select(*key)), key, "left_semi")
