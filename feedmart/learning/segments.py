@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmart.analytics.products import messages_per_product, product_sets
+from feedmart.functions.lambdas import let
 from feedmart.functions.nulls import present
+from feedmart.operators.joins import lookup_side
+from feedmart.operators.ordering import number_rows
 from feedmart.storage import materialize, materialize_with
-from feedmart.vision.detectors import class_list
 
 _MAX_STARTS = 20
 
@@ -36,22 +39,23 @@ def segment_channels(
 def _profiles(messages: DataFrame, detections: DataFrame, min_messages: int) -> DataFrame:
     labelled = product_sets(detections).join(messages.where(present("channel")), "id")
     counts = materialize(messages_per_product(labelled, "channel").where(F.col("labelled_messages") >= min_messages))
-    products = sorted(row.product for row in class_list(counts.select("product").distinct()))
-    channels = counts.groupBy("channel", "labelled_messages").agg(
-        F.sum("messages").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("product", "messages"))).alias("counts"),
+    products = number_rows(counts.select("product").distinct(), ["product"], "index", start=0)
+    channels = counts.join(lookup_side(products), "product").groupBy("channel", "labelled_messages")
+    mixes = channels.agg(
+        F.sum("messages").alias("total"), F.sort_array(F.collect_list(F.struct("index", "messages"))).alias("mix")
     )
     # Going through shares makes the profiles of proportional counts equal to the last bit.
-    shares = F.transform(
-        F.lit(products).cast("array<string>"),
-        lambda product: F.zeroifnull(F.col("counts")[product]) / F.col("total"),
-    )
-    length = F.sqrt(F.aggregate("shares", F.lit(0.0), lambda total, share: total + share * share))
-    return (
-        channels.withColumn("shares", shares)
-        .withColumn("length", length)
-        .withColumn("profile", array_to_vector(F.transform("shares", lambda share: share / F.col("length"))))
-    )
+    shares = F.transform("mix.messages", lambda messages: messages / F.col("total"))
+    length = F.sqrt(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share * share))
+    scaled = let(length, lambda known: F.transform(shares, lambda share: share / known))
+    return mixes.withColumn("profile", _sparse_vector(products.count(), F.col("mix.index"), scaled))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but reads one from JSON without leaving the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _best_model(profiles: DataFrame, segments: int, starts: int) -> KMeansModel:
