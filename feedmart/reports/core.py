@@ -43,6 +43,13 @@ def channel_messages(messages: DataFrame, channel: str, must_exist: bool = False
     return posts
 
 
+def activity_bucket(grain: str) -> Column:
+    """What the messages that the activity report counts together have in common."""
+    if grain not in ACTIVITY_GRAINS:
+        raise ValueError(f"the grain must be one of {ACTIVITY_GRAINS}, not {grain!r}")
+    return utc_midnight("date") if grain == "day" else F.col("date")
+
+
 def channel_activity(
     messages: DataFrame, channel: str, grain: str = "day", must_exist: bool = False
 ) -> DataFrame:
@@ -51,10 +58,7 @@ def channel_activity(
     With the grain 'timestamp' there is one row per distinct posting time, labelled with its day.
     An unknown channel gives no rows, or raises ChannelNotFound if it `must_exist`.
     """
-    if grain not in ACTIVITY_GRAINS:
-        raise ValueError(f"the grain must be one of {ACTIVITY_GRAINS}, not {grain!r}")
-    posts = channel_messages(messages, channel, must_exist)
-    bucket = utc_midnight("date") if grain == "day" else F.col("date")
+    bucket, posts = activity_bucket(grain), channel_messages(messages, channel, must_exist)
     counts = posts.groupBy(bucket.alias("date")).agg(F.count("*").alias("messages"))
     return counts.withColumn("date", utc_midnight("date")).orderBy(F.asc_nulls_last("date"))
 

@@ -1,6 +1,7 @@
 """The reports as nested documents, one row each, ready to be served as JSON.
 
-Every list is bounded: by the report's limit, or by the days of the calendar.
+Every list is bounded: by the report's limit, or by the days of the calendar. Only the activity
+document at the grain of timestamps grows with its channel.
 """
 
 from __future__ import annotations
@@ -25,20 +26,24 @@ def top_products_document(detections: DataFrame, limit: int = core.DEFAULT_PRODU
     return core.top_products(detections, limit).agg(items.alias("items"))
 
 
-def activity_documents(messages: DataFrame) -> DataFrame:
-    """One document per channel: {channel, points: [{date, messages}]}, undated messages last."""
-    daily = (
+def activity_documents(messages: DataFrame, grain: str = "day") -> DataFrame:
+    """One document per channel: {channel, points: [{date, messages}]}, undated messages last.
+
+    With the grain 'timestamp' there is one point per distinct posting time, labelled with its day.
+    """
+    counts = (
         messages.where(present("channel"))
-        .groupBy("channel", utc_midnight("date").alias("date"))
+        .groupBy("channel", core.activity_bucket(grain).alias("bucket"))
         .agg(F.count("*").alias("messages"))
+        .withColumn("date", utc_midnight("bucket"))
     )
-    points = _list_in_order(F.struct(F.col("date").isNull(), "date"), "date", "messages")
-    return daily.groupBy("channel").agg(points.alias("points"))
+    points = _list_in_order(F.struct(F.col("bucket").isNull(), "bucket"), "date", "messages")
+    return counts.groupBy("channel").agg(points.alias("points"))
 
 
-def activity_document(messages: DataFrame, channel: str) -> DataFrame:
+def activity_document(messages: DataFrame, channel: str, grain: str = "day") -> DataFrame:
     """The activity document of one channel. Raises ChannelNotFound if it has no messages."""
-    return activity_documents(core.channel_messages(messages, channel, must_exist=True))
+    return activity_documents(core.channel_messages(messages, channel, must_exist=True), grain)
 
 
 def search_document(
