@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.nulls import present
 from feedmart.functions.times import utc_day
 from feedmart.operators.matching import containing
-from feedmart.operators.ranking import top_per_group
+from feedmart.operators.ranking import first_per_group, top_per_group
 from feedmart.operators.series import fill_calendar
 from feedmart.storage import materialize_with
 from feedmart.warehouse.staging import stage_messages
@@ -26,6 +26,13 @@ def products_shown(detections: DataFrame) -> DataFrame:
     return shown.agg(F.count("*").alias("mentions"))
 
 
+def main_products(detections: DataFrame) -> DataFrame:
+    """Per `message_id`, the class of its most confident detection as `label`."""
+    best_first = [F.isnan("confidence"), F.desc("confidence"), "object_class"]
+    best = first_per_group(detections, ["message_id"], best_first)
+    return best.select("message_id", F.col("object_class").alias("label"))
+
+
 def product_sets(detections: DataFrame) -> DataFrame:
     """One row per message `id` with its distinct `products` in order."""
     products = F.sort_array(F.collect_set("object_class")).alias("products")

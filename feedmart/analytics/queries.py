@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.analytics import activity, content, health, history, network, products, sketches
+from feedmart.analytics import activity, content, health, history, network, prices, products, sketches
 from feedmart.reports.queries import DEFAULT_CHANNEL
 from feedmart.reports.requests import searched_keywords
 from feedmart.sources.dataset import read_input, scratch_store
@@ -72,6 +72,12 @@ def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.threshold_sweep(_detections(spark, data_dir))
 
 
+def compare_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel asks for each product, and how that compares with all channels."""
+    messages, detections = (read_input(spark, data_dir, name) for name in ("raw_messages", "raw_detections"))
+    return prices.price_comparison(messages, detections)
+
+
 def keyword_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products shown most often with each keyword that people search for."""
     keywords = searched_keywords(read_input(spark, data_dir, "report_requests"))

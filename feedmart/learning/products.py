@@ -9,12 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.analytics.products import main_products
 from feedmart.functions.nulls import present
 from feedmart.functions.text import words
 from feedmart.functions.times import instant
 from feedmart.learning.classifier import FEATURES, VoteClassifier
 from feedmart.operators.joins import lookup_side
-from feedmart.operators.ranking import first_per_group
 from feedmart.sources.media_lake import MediaSource
 from feedmart.storage import materialize
 from feedmart.vision.images import Decoder, map_images
@@ -25,13 +25,6 @@ _COLOUR_CELLS = 512
 _MIN_COLOUR_SHARE = 0.01
 
 
-def main_products(detections: DataFrame) -> DataFrame:
-    """Per `message_id`, the class of its most confident detection as `label`."""
-    best_first = [F.isnan("confidence"), F.desc("confidence"), "object_class"]
-    best = first_per_group(detections, ["message_id"], best_first)
-    return best.select("message_id", F.col("object_class").alias("label"))
-
-
 class Examples(NamedTuple):
     """Rows with a `message_id` and `date`, and an expression for the features of those that are used."""
 

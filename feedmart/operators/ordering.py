@@ -85,6 +85,23 @@ class OrderedGroups:
         return join_null_safe(rows, F.broadcast(carried), [_BLOCK, *self.group], "left")
 
 
+def exact_spread(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The `count`, `min`, `median` and `max` of a non-null value in each group.
+
+    Spark's own `median` holds a whole group in one task. Here a value is in the middle if the rows before and after
+    it differ in number by no more than its own rows.
+    """
+    count = F.col("count")
+    tally = OrderedGroups.of(rows.groupBy(*group, value).count(), group, [value]).with_sums(count, "_below", "_above")
+    middle = F.when(F.abs(F.col("_below") - F.col("_above")) <= count, F.col(value))
+    return tally.rows.groupBy(*group).agg(
+        F.sum(count).alias("count"),
+        F.min(value).alias("min"),
+        ((F.min(middle) + F.max(middle)) / 2).alias("median"),
+        F.max(value).alias("max"),
+    )
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number distinct rows without gaps, ascending with nulls last, and without a single-task sort.
 

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedmart.analytics.products import main_products
 from feedmart.learning import queries
 from feedmart.learning.classifier import VoteClassifier
 from feedmart.learning.forecast import forecast_week
-from feedmart.learning.products import main_products, text_examples, train_and_predict
+from feedmart.learning.products import text_examples, train_and_predict
 from feedmart.learning.segments import segment_channels
-from tests.support import assert_same_rows, at, connect, detection, message, sorted_tuples, table, tuples
+from feedmart.vision.queries import decode_images
+from tests.support import assert_same_rows, at, connect, detection, message, sorted_tuples, table, tuples, values
 
 CUT = at("2025-02-01")
 LABELLED_TEXTS = """
@@ -19,6 +21,13 @@ LABELLED_TEXTS = """
     FROM raw_messages LEFT JOIN raw_detections ON message_id = id
     WHERE message <> '' AND date IS NOT NULL GROUP BY ALL
 """
+LATE_PHOTOS = """
+    SELECT id, first(object_class ORDER BY confidence DESC, object_class) AS label, min(path)
+    FROM raw_messages
+    JOIN media_files ON path[11:] = '/' || channel || strftime(date, '/photo_%Y-%m-%d_%H-%M-%S.jpg')
+    LEFT JOIN raw_detections ON message_id = id
+    WHERE media AND date >= '2025-02-01' GROUP BY id
+"""
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -43,7 +52,12 @@ def test_captions_predict_better_than_the_commonest_product(spark, data_root, si
 
 @pytest.mark.parametrize(("size", "least"), [("sf0.01", 0.2), ("sf0.1", 0.5)])
 def test_pixels_predict_the_main_product(spark, data_root, size, least):
-    assert accuracy(tuples(queries.learn_product_from_pixels(spark, str(data_root / size)))) >= least
+    folder = str(data_root / size)
+    decodable = set(values(decode_images(spark, folder).where("status = 'ok'"), "path"))
+    expected = [(id, label) for id, label, path in connect(folder).sql(LATE_PHOTOS).fetchall() if path in decodable]
+    predictions = tuples(queries.learn_product_from_pixels(spark, folder))
+    assert_same_rows([row[:2] for row in predictions], expected)
+    assert accuracy(predictions) >= least
 
 
 def test_the_main_product_is_the_most_confident_one(spark):
@@ -123,3 +137,9 @@ def test_few_profiles_get_a_segment_each_and_equal_ones_share_it(spark, profiles
     detections = table(spark, "raw_detections", [detection(id, post[1]) for id, post in enumerate(posts)])
     pairs = segment_channels(messages, detections).select("segment", F.substring("channel", 1, 1)).distinct()
     assert [segment for segment, _ in sorted_tuples(pairs)] == list(range(profiles))
+
+
+def test_any_number_of_products_can_be_clustered(spark):
+    messages = table(spark, "raw_messages", [message(id, channel=str(id % 3)) for id in range(10_001)])
+    detections = table(spark, "raw_detections", [detection(id, f"product {id}") for id in range(10_001)])
+    assert values(segment_channels(messages, detections), "segment") == [0, 1, 2]
