@@ -1,13 +1,11 @@
 """Apply a function to the pixels of every image in a table of files.
 
-Neither bytes nor pixels are ever shuffled: only paths, digests and results leave the tasks.
+An image is decoded and looked at in the task that read it. Only paths, digests and results leave the tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
-import posixpath
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -15,22 +13,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart import storage
-from feedmart.frames import Record, empty_frame, map_records
+from feedmart.frames import Record, map_records
 from feedmart.functions.paths import has_image_ending
-from feedmart.session import parallelism, preferring
-from feedmart.sources.files import Folder
+from feedmart.operators.joins import lookup_side
+from feedmart.storage import materialize
 from feedmart.vision.formats import complete_format
+from feedmart.vision.jvm_decoder import as_pixels, decoded_in_jvm
 
 # Takes the pixels of one image as a (height, width, 3) array of red, green and blue bytes.
 ImageFunction = Callable[[np.ndarray], Any]
 # Turns the content of a file into such an array, and raises if it cannot.
 Decoder = Callable[[bytes], np.ndarray]
 
-# Spark holds the names of all files of a scan in the application's memory; more images take several scans.
-MAX_IMAGES_PER_SCAN = 2_000_000
-
-_NOT_AN_IMAGE = "not a complete JPEG, PNG, BMP or TIFF image"
+_FILES_PER_BATCH = 64
+_REMEMBERED_DIGESTS = 100_000
+_FILE = "path string, digest binary, image_format string, is_copy boolean"
 
 
 def map_images(
@@ -42,87 +39,49 @@ def map_images(
     """For each `path` and `content`: its `image_format`, and the function's `result` or else an `error`.
 
     `make_function` runs once per task, which is the place to load a model. An image that cannot be decoded
-    or makes the function raise stops no other.
+    or makes the function raise stops no other. A task looks at each distinct content only once.
 
-    Spark's image source does the decoding, once per distinct content. As it only reads folders, the images
-    are first spooled to scratch space. A `decoder` from an imaging library avoids that copy.
+    The Java runtime decodes JPEG, PNG, BMP and TIFF. A `decoder` from an imaging library takes its place.
     """
-    outcome = f"result {result_type}, error string"
-    if decoder:
-        return _decode_in_tasks(files, make_function, outcome, decoder)
-    return _decode_from_spool(files, make_function, outcome)
-
+    decode = decoder or as_pixels
 
-def _attempt(function: ImageFunction, decode: Callable[[Any], np.ndarray], image: Any) -> Record:
+    def look(images: Iterator[Record]) -> Iterator[Record]:
+        function = make_function()
+        for image in images:
+            content = image.pop("content")
+            yield image if image["is_copy"] else {**image, **_attempt(function, decode, content)}
+
+    images = map_records(files.select("path", "content"), _mark_copies, f"{_FILE}, content binary", _FILES_PER_BATCH)
+    if decoder is None:
+        complete = F.when(F.col("image_format").isNotNull(), F.col("content"))
+        images = images.withColumn("content", decoded_in_jvm(files.sparkSession, complete))
+    looked_at = materialize(map_records(images, look, f"{_FILE}, result {result_type}, error string"))
+
+    outcome = ["image_format", "result", "error"]
+    by_content = looked_at.where(~F.col("is_copy")).select("digest", *outcome).dropDuplicates(["digest"])
+    return looked_at.select("path", "digest").join(lookup_side(by_content), "digest").select("path", *outcome)
+
+
+def _mark_copies(files: Iterator[Record]) -> Iterator[Record]:
+    """Add each file's digest, and take the content from those that repeat a recent file of the task."""
+    seen: set[bytes] = set()
+    for file in files:
+        content = file.pop("content") or b""
+        digest = hashlib.sha256(content).digest()
+        first_time = {} if digest in seen else {"content": content, "image_format": complete_format(content)}
+        yield {**file, "digest": digest, "is_copy": digest in seen, **first_time}
+        if len(seen) == _REMEMBERED_DIGESTS:
+            seen.clear()
+        seen.add(digest)
+
+
+def _attempt(function: ImageFunction, decode: Decoder, content: bytes) -> Record:
     try:
-        return {"result": function(decode(image))}
+        return {"result": function(decode(content))}
     except Exception as error:
         return {"error": f"{type(error).__name__}: {error}"}
 
 
-def _decode_in_tasks(
-    files: DataFrame, make_function: Callable[[], ImageFunction], outcome: str, decoder: Decoder
-) -> DataFrame:
-    def run(records: Iterator[Record]) -> Iterator[Record]:
-        function = make_function()
-        for file in records:
-            content = file.pop("content") or b""
-            yield {**file, "image_format": complete_format(content), **_attempt(function, decoder, content)}
-
-    schema = f"path string, image_format string, {outcome}"
-    return storage.materialize(map_records(files.select("path", "content"), run, schema))
-
-
-def _decode_from_spool(
-    files: DataFrame, make_function: Callable[[], ImageFunction], outcome: str
-) -> DataFrame:
-    def run(images: Iterator[Record]) -> Iterator[Record]:
-        function = make_function()
-        for image in images:
-            digest = posixpath.basename(image["origin"])
-            yield {"digest": digest, **_attempt(function, _rgb_pixels, image)}
-
-    spark, schema = files.sparkSession, f"digest string, {outcome}"
-    results = empty_frame(spark, schema)
-    with storage.temporary_folder(spark, "images") as spool:
-        index, totals = storage.materialize_with(_spool(files, spool), images=F.count("image_format"))
-        shards = [f"{spool}/{name}" for name in storage.child_names(spark, spool)]
-        scans = min(math.ceil(totals["images"] / MAX_IMAGES_PER_SCAN), len(shards))
-        # The image source generates a row converter for every single file, which costs more than it saves.
-        with preferring(spark, "spark.sql.codegen.factoryMode", "NO_CODEGEN"):
-            for scan in range(scans):
-                images = spark.read.format("image").load(shards[scan::scans]).select("image.*")
-                results = results.unionByName(storage.materialize(map_records(images, run, schema)))
-    error = F.when(F.col("image_format").isNull(), _NOT_AN_IMAGE).otherwise(F.col("error"))
-    return index.join(results, "digest", "left").select("path", "image_format", "result", error.alias("error"))
-
-
-def _spool(files: DataFrame, spool: str) -> DataFrame:
-    """Write each complete image once, as `<shard>/<digest>`, and give every path's digest and format."""
-    shards = parallelism(files.sparkSession)
-
-    def write(records: Iterator[Record]) -> Iterator[Record]:
-        folder = Folder(spool)
-        for file in records:
-            content = file.pop("content") or b""
-            digest, image_format = hashlib.sha256(content).hexdigest(), complete_format(content)
-            name = f"{int(digest, 16) % shards}/{digest}"
-            if image_format and not folder.has(name):
-                folder.write(name, content)
-            yield {**file, "digest": digest, "image_format": image_format}
-
-    schema = "path string, digest string, image_format string"
-    return map_records(files.select("path", "content"), write, schema)
-
-
-def _rgb_pixels(image: Record) -> np.ndarray:
-    """Spark's image rows hold grey, BGR or BGRA bytes, and a negative width if decoding failed."""
-    if image["width"] <= 0:
-        raise ValueError(_NOT_AN_IMAGE)
-    pixels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-    return pixels[..., [0, 0, 0] if image["nChannels"] == 1 else [2, 1, 0]]
-
-
 def image_files(files: DataFrame) -> DataFrame:
     """The files whose name marks them as images."""
     return files.where(has_image_ending(F.col("path")))
