@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart import schemas
-from feedmart.plans import build, collect, daily, enrich, load, merge
+from feedmart.plans import build, collect, daily, enrich, load, merge, refresh
 from feedmart.ready_made import ready_made_queries
 from feedmart.reports import core, documents, requests
 from feedmart.session import start_session
@@ -41,17 +41,21 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--message-lake": {"required": True, "help": "folder of the JSON snapshots"},
     "--media-lake": {"required": True, "help": "folder of the attachments"},
     "--cap": {"type": int, "default": MESSAGE_CAP, "help": "most messages per snapshot"},
+    "--no-cap": {**_FLAG, "help": "collect every message of a visit"},
     "--date": {**_DAY, "help": "the run date; default: today in UTC"},
     "--first": {**_DAY, "help": "first scrape day; default: the oldest"},
     "--last": {**_DAY, "help": "last scrape day; default: the newest"},
     "--classes": {"help": "Parquet label list; alone, it selects the colour detector"},
     "--network": {"help": "ONNX detection network whose outputs --classes names"},
     "--detector": {"metavar": "MODULE:FUNCTION", "help": "loader of your own detection function"},
+    "--decoder": {"metavar": "MODULE:FUNCTION", "help": "your own function from file content to RGB pixels"},
     "--skip-empty": {**_FLAG, "help": "log attempts and do not retry images that showed nothing"},
     "--gate": {**_FLAG, "help": "skip the models that depend on a failed one, and fail"},
     "--no-gate": {**_FLAG, "help": "build every model and only report failed assertions"},
     "--quarantine": {**_FLAG, "help": "set aside the rows that would fail assertions"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: stop when caught up"},
+    "--lateness": {"default": detections.LATENESS, "help": "how far out of order a row may come"},
+    "--grain": {"choices": core.ACTIVITY_GRAINS, "default": "day", "help": "one point per day or per posting time"},
     "--requests": {"required": True, "help": "Parquet log of report requests"},
     "--database": {"required": True, "help": "name of the catalog database"},
     "--limit": {"type": int, "help": "number of results, 1 to 100"},
@@ -64,8 +68,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 _STORE = ("--store", "--ids-per-channel")
 _WATCH = (*_STORE, "--every")
-_LAKES = ("--feed", "--message-lake", "--media-lake", "--date", "--cap")
-_DETECTOR = ("--classes", "--network", "--detector")
+_LAKES = ("--feed", "--message-lake", "--media-lake", "--date", "--cap", "--no-cap")
+_DETECTOR = ("--classes", "--network", "--detector", "--decoder")
 
 
 class Run:
@@ -79,6 +83,10 @@ class Run:
     def day(self) -> date:
         return self.args.date or datetime.now(UTC).date()
 
+    @property
+    def cap(self) -> int | None:
+        return None if self.args.no_cap else self.args.cap
+
     @property
     def store(self) -> Store:
         return Store(self.spark, self.args.store, ids_per_channel=self.args.ids_per_channel)
@@ -101,22 +109,25 @@ class Run:
 
     @property
     def detector(self) -> Detector:
+        decoder = pkgutil.resolve_name(self.args.decoder) if self.args.decoder else None
         if self.args.detector:
-            return FunctionDetector(pkgutil.resolve_name(self.args.detector))
+            return FunctionDetector(pkgutil.resolve_name(self.args.detector), decoder)
         if not self.args.classes:
             raise ValueError("give --classes or --detector")
         classes = self.spark.read.schema(schemas.DETECTOR_CLASSES).parquet(self.args.classes)
-        return NetworkDetector(self.args.network, classes) if self.args.network else colour_detector(classes)
+        if self.args.network:
+            return NetworkDetector(self.args.network, classes, decoder=decoder)
+        return colour_detector(classes, decoder)
 
     def limit(self, default: int) -> int:
         return default if self.args.limit is None else self.args.limit
 
 
 def _collect(run: Run) -> Any:
-    """Land one day's visits in the two lakes."""
+    """Land one day's visits in the two lakes, and log the attachments that could not be saved."""
     visits = collect.visits_on(run.feed, run.day)
-    collect.collect_messages(visits, run.messages, run.args.cap)
-    attachments = collect.collect_media(visits, run.media, run.args.cap)
+    collect.collect_messages(visits, run.messages, run.cap)
+    attachments = collect.collect_media(visits, run.media, run.store, run.cap)
     return {"attachments": dict(attachments.groupBy("status").count().collect())}
 
 
@@ -132,7 +143,7 @@ def _backfill(run: Run) -> Any:
 
 def _ingest(run: Run) -> Any:
     """Load every snapshot that has arrived since the last call."""
-    ingest.ingest_unseen_files(run.messages, run.store)
+    ingest.start_lake_ingest(run.messages, run.store, every=run.args.every).awaitTermination()
     return {"stored": run.store.raw_messages.read().count()}
 
 
@@ -152,6 +163,12 @@ def _enrich(run: Run) -> Any:
     return job(run.store, run.media, run.detector).counts
 
 
+def _relabel(run: Run) -> Any:
+    """Replace the stored detections by those of another detector, and write the table relabelling_changes."""
+    changes = run.store.publish("relabelling_changes", enrich.relabel_images(run.store, run.media, run.detector))
+    return {"classes": changes.count()}
+
+
 def _build(run: Run) -> Any:
     """Rebuild and check the warehouse."""
     gate = not run.args.no_gate
@@ -162,13 +179,11 @@ def _build(run: Run) -> Any:
 
 
 def _daily(run: Run) -> Any:
-    """Collect, load, label and build for one day."""
+    """Collect, load, build and label for one day."""
     result = daily.run_day(
-        run.day, run.feed, run.messages, run.media, run.store, run.detector, cap=run.args.cap, gate=run.args.gate
+        run.day, run.feed, run.messages, run.media, run.store, run.detector, cap=run.cap, gate=run.args.gate
     )
-    if run.args.gate:
-        result.build.raise_if_failed()
-    return {"load": result.load.counts, "enrichment": result.enrichment.counts, "build": result.build.outcomes()}
+    return {"load": result.load.counts, "build": result.build.outcomes(), "enrichment": result.enrichment.counts}
 
 
 def _refresh(run: Run) -> Any:
@@ -181,6 +196,12 @@ def _refresh(run: Run) -> Any:
     return {table.path: table.version() for table in tables}
 
 
+def _refresh_marts(run: Run) -> Any:
+    """Merge all newly stored messages and detections into the incrementally kept marts."""
+    refresh.refresh_warehouse(run.store)
+    return {table.path: table.version() for table in refresh.live_marts(run.store)}
+
+
 def _register(run: Run) -> Any:
     """Expose the tables and the staging view in the session's catalog."""
     build.register_catalog(run.store, run.args.database)
@@ -194,7 +215,8 @@ def _wait_for(stream: StreamingQuery) -> Any:
 
 def _watch_images(run: Run) -> Any:
     """Label images as they land in the media lake."""
-    return _wait_for(ingest.start_image_detection(run.media.stream(), run.store, run.detector, run.args.every))
+    ingest.start_lake_detection(run.media, run.store, run.detector, run.args.every).awaitTermination()
+    return {"labels": ingest.image_labels(run.store).read().count()}
 
 
 def _watch_staging(run: Run) -> Any:
@@ -217,7 +239,8 @@ def _watch_products(run: Run) -> Any:
 def _watch_facts(run: Run) -> Any:
     """Join detections to their messages as both are stored."""
     found, messages = run.store.raw_detections.stream(), run.store.raw_messages.stream()
-    return _wait_for(detections.start_detection_facts(found, messages, run.store, every=run.args.every))
+    timing = {"lateness": run.args.lateness, "every": run.args.every}
+    return _wait_for(detections.start_detection_facts(found, messages, run.store, **timing))
 
 
 def _watch_activity(run: Run) -> Any:
@@ -243,7 +266,7 @@ def _top_products(run: Run) -> Any:
 
 def _activity(run: Run) -> Any:
     """Report one channel's messages per day."""
-    return _document(documents.activity_document(run.store.raw_messages.read(), run.args.channel))
+    return _document(documents.activity_document(run.store.raw_messages.read(), run.args.channel, run.args.grain))
 
 
 def _search(run: Run) -> Any:
@@ -269,25 +292,27 @@ def _query(run: Run) -> Any:
 
 _COMMANDS: dict[str, tuple[Callable[[Run], Any], Sequence[str]]] = {
     "daily": (_daily, (*_STORE, *_LAKES, *_DETECTOR, "--gate")),
-    "collect": (_collect, _LAKES),
+    "collect": (_collect, (*_STORE, *_LAKES)),
     "load": (_load, (*_STORE, "--message-lake", "--date")),
     "backfill": (_backfill, (*_STORE, "--message-lake", "--first", "--last")),
-    "ingest": (_ingest, (*_STORE, "--message-lake")),
+    "ingest": (_ingest, (*_WATCH, "--message-lake")),
     "compact": (_compact, (*_STORE, "--message-lake", "--first", "--last")),
     "manifest": (_manifest, (*_STORE, "--media-lake")),
     "enrich": (_enrich, (*_STORE, "--media-lake", *_DETECTOR, "--skip-empty")),
+    "relabel": (_relabel, (*_STORE, "--media-lake", *_DETECTOR)),
     "build": (_build, (*_STORE, "--no-gate", "--quarantine")),
     "refresh": (_refresh, (*_STORE, "--feed")),
+    "refresh-marts": (_refresh_marts, _STORE),
     "register": (_register, (*_STORE, "--database")),
     "watch-images": (_watch_images, (*_WATCH, "--media-lake", *_DETECTOR)),
     "watch-staging": (_watch_staging, _WATCH),
     "watch-sessions": (_watch_sessions, _WATCH),
     "watch-products": (_watch_products, _WATCH),
-    "watch-facts": (_watch_facts, _WATCH),
+    "watch-facts": (_watch_facts, (*_WATCH, "--lateness")),
     "watch-activity": (_watch_activity, (*_WATCH, "--feed")),
     "watch-keywords": (_watch_keywords, (*_WATCH, "--feed", "--requests")),
     "top-products": (_top_products, (*_STORE, "--limit")),
-    "activity": (_activity, (*_STORE, "channel")),
+    "activity": (_activity, (*_STORE, "channel", "--grain")),
     "search": (_search, (*_STORE, "keyword", "--limit", "--literal")),
     "publish": (_publish, (*_STORE, "keyword", "--out")),
     "query": (_query, ("name", "data_dir", "--out")),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from feedmart.frames import Record, small_frame
 from feedmart.operators.checks import Check, count_failures, row_counters
 from feedmart.operators.joins import lookup_side
-from feedmart.sources.store import Store
-from feedmart.storage import exists, materialize
+from feedmart.sources.store import Release, Store
+from feedmart.sources.tables import Table
+from feedmart.storage import materialize
 from feedmart.warehouse import marts
 from feedmart.warehouse.assertions import assertions_of
 from feedmart.warehouse.staging import has_content, missing_key_reason, stage_messages, staging_sql
@@ -27,6 +28,7 @@ NEEDS = {
     "fct_messages": ("dim_channels", "dim_dates"),
     "fct_image_detections": ("fct_messages",),
 }
+MARTS = tuple(NEEDS)[1:]
 
 _MODEL_RESULTS = "model string, status string, row_count bigint, failed_assertions bigint"
 _ASSERTION_RESULTS = "model string, assertion string, column_name string, failures bigint, passed boolean"
@@ -75,9 +77,10 @@ class BuildResult:
 
 
 class Models:
-    """The models of one build. Each is published the first time it is used, after those it needs.
+    """The models of one build. Each is written the first time it is used, after those it needs.
 
-    The input is the store's raw tables as they are now, unless other rows are given.
+    Readers go on getting the previous marts until the `release` is published. The input is the store's raw tables
+    as they are now, unless other rows are given.
     """
 
     def __init__(
@@ -88,6 +91,7 @@ class Models:
         detections: DataFrame | None = None,
     ) -> None:
         self.store = store
+        self.release = Release(store)
         self._built_at = built_at or datetime.now(UTC)
         self._messages = store.raw_messages.read() if messages is None else messages
         self._detections = store.raw_detections.read() if detections is None else detections
@@ -105,26 +109,32 @@ class Models:
 
     @cached_property
     def dim_channels(self) -> DataFrame:
-        return self.store.publish("dim_channels", marts.dim_channels(self._staging_summary, self._built_at))
+        return self.release.write("dim_channels", marts.dim_channels(self._staging_summary, self._built_at))
 
     @cached_property
     def dim_dates(self) -> DataFrame:
         ends = self._staging_summary.select(F.explode("span").alias("date"))
-        return self.store.publish("dim_dates", marts.dim_dates(ends, self._built_at))
+        return self.release.write("dim_dates", marts.dim_dates(ends, self._built_at))
 
     @cached_property
     def fct_messages(self) -> DataFrame:
         facts = marts.fct_messages(
             self.stg_messages, self.dim_channels, self.dim_dates, self._built_at, self.store.id_scope
         )
-        return self.store.publish("fct_messages", facts)
+        return self.release.write("fct_messages", facts)
 
     @cached_property
     def fct_image_detections(self) -> DataFrame:
         facts = marts.fct_image_detections(
             self._detections, self.fct_messages, self._built_at, self.store.id_scope
         )
-        return self.store.publish("fct_image_detections", facts)
+        return self.release.write("fct_image_detections", facts)
+
+    def write(self, *models: str) -> Release:
+        """Build some models unless they are built, and return the release that holds all written so far."""
+        for model in models:
+            getattr(self, model)
+        return self.release
 
     def failure_counts(self, model: str) -> DataFrame:
         """Build a model, and count the failures of each of its assertions."""
@@ -142,13 +152,16 @@ class Models:
         return materialize(self.stg_messages.groupBy(*marts.CHANNEL_KEY).agg(span, *counters))
 
 
-def build_warehouse(store: Store, gate: bool = True, built_at: datetime | None = None) -> BuildResult:
+def build_warehouse(
+    store: Store, gate: bool = True, built_at: datetime | None = None, detections: DataFrame | None = None
+) -> BuildResult:
     """Build and check all models from the store's raw tables, and write the table `assertion_results`.
 
-    With `gate`, a model is skipped unless all it needs have passed, and its old table stays as it is.
-    Without, failures are only reported.
+    The new tables replace the old ones together at the end, so a build that stops changes nothing. With `gate`,
+    a model is skipped unless all it needs have passed, and its old table stays. Without, failures are only reported.
+    `detections` narrows down the stored ones.
     """
-    return _build_and_check(Models(store, built_at), gate)
+    return _build_and_check(Models(store, built_at, detections=detections), gate)
 
 
 def build_with_quarantine(store: Store, built_at: datetime | None = None) -> BuildResult:
@@ -185,8 +198,8 @@ def _build_and_check(models: Models, gate: bool) -> BuildResult:
                 result.assertions += _check(models, [model])
     else:
         result.assertions += _check(models, list(NEEDS))
-    store = models.store
-    store.publish("assertion_results", result.assertion_results(store.spark).coalesce(1))
+    models.release.write("assertion_results", result.assertion_results(models.store.spark).coalesce(1))
+    models.release.publish()
     return result
 
 
@@ -197,13 +210,16 @@ def _check(models: Models, names: Sequence[str]) -> list[Record]:
 
 
 def register_catalog(store: Store, database: str) -> None:
-    """Expose the raw tables, the staging view and the marts built so far to SQL clients as a database."""
+    """Expose the raw tables, the staging view and the marts built so far to SQL clients as a database.
+
+    The catalog names the editions that are published now, so this is to be called again after every build.
+    """
     spark = store.spark
     prefix = "`" + database.replace("`", "``") + "`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}")
     store.raw_messages.register(f"{prefix}.raw_messages")
     store.raw_detections.register(f"{prefix}.raw_detections")
     spark.sql(f"CREATE OR REPLACE VIEW {prefix}.stg_messages AS {staging_sql(f'{prefix}.raw_messages')}")
-    for model in NEEDS:
-        if exists(spark, f"{store.root}/{model}"):
-            store.table(model, store.published(model).schema.toDDL()).register(f"{prefix}.{model}")
+    for model in MARTS:
+        if folder := store.published_folder(model):
+            Table(spark, folder, spark.read.parquet(folder).schema.toDDL()).register(f"{prefix}.{model}")

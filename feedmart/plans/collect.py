@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import instant
-from feedmart.sources.feed import MESSAGE_CAP, daily_snapshots, flatten_messages, last_visits
+from feedmart.plans.failures import log_failed_downloads
+from feedmart.sources.feed import MESSAGE_CAP, daily_snapshots, flatten_messages, last_visits, whole_snapshots
 from feedmart.sources.media_lake import MediaLake
 from feedmart.sources.message_lake import MessageLake
+from feedmart.sources.store import Store
 
 FULL_VISITS = (
     "scrape_date date, channel string, id bigint, date timestamp, message string, "
@@ -27,23 +30,30 @@ def visits_on(feed: DataFrame, day: date) -> DataFrame:
     return feed.where((scraped_at >= instant(start)) & (scraped_at < instant(start + timedelta(days=1))))
 
 
-def collect_messages(feed: DataFrame, lake: MessageLake, cap: int = MESSAGE_CAP) -> None:
-    """Write one snapshot per day and channel: the newest `cap` messages of the day's last visit.
+def collect_messages(feed: DataFrame, lake: MessageLake, cap: int | None = MESSAGE_CAP) -> None:
+    """Write one snapshot per day and channel: the newest `cap` messages of the day's last visit, or all of them.
 
-    A rerun replaces the files of the days and channels in the feed and leaves all others alone.
+    Without a cap a large visit is written in several parts, which every load reads as one snapshot. A rerun
+    replaces the files that it writes and leaves all others alone.
     """
-    lake.write(daily_snapshots(flatten_messages(feed), cap))
+    messages = flatten_messages(feed)
+    if cap is None:
+        lake.write(whole_snapshots(messages))
+    else:
+        lake.write(daily_snapshots(messages, cap).withColumn("part", F.lit(0)))
 
 
-def collect_media(feed: DataFrame, lake: MediaLake, cap: int = MESSAGE_CAP) -> DataFrame:
-    """Save the attachments of the messages that `collect_messages` keeps, and report on each."""
-    return lake.save(daily_snapshots(feed.select("channel", "id", "date", "media", "scraped_at"), cap))
+def collect_media(feed: DataFrame, lake: MediaLake, store: Store, cap: int | None = MESSAGE_CAP) -> DataFrame:
+    """Save the attachments of the messages that `collect_messages` keeps, log the failures and report on each."""
+    report = lake.save(feed, last_visits if cap is None else partial(daily_snapshots, cap=cap))
+    log_failed_downloads(store, report)
+    return report.drop("file", "reason")
 
 
 def archive_visits(feed: DataFrame, folder: str) -> None:
     """Write each day's last visits without a cap, as JSON lines partitioned by `scrape_date`.
 
-    A snapshot is one file and therefore needs the cap; here a channel may span any number of files.
+    This is an export for tools that read JSON lines; to load a whole visit, collect it without a cap.
     A rerun replaces the days that are in the feed.
     """
     messages = last_visits(flatten_messages(feed)).drop("scraped_at").hint("rebalance", "scrape_date")

@@ -1,13 +1,15 @@
-"""One day from end to end: collect, load, label, build."""
+"""One day from end to end: collect, load, build, label."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart import storage
+from feedmart.functions.times import epoch_micros
 from feedmart.operators.joins import join_within
 from feedmart.plans.build import BuildResult, build_warehouse
 from feedmart.plans.collect import collect_media, collect_messages, visits_on
@@ -27,8 +29,8 @@ class DailyResult:
 
     attachments: DataFrame
     load: LoadResult
-    enrichment: EnrichmentResult
     build: BuildResult
+    enrichment: EnrichmentResult
 
 
 def run_day(
@@ -39,22 +41,38 @@ def run_day(
     store: Store,
     detector: Detector,
     *,
-    cap: int = MESSAGE_CAP,
+    cap: int | None = MESSAGE_CAP,
     gate: bool = False,
     now: datetime | None = None,
 ) -> DailyResult:
-    """Land the visits of a UTC day, load them, label all pending images and rebuild the warehouse.
+    """Land the visits of a UTC day, load them, rebuild the warehouse and label all pending images.
 
-    A step that raises stops the later ones. Every step is idempotent, so after a stop the run is simply
-    started again. The warehouse comes last so that it includes the day's detections and is the same
-    however often the run was restarted.
+    A step that raises stops the later ones, so labelling comes last: a faulty detector cannot hold up the marts.
+    With `gate`, a failed assertion raises too. Every step is idempotent, so after a stop the run is simply started
+    again. The marts take the detections from before the day's first attempt, and thus do not depend on restarts.
     """
+    started_at = _note_start(store, run_date, now or datetime.now(UTC))
     visits = visits_on(feed, run_date)
     collect_messages(visits, messages, cap)
-    attachments = collect_media(visits, media, cap)
+    attachments = collect_media(visits, media, store, cap)
     load = load_day(messages, store, run_date, now)
-    enrichment = enrich_images(store, media, detector, now)
-    return DailyResult(attachments, load, enrichment, build_warehouse(store, gate, now))
+    build = build_warehouse(store, gate, now, store.raw_detections.read().where(F.col("detected_at") < started_at))
+    if gate:
+        build.raise_if_failed()
+    return DailyResult(attachments, load, build, enrich_images(store, media, detector, now, run_date))
+
+
+def _note_start(store: Store, run_date: date, now: datetime) -> Column:
+    """Record when a day was first attempted, and return the latest such time of any day.
+
+    Taking the latest lets an old day be run again without dropping the detections of later days from the marts.
+    """
+    folder = f"{store.root}/_runs"
+    starts = dict(name.split("_") for name in storage.child_names(store.spark, folder))
+    if str(run_date) not in starts:
+        starts[str(run_date)] = epoch_micros(now)
+        storage.make_marker(store.spark, f"{folder}/{run_date}_{epoch_micros(now)}")
+    return F.timestamp_micros(F.lit(max(map(int, starts.values()))))
 
 
 def channel_summary(run: DailyResult, store: Store) -> DataFrame:

@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedmart.frames import empty_frame
 from feedmart.functions.nulls import present
 from feedmart.functions.times import instant
 from feedmart.operators.joins import join_within, lookup_side
+from feedmart.plans.failures import log_failed_images
 from feedmart.sources.media_lake import MediaSource
 from feedmart.sources.store import Store
 from feedmart.sources.tables import VersionedTable
 from feedmart.storage import materialize, materialize_with
 from feedmart.vision.boxes import BoxLimits, name_boxes, select_boxes
 from feedmart.vision.detectors import Detector, one_row_per_detection
-from feedmart.vision.lookup import locate_images, pending_messages
+from feedmart.vision.lookup import labelled_messages, locate_images, pending_messages
 
 ATTEMPTS = "message_id bigint, attempts int, status string, image_path string, detections bigint"
 
+_OUTCOMES = (
+    "message_id bigint, channel string, object_class string, confidence double, image_path string, status string, "
+    "error string"
+)
+_MISSES = ("not_found", "error", "empty")
+
 _logger = logging.getLogger(__name__)
 
 
@@ -48,26 +57,36 @@ def _pending(store: Store) -> DataFrame:
 
 
 def enrich_images(
-    store: Store, media: MediaSource, detector: Detector, detected_at: datetime | None = None
+    store: Store,
+    media: MediaSource,
+    detector: Detector,
+    detected_at: datetime | None = None,
+    run_date: date | None = None,
 ) -> EnrichmentResult:
     """Run a detector on the image of every media message that has no detection yet.
 
     The outcomes have one row per detection with the `status` ok, and one per other message with not_found,
-    error or empty. Those messages stay pending. An image shared by several messages is labelled once.
+    error or empty. Those messages stay pending. The first two are logged in `media_failures` under the
+    `run_date`, by default today. An image shared by several messages is labelled once. If nothing is pending,
+    the media lake is not looked at.
     """
-    outcomes, counts = _label(_pending(store), store, media, detector)
+    outcomes, counts = _label(_pending(store), store, media, detector, run_date)
     return _store_detections(outcomes, counts, store, detected_at)
 
 
 def enrich_with_log(
-    store: Store, media: MediaSource, detector: Detector, detected_at: datetime | None = None
+    store: Store,
+    media: MediaSource,
+    detector: Detector,
+    detected_at: datetime | None = None,
+    run_date: date | None = None,
 ) -> EnrichmentResult:
     """`enrich_images`, but images known to show nothing are not tried again, and attempts are logged."""
     log, key = attempt_log(store), _message_key(store)
     earlier = log.read()
     known_empty = earlier.where(F.col("status") == "empty")
     worth_trying = join_within(_pending(store), known_empty, "message_id", store.id_scope, "left_anti")
-    outcomes, counts = _label(worth_trying, store, media, detector)
+    outcomes, counts = _label(worth_trying, store, media, detector, run_date)
 
     tried = outcomes.groupBy(*key, "status", "image_path").agg(F.count("object_class").alias("detections"))
     entries = join_within(tried, earlier.select(*key, "attempts"), "message_id", store.id_scope, "left")
@@ -76,6 +95,33 @@ def enrich_with_log(
     return _store_detections(outcomes, counts, store, detected_at)
 
 
+def relabel_images(
+    store: Store, media: MediaSource, detector: Detector, detected_at: datetime | None = None
+) -> DataFrame:
+    """Label the images of the labelled messages again, replace their detections and sum up the change per class.
+
+    A message whose image is missing or broken keeps what it has. The table changes in one step, so a stop leaves
+    all the old detections or all the new. `kept`, `lost` and `gained` count relabelled messages.
+    """
+    key, before = _message_key(store), store.raw_detections.read()
+    outcomes, _ = _label(labelled_messages(store.raw_messages.read(), before, store.id_scope), store, media, detector)
+    relabelled = lookup_side(outcomes.where(F.col("status").isin("ok", "empty")).select(*key).distinct())
+    new = outcomes.where(present("object_class")).select(*key, "object_class", "confidence").distinct()
+    old, others = (join_within(before, relabelled, "message_id", store.id_scope, how) for how in ("semi", "anti"))
+    store.replace_detections(others.unionByName(new.withColumn("detected_at", instant(detected_at))))
+
+    def sides(earlier: DataFrame, later: DataFrame, *columns: str) -> DataFrame:
+        both = earlier.select(*columns, F.lit(True).alias("is_old")).union(later.select(*columns, F.lit(False)))
+        counts = F.count_if("is_old").alias("rows_before"), F.count_if(~F.col("is_old")).alias("rows_after")
+        return both.groupBy(*columns).agg(*counts)
+
+    had, has = F.col("rows_before") > 0, F.col("rows_after") > 0
+    changes = {"kept": had & has, "lost": had & ~has, "gained": ~had & has}
+    by_message = sides(old, new, *key, "object_class").groupBy("object_class")
+    moves = by_message.agg(*(F.count_if(change).alias(name) for name, change in changes.items()))
+    return sides(before, store.raw_detections.read(), "object_class").join(moves, "object_class", "left").fillna(0)
+
+
 def append_boxes(
     store: Store,
     boxes: DataFrame,
@@ -96,18 +142,24 @@ def append_boxes(
 
 
 def _label(
-    pending: DataFrame, store: Store, media: MediaSource, detector: Detector
+    messages: DataFrame, store: Store, media: MediaSource, detector: Detector, run_date: date | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
-    work = materialize(locate_images(pending, media.files()).select(*_message_key(store), "image_path"))
+    messages, totals = materialize_with(messages, messages=F.count("*"))
+    if not totals["messages"]:
+        return empty_frame(store.spark, _OUTCOMES), dict.fromkeys(("offered", *_MISSES), 0)
+    work = materialize(locate_images(messages, media.files_near(messages)).drop("time_token", "found_by"))
     wanted = work.select(F.col("image_path").alias("path")).where(present("path")).distinct()
     labels = one_row_per_detection(detector.detect(media.contents(wanted)))
-    outcomes = (
+    outcomes, counts = materialize_with(
         work.join(lookup_side(labels), F.col("image_path") == F.col("path"), "left")
         .fillna("not_found", "status")
-        .select(*_message_key(store), "object_class", "confidence", "image_path", "status", "error")
+        .select(StructType.fromDDL(_OUTCOMES).names),
+        offered=F.count("object_class"),
+        **{status: F.count_if(F.col("status") == status) for status in _MISSES},
     )
-    misses = {status: F.count_if(F.col("status") == status) for status in ("not_found", "error", "empty")}
-    return materialize_with(outcomes, offered=F.count("object_class"), **misses)
+    if counts["not_found"] or counts["error"]:
+        log_failed_images(store, outcomes, run_date or datetime.now(UTC).date())
+    return outcomes, counts
 
 
 def _store_detections(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.times import instant
 from feedmart.operators.joins import with_counterparts
 from feedmart.operators.ranking import first_per_group
-from feedmart.sources.message_lake import MessageLake
+from feedmart.sources.message_lake import MessageLake, snapshot_path
 from feedmart.sources.snapshots import parse_snapshots, rejected_snapshots, snapshot_messages
 from feedmart.sources.store import Store
 from feedmart.sources.tables import Appended, Table
@@ -75,11 +75,12 @@ def load_files(
     """Append the messages of snapshot files whose key is new, and record the files that are rejected.
 
     The raw table is created if absent. Stored rows never change, and a rerun adds nothing. Among elements
-    with one key the first wins: by the files' `precedence` columns, then by path, then by position.
+    with one key the first wins: by the files' `precedence` columns, then by their snapshot's path, then by position.
     """
     key = ["id", *store.id_scope]
     parsed, counts = _parse_and_reject(files, store)
-    winners = first_per_group(snapshot_messages(parsed, *precedence), key, [*precedence, "file_path", "element_no"])
+    in_lake_order = [snapshot_path(F.col("channel"), F.lit(0)), "part", "element_no"]
+    winners = first_per_group(snapshot_messages(parsed, "part", *precedence), key, [*precedence, *in_lake_order])
     rows = winners.withColumn("loaded_at", instant(loaded_at)).select(store.raw_messages.columns)
     if counts["offered"]:
         # Sorted files let a report on one channel skip the row groups of all others.

@@ -11,8 +11,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.functions.paths import scrape_date
 from feedmart.functions.times import instant
-from feedmart.plans import collect, daily, enrich, load, merge
+from feedmart.plans import collect, daily, enrich, failures, load, merge, refresh
 from feedmart.sources.dataset import read_input, scratch_lake, scratch_store
 from feedmart.sources.feed import MESSAGE_CAP
 from feedmart.sources.media_lake import MediaArchive, MediaLake
@@ -40,8 +41,8 @@ def archive_full_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_media_files(spark: SparkSession, data_dir: str, cap: int = MESSAGE_CAP) -> DataFrame:
     """Save the feed's attachments as files, and return what became of each."""
-    lake = MediaLake(spark, scratch_folder(spark, "media"))
-    return collect.collect_media(read_input(spark, data_dir, "channel_feed"), lake, cap).drop("error")
+    lake, store = MediaLake(spark, scratch_folder(spark, "media")), scratch_store(spark, data_dir)
+    return collect.collect_media(read_input(spark, data_dir, "channel_feed"), lake, store, cap).drop("error")
 
 
 def load_lake_day(spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 3)) -> DataFrame:
@@ -67,6 +68,15 @@ def load_by_channel_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.raw_messages.read_added().drop("loaded_at")
 
 
+def load_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect every visit without a cap, load all that has landed, and return the added rows."""
+    lake, store = MessageLake(spark, scratch_folder(spark, "messages")), scratch_store(spark, data_dir, "raw_messages")
+    collect.collect_messages(read_input(spark, data_dir, "channel_feed"), lake, cap=None)
+    load.load_days(lake, store)
+    day = scrape_date(F.col("file_path")).alias("scrape_date")
+    return store.raw_messages.read_added().select(*MESSAGE_FIELDS, "channel", day, "file_path")
+
+
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the lake's small files into one table partitioned by day, and return it."""
     store = scratch_store(spark, data_dir)
@@ -81,7 +91,7 @@ def enrich_images(spark: SparkSession, data_dir: str) -> DataFrame:
         MediaArchive(read_input(spark, data_dir, "media_files")),
         colour_detector(read_input(spark, data_dir, "detector_classes")),
     )
-    return result.outcomes.drop("error")
+    return result.outcomes.drop("channel", "error")
 
 
 def retry_failed_images(
@@ -96,6 +106,25 @@ def retry_failed_images(
     return enrich.attempt_log(store).read()
 
 
+def relabel_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored detections by those of the colour detector, and return the change per class."""
+    return enrich.relabel_images(
+        scratch_store(spark, data_dir, "raw_messages", "raw_detections"),
+        MediaArchive(read_input(spark, data_dir, "media_files")),
+        colour_detector(read_input(spark, data_dir, "detector_classes")),
+    )
+
+
+def record_media_failures(spark: SparkSession, data_dir: str, run_date: date = date(2025, 3, 9)) -> DataFrame:
+    """Save the feed's attachments, label the pending messages, and return the log of what failed in either."""
+    store = scratch_store(spark, data_dir, "raw_messages", "raw_detections")
+    lake = MediaLake(spark, scratch_folder(spark, "media"))
+    collect.collect_media(read_input(spark, data_dir, "channel_feed"), lake, store)
+    detector = colour_detector(read_input(spark, data_dir, "detector_classes"))
+    enrich.enrich_images(store, MediaArchive(read_input(spark, data_dir, "media_files")), detector, run_date=run_date)
+    return failures.media_failures(store).read()
+
+
 def append_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the selected candidate boxes, and return the whole detection table with the new rows marked."""
     store = scratch_store(spark, data_dir, "raw_detections")
@@ -149,3 +178,21 @@ def refresh_activity_incrementally(
     for loaded_before in (*refreshes, None):
         merge.refresh_activity(store, loaded_before)
     return merge.daily_activity(store).read()
+
+
+def refresh_warehouse_incrementally(
+    spark: SparkSession,
+    data_dir: str,
+    refreshes: Sequence[datetime] = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 2, 1, tzinfo=UTC)),
+) -> DataFrame:
+    """Refresh the marts at the given times and once more, and return both facts with the run that wrote each row."""
+    store = scratch_store(spark, data_dir, "raw_messages", "raw_detections")
+    for stored_before in (*refreshes, None):
+        refresh.refresh_warehouse(store, stored_before)
+    tables = refresh.live_marts(store)
+    messages = tables.fct_messages.read().withColumn("model", F.lit("fct_messages"))
+    detections = tables.fct_image_detections.read().withColumn("model", F.lit("fct_image_detections"))
+    run = sum(((F.col("merged_until") > instant(cut)).cast("int") for cut in refreshes), F.lit(1))
+    return messages.unionByName(detections, allowMissingColumns=True).select(
+        "model", "message_id", "channel_id", "date_id", "object_class", "confidence", run.alias("written_in")
+    )

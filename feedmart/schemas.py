@@ -27,4 +27,6 @@ INPUT_TABLES = {
     "detector_boxes": DETECTOR_BOXES,
     "detector_classes": DETECTOR_CLASSES,
     "report_requests": REPORT_REQUESTS,
+    "keyed_messages": RAW_MESSAGES,
+    "keyed_detections": f"{RAW_DETECTIONS}, channel string",
 }

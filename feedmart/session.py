@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -20,20 +19,23 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Apply per-group limits as large as the fetch cap before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
-    # Both lakes consist of small files: give a task hundreds of them instead of 32.
+    # Appends leave many small files: give a task hundreds of them instead of 32.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Settings for sessions that this package starts itself.
-STARTUP_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Keep streaming state on disk, where it may outgrow the heap.
+# Streams keep their state on disk, where it may outgrow the heap, unless the session has chosen otherwise.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Settings for sessions that this package starts itself.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # One run of a job generates several hundred classes, which a stream would compile anew for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs a dozen calls into the JVM each.
@@ -56,27 +58,18 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
-@contextmanager
-def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the actions inside the block, unless it has one already."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Fill in those of some settings that have no value yet."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Opening a dataset, lake or store does this by itself."""
-    preferred = dict(PREFERRED_SETTINGS)
+    prefer(spark, PREFERRED_SETTINGS)
     if is_single_machine(spark):
-        preferred |= dict.fromkeys((_SHUFFLE_PARTITIONS, _LISTING_TASKS), str(parallelism(spark)))
-    for key, value in preferred.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        prefer(spark, dict.fromkeys((_SHUFFLE_PARTITIONS, _LISTING_TASKS), str(parallelism(spark))))
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     return spark

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.times import utc_day
 from feedmart.operators.joins import lookup_side
 from feedmart.operators.ranking import top_per_group
+from feedmart.storage import materialize
 
 # The most messages that one visit saves from a channel.
 MESSAGE_CAP = 1500
@@ -16,7 +17,8 @@ VISIT = ("channel", "scraped_at")
 SNAPSHOT = ("scrape_date", "channel")
 
 
-def _newest_first() -> list[Column]:
+def newest_first() -> list[Column]:
+    """The order of the messages of a visit."""
     return [F.desc_nulls_last("date"), F.desc("id")]
 
 
@@ -52,16 +54,37 @@ def daily_snapshots(feed: DataFrame, cap: int = MESSAGE_CAP) -> DataFrame:
     Adds that day as `scrape_date` and the position in the snapshot, from 0, as `element_no`.
     """
     _check_cap(cap)
-    sightings = distinct_sightings(feed).withColumn("scrape_date", utc_day("scraped_at"))
-    newest = top_per_group(sightings, SNAPSHOT, [F.desc("scraped_at"), *_newest_first()], cap, "element_no")
+    snapshot = Window.partitionBy(*SNAPSHOT)
+    # Repeated rows share a dense rank. So the cap can come first, and Spark applies it before the only shuffle.
+    place = F.dense_rank().over(snapshot.orderBy(F.desc("scraped_at"), *newest_first()))
     return (
-        newest.withColumn("last_visit", F.max("scraped_at").over(Window.partitionBy(*SNAPSHOT)))
+        feed.withColumn("scrape_date", utc_day("scraped_at"))
+        .withColumn("element_no", place)
+        .where(F.col("element_no") <= cap)
+        .withColumn("last_visit", F.max("scraped_at").over(snapshot))
         .where(F.col("scraped_at") == F.col("last_visit"))
+        .dropDuplicates([*SNAPSHOT, "element_no"])
         .withColumn("element_no", F.col("element_no") - 1)
         .drop("last_visit")
     )
 
 
+def whole_snapshots(feed: DataFrame, part_size: int = MESSAGE_CAP) -> DataFrame:
+    """`last_visits`, each dealt into as many parts, numbered from 0, as keep a `part` to about `part_size` messages.
+
+    `element_no` is the position in the part, newest first.
+    """
+    visits = materialize(last_visits(feed))
+    sizes = visits.groupBy(*SNAPSHOT).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    in_part = Window.partitionBy(*SNAPSHOT, "part").orderBy(*newest_first())
+    return (
+        visits.join(lookup_side(sizes), list(SNAPSHOT))
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+        .withColumn("element_no", F.row_number().over(in_part) - 1)
+        .drop("parts")
+    )
+
+
 def last_visits(feed: DataFrame) -> DataFrame:
     """All messages of each channel's last visit of each UTC day, with that day as `scrape_date`."""
     last = feed.groupBy(utc_day("scraped_at").alias("scrape_date"), "channel").agg(
@@ -76,7 +99,7 @@ def visit_totals(feed: DataFrame, cap: int = MESSAGE_CAP) -> DataFrame:
     sightings = feed.select(*VISIT, "id", "date", has_attachment().alias("media")).distinct()
     available = sightings.groupBy(*VISIT).agg(F.count("*").alias("available"))
     saved = (
-        top_per_group(sightings, VISIT, _newest_first(), cap)
+        top_per_group(sightings, VISIT, newest_first(), cap)
         .groupBy(*VISIT)
         .agg(
             F.count("*").alias("saved"),

@@ -1,30 +1,36 @@
 """Whole files as rows. Every `root` is a qualified path and every `path` is relative to it.
 
-Spark's file source scans and streams folders. It passes over empty files and names that start with a dot
-or an underscore, cannot read a list of paths that is itself a table, and its writers choose their own
-names. Where that matters, tasks use Arrow's file systems instead.
+Spark's file source passes over empty files and names that start with a dot or an underscore, fails on names with
+a colon, and cannot read a list of paths that is itself a table; its writers choose their own names. So tasks list,
+read and write the lakes through Arrow's file systems.
 """
 
 from __future__ import annotations
 
+import errno
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
-from fnmatch import fnmatchcase
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart import storage
 from feedmart.frames import Record, map_records, small_frame
 from feedmart.session import parallelism
 
+LISTED_FILES = "path string, size_bytes bigint, modified_at timestamp"
+
 _DRAFT_PREFIX = ".feedmart-draft-"
 _FILES_PER_BATCH = 32
-_ENTRY = "path string, size_bytes bigint, modified_at timestamp, is_folder boolean"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = f"{LISTED_FILES}, is_folder boolean"
+_NAME_FAULTS = (errno.EEXIST, errno.EILSEQ, errno.EINVAL, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR)
+
+
+def is_fault_of_name(error: OSError) -> bool:
+    """Whether an error lies in one file's name. Any other, such as an outage, must fail the task to be retried."""
+    return error.errno in _NAME_FAULTS
 
 
 class Folder:
@@ -43,8 +49,17 @@ class Folder:
             raise ValueError(f"path leads out of its folder: {path!r}")
         return f"{self._base}/{path}" if path else self._base
 
-    def has(self, path: str) -> bool:
-        return self._filesystem.get_file_info(self._resolve(path)).is_file
+    def describe(self, path: str) -> Record | None:
+        """The entry of a file, None if this folder holds no file of that path."""
+        try:
+            info = self._filesystem.get_file_info(self._resolve(path))
+        except ValueError:
+            return None
+        except OSError as error:
+            if is_fault_of_name(error):
+                return None
+            raise
+        return {"path": path, "size_bytes": info.size, "modified_at": info.mtime} if info.is_file else None
 
     def read(self, path: str) -> bytes:
         with self._filesystem.open_input_stream(self._resolve(path), compression=None) as source:
@@ -85,51 +100,6 @@ class Folder:
             sink.write(content)
 
 
-def _relative_to(files: DataFrame, root: str) -> DataFrame:
-    path = F.substr("path", F.lit(len(f"{root}/") + 1))
-    return files.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
-
-
-def scan_files(spark: SparkSession, root: str, folders: Sequence[str], name_glob: str = "*") -> DataFrame:
-    """`path`, `modified_at` and `content` of the files below some folders of `root`."""
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
-    return _relative_to(reader.load([f"{root}/{folder}" for folder in folders]), root)
-
-
-def stream_files(
-    spark: SparkSession, root: str, name_glob: str = "*", max_files_per_batch: int | None = None
-) -> DataFrame:
-    """`path`, `modified_at` and `content` of the files below `root` as they arrive, oldest first."""
-    storage.make_folder(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # By default Spark ignores a file that turns up with a time a week before the newest it has seen.
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _relative_to(reader.load(root), root)
-
-
-def overlooked_files(spark: SparkSession, root: str, folders: Sequence[str], name_glob: str = "*") -> DataFrame:
-    """`path`, `modified_at` and `content` of those files below some folders that Spark silently passes over."""
-    takes_unicode = storage.takes_unicode_names(spark, root)
-
-    def is_overlooked(entry: Record) -> bool:
-        name = posixpath.basename(entry["path"])
-        is_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
-        is_unreadable = not (takes_unicode or name.isascii())
-        return fnmatchcase(name, name_glob) and (is_hidden or is_unreadable or entry["size_bytes"] == 0)
-
-    def read(records: Iterator[Record]) -> Iterator[Record]:
-        folder = Folder(root)
-        for record in records:
-            for entry in filter(is_overlooked, folder.entries(record["path"], recursive=True)):
-                yield {**entry, "content": folder.read(entry["path"])}
-
-    starts = small_frame(spark, ({"path": folder} for folder in folders), "path string")
-    return map_records(starts, read, "path string, modified_at timestamp, content binary", _FILES_PER_BATCH)
-
-
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's binary `content` to its `path` under `root`."""
 
@@ -143,38 +113,63 @@ def write_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """The `content` of each `path` under `root`; null for a file that has vanished."""
+def read_files(files: DataFrame, root: str, path: str = "path") -> DataFrame:
+    """Add the `content` of the file under `root` that a column names; null if it has vanished or is unreadable."""
 
     def read(records: Iterator[Record]) -> Iterator[Record]:
         folder = Folder(root)
         for record in records:
             try:
-                yield {**record, "content": folder.read(record["path"])}
-            except FileNotFoundError:
+                yield {**record, "content": folder.read(record[path])}
+            except OSError as error:
+                if not (isinstance(error, FileNotFoundError | PermissionError) or is_fault_of_name(error)):
+                    raise
                 yield record
 
-    # Paths weigh next to nothing, so Spark would leave all the reading to a few tasks. Spreading them by
-    # the path itself is not enough: after a `distinct`, Spark drops that step as redundant.
-    spread = paths.select("path").repartition(parallelism(paths.sparkSession), F.xxhash64("path"))
-    return map_records(spread, read, "path string, content binary", _FILES_PER_BATCH)
+    schema = f"{files.schema.toNullable().toDDL()}, content binary"
+    return map_records(_spread(files, path), read, schema, _FILES_PER_BATCH)
+
+
+def existing_files(paths: DataFrame, root: str) -> DataFrame:
+    """`LISTED_FILES` for each `path` at which there is a file under `root`. No folder is listed."""
+
+    def describe(records: Iterator[Record]) -> Iterator[Record]:
+        folder = Folder(root)
+        return filter(None, (folder.describe(record["path"]) for record in records))
+
+    return map_records(_spread(paths, "path"), describe, LISTED_FILES)
+
+
+def folder_entries(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """Some folders in the form that `open_folders` takes."""
+    return small_frame(spark, ({"path": folder, "is_folder": True} for folder in folders), _ENTRY)
 
 
-def list_files(spark: SparkSession, root: str, levels: int = 2) -> DataFrame:
-    """Every file below `root`, as `path`, `size_bytes` and `modified_at`.
+def open_folders(entries: DataFrame, root: str) -> DataFrame:
+    """Replace each entry that `is_folder` by the files and folders directly in it, and deal all out to the tasks."""
+    return _spread(_descend(entries, root, recursive=False), "path")
 
-    The first `levels` levels of subfolders are dealt out to all tasks before they are walked.
-    """
 
-    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(records: Iterator[Record]) -> Iterator[Record]:
-            folder = Folder(root)
-            for record in records:
-                yield from folder.entries(record["path"], recursive) if record["is_folder"] else [record]
+def walk_folders(entries: DataFrame, root: str) -> DataFrame:
+    """`LISTED_FILES` for the files among some entries, and for all files below the folders among them."""
+    return _descend(entries, root, recursive=True).drop("is_folder")
 
-        return map_records(entries, expand, _ENTRY)
 
-    entries = small_frame(spark, [{"path": "", "is_folder": True}], _ENTRY)
-    for _ in range(levels):
-        entries = descend(entries, recursive=False).repartition(parallelism(spark), "path")
-    return descend(entries, recursive=True).drop("is_folder")
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """`LISTED_FILES` for every file below `root`. Two levels of folders are dealt out before they are walked."""
+    return walk_folders(open_folders(open_folders(folder_entries(spark, [""]), root), root), root)
+
+
+def _descend(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    def expand(records: Iterator[Record]) -> Iterator[Record]:
+        folder = Folder(root)
+        for record in records:
+            yield from folder.entries(record["path"], recursive) if record["is_folder"] else [record]
+
+    return map_records(entries, expand, _ENTRY)
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    # Paths weigh next to nothing, so Spark would leave all the work to a few tasks. Spreading them by
+    # the path itself is not enough: after a `distinct`, Spark drops that step as redundant.
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(path))

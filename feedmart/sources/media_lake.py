@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import storage
@@ -16,13 +17,12 @@ from feedmart.frames import Record, map_records
 from feedmart.functions import paths
 from feedmart.operators.joins import lookup_side
 from feedmart.session import configure
-from feedmart.sources.feed import SNAPSHOT, has_attachment
-from feedmart.sources.files import Folder, list_files, read_files, stream_files, write_files
+from feedmart.sources import files
+from feedmart.sources.feed import SNAPSHOT, VISIT, has_attachment, newest_first
+from feedmart.sources.folder_stream import stream_listings
 
-SAVED_ATTACHMENTS = (
-    "scrape_date date, channel string, id bigint, status string, "
-    "path string, size_bytes bigint, sha256 string, error string"
-)
+_SIGHTING = [*VISIT, "id"]
+_WRITTEN = "path string, size_bytes bigint, sha256 string, write_error string"
 
 
 class MediaSource(Protocol):
@@ -31,6 +31,9 @@ class MediaSource(Protocol):
     def files(self) -> DataFrame:
         """`path`, `size_bytes` and `modified_at` of every file, empty ones included."""
 
+    def files_near(self, messages: DataFrame) -> DataFrame:
+        """At least those `files` that messages can reach through their `channel` or their `file_path`."""
+
     def contents(self, wanted: DataFrame | None = None) -> DataFrame:
         """`path` and `content` of the files at the distinct paths in `wanted`, by default of all."""
 
@@ -45,9 +48,12 @@ class MediaArchive:
         size = F.octet_length("content").cast("bigint")
         return self._archive.select("path", size.alias("size_bytes"), "modified_at")
 
+    def files_near(self, messages: DataFrame) -> DataFrame:
+        return self.files()
+
     def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        files = self._archive.select("path", "content")
-        return files if wanted is None else files.join(lookup_side(wanted.select("path")), "path", "left_semi")
+        packed = self._archive.select("path", "content")
+        return packed if wanted is None else packed.join(lookup_side(wanted.select("path")), "path", "left_semi")
 
 
 class MediaLake:
@@ -59,40 +65,94 @@ class MediaLake:
 
     def files(self) -> DataFrame:
         # As a table, the listing is made once and has its true size; Spark would take it for a single row.
-        return storage.scratch_table(list_files(self.spark, self.root))
+        return storage.scratch_table(files.list_files(self.spark, self.root))
+
+    def files_near(self, messages: DataFrame) -> DataFrame:
+        """Under each day only the folders of the messages' channels are walked; direct paths are looked up."""
+        direct = messages.select(F.col("file_path").alias("path")).where(paths.has_image_ending(F.col("path")))
+        channels = messages.select(F.substring_index("channel", "/", 1).alias("name")).distinct()
+        days = files.open_folders(files.folder_entries(self.spark, [""]), self.root)
+        folders = files.open_folders(days, self.root).where("is_folder")
+        wanted = folders.join(lookup_side(channels), paths.file_name(F.col("path")) == F.col("name"), "left_semi")
+        found = files.walk_folders(wanted, self.root).union(files.existing_files(direct.distinct(), self.root))
+        return storage.scratch_table(found)
 
     def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        return read_files(self.files() if wanted is None else wanted, self.root)
+        return files.read_files((self.files() if wanted is None else wanted).select("path"), self.root)
 
     def stream(self) -> DataFrame:
-        """`path` and `content` of files as they land, but for empty and hidden ones, which Spark skips."""
-        return stream_files(self.spark, self.root).select("path", "content")
+        """A stream in which each batch lists all `files`."""
+        return stream_listings(self.spark, self.root)
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out files given by `path` and `content`."""
-        write_files(archive, self.root)
+        files.write_files(archive, self.root)
 
-    def save(self, snapshots: DataFrame) -> DataFrame:
-        """Write the attachments of nested snapshot messages, and return what became of each.
+    def save(self, feed: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write the attachments of the messages that `choose` keeps and gives a `scrape_date`; report on each.
 
-        The `status` is stored, no_file (nothing to download) or failed, with the `error`. A failure
-        stops no other attachment. Names depend only on the snapshot, so a rerun writes the same files.
+        The `status` is stored, no_file (nothing to download) or failed, with a `reason` and the `error`. A failure
+        stops no other attachment, but an outage of the storage fails the job. Names depend only on the chosen
+        messages, so a rerun writes the same files. Messages and names are chosen without the bytes, which are
+        then written by the tasks that scan them.
         """
-        name, content = F.col("media.file"), F.col("media.content")
-        error = (
-            F.when(content.isNull(), "nothing was downloaded")
-            .when(~paths.is_usable_name(name), "unusable file name")
-            .when(~paths.is_usable_name(F.col("channel")), "unusable channel name")
+        planned = storage.materialize(_with_free_paths(choose(_described(feed)).where("has_attachment")))
+        targets = lookup_side(planned.where(F.col("path").isNotNull()).select(*_SIGHTING, "path"))
+        content = F.col("media.content")
+        to_write = feed.join(targets, _SIGHTING).select("path", content, F.sha2(content, 256).alias("sha256"))
+        written = map_records(to_write, partial(_write_attachments, root=self.root), _WRITTEN).dropDuplicates(["path"])
+
+        is_stored, is_refused = F.col("sha256").isNotNull(), F.col("write_error").isNotNull()
+        reason = F.when(is_refused, "bad_name").otherwise(F.col("fault.reason"))
+        return storage.materialize(
+            planned.join(written, "path", "left").select(
+                *SNAPSHOT,
+                "id",
+                F.when(is_stored, "stored").when(reason.isNotNull(), "failed").otherwise("no_file").alias("status"),
+                F.when(is_stored, F.col("path")).alias("path"),
+                "size_bytes",
+                "sha256",
+                "file",
+                reason.alias("reason"),
+                F.coalesce("write_error", "fault.error").alias("error"),
+            )
         )
-        attachments = (
-            snapshots.where(has_attachment())
-            .repartition(*SNAPSHOT)
-            .sortWithinPartitions(*SNAPSHOT, "element_no")
-            .select(*SNAPSHOT, "id", name, content, F.sha2(content, 256).alias("sha256"), error.alias("error"))
-        )
-        root = self.root
-        saved = map_records(attachments, lambda rows: _save_attachments(rows, root), SAVED_ATTACHMENTS)
-        return storage.materialize(saved)
+
+
+def _described(feed: DataFrame) -> DataFrame:
+    """Each sighting with its attachment's `file` name and, if that file cannot be saved, the `fault`."""
+
+    def fault(reason: str, error: str) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(error).alias("error"))
+
+    name = F.col("media.file")
+    first_fault = (
+        F.when(F.col("media.content").isNull(), fault("no_content", "nothing was downloaded"))
+        .when(~paths.is_usable_name(name), fault("bad_name", "unusable file name"))
+        .when(~paths.is_usable_name(F.col("channel")), fault("bad_name", "unusable channel name"))
+    )
+    described = [has_attachment().alias("has_attachment"), name, F.when(name != "", first_fault).alias("fault")]
+    return feed.select(*_SIGHTING, "date", *described)
+
+
+def _with_free_paths(attachments: DataFrame) -> DataFrame:
+    """Add the `path` of each attachment that can be saved.
+
+    Names can only clash if they are equal but for numbers in brackets, so each such family is named on its own.
+    """
+
+    def name_files(records: Iterator[Record]) -> Iterator[Record]:
+        for (day, channel, _), family in groupby(records, itemgetter(*SNAPSHOT, "family")):
+            names = _FreeNames()
+            for record in family:
+                is_savable = record["file"] and not record["fault"]
+                yield {**record, "path": f"{day}/{channel}/{names.claim(record['file'])}" if is_savable else None}
+
+    unnumbered = F.regexp_replace("file", r" \(\d+\)", "")
+    family = F.when(F.col("file") != "", unnumbered).otherwise(F.col("id").cast("string"))
+    families = attachments.withColumn("family", family).repartition(*SNAPSHOT, "family")
+    in_order = families.sortWithinPartitions(*SNAPSHOT, "family", *newest_first())
+    return map_records(in_order, name_files, f"{attachments.schema.toNullable().toDDL()}, path string")
 
 
 class _FreeNames:
@@ -112,34 +172,24 @@ class _FreeNames:
         return name
 
 
-def _save_attachments(attachments: Iterator[Record], root: str) -> Iterator[Record]:
-    lake = Folder(root)
-    for (day, channel), in_folder in groupby(attachments, itemgetter(*SNAPSHOT)):
-        names = _FreeNames()
-        for attachment in in_folder:
-            if not attachment["file"]:
-                outcome = {"status": "no_file"}
-            elif attachment["error"]:
-                outcome = {"status": "failed", "error": attachment["error"]}
-            else:
-                outcome = _save(lake, f"{day}/{channel}/{names.claim(attachment['file'])}", attachment)
-            yield {"scrape_date": day, "channel": channel, "id": attachment["id"], **outcome}
-
-
-def _save(lake: Folder, path: str, attachment: Record) -> Record:
-    content = attachment["content"]
-    try:
-        lake.write(path, content)
-    except OSError as error:
-        return {"status": "failed", "error": str(error)}
-    return {"status": "stored", "path": path, "size_bytes": len(content), "sha256": attachment["sha256"]}
+def _write_attachments(attachments: Iterator[Record], root: str) -> Iterator[Record]:
+    lake = files.Folder(root)
+    for attachment in attachments:
+        try:
+            lake.write(attachment["path"], attachment["content"])
+        except OSError as error:
+            if not files.is_fault_of_name(error):
+                raise
+            yield {"path": attachment["path"], "write_error": str(error)}
+        else:
+            yield {"path": attachment["path"], "size_bytes": len(attachment["content"]), "sha256": attachment["sha256"]}
 
 
-def media_manifest(files: DataFrame) -> DataFrame:
+def media_manifest(listed: DataFrame) -> DataFrame:
     """Describe listed files by what their paths say: scrape date, channel, name and kind."""
     path = F.col("path")
     extension = paths.extension(paths.file_name(path))
-    return files.select(
+    return listed.select(
         "path",
         paths.scrape_date(path).alias("scrape_date"),
         paths.parent_name(path).alias("channel"),

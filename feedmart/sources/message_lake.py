@@ -1,4 +1,7 @@
-"""The message lake: a folder with one JSON snapshot per scrape day and channel."""
+"""The message lake: a folder with one JSON snapshot per scrape day and channel.
+
+A visit that was collected without a cap continues in `<day>/%%part-<n>/<channel>.json`, counted from 1.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import storage
-from feedmart.frames import empty_frame
 from feedmart.functions.paths import escape_name, unescape_name, unfold_path
 from feedmart.session import configure
-from feedmart.sources.files import overlooked_files, scan_files, stream_files, write_files
+from feedmart.sources.files import folder_entries, read_files, walk_folders, write_files
+from feedmart.sources.folder_stream import stream_listings
 from feedmart.sources.snapshots import encode_snapshots, snapshot_name
 
-SNAPSHOT_FILES = "path string, scrape_date date, channel string, modified_at timestamp, content string"
+_PART_FOLDER = "%%part-"
+_IN_PART_FOLDER = rf"\A([^/]+)/{_PART_FOLDER}(\d{{1,9}})(?=/)"
 
 
 def _folder_day(name: str) -> date | None:
@@ -26,17 +30,22 @@ def _folder_day(name: str) -> date | None:
         return None
 
 
-def _snapshot_path(channel: Column) -> Column:
-    return F.concat(F.col("scrape_date").cast("string"), F.lit("/"), channel, F.lit(".json"))
+def snapshot_path(channel: Column, part: Column) -> Column:
+    """The path of a part of a channel's snapshot on the row's `scrape_date`."""
+    folder = F.when(part > 0, F.concat(F.lit(_PART_FOLDER), part.cast("string")))
+    return F.concat_ws("/", F.col("scrape_date").cast("string"), folder, F.concat(channel, F.lit(".json")))
 
 
-def _snapshots_among(files: DataFrame) -> DataFrame:
+def snapshots_among(listed: DataFrame) -> DataFrame:
+    """The snapshots among listed files: `stored_path`, `modified_at`, `scrape_date`, `channel`, `part` and `path`."""
+    unfolded = unfold_path(F.col("stored_path"))
     return (
-        files.withColumns(snapshot_name(unfold_path(F.col("path"))))
+        listed.select(F.col("path").alias("stored_path"), "modified_at")
+        .withColumns(snapshot_name(F.regexp_replace(unfolded, _IN_PART_FOLDER, "$1")))
         .where(F.col("channel").isNotNull())
         .withColumn("channel", unescape_name(F.col("channel")))
-        .withColumns({"path": _snapshot_path(F.col("channel")), "content": F.col("content").cast("string")})
-        .select("path", "scrape_date", "channel", "modified_at", "content")
+        .withColumn("part", F.zeroifnull(F.regexp_extract(unfolded, _IN_PART_FOLDER, 2).try_cast("int")))
+        .withColumn("path", snapshot_path(F.col("channel"), F.col("part")))
     )
 
 
@@ -54,8 +63,9 @@ class MessageLake:
         return sorted(day for day in days if (first or day) <= day <= (last or day))
 
     def write(self, messages: DataFrame) -> None:
-        """Write flat snapshot messages. Only the files of their own days and channels are replaced."""
-        self._put(encode_snapshots(messages), _snapshot_path(escape_name(F.col("channel"), self._ascii_only)))
+        """Write flat snapshot messages with their `part`. Only the files that they belong in are replaced."""
+        stored_name = escape_name(F.col("channel"), self._ascii_only)
+        self._put(encode_snapshots(messages), snapshot_path(stored_name, F.col("part")))
 
     def restore(self, archive: DataFrame) -> None:
         """Lay out files given by `path` and text `content`, whether they are valid snapshots or not."""
@@ -67,20 +77,17 @@ class MessageLake:
         self._put(archive, F.array_join(F.transform(F.split("path", "/"), stored_name), "/"))
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        """The snapshot files in the folders of the given days, which must exist. No other is listed."""
-        if not days:
-            return empty_frame(self.spark, SNAPSHOT_FILES)
-        files = scan_files(self.spark, self.root, [day.isoformat() for day in days], "*.json")
-        return _snapshots_among(files).unionByName(self.overlooked(days))
-
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The snapshot files as they arrive, however old their folder. See also `overlooked`."""
-        return _snapshots_among(stream_files(self.spark, self.root, "*.json", max_files_per_batch))
-
-    def overlooked(self, days: Sequence[date]) -> DataFrame:
-        """The snapshots that Spark's file source misses: empty ones, and some whose names were not escaped."""
-        files = overlooked_files(self.spark, self.root, [day.isoformat() for day in days], "*.json")
-        return _snapshots_among(files)
+        """The snapshots in the folders of the given days, with their `content`. No other folder is listed."""
+        folders = folder_entries(self.spark, (day.isoformat() for day in days))
+        return self.with_content(snapshots_among(walk_folders(folders, self.root)))
+
+    def with_content(self, snapshots: DataFrame) -> DataFrame:
+        """Add the text of each snapshot. One that cannot be read has null, for which a load rejects it."""
+        return read_files(snapshots, self.root, "stored_path").withColumn("content", F.col("content").cast("string"))
+
+    def stream(self) -> DataFrame:
+        """A stream in which each batch lists all snapshots, however old their folder."""
+        return snapshots_among(stream_listings(self.spark, self.root))
 
     def _put(self, files: DataFrame, stored_path: Column) -> None:
         write_files(files.select(stored_path.alias("path"), F.col("content").cast("binary")), self.root)

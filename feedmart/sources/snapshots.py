@@ -1,7 +1,7 @@
 """The format of the message lake: `<yyyy-MM-dd>/<channel>.json`, each file one JSON array of messages.
 
-Files are checked as VARIANT, because `from_json` cannot tell an absent key from a null and quietly converts
-between types.
+Elements are checked as VARIANT, because a typed `from_json` cannot tell an absent key from a null and quietly
+converts between types. The size of a VARIANT is limited, so none ever holds a whole file.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.lambdas import let
 from feedmart.functions.nulls import present
 from feedmart.functions.paths import scrape_date
 from feedmart.functions.times import format_iso_time, parse_iso_time
@@ -27,7 +28,8 @@ MESSAGE_FIELDS = {
 # What can be wrong with an element. A file is reported under the first fault that any element has.
 FAULTS = ("not_array", "bad_id", "bad_date", "bad_field")
 
-_ELEMENTS = f"array<struct<{', '.join(f'{name}: variant' for name in MESSAGE_FIELDS)}>>"
+_ELEMENT = f"struct<{', '.join(f'{name}: variant' for name in MESSAGE_FIELDS)}>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def snapshot_name(path: Column) -> dict[str, Column]:
@@ -39,12 +41,13 @@ def snapshot_name(path: Column) -> dict[str, Column]:
 
 
 def encode_snapshots(messages: DataFrame) -> DataFrame:
-    """One row per snapshot with its JSON text as `content`. The message cap bounds each array."""
+    """One row per `part` of a snapshot with its JSON text as `content`. The size of parts bounds each array."""
     element = F.struct(
         *(format_iso_time(name).alias(name) if name == "date" else name for name in MESSAGE_FIELDS)
     )
     in_order = F.sort_array(F.collect_list(F.struct("element_no", element.alias("element"))))["element"]
-    return messages.groupBy(*SNAPSHOT).agg(F.to_json(in_order, {"ignoreNullFields": "false"}).alias("content"))
+    content = F.to_json(in_order, {"ignoreNullFields": "false"})
+    return messages.groupBy(*SNAPSHOT, "part").agg(content.alias("content"))
 
 
 def _json_elements(content: Column) -> Column:
@@ -54,14 +57,13 @@ def _json_elements(content: Column) -> Column:
     as the first of two array items; the second, the content's own hash, is only reached if nothing follows.
     """
     seal = F.xxhash64(content)
-    sealed = F.concat(F.lit("["), F.try_validate_utf8(content), F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), F.try_validate_utf8(content), F.lit(",["), seal.cast("string"), F.lit("]]"))
 
-    def unseal(document: Column) -> Column:
-        is_whole = F.try_variant_get(document, "$[1]", "bigint") == seal
-        return F.when(is_whole, F.try_variant_get(document, "$[0]", _ELEMENTS))
+    def unseal(arrays: Column) -> Column:
+        is_whole = F.try_variant_get(F.get(F.get(arrays, 1), 0), "$", "bigint") == seal
+        return F.when(is_whole, F.transform(arrays[0], lambda element: F.try_variant_get(element, "$", _ELEMENT)))
 
-    # Passing the document through a lambda makes Spark parse it once for both of its uses.
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+    return let(F.from_json(sealed, "array<array<variant>>", _STRICT_JSON), unseal)
 
 
 def _typed(element: Column) -> Column:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart import schemas
+from feedmart import schemas, storage
 from feedmart.session import configure
 from feedmart.sources.tables import Table, VersionedTable
 
+_RELABELLED = "relabelled_detections"
+
 
 class Store:
     """Tables by name, each in the subfolder of `root` with that name.
@@ -34,7 +37,17 @@ class Store:
         self.root = root.rstrip("/")
         self.id_scope: tuple[str, ...] = ("channel",) if ids_per_channel else ()
         self.raw_messages = self.table("raw_messages", schemas.RAW_MESSAGES, messages)
-        self.raw_detections = self.table("raw_detections", self.scoped(schemas.RAW_DETECTIONS), detections)
+        self._first_detections = self.table("raw_detections", self.scoped(schemas.RAW_DETECTIONS), detections)
+
+    @property
+    def raw_detections(self) -> Table:
+        """The detections. After `replace_detections` they are read from, and appended to, the new folder."""
+        folder = self.published_folder(_RELABELLED)
+        return self._first_detections if folder is None else Table(self.spark, folder, self._first_detections.schema)
+
+    def replace_detections(self, rows: DataFrame) -> None:
+        """Make `rows`, which may derive from the stored detections, the whole of them in one step."""
+        self.publish(_RELABELLED, rows.select(self._first_detections.columns))
 
     def scoped(self, schema: str) -> str:
         """A schema that has a message id, extended by the columns within which that id is unique."""
@@ -51,13 +64,54 @@ class Store:
         return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, history)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a plain table whole and return it as written."""
-        return self.table(name, rows.schema.toNullable().toDDL()).replace(rows)
+        """Replace one table whole, as a `Release` of its own, and return it as written."""
+        release = Release(self)
+        written = release.write(name, rows)
+        release.publish()
+        return written
 
     def published(self, name: str) -> DataFrame:
-        """A table that `publish` has written."""
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        """The latest published edition of a table. The frame stays valid when another is published."""
+        return self.published_together(name)[name]
+
+    def published_together(self, *names: str) -> dict[str, DataFrame]:
+        """Several published tables as of one moment, even if a release comes out while they are looked up."""
+        while (folders := list(map(self.published_folder, names))) != list(map(self.published_folder, names)):
+            pass
+        if None in folders:
+            raise LookupError(f"{names[folders.index(None)]} has not been published in {self.root}")
+        return {name: self.spark.read.parquet(folder) for name, folder in zip(names, folders, strict=True)}
+
+    def published_folder(self, name: str) -> str | None:
+        """The plain Parquet folder that holds a table's latest published edition; older ones may be expired."""
+        for edition in sorted(storage.child_names(self.spark, f"{self.root}/{name}"), reverse=True):
+            if storage.exists(self.spark, f"{self.root}/_releases/{edition.rpartition('_')[2]}"):
+                return f"{self.root}/{name}/{edition}"
+        return None
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress. It lies beside the tables because it must match them."""
         return f"{self.root}/_streams/{name}"
+
+
+class Release:
+    """New editions of some tables, which readers get all at once or not at all.
+
+    Each is written to a new folder beside the old ones, and a single marker then makes them count. Until that
+    moment, and for good if the job fails first, readers get the previous editions.
+    """
+
+    def __init__(self, store: Store) -> None:
+        self._spark, self._root, self._id = store.spark, store.root, uuid.uuid4().hex
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the next edition of a table, and return it as written."""
+        numbers = (edition.partition("_")[0] for edition in storage.child_names(self._spark, f"{self._root}/{name}"))
+        number = max(map(int, filter(str.isdigit, numbers)), default=0) + 1
+        folder = f"{self._root}/{name}/{number:08}_{self._id}"
+        rows.write.parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def publish(self) -> None:
+        """Hand everything that has been written to the readers."""
+        storage.make_marker(self._spark, f"{self._root}/_releases/{self._id}")

@@ -17,7 +17,7 @@ from feedmart.frames import empty_frame
 from feedmart.operators.joins import absent_from, broadcast_if_small, join_null_safe
 from feedmart.operators.ranking import first_per_group
 
-# After this many merges a versioned table is written out whole, which bounds the work of reading it.
+# After this many merges a versioned table folds them into one write, which bounds the work of reading it.
 MERGES_PER_REWRITE = 16
 
 
@@ -54,9 +54,12 @@ class Table:
         empty_frame(self.spark, self.schema).write.mode("ignore").parquet(self.path)
 
     def register(self, name: str) -> None:
-        """Create the table if absent and make it available to SQL under a catalog name."""
+        """Create the table if absent and make it what a catalog name stands for in SQL."""
         self.create()
-        if not self.spark.catalog.tableExists(name):
+        if self.spark.catalog.tableExists(name):
+            location = storage.qualified(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
             self.spark.catalog.createTable(name, self.path, "parquet", StructType.fromDDL(self.schema))
         self.spark.catalog.refreshTable(name)
 
@@ -98,10 +101,11 @@ class Table:
         """Add one micro-batch in a partition of its own, so that a replay replaces the first attempt."""
         rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table with rows that do not derive from it, and return it as written."""
-        rows.select(self.columns).write.mode("overwrite").parquet(self.path)
-        return self.read()
+    def read_before_batch(self, batch_id: int) -> DataFrame:
+        """What `append_batch` added earlier, without anything that a failed attempt at this batch has left."""
+        storage.make_folder(self.spark, self.path)
+        batches = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
+        return batches.where(F.col("batch_id") < batch_id).select(self.columns)
 
     def replace_days(self, rows: DataFrame, column: str, emptied: Iterable[date] = ()) -> None:
         """In a table partitioned by a date, replace the days in `rows`, clear those `emptied`, keep the rest."""
@@ -125,7 +129,7 @@ class VersionedTable:
     Every write goes to a new folder and counts only once its marker exists, so a stop leaves the
     previous version intact. A merge writes just the changed rows. Callers may choose the version number
     and thereby record their progress, such as a batch id, in the same step as the data. Null keys are
-    equal to each other. `history` is the content before the first write.
+    equal to each other. `history` lies under the merged rows until the table is replaced, and may go on growing.
     """
 
     spark: SparkSession
@@ -163,15 +167,20 @@ class VersionedTable:
             removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         live = self._live_commits()
-        if len(live) > MERGES_PER_REWRITE:
+        if len(live) <= MERGES_PER_REWRITE:
+            self._commit(changes, "merge", version)
+        elif self.history is None or live[0].kind == "full":
             self.replace(self._apply(self._resolve(live), storage.materialize(changes)), version)
         else:
-            self._commit(changes, "merge", version)
+            # A full copy would freeze the history, so only the changes to it are folded.
+            newest = changes.withColumn("_version", F.lit(live[-1].version + 1))
+            self._commit(self._latest(self._scan(live).unionByName(newest)), "folded", version)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer needs, for a retention policy to expire."""
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers that the current version no longer needs, for a retention policy to expire."""
         live = self._live_commits()
-        return [f"{self.path}/{commit.name}" for commit in self._commits() if commit not in live]
+        names = [commit.name for commit in self._commits() if commit not in live]
+        return [f"{self.path}/{folder}{name}" for name in names for folder in ("", "_commits/")]
 
     def _commits(self) -> list[_Commit]:
         commits = []
@@ -182,8 +191,8 @@ class VersionedTable:
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
-        last_full = max((i for i, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return commits[last_full:]
+        last_rewrite = max((i for i, commit in enumerate(commits) if commit.kind != "merge"), default=0)
+        return commits[last_rewrite:]
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
         current = self.version()
@@ -209,9 +218,10 @@ class VersionedTable:
         if not merges:
             return base
         changes = self._scan(merges)
-        if len(merges) > 1:
-            changes = first_per_group(changes, self.key, [F.desc("_version")])
-        return self._apply(base, changes)
+        return self._apply(base, self._latest(changes) if len(merges) > 1 else changes)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.key, [F.desc("_version")])
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed_keys = broadcast_if_small(changes.select(*self.key))

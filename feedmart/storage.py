@@ -5,10 +5,12 @@ Scratch space lies under `spark.checkpoint.dir`, so whatever is saved there outl
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -56,10 +58,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists."""
+def make_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and fail if it exists."""
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if it exists. On any file system this takes effect in one step."""
+    make_file(spark, path, b"")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="feedmart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -96,22 +105,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in folders:
-            _remove_scratch_folder(spark, folder)
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """The qualified path of a new scratch folder, which is removed on leaving."""
-    folder = scratch_folder(spark, purpose)
-    try:
-        yield qualified(spark, folder)
-    finally:
-        _remove_scratch_folder(spark, folder)
-
-
-def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
-    filesystem, location = _locate(spark, folder)
-    filesystem.delete(location, True)
+            filesystem, location = _locate(spark, folder)
+            filesystem.delete(location, True)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.functions.times import utc_day
+from feedmart.operators.joins import with_counterparts
 from feedmart.operators.ranking import top_per_group
 from feedmart.sources.store import Store
-from feedmart.sources.tables import Table
+from feedmart.sources.tables import Table, VersionedTable
 from feedmart.storage import materialize
 from feedmart.streaming.runner import for_each_batch, start
 from feedmart.warehouse.staging import has_content
 
+MAX_WAIT = timedelta(days=7)
+LATENESS = "1 hour"
+
 _DETECTION_KEY = ["message_id", "object_class", "confidence"]
 
 
-def weekly_top_products(store: Store) -> Table:
+def weekly_top_products(store: Store) -> VersionedTable:
     """The most detected products of every sliding window."""
     schema = "window_start timestamp, window_end timestamp, place int, product string, mentions bigint"
-    return store.table("weekly_top_products", schema)
+    return store.versioned_table("weekly_top_products", schema, ["window_start", "place"])
 
 
 def start_top_products(
@@ -63,15 +67,16 @@ def start_detection_facts(
     detections: DataFrame,
     messages: DataFrame,
     store: Store,
-    max_wait: timedelta = timedelta(days=7),
-    lateness: str = "1 hour",
+    max_wait: timedelta = MAX_WAIT,
+    lateness: str = LATENESS,
     salts: int = 4,
     every: str | None = None,
 ) -> StreamingQuery:
     """Join detections to the message loaded at most `max_wait` before them, appending to `settled_facts`.
 
     Either stream may run ahead of the other, and each may be out of order by `lateness`. A match is written
-    at once, an unmatched detection when both streams have moved past it; that also bounds the state.
+    at once, an unmatched detection when both streams have moved past it; that also bounds the state. Rows that
+    come later still are matched by `current_facts`.
 
     Stream joins cannot split a hot key by themselves, so the detections of a message are dealt over `salts`
     keys, under each of which the message's few columns are offered. Keep that number across restarts.
@@ -80,24 +85,34 @@ def start_detection_facts(
         raise ValueError("the stream of facts needs a store in which a message is identified by its id alone")
     salt = F.pmod(F.hash("object_class", "confidence"), salts)
     found = detections.withWatermark("detected_at", lateness).withColumn("salt", salt)
-    posted = (
-        messages.withWatermark("loaded_at", lateness)
-        .where(has_content())
-        .select("id", "channel", "chat_id", utc_day("date").alias("date_id"), "loaded_at")
-        .withColumn("offered_salt", F.explode(F.lit(list(range(salts)))))
-    )
-    is_its_message = [
-        F.col("message_id") == F.col("id"),
-        F.col("salt") == F.col("offered_salt"),
-        F.col("detected_at") >= F.col("loaded_at"),
-        F.col("detected_at") <= F.col("loaded_at") + F.lit(max_wait),
-    ]
-    facts = found.join(posted, is_its_message, "left").withColumn("matched", F.col("id").isNotNull())
+    posted = _message_keys(messages.withWatermark("loaded_at", lateness))
+    offered = posted.withColumn("offered_salt", F.explode(F.lit(list(range(salts)))))
+    joined = found.join(offered, _is_its_message(max_wait) & (F.col("salt") == F.col("offered_salt")), "left")
+    facts = joined.withColumn("matched", F.col("id").isNotNull())
     return start(for_each_batch(facts, settled_facts(store).append_batch), store, "detection_facts", every)
 
 
-def current_facts(detections: DataFrame, store: Store) -> DataFrame:
-    """One fact for each of the streamed `detections`; those still waiting for a message are unmatched."""
-    settled = settled_facts(store).read()
-    waiting = detections.select(*_DETECTION_KEY).join(settled, _DETECTION_KEY, "left_anti")
-    return settled.unionByName(waiting.withColumn("matched", F.lit(False)), allowMissingColumns=True)
+def current_facts(
+    detections: DataFrame, messages: DataFrame, store: Store, max_wait: timedelta = MAX_WAIT
+) -> DataFrame:
+    """One fact for each of the streamed `detections`.
+
+    Those that the stream has not matched are looked up among the streamed `messages` once more, because either
+    row may have come too late for it. Such a fact `is_late`.
+    """
+    matched = settled_facts(store).read().where("matched")
+    others = detections.join(matched, _DETECTION_KEY, "left_anti").withColumn("id", F.col("message_id"))
+    others, candidates = with_counterparts(others, _message_keys(messages), ["id"])
+    rechecked = others.drop("id").join(candidates, _is_its_message(max_wait), "left")
+    late = rechecked.withColumn("matched", F.col("id").isNotNull()).select(*matched.columns, F.col("matched"))
+    return matched.withColumn("is_late", F.lit(False)).union(late)
+
+
+def _message_keys(messages: DataFrame) -> DataFrame:
+    keys = ("id", "channel", "chat_id", utc_day("date").alias("date_id"), "loaded_at")
+    return messages.where(has_content()).select(*keys)
+
+
+def _is_its_message(max_wait: timedelta) -> Column:
+    loaded_at = F.col("loaded_at")
+    return (F.col("message_id") == F.col("id")) & F.col("detected_at").between(loaded_at, loaded_at + F.lit(max_wait))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.functions.times import utc_day
 from feedmart.operators.joins import broadcast_if_small
+from feedmart.operators.ordering import number_rows
 from feedmart.plans.load import load_files
 from feedmart.schemas import RAW_MESSAGES
+from feedmart.sources.media_lake import MediaLake
 from feedmart.sources.message_lake import MessageLake
 from feedmart.sources.store import Store
 from feedmart.sources.tables import Table
+from feedmart.storage import materialize_with
 from feedmart.streaming.runner import for_each_batch, start
 from feedmart.vision.detectors import Detector, one_row_per_detection
 from feedmart.vision.images import image_files
@@ -28,31 +33,49 @@ def start_lake_ingest(
 ) -> StreamingQuery:
     """Load lake files into the raw messages as they arrive; of several messages with one key, the first.
 
-    Snapshots repeat messages of any age, so a watermark would drop good rows. The raw table itself is the
-    memory of what has been seen, which also makes a replayed batch harmless.
+    Files that are not in `ingested_files` with their present time are put in order of that time, then of path, and
+    loaded `max_files_per_batch` at a time. Snapshots repeat messages of any age, so a watermark would drop good
+    rows. The raw table itself is the memory of which messages are known, which also makes a replay harmless.
 
-    A file arrives at its modification time. Copying a lake loses those times; `arrivals`, with a `path`
-    and `modified_at` per file, then supplies the true ones.
+    Copying a lake loses the files' times; `arrivals`, with a `path` and `modified_at`, then supplies the true ones.
     """
+    ingested = ingested_files(store)
 
-    def load(files: DataFrame, _: int) -> None:
-        if arrivals is not None:
-            times = broadcast_if_small(arrivals.select("path", F.col("modified_at").alias("logged_at")))
-            files = files.join(times, "path", "left").withColumn("modified_at", F.coalesce("logged_at", "modified_at"))
-        load_files(files, store, precedence=["modified_at"])
+    def load(listed: DataFrame, _: int) -> None:
+        unseen = listed.join(ingested.read(), ingested.columns, "left_anti")
+        for files in _in_order_of_arrival(unseen, arrivals, max_files_per_batch):
+            load_files(lake.with_content(files), store, precedence=["arrived_at"])
+            ingested.append(files.hint("rebalance"))
 
-    return start(for_each_batch(lake.stream(max_files_per_batch), load), store, "lake_ingest", every)
+    return start(for_each_batch(lake.stream(), load), store, "lake_files", every)
 
 
 def ingest_unseen_files(
     lake: MessageLake, store: Store, arrivals: DataFrame | None = None, max_files_per_batch: int | None = None
 ) -> None:
-    """Load every file that has arrived since the last call, and stop.
-
-    Empty and hidden files never enter a stream, so they are looked for afterwards and loaded or rejected.
-    """
+    """Load every file that has arrived since the last call, and stop."""
     start_lake_ingest(lake, store, arrivals, max_files_per_batch).awaitTermination()
-    load_files(lake.overlooked(lake.days()), store, precedence=["modified_at"])
+
+
+def ingested_files(store: Store) -> Table:
+    """The snapshots that the stream has loaded or rejected, and so will not read again."""
+    return store.table("ingested_files", "stored_path string, modified_at timestamp")
+
+
+def _in_order_of_arrival(files: DataFrame, arrivals: DataFrame | None, batch_size: int | None) -> Iterator[DataFrame]:
+    """Add the time at which each file has `arrived_at`, and cut the files into batches, none of them empty."""
+    if arrivals is None:
+        files = files.withColumn("arrived_at", F.col("modified_at"))
+    else:
+        times = broadcast_if_small(arrivals.select("path", F.col("modified_at").alias("arrived_at")))
+        files = files.join(times, "path", "left").withColumn("arrived_at", F.coalesce("arrived_at", "modified_at"))
+    files, totals = materialize_with(files, files=F.count("*"))
+    if batch_size and totals["files"] > batch_size:
+        numbered = number_rows(files, ["arrived_at", "path"], "number", start=0)
+        for first in range(0, totals["files"], batch_size):
+            yield numbered.where(F.col("number").between(first, first + batch_size - 1))
+    elif totals["files"]:
+        yield files
 
 
 def image_labels(store: Store) -> Table:
@@ -73,6 +96,21 @@ def start_image_detection(
     return start(for_each_batch(image_files(files), label), store, "image_detection", every)
 
 
+def start_lake_detection(
+    lake: MediaLake, store: Store, detector: Detector, every: str | None = None
+) -> StreamingQuery:
+    """Label the images of a media lake into `image_labels` as they land. Only files not in that table are read."""
+    labels = image_labels(store)
+
+    def label(listed: DataFrame, batch_id: int) -> None:
+        unseen = listed.join(labels.read_before_batch(batch_id), "path", "left_anti")
+        unseen, totals = materialize_with(unseen, files=F.count("*"))
+        if totals["files"]:
+            labels.append_batch(one_row_per_detection(detector.detect(lake.contents(unseen))), batch_id)
+
+    return start(for_each_batch(image_files(lake.stream()), label), store, "image_detection", every)
+
+
 def staged_stream(store: Store) -> Table:
     """The streamed messages that have content and all their keys."""
     return store.table("staged_messages", STAGED_MESSAGES)

@@ -90,7 +90,8 @@ def stream_detection_facts(spark: SparkSession, data_dir: str, parts: int = 2) -
         _deliveries(spark, data_dir, "raw_detections", parts),
         _deliveries(spark, data_dir, "raw_messages", parts),
     )
-    return detections.current_facts(read_input(spark, data_dir, "raw_detections"), store)
+    streamed = (read_input(spark, data_dir, name) for name in ("raw_detections", "raw_messages"))
+    return detections.current_facts(*streamed, store).drop("is_late")
 
 
 def stream_posting_sessions(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedmart.session import STREAM_SETTINGS, prefer
 from feedmart.sources.store import Store
 from feedmart.sources.tables import Table
 from feedmart.storage import scratch_folder, scratch_scope
@@ -19,6 +20,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
 
     With an interval such as '1 minute' it keeps running. Without, it stops once it has caught up.
     """
+    prefer(store.spark, STREAM_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", store.stream_checkpoint(name)).trigger(**trigger).start()
 

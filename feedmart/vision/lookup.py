@@ -24,9 +24,18 @@ def _own_photo_ending() -> Column:
 
 def pending_messages(messages: DataFrame, detections: DataFrame, id_scope: Sequence[str] = ()) -> DataFrame:
     """The messages with media that have no detection yet."""
+    return _media_messages(messages, detections, id_scope, "left_anti")
+
+
+def labelled_messages(messages: DataFrame, detections: DataFrame, id_scope: Sequence[str] = ()) -> DataFrame:
+    """The messages with media that have a detection."""
+    return _media_messages(messages, detections, id_scope, "left_semi")
+
+
+def _media_messages(messages: DataFrame, detections: DataFrame, id_scope: Sequence[str], how: str) -> DataFrame:
     labelled = detections.select("message_id", *id_scope).distinct()
     media = messages.where("media").select(F.col("id").alias("message_id"), "channel", "date", "file_path")
-    return join_within(media, labelled, "message_id", id_scope, "left_anti")
+    return join_within(media, labelled, "message_id", id_scope, how)
 
 
 def _links(direct: Column, endings: Column) -> Column:

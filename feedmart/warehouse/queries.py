@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.nulls import present
+from feedmart.functions.times import instant
 from feedmart.plans import build
 from feedmart.sources.dataset import read_input, scratch_store
 from feedmart.sources.store import Store
 from feedmart.storage import scratch_folder
-from feedmart.warehouse import assertions, staging
+from feedmart.warehouse import assertions, audits, staging
 
 
 def _store(spark: SparkSession, data_dir: str) -> Store:
@@ -21,6 +24,11 @@ def _message_models(spark: SparkSession, data_dir: str) -> build.Models:
     return build.Models(scratch_store(spark, data_dir, "raw_messages"))
 
 
+def _published(models: build.Models, model: str) -> DataFrame:
+    models.write(model).publish()
+    return models[model]
+
+
 def stage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view `stg_messages`: messages with content, flagged for links, hashtags and mentions."""
     return _message_models(spark, data_dir).stg_messages
@@ -28,22 +36,22 @@ def stage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the channel dimension with its surrogate key."""
-    return _message_models(spark, data_dir).dim_channels
+    return _published(_message_models(spark, data_dir), "dim_channels")
 
 
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the calendar dimension over the span of the staged messages."""
-    return _message_models(spark, data_dir).dim_dates
+    return _published(_message_models(spark, data_dir), "dim_dates")
 
 
 def fct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both dimensions and the message facts that point to them."""
-    return _message_models(spark, data_dir).fct_messages
+    return _published(_message_models(spark, data_dir), "fct_messages")
 
 
 def fct_image_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the detection facts, which take their channel and date keys from the message facts."""
-    return build.Models(_store(spark, data_dir)).fct_image_detections
+    return _published(build.Models(_store(spark, data_dir)), "fct_image_detections")
 
 
 def warehouse_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +98,27 @@ def build_warehouse_quarantined(spark: SparkSession, data_dir: str) -> DataFrame
         .fillna(0, "detections")
         .select("channel_id", "channel", "chat_id", "messages", "detections", "first_day", "last_day")
     )
+
+
+def build_warehouse_by_channel_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check the marts of a store keyed by channel and id, and account for every message in them."""
+    messages, detections = (read_input(spark, data_dir, name) for name in ("keyed_messages", "keyed_detections"))
+    store = Store(spark, scratch_folder(spark, "store"), ids_per_channel=True, messages=messages, detections=detections)
+    build.build_warehouse(store, gate=False)
+    models = {"stg_messages": staging.stage_messages(messages), **store.published_together(*build.MARTS)}
+    return audits.message_audit(models, store.id_scope)
+
+
+def rebuild_marts_safely(
+    spark: SparkSession, data_dir: str, first_build: datetime = datetime(2025, 2, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Publish the marts as of `first_build`, rebuild them, and compare what readers get before and after."""
+    store, cut = _store(spark, data_dir), instant(first_build)
+    messages = store.raw_messages.read().where(F.col("loaded_at") < cut)
+    detections = store.raw_detections.read().where(F.col("detected_at") < cut)
+    build.Models(store, messages=messages, detections=detections).write(*build.MARTS).publish()
+
+    rebuilt = build.Models(store).write(*build.MARTS)
+    before = store.published_together(*build.MARTS)
+    rebuilt.publish()
+    return audits.mart_changes(before, store.published_together(*build.MARTS))

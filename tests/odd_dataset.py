@@ -24,6 +24,10 @@ KEYWORDS = [
     *("cream", "CREAM", "50%", "50\\%", "s_rum", "new%cream", "%%", "___", "gel\\", "\\serum", "a\\\\b"),
     *("💊 ", "💊", "#deal", "(@b", "x", "", None, "long" * 30, "nothing like it"),
 ]
+PRICES = [
+    *("", "", " Price: 1,200", " PRICE:7.50.", " price: ask, price:  30,", " price: 30", " price: 0 price: 5"),
+    *(" price: 1000000000", " price:\t9", " price: ٣", f" price: {'9' * 400}"),
+]
 START = at("2024-11-20T00:00")
 HOT_MESSAGE = 7
 
@@ -44,7 +48,11 @@ def write_odd_dataset(spark, folder, seed=1):
         "detector_boxes": _boxes(random),
         "detector_classes": pictures.CLASSES,
         "report_requests": _requests(random),
+        **_keyed_by_channel(random, messages),
     }
+    for row in messages:
+        if row["message"] and row["message"].strip():
+            row["message"] += random.choice(PRICES)
     _write(spark, folder, tables)
 
 
@@ -104,6 +112,16 @@ def _detections(random, messages):
     ]
 
 
+def _keyed_by_channel(random, messages):
+    posts = {(row["channel"] or "", row["id"] % 40): row for row in messages}
+    found = {(random.choice(CHANNELS), random.randrange(45), random.choice("ab"), 0.5) for _ in range(400)}
+    names = ("channel", "message_id", "object_class", "confidence")
+    return {
+        "keyed_messages": [{**row, "channel": channel, "id": id} for (channel, id), row in posts.items()],
+        "keyed_detections": [dict(zip(names, key, strict=True), detected_at=START) for key in sorted(found)],
+    }
+
+
 def _feed(random, messages):
     visits = [at("2025-03-08T02:00") + timedelta(hours=hours) for hours in (0, 5, 24, 30)]
     known = {(row["channel"], row["id"]): row for row in random.sample(messages, 60) if row["channel"]}

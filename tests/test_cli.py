@@ -6,14 +6,15 @@ import pytest
 
 from feedmart.cli import main
 from tests import pictures
-from tests.support import detection, message, sighting, table
+from tests.support import at, detection, message, sighting, table, values
 
 
 @pytest.fixture
 def feedmart(spark, tmp_path, capsys):
     """Runs a command in which '@' stands for the test's folder; gives its JSON output or its exit status."""
     photo = {"file": "photo_2025-01-01_10-00-00.jpg", "content": pictures.jpeg(pictures.scene(cup=16))}
-    feed = [sighting(1, media=photo, message="50% off"), sighting(2, chat=None, message="500 ml")]
+    noon = at("2025-01-01T12:00")
+    feed = [sighting(1, media=photo, message="50% off"), sighting(2, chat=None, message="500 ml", date=noon)]
     table(spark, "channel_feed", feed).write.parquet(f"{tmp_path}/feed")
     table(spark, "detector_classes", pictures.CLASSES).write.parquet(f"{tmp_path}/classes")
 
@@ -24,9 +25,13 @@ def feedmart(spark, tmp_path, capsys):
     return run
 
 
-def test_step_by_step(feedmart):
+def see_a_book(content):
+    return pictures.scene(book=64)
+
+
+def test_step_by_step(spark, feedmart):
     lakes, store = "--message-lake @messages --media-lake @media", "--store @store"
-    assert feedmart(f"collect --feed @feed {lakes} --date 2025-01-02") == {"attachments": {"stored": 1}}
+    assert feedmart(f"collect {store} --feed @feed {lakes} --date 2025-01-02") == {"attachments": {"stored": 1}}
     assert feedmart(f"load {store} --message-lake @messages")["files"] == 0
     assert feedmart(f"backfill {store} --message-lake @messages --first 2025-01-01")["inserted"] == 2
     assert feedmart(f"ingest {store} --message-lake @messages") == {"stored": 2}
@@ -37,8 +42,16 @@ def test_step_by_step(feedmart):
     assert feedmart(f"build {store}") == 1
     assert {model["status"] for model in feedmart(f"build {store} --quarantine")} == {"passed"}
     assert None not in feedmart(f"refresh {store} --feed @feed").values()
+    assert None not in feedmart(f"refresh-marts {store}").values()
     assert "fct_messages" in feedmart(f"register {store} --database step_by_step")
 
+    own_decoder = "--classes @classes --decoder tests.test_cli:see_a_book"
+    assert feedmart(f"relabel {store} --media-lake @media {own_decoder}") == {"classes": 2}
+    feedmart(f"build {store} --no-gate")
+    feedmart(f"register {store} --database step_by_step")
+    for name in ("raw_detections", "fct_image_detections"):
+        assert values(spark.table(f"step_by_step.{name}"), "object_class") == ["book"]
+
 
 def test_a_daily_run_and_its_reports(feedmart):
     folders = "--store @store --feed @feed --message-lake @messages --media-lake @media --classes @classes"
@@ -46,6 +59,8 @@ def test_a_daily_run_and_its_reports(feedmart):
     assert feedmart("top-products --store @store") == {"items": [{"product": "cup", "mentions": 1}]}
     assert feedmart("top-products --store @store --limit 0") == 2
     assert feedmart("activity --store @store alpha")["points"] == [{"date": "2025-01-01T00:00:00Z", "messages": 2}]
+    by_time = feedmart("activity --store @store alpha --grain timestamp")["points"]
+    assert by_time == [{"date": "2025-01-01T00:00:00Z", "messages": 1}] * 2
     assert feedmart("activity --store @store beta") == 1
     assert len(feedmart("search --store @store 50%")["results"]) == 2
     assert len(feedmart("search --store @store 50% --literal")["results"]) == 1
@@ -57,9 +72,10 @@ def test_streams_catch_up_and_then_find_nothing_new(spark, feedmart, tmp_path):
     table(spark, "raw_detections", [detection(1)]).write.parquet(f"{tmp_path}/store/raw_detections")
     searches = [{"report": "search_messages", "keyword": "OFF"}]
     table(spark, "report_requests", searches).write.parquet(f"{tmp_path}/requests")
-    feedmart("collect --feed @feed --message-lake @messages --media-lake @media --date 2025-01-02")
+    feedmart("collect --store @store --feed @feed --message-lake @texts --media-lake @media --date 2025-01-02 --no-cap")
+    for _ in range(2):
+        assert feedmart("watch-images --media-lake @media --classes @classes --store @store") == {"labels": 1}
     outputs = {
-        "watch-images --media-lake @media --classes @classes": "image_labels",
         "watch-staging": "staged_messages",
         "watch-sessions": "posting_sessions",
         "watch-products": "weekly_top_products",

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from feedmart.plans import daily
+from feedmart.plans.build import MARTS
 from feedmart.plans.queries import daily_run
 from feedmart.vision.detectors import colour_detector
 from tests import brute_force, pictures
@@ -41,20 +42,25 @@ def test_a_crash_stops_the_later_steps_and_a_restart_finishes(spark, message_lak
     feed = table(spark, "channel_feed", visits)
     detector = colour_detector(table(spark, "detector_classes", pictures.CLASSES))
 
-    def run():
-        return daily.run_day(date(2025, 1, 2), feed, message_lake, media_lake, store, detector)
+    def run(day=date(2025, 1, 2)):
+        return daily.run_day(day, feed, message_lake, media_lake, store, detector)
 
-    tables_before = {
-        "load_day": [],
-        "enrich_images": ["raw_messages"],
-        "build_warehouse": ["raw_detections", "raw_messages"],
-    }
+    def marts():
+        published = store.published_together(*MARTS).values()
+        return [sorted_tuples(mart.drop("created_at", "updated_at")) for mart in published]
+
+    tables_before = {"load_day": [], "build_warehouse": ["raw_messages"], "enrich_images": ["raw_messages", *MARTS]}
     for step, tables in tables_before.items():
         with patch.object(daily, step, side_effect=OSError), pytest.raises(OSError):
             run()
-        assert sorted(path.name for path in tmp_path.glob("store/*")) == tables
-    assert run().build.has_passed()
+        written = {path.name for path in tmp_path.glob("store/*")}
+        assert [name for name in ("raw_messages", *MARTS, "raw_detections") if name in written] == tables
+    before_labelling = marts()
+    assert [len(rows) for rows in before_labelling] == [1, 1, 2, 0]
+    for _ in range(2):
+        assert run().build.has_passed()
+        assert marts() == before_labelling
+        assert tuples(store.raw_detections.read().drop("detected_at")) == [(1, "cup", 0.5)]
     assert list(files_under(tmp_path / "media")) == ["2025-01-02/alpha/photo_2025-01-01_10-00-00.jpg"]
-    assert sorted_tuples(store.published("fct_messages"), "message_id") == [(1,), (2,)]
-    facts = tuples(store.published("fct_image_detections").drop("created_at", "updated_at"))
-    assert facts == [(1, 1, date(2025, 1, 1), "cup", 0.5)]
+    run(date(2025, 1, 3))
+    assert marts()[-1] == [(1, 1, date(2025, 1, 1), "cup", 0.5)]

@@ -4,11 +4,12 @@ import pytest
 
 from feedmart.frames import small_frame
 from feedmart.plans.collect import collect_media
+from feedmart.plans.failures import media_failures
 from feedmart.plans.queries import store_media_files
-from feedmart.sources.dataset import read_input
+from feedmart.sources.dataset import read_input, scratch_store
 from feedmart.sources.files import Folder
 from tests import brute_force
-from tests.support import assert_same_rows, files_under, records, sighting, sorted_tuples, table, tuples
+from tests.support import assert_same_rows, files_under, message, records, sighting, sorted_tuples, table, tuples
 
 
 def attachments(spark, *names, channel="alpha"):
@@ -22,27 +23,46 @@ def test_the_sample_feed_is_saved_as_by_brute_force(spark, data_dir):
 
 
 def test_an_odd_feed_gives_the_same_files_on_every_run_and_none_elsewhere(spark, odd_dir, media_lake, tmp_path):
+    store = scratch_store(spark, odd_dir)
     rows, files = brute_force.saved_attachments(records(odd_dir, "channel_feed"))
     for _ in range(2):
-        report = collect_media(read_input(spark, odd_dir, "channel_feed"), media_lake)
+        report = collect_media(read_input(spark, odd_dir, "channel_feed"), media_lake, store)
         assert_same_rows(tuples(report.drop("error")), rows)
         assert files_under(tmp_path) == {f"media/{path}": content for path, content in files.items()}
+        logged = tuples(media_failures(store).read(), "run_date", "channel", "message_id")
+        assert_same_rows(logged, [row[:3] for row in rows if row[3] == "failed"])
 
 
-def test_a_taken_name_gets_the_first_free_number(spark, media_lake):
+@pytest.mark.parametrize("cap", [1500, None])
+def test_a_taken_name_gets_the_first_free_number(spark, media_lake, store, cap):
     feed = attachments(spark, "a.b.c", "a.b (2).c", "a.b.c", "a.b.c", "a.b (1).c", "A.b.c", "d", "d")
-    saved = collect_media(feed, media_lake).orderBy("id", ascending=False)
+    saved = collect_media(feed, media_lake, store, cap).orderBy("id", ascending=False)
     names = [path.rpartition("/")[2] for (path,) in tuples(saved, "path")]
     assert names == ["a.b.c", "a.b (2).c", "a.b (1).c", "a.b (3).c", "a.b (1) (1).c", "A.b.c", "d", "d (1)"]
 
 
-def test_a_file_that_cannot_be_written_stops_no_other(spark, media_lake, tmp_path):
+def test_a_file_that_cannot_be_written_stops_no_other(spark, media_lake, store, tmp_path):
     (tmp_path / "media/2025-01-02/alpha/blocked.jpg").mkdir(parents=True)
-    report = collect_media(attachments(spark, "blocked.jpg", "free.gz"), media_lake)
+    report = collect_media(attachments(spark, "blocked.jpg", "free.gz"), media_lake, store)
     assert sorted_tuples(report.selectExpr("status", "error IS NOT NULL")) == [("failed", True), ("stored", False)]
     assert files_under(tmp_path / "media") == {"2025-01-02/alpha/free.gz": b"x"}
 
 
+def test_a_fault_of_the_storage_fails_the_job(spark, media_lake, store, tmp_path):
+    (tmp_path / "media").symlink_to(tmp_path / "media")
+    with pytest.raises(Exception, match="symbolic links"):
+        collect_media(attachments(spark, "a.jpg"), media_lake, store)
+
+
+def test_only_the_folders_and_files_of_the_given_messages_are_listed(spark, media_lake):
+    wanted = ["2025-01-01/alpha/a.jpg", "2025-01-02/alpha/deep/b.jpg", "old/scan.png"]
+    for path in [*wanted, "2025-01-02/beta/a.jpg", "old/other.png"]:
+        Folder(media_lake.root).write(path, b"")
+    direct_paths = ["old/scan.png", "old/missing.png", "../outside.png", "old/scan.png/x.png", "x" * 300 + ".png", None]
+    messages = table(spark, "raw_messages", [message(1, file_path=path) for path in direct_paths])
+    assert sorted_tuples(media_lake.files_near(messages), "path") == [(path,) for path in wanted]
+
+
 def test_the_listing_has_empty_hidden_and_deep_files(spark, media_lake, tmp_path):
     assert media_lake.files().isEmpty()
     files = {"top": b"1", "d/_c/.hidden": b"22", "d/c/empty.jpg": b"", "d/c/e/f/g: 5%+é.png": b"333"}

@@ -1,11 +1,12 @@
 """Incremental tables give the same result however often a merge is repeated."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from feedmart.plans import merge
-from tests.support import at, message, sighting, sorted_tuples, table
+from feedmart.plans import merge, refresh
+from tests.support import at, detection, message, sighting, sorted_tuples, table
 
 
 def test_edits_replace_the_text_but_not_the_date(spark, store):
@@ -22,6 +23,37 @@ def test_edits_replace_the_text_but_not_the_date(spark, store):
         ]
 
 
+def test_messages_loaded_after_the_merges_were_folded_are_still_current(spark, store):
+    with patch("feedmart.sources.tables.MERGES_PER_REWRITE", 1):
+        for text in "abcd":
+            merge.merge_edits(store, table(spark, "channel_feed", [sighting(1, message=text)]))
+        store.raw_messages.append(table(spark, "raw_messages", [message(2), message(3)]))
+        merge.merge_edits(store, table(spark, "channel_feed", [sighting(3)]))
+    current = sorted_tuples(merge.current_messages(store).read(), "id", "message", "action")
+    assert current == [(1, "d", "updated"), (2, "text", "unchanged"), (3, "text", "unchanged")]
+
+
+def test_marts_catch_up_after_a_stop_and_a_waiting_detection_gets_its_keys(spark, store):
+    def load(id, channel, day):
+        row = message(id, channel=channel, date=at(day), loaded_at=at(f"2025-02-0{id}"))
+        store.raw_messages.append(table(spark, "raw_messages", [row]))
+
+    store.raw_detections.append(table(spark, "raw_detections", [detection(1), detection(2), detection(9)]))
+    load(1, "m", "2025-01-03")
+    refresh.refresh_warehouse(store)
+    load(2, "z", "2025-01-01")
+    with patch.object(refresh, "_detection_facts", side_effect=OSError), pytest.raises(OSError):
+        refresh.refresh_warehouse(store)
+    load(3, "a", "2025-01-05")
+    for _ in range(2):
+        refresh.refresh_warehouse(store)
+    channels, days, messages, detections = (mart.read() for mart in refresh.live_marts(store))
+    assert sorted_tuples(channels, "channel_id", "channel") == [(1, "m"), (2, "z"), (3, "a")]
+    assert sorted_tuples(days, "day") == [(day,) for day in range(1, 6)]
+    assert sorted_tuples(messages, "message_id", "channel_id") == [(1, 1), (2, 2), (3, 3)]
+    assert sorted_tuples(detections, "message_id", "channel_id") == [(1, 1), (2, 2), (9, None)]
+
+
 def test_known_channels_keep_their_key(spark, store):
     first = [message(1, channel="m"), message(2, channel=None, chat_id=None)]
     second = [*first, message(3, channel="a"), message(4, channel="silent", message="")]

@@ -7,7 +7,10 @@ import pytest
 
 from feedmart.plans import collect, load
 from feedmart.sources.feed import visit_totals
+from feedmart.sources.files import list_files
+from feedmart.sources.message_lake import snapshots_among
 from feedmart.sources.snapshots import validate_snapshots
+from feedmart.storage import materialize
 from tests.support import at, files_under, sighting, sorted_tuples, table, tuples, values
 
 # File contents that are deliberately broken for the test, beside valid ones that only look odd.
@@ -19,6 +22,7 @@ STATUSES = {
     ],
     "not_array": [
         *("", " ", "null", "7", '"[]"', '{"id": 1, "date": null}', "[", "[]]", "[] x", "[],[]", "[],0]", "[[]]"),
+        *("[],[0]]", '["{}"]', "[]/**/"),
         *("[null]", '[{"id": 1, "date": null},]', "[{'id': 1}]", '[{"id": NaN}]', '[{"id": null}, 1]', "﻿[]"),
         '[{"id": 1, "date": null, "message": "raw\nbreak"}]',
     ],
@@ -116,13 +120,39 @@ def test_a_load_takes_one_day_and_reports_its_bad_files(message_lake, store, tmp
 
 
 def test_files_of_another_collector_load_once_even_if_spark_hides_them(message_lake, store, tmp_path):
-    channels = [".dot", "_metadata", "_under", "_x=y", "a%20b", "crème"]
+    channels = [".dot", "_metadata", "_under", "_x=y", "a%20b", "a:b", "crème"]
     for id, channel in enumerate(channels):
         put(tmp_path, f"2025-01-02/{channel}.json", id)
     assert load.load_days(message_lake, store).counts["offered"] == len(channels)
     assert values(store.raw_messages.read(), "channel") == channels
 
 
+def test_a_file_that_cannot_be_read_is_rejected_and_stops_no_other(message_lake, store, tmp_path):
+    put(tmp_path, "2025-01-02/a.json", 1)
+    put(tmp_path, "2025-01-02/gone.json", 2)
+    listed = materialize(snapshots_among(list_files(store.spark, message_lake.root)))
+    (tmp_path / "messages/2025-01-02/gone.json").unlink()
+    result = load.load_files(message_lake.with_content(listed), store)
+    assert (values(result.rejected, "path"), values(result.inserted, "id")) == (["2025-01-02/gone.json"], [1])
+
+
+def test_a_snapshot_of_140_megabytes_loads_whole(message_lake, store, tmp_path):
+    elements = [{"id": id, "date": None, "message": "x" * 4096} for id in range(34_001)]
+    put(tmp_path, "2025-01-02/a.json", raw=json.dumps(elements).encode())
+    assert load.load_days(message_lake, store).counts["inserted"] == 34_001
+
+
+def test_a_visit_without_a_cap_lands_in_parts_and_loads_whole(spark, message_lake, store, tmp_path):
+    rows = [sighting(id, channel="_big") for id in range(4000)] + [sighting(id, channel="Z") for id in range(20)]
+    collect.collect_messages(table(spark, "channel_feed", rows * 2), message_lake, cap=None)
+    files = {path: [m["id"] for m in json.loads(text)] for path, text in files_under(tmp_path / "messages").items()}
+    assert len(files) == 4 and max(map(len, files.values())) < 1500
+    assert load.load_days(message_lake, store).counts == {"files": 4, "rejected": 0, "offered": 4020, "inserted": 4000}
+    stored = tuples(store.raw_messages.read(), "id", "channel", "file_path")
+    assert all(channel == ("Z" if id < 20 else "_big") for id, channel, _ in stored)
+    assert all(id in files[path.replace("_big", "%%_big")] for id, _, path in stored)
+
+
 def test_a_missing_day_loads_nothing_but_creates_the_table(spark, message_lake, store):
     assert not any(load.load_day(message_lake, store, date(2025, 1, 2)).counts.values())
     assert spark.read.parquet(store.raw_messages.path).columns == store.raw_messages.columns

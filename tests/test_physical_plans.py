@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import lookup_side
-from feedmart.plans.collect import visits_on
+from feedmart.frames import map_records
+from feedmart.operators.joins import absent_from, lookup_side
+from feedmart.plans.collect import collect_media, visits_on
 from feedmart.ready_made import ready_made_queries
 from feedmart.session import parallelism
 from feedmart.sources.dataset import read_input
@@ -49,15 +51,29 @@ def test_top_k_reports_do_not_sort_their_input(spark, data_dir, plan, name):
 def test_snapshots_are_capped_before_the_shuffle_and_read_no_attachments(spark, data_dir, plan):
     feed = visits_on(read_input(spark, data_dir, "channel_feed"), at("2025-03-09").date())
     text = plan(daily_snapshots(flatten_messages(feed)))
-    assert "1500, Partial" in text
+    assert text.count("Exchange") == 1
+    assert text.index("Exchange") < text.index("1500, Partial")
     assert "GreaterThanOrEqual(scraped_at" in text
     assert "content" not in text
 
 
+def test_no_attachment_bytes_are_shuffled_on_their_way_to_the_lake(spark, data_dir, media_lake, store, plan):
+    with patch("feedmart.sources.media_lake.map_records", wraps=map_records) as python_steps:
+        collect_media(read_input(spark, data_dir, "channel_feed"), media_lake, store)
+    naming, writing = (call.args[0] for call in python_steps.call_args_list)
+    assert "binary" not in naming.schema.simpleString()
+    assert "content" in writing.columns and "Exchange hashpartitioning" not in plan(writing)
+
+
+def test_the_range_of_an_increments_ids_reaches_the_scan_of_the_table(spark, data_dir, plan):
+    text = plan(absent_from(spark.range(7, 10), read_input(spark, data_dir, "raw_messages"), ["id"]))
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in text
+
+
 def test_lake_files_are_parsed_once_and_inside_the_jvm(spark, data_dir, plan):
     files = read_input(spark, data_dir, "message_files").withColumns(snapshot_name(F.col("path")))
     text = plan(snapshot_messages(parse_snapshots(files)))
-    assert text.count("parseJson") == 1
+    assert text.count("from_json(ArrayType(ArrayType(VariantType") == 1
     assert not re.search("Python|Arrow|Exchange", text)
 
 

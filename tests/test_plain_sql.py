@@ -10,8 +10,8 @@ from tests.support import assert_matches_sql, large_data_paths, running_ahead
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_plain_sql(name)}
 
-# Columns that hold the time of the run, which the SQL leaves out.
-RUN_TIMES = {"load_lake_day": ["loaded_at"], "append_detections": ["detected_at"]}
+# Columns that hold the time of the run or a file of its choice, which the SQL leaves out.
+RUN_TIMES = {"load_lake_day": ["loaded_at"], "append_detections": ["detected_at"], "load_full_history": ["file_path"]}
 BUILD_TIMES = ["created_at", "updated_at"]
 
 

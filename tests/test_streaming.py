@@ -2,23 +2,103 @@
 
 import json
 import os
+import time
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from feedmart.plans.load import rejected_files
-from feedmart.streaming import detections, ingest, sessions
+from feedmart.sources.message_lake import MessageLake
+from feedmart.sources.store import Store
+from feedmart.streaming import detections, feed, ingest, sessions
 from feedmart.streaming.runner import replay
-from tests.support import at, detection, message, sorted_tuples, table
+from feedmart.vision.detectors import colour_detector
+from tests import pictures
+from tests.support import at, detection, message, sighting, sorted_tuples, table
 
 
-def test_files_count_in_order_of_arrival_and_bad_ones_are_recorded(message_lake, store, tmp_path):
-    def arrive(path, day, content):
+@pytest.fixture
+def arrive(tmp_path):
+    def write(path, day, content):
         file = tmp_path / "messages" / path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(content if isinstance(content, str) else json.dumps([{"id": n, "date": None} for n in content]))
         os.utime(file, (at(day).timestamp(),) * 2)
 
+    return write
+
+
+@pytest.mark.parametrize("batch_size", [None, 1, 3])
+def test_hidden_names_and_equal_times_keep_their_place_in_any_batch(message_lake, store, arrive, batch_size):
+    arrive("2025-03-02/d.json", "2025-03-02", [1, 2, 3, 4])
+    arrive("2025-03-02/a:b.json", "2025-03-02", [1, 2, 3])
+    arrive("2025-03-02/.dot.json", "2025-03-02", [1, 2])
+    arrive("2025-03-02/_early.json", "2025-03-01", [1])
+    ingest.ingest_unseen_files(message_lake, store, max_files_per_batch=batch_size)
+    stored = sorted_tuples(store.raw_messages.read(), "id", "channel")
+    assert stored == [(1, "_early"), (2, ".dot"), (3, "a:b"), (4, "d")]
+    with patch.object(MessageLake, "with_content", side_effect=AssertionError("an old file was read")):
+        ingest.ingest_unseen_files(message_lake, store)
+
+
+def test_a_running_ingest_sees_hidden_empty_and_rewritten_files(message_lake, store, arrive):
+    def wait_for(files):
+        deadline = time.monotonic() + 120
+        while ingest.ingested_files(store).read().count() < files:
+            assert stream.isActive and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    arrive("2025-03-01/_a.json", "2025-03-01", [1])
+    arrive("2025-03-01/blank.json", "2025-03-01", "")
+    stream = ingest.start_lake_ingest(message_lake, store, every="1 second")
+    try:
+        wait_for(2)
+        arrive("2025-03-01/_a.json", "2025-03-02", [1, 2])
+        wait_for(3)
+    finally:
+        stream.stop()
+    assert sorted_tuples(store.raw_messages.read(), "id") == [(1,), (2,)]
+    assert sorted_tuples(rejected_files(store).read()) == [("2025-03-01/blank.json", "not_array")]
+
+
+def test_every_image_of_a_lake_folder_is_labelled_once(spark, media_lake, store):
+    def land(files):
+        media_lake.restore(table(spark, "media_files", [{"path": p, "content": c} for p, c in files.items()]))
+        ingest.start_lake_detection(media_lake, store, detector).awaitTermination()
+
+    detector = colour_detector(table(spark, "detector_classes", pictures.CLASSES))
+    cup = pictures.png(pictures.scene(cup=16))
+    land({"d/a/_p.png": cup, "d/a/empty.jpg": b"", "d/a/notes.txt": cup})
+    land({"d/_shop/a:b.png": cup, "top.png": cup})
+    assert sorted_tuples(ingest.image_labels(store).read(), "path", "status") == [
+        ("d/_shop/a:b.png", "ok"),
+        ("d/a/_p.png", "ok"),
+        ("d/a/empty.jpg", "error"),
+        ("top.png", "ok"),
+    ]
+
+
+def test_state_is_kept_on_disk_in_a_session_of_the_callers(spark, tmp_path):
+    own = spark.newSession()
+    store = Store(own, str(tmp_path))
+    replay(lambda stream: feed.start_channel_activity(stream, store), [table(own, "channel_feed", [sighting(1)])])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_streams/channel_activity/offsets/0").read_text()
+
+
+def test_a_detection_that_comes_too_late_for_the_stream_is_still_matched(spark, store):
+    posted = [message(id, loaded_at=at(f"2025-01-0{id}")) for id in (1, 2, 3)]
+    found = [detection(id, detected_at=at(f"2025-01-0{id}T02:00")) for id in (2, 3, 1)]
+    replay(
+        lambda left, right: detections.start_detection_facts(left, right, store),
+        [table(spark, "raw_detections", [row]) for row in found],
+        [table(spark, "raw_messages", rows) for rows in (posted[:2], posted[2:], [])],
+    )
+    facts = detections.current_facts(table(spark, "raw_detections", found), table(spark, "raw_messages", posted), store)
+    assert sorted_tuples(facts.where("matched"), "message_id", "is_late") == [(1, True), (2, False), (3, False)]
+
+
+def test_files_count_in_order_of_arrival_and_bad_ones_are_recorded(message_lake, store, arrive):
     arrive("2025-03-02/b.json", "2025-03-02", [1, 2])
     arrive("2025-03-01/a.json", "2025-03-03", [2, 3])
     arrive("2025-03-01/blank.json", "2025-03-03", "")
@@ -59,7 +139,9 @@ def test_either_joined_stream_may_run_months_ahead(spark, store, ahead):
     )
     settled = [(0, True), (1, True), (2, True), (8, False)]
     assert sorted_tuples(detections.settled_facts(store).read(), "message_id", "matched") == settled
-    current = detections.current_facts(table(spark, "raw_detections", found), store)
+    current = detections.current_facts(
+        table(spark, "raw_detections", found), table(spark, "raw_messages", posted), store
+    )
     assert sorted_tuples(current, "message_id", "matched") == [*settled, (9, False)]
 
 

@@ -1,12 +1,16 @@
 """Tables and scratch space."""
 
+import shutil
+from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart import storage
 from feedmart.frames import small_frame
-from tests.support import sorted_tuples
+from feedmart.sources.store import Release
+from tests.support import sorted_tuples, values
 
 SCHEMA = "name string, amount int"
 
@@ -51,7 +55,29 @@ def test_merges_overwrite_and_delete_by_key_across_rewrites(spark, store):
             assert dict(sorted_tuples(table.read())) == expected
             assert table.read().count() == len(expected)
     assert table.version() == 4
-    assert len(table.superseded_folders()) == 3
+    superseded = list(map(Path, table.superseded_paths()))
+    assert sorted(path.is_dir() for path in superseded) == [False] * 3 + [True] * 3
+    for path in superseded:
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert (table.version(), dict(sorted_tuples(table.read()))) == (4, expected)
+
+
+def test_tables_of_a_release_appear_together_and_a_failed_write_changes_nothing(spark, store):
+    def seen():
+        return [values(frame, "amount") for frame in store.published_together("a", "b").values()]
+
+    with pytest.raises(LookupError):
+        store.published("a")
+    old = [store.publish(name, amounts(spark, ("x", 1))) for name in "ab"]
+    with pytest.raises(Exception, match="broken for the test"):
+        store.publish("a", old[0].withColumn("name", F.raise_error("broken for the test").cast("string")))
+    release = Release(store)
+    for name in "ab":
+        release.write(name, amounts(spark, ("x", 2)))
+        assert seen() == [[1], [1]]
+    release.publish()
+    assert seen() == [[2], [2]]
+    assert values(old[0], "amount") == [1]
 
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, store):

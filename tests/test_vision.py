@@ -1,15 +1,17 @@
 """Decoding, detecting and selecting boxes."""
 
 import os
+from collections import Counter
+from datetime import date
 from random import Random
-from unittest.mock import patch
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 
 from feedmart.plans import enrich
-from feedmart.plans.queries import enrich_images, retry_failed_images
+from feedmart.plans.queries import enrich_images, record_media_failures, relabel_images, retry_failed_images
 from feedmart.sources.dataset import read_input
 from feedmart.sources.media_lake import MediaArchive
 from feedmart.vision.boxes import BoxLimits, select_boxes
@@ -41,8 +43,7 @@ def test_content_decides_the_format_and_broken_files_stop_no_other(spark):
     ]
     files = {f"{name}.WEBP": content for name, content in whole.items()} | {"notes.txt": whole["png"]}
     files |= {f"broken/{number}.jpg": content for number, content in enumerate(broken)}
-    with patch("feedmart.vision.images.MAX_IMAGES_PER_SCAN", 4):
-        described = {path: rest for path, *rest in tuples(describe_images(media(spark, files)))}
+    described = {path: rest for path, *rest in tuples(describe_images(media(spark, files)))}
     for name in whole:
         status, image_format, width, height, *colour = described.pop(f"{name}.WEBP")
         assert (status, image_format, width, height) == ("ok", name, 64, 48)
@@ -56,6 +57,12 @@ def test_grey_and_transparent_images_become_rgb(spark):
     assert colours == [(1, 2, 3), (20, 20, 20)]
 
 
+@pytest.mark.parametrize("channels", [1, 3])
+def test_sixteen_bit_samples_are_scaled_to_bytes(spark, channels):
+    files = {"deep.png": pictures.png(np.full((2, 2, channels), 200 * 256, ">u2"))}
+    assert values(describe_images(media(spark, files)), "mean_green") == [pytest.approx(199.2, abs=1)]
+
+
 def test_the_sample_images_decode_unless_they_are_damaged(spark, data_dir):
     def is_whole(content):
         is_bmp = content.startswith(b"BM") and int.from_bytes(content[2:6], "little") == len(content)
@@ -118,6 +125,42 @@ def test_enrichment_of_odd_data_matches_brute_force(spark, odd_dir, any_size):
     assert_same_rows(tuples(enrich_images(spark, odd_dir)), expected)
 
 
+def test_with_nothing_pending_neither_lake_nor_detector_is_used(spark, store):
+    store.raw_messages.append(table(spark, "raw_messages", [message(1)]))
+    unusable = Mock(spec=[])
+    assert not any(enrich.enrich_images(store, unusable, unusable).counts.values())
+
+
+def test_relabelling_odd_data_matches_brute_force(spark, odd_dir):
+    files = {row["path"]: row["content"] for row in records(odd_dir, "media_files")}
+    before = [(row["message_id"], row["object_class"]) for row in records(odd_dir, "raw_detections")]
+    labelled = [row for row in records(odd_dir, "raw_messages") if row["media"] and row["id"] in dict(before)]
+    outcomes = [row for post in labelled for row in brute_force.enrich(post, files) if row[-1] in ("ok", "empty")]
+    new = {row[:2] for row in outcomes if row[-1] == "ok"}
+    old = {pair for pair in before if pair[0] in {row[0] for row in outcomes}}
+    after = [*new, *(pair for pair in before if pair not in old)]
+    counts = [Counter(label for _, label in pairs) for pairs in (before, after, old & new, old - new, new - old)]
+    assert old - new and new - old
+    expected = [(label, *(count[label] for count in counts)) for label in counts[0] | counts[1]]
+    assert_same_rows(tuples(relabel_images(spark, odd_dir)), expected)
+
+
+def test_the_failure_log_of_odd_data_matches_brute_force(spark, odd_dir):
+    feed, expected = records(odd_dir, "channel_feed"), []
+    attachments = {(*key, row["id"]): row["media"] for key, rows in brute_force.snapshots(feed).items() for row in rows}
+    for key in (row[:3] for row in brute_force.saved_attachments(feed)[0] if row[3] == "failed"):
+        reason = "no_content" if attachments[key]["content"] is None else "bad_name"
+        expected.append(("download", *key, reason, attachments[key]["file"]))
+    files = {row["path"]: row["content"] for row in records(odd_dir, "media_files")}
+    for post in brute_force.pending(records(odd_dir, "raw_messages"), records(odd_dir, "raw_detections")):
+        *_, path, status = brute_force.enrich(post, files)[0]
+        if status in ("not_found", "error"):
+            expected.append(("detect", date(2025, 3, 9), post["channel"], post["id"], status, path))
+    logged = tuples(record_media_failures(spark, odd_dir))
+    assert_same_rows([row[:-1] for row in logged], expected)
+    assert all(row[-1] for row in logged) and len({row[4] for row in logged}) == 4
+
+
 def test_only_missing_and_broken_images_are_tried_again(spark, odd_dir):
     archive = records(odd_dir, "media_files")
     early = {row["path"]: row["content"] for row in archive if row["modified_at"] < at("2025-02-25")}
