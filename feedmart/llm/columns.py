@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once. Used directly in a lambda, it would be computed per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def or_empty(text: Column | str) -> Column:
     """A text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

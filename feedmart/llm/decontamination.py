@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.lambdas import let
 from feedmart.llm.batches import scan_texts
 from feedmart.llm.benchmark_index import BenchmarkIndex
-from feedmart.llm.columns import keyed_rows, let, text_digest, with_result
+from feedmart.llm.columns import keyed_rows, text_digest, with_result
 from feedmart.llm.spans import replace_spans
 from feedmart.operators.joins import total_bytes
 from feedmart.storage import scratch_table

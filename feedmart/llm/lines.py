@@ -12,7 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.columns import keyed_rows, let, or_empty, with_result
+from feedmart.functions.lambdas import let
+from feedmart.llm.columns import keyed_rows, or_empty, with_result
 from feedmart.storage import scratch_table
 
 _WHITE_SPACE = " \t\n\v\f\r"

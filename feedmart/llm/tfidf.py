@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.columns import let, text_digest
+from feedmart.functions.lambdas import let
+from feedmart.llm.columns import text_digest
 from feedmart.operators.joins import lookup_side
 from feedmart.storage import materialize_with
 
