@@ -15,7 +15,6 @@ from feedmart.llm.jaccard_join import drop_near_duplicates
 from feedmart.llm.lines import drop_recurring_lines
 from feedmart.llm.queries import packing_layout
 from feedmart.llm.repetition import drop_repetitive
-from feedmart.session import configure
 from feedmart.storage import scratch_folder, scratch_scope
 
 
@@ -26,13 +25,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that several documents share in only one of them."""
-    configure(spark)
     return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of copies and near copies."""
-    configure(spark)
     return drop_near_duplicates(docs)
 
 
