@@ -11,7 +11,7 @@ import numpy as np
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order, by prefix doubling.
 
-    As in Larsson and Sadakane, "Faster Suffix Sorting" (2007), a round sorts only the suffixes that still tie.
+    As in Larsson and Sadakane, "Faster Suffix Sorting" (2007), a step sorts only the suffixes that still tie.
     """
     order, tied_slots = np.arange(len(symbols)), np.arange(len(symbols))
     rank = np.empty_like(order)

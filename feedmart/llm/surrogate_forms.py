@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hmac
 from collections.abc import Mapping, Sequence
-from string import digits as DIGITS
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from feedmart.llm.personal_data import CARD, EMAIL, GIVEN_NAME, IP_ADDRESS, NUMB
 
 # In an address, a character that matches a pattern is replaced by one of these: vowels, then consonants, by script.
 _CHARACTER_CLASSES = {
-    r"\d": DIGITS,
+    r"\d": "0123456789",
     r"[aeiouà-æè-ïò-öø-ü]": "aeiou",
     r"\p{IsLatin}": "bcdfghklmnprstvz",
     r"[аеёиоуыэюя]": "аеиоуя",

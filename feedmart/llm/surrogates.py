@@ -20,9 +20,9 @@ from feedmart.storage import scratch_table
 _ENTITY = ["kind", "entity"]
 _SURROGATES = "array<struct<kind: string, surrogate: string>>"
 
-_OFFERS_PER_ROUND = 4
-_ROUNDS_PER_GROWTH = 2
-_MAX_ROUNDS = 40
+_OFFERS_PER_PASS = 4
+_PASSES_PER_GROWTH = 2
+_MAX_PASSES = 40
 
 
 def with_surrogates(documents: DataFrame, secret: str) -> DataFrame:
@@ -73,7 +73,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     No two entities share a surrogate, and none receives the real value of any entity. Given names, which are few
     and identify nobody, are the exception to the second rule: they are exchanged among themselves.
 
-    In each round every waiting entity makes a few offers, derived from the secret and itself alone. Offers of a
+    In each pass every waiting entity makes a few offers, derived from the secret and itself alone. Offers of a
     taken value are dropped, and a contested value goes to the earliest offer and then the first entity. So the
     result does not depend on partitioning, and differs between two corpora only where there was a collision.
     """
@@ -82,7 +82,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     waiting = scratch_table(entities.select(*_ENTITY).distinct())
     taken = waiting.where(F.col("kind") != GIVEN_NAME).select("kind", F.col("entity").alias("surrogate"))
     assigned = []
-    for number in range(_MAX_ROUNDS):
+    for number in range(_MAX_PASSES):
         free = _offers(waiting, secret, number).join(taken, ["kind", "surrogate"], "left_anti")
         won = free.groupBy("kind", "surrogate").agg(F.min(F.struct("offer", "entity")).alias("winner"))
         settled = scratch_table(
@@ -96,11 +96,11 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     raise RuntimeError(f"no free surrogate is left for {waiting.count()} entities")
 
 
-def _offers(waiting: DataFrame, secret: str, round_number: int) -> DataFrame:
-    first = round_number * _OFFERS_PER_ROUND
-    offers = waiting.withColumn("offer", F.explode(F.sequence(F.lit(first), F.lit(first + _OFFERS_PER_ROUND - 1))))
+def _offers(waiting: DataFrame, secret: str, pass_number: int) -> DataFrame:
+    first = pass_number * _OFFERS_PER_PASS
+    offers = waiting.withColumn("offer", F.explode(F.sequence(F.lit(first), F.lit(first + _OFFERS_PER_PASS - 1))))
     seeded = offers.withColumn("seed", _keyed_hash(secret, F.concat_ws(" ", "kind", "offer", "entity")))
-    surrogate = propose(F.col("kind"), F.col("entity"), F.col("seed"), round_number // _ROUNDS_PER_GROWTH, secret)
+    surrogate = propose(F.col("kind"), F.col("entity"), F.col("seed"), pass_number // _PASSES_PER_GROWTH, secret)
     return seeded.select(*_ENTITY, "offer", surrogate.alias("surrogate"))
 
 

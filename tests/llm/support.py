@@ -2,12 +2,9 @@
 
 import random
 
-import duckdb
-
 from feedmart.frames import small_frame
-from feedmart.llm.inputs import TEXT_TABLES
 from feedmart.plain_sql import plain_sql
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, connect, tuples
 
 # Names that the operators use for their own working columns, and names that need quoting.
 CLASHING_COLUMNS = (
@@ -43,8 +40,5 @@ def column_by_id(frame, column):
 
 def assert_matches_text_sql(frame, data_dir, name):
     """Compare the columns that the named statement gives."""
-    connection = duckdb.connect()
-    for table in TEXT_TABLES:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
-    expected = connection.sql(plain_sql(name))
+    expected = connect(data_dir).sql(plain_sql(name))
     assert_same_rows(tuples(frame, *expected.columns), expected.fetchall())

@@ -1,6 +1,7 @@
 """Logged snapshots collapse to the conversations that nothing continues. All chats here are made up."""
 
 import random
+from collections import defaultdict
 
 from feedmart.frames import small_frame
 from feedmart.llm.chats import ChatTemplate, format_chats, maximal_conversations
@@ -26,16 +27,16 @@ def test_random_logs_with_one_huge_conversation_equal_brute_force(spark):
     rows = [(id, 10 * number + id % 3, *turn) for id, chat in enumerate(chats) for number, turn in enumerate(chat)]
     generator.shuffle(rows)
 
-    maximal = {chat for chat in chats if not any(len(other) > len(chat) and other[: len(chat)] == chat for other in chats)}
+    maximal = set(chats) - {chat[:length] for chat in chats for length in range(len(chat))}
     with large_data_paths(spark):
         result = sorted_tuples(maximal_conversations(turns(spark, rows)))
     assert result == sorted((chats.index(chat), len(chat), chats.count(chat)) for chat in maximal)
 
 
 def test_the_sample_conversations_are_rendered_whole(spark, data_dir):
-    expected = {}
+    expected = defaultdict(str)
     for row in sorted(records(data_dir, "conversations"), key=lambda row: row["turn"]):
-        expected[row["conv_id"]] = expected.get(row["conv_id"], "") + "<|im_start|>{role}\n{text}<|im_end|>\n".format(**row)
+        expected[row["conv_id"]] += "<|im_start|>{role}\n{text}<|im_end|>\n".format(**row)
     assert dict(tuples(formatted_chats(spark, data_dir), "conv_id", "text")) == expected
 
 

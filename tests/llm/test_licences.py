@@ -23,7 +23,8 @@ int main() { return 0; }"""
 
 
 def files(spark, rows):
-    return small_frame(spark, (dict(zip(("repo", "path", "text"), row)) for row in rows), "repo string, path string, text string")
+    records = ({"repo": repo, "path": path, "text": text} for repo, path, text, *_ in rows)
+    return small_frame(spark, records, "repo string, path string, text string")
 
 
 def test_cosines_equal_dense_arithmetic(spark):
@@ -40,7 +41,8 @@ def test_cosines_equal_dense_arithmetic(spark):
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
     def nearest(text):
-        cosines = {label: sum(w * vector(other)[t] for t, w in vector(text).items()) for label, other in templates.items()}
+        weights = vector(text).items()
+        cosines = {label: sum(w * vector(other)[term] for term, w in weights) for label, other in templates.items()}
         return max(cosines, key=cosines.get), pytest.approx(max(cosines.values()))
 
     result = nearest_templates(
@@ -52,7 +54,8 @@ def test_cosines_equal_dense_arithmetic(spark):
 
 def test_every_template_is_recognised_in_a_licence_file_with_a_copyright_line(spark):
     templates = tuples(standard_templates(spark))
-    rows = [(licence, f"{n}/COPYING", f"Copyright (c). All rights reserved.\n\n{text}") for n, (licence, text) in enumerate(templates)]
+    opening = "Copyright (c). All rights reserved.\n\n"
+    rows = [(licence, f"{number}/COPYING", opening + text) for number, (licence, text) in enumerate(templates)]
     assert [row for row in tuples(file_licences(files(spark, rows)), "repo", "licence") if row[0] != row[1]] == []
 
 
