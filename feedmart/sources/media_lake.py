@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from feedmart import storage
 from feedmart.frames import Record, map_records
 from feedmart.functions import paths
-from feedmart.operators.joins import lookup_side
+from feedmart.operators.joins import broadcast_if_small, lookup_side, total_bytes
 from feedmart.session import configure
 from feedmart.sources import files
 from feedmart.sources.feed import SNAPSHOT, VISIT, has_attachment, newest_first
 from feedmart.sources.folder_stream import stream_listings
 
 _SIGHTING = [*VISIT, "id"]
+_TARGET = [*_SIGHTING, "path"]
 _WRITTEN = "path string, size_bytes bigint, sha256 string, write_error string"
 
 
@@ -96,8 +97,10 @@ class MediaLake:
         messages, so a rerun writes the same files. Messages and names are chosen without the bytes, which are
         then written by the tasks that scan them.
         """
-        planned = storage.materialize(_with_free_paths(choose(_described(feed)).where("has_attachment")))
-        targets = lookup_side(planned.where(F.col("path").isNotNull()).select(*_SIGHTING, "path"))
+        planned = _with_free_paths(choose(_described(feed)).where("has_attachment"))
+        has_path = F.col("path").isNotNull()
+        planned, totals = storage.materialize_with(planned, size=total_bytes(planned.select(_TARGET), has_path))
+        targets = broadcast_if_small(planned.where(has_path).select(_TARGET), totals["size"])
         content = F.col("media.content")
         to_write = feed.join(targets, _SIGHTING).select("path", content, F.sha2(content, 256).alias("sha256"))
         written = map_records(to_write, partial(_write_attachments, root=self.root), _WRITTEN).dropDuplicates(["path"])

@@ -76,8 +76,9 @@ class Store:
 
     def published_together(self, *names: str) -> dict[str, DataFrame]:
         """Several published tables as of one moment, even if a release comes out while they are looked up."""
-        while (folders := list(map(self.published_folder, names))) != list(map(self.published_folder, names)):
-            pass
+        folders = list(map(self.published_folder, names))
+        while len(names) > 1 and (again := list(map(self.published_folder, names))) != folders:
+            folders = again
         if None in folders:
             raise LookupError(f"{names[folders.index(None)]} has not been published in {self.root}")
         return {name: self.spark.read.parquet(folder) for name, folder in zip(names, folders, strict=True)}
