@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the dataset folder. All but the last
 return the columns of `documents`, so a scheduler can run them as separate jobs with a table in between.
+
+Every stage reads texts of any length whole, accepts nulls in any column and gives no rows for no rows. Further
+columns, whatever their names, pass through the first four stages and are ignored by the last.
 """
 
 from __future__ import annotations
@@ -19,27 +22,33 @@ from feedmart.storage import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves."""
+    """Drop the documents that are too short, null and empty ones among them, or that repeat themselves."""
     return drop_repetitive(docs)
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that several documents share in only one of them."""
+    """Leave each line that several documents share in only one of them, that with the largest id.
+
+    No row goes, even if it is left empty. Rows with one id count as one document, and a null text stays null.
+    """
     return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of copies and near copies."""
+    """Keep one document of each class of copies and near copies, that with the smallest id.
+
+    Of repeated rows one stays. A row with a null id or text is a copy only of its repeats.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the dataset's benchmark."""
+    """Drop the documents that hold a passage of the dataset's benchmark. Each row is judged alone; null stays."""
     return drop_contaminated(docs, read_texts(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence. Every row is packed; null is empty."""
     return packing_layout(docs)
 
 
@@ -56,7 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a dataset's documents, and return the pieces of the packed sequences.
 
     Each result is written to shared scratch space and read again, and the stage's working tables are then freed.
-    Null and empty texts fail the quality rules. Of repeated rows one stays. No documents give no rows.
     """
     docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
