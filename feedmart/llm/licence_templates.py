@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
 
-from feedmart.frames import small_frame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # SPDX identifiers, and the names under which notices and title lines cite them.
 _NAMES = {
@@ -101,5 +102,5 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     for licence, names in _NAMES.items():
         templates.append((licence, f"SPDX-License-Identifier: {licence}"))
         templates += [(licence, f"{lead}{name}") for name in names for lead in ("", "Licensed under the ")]
-    records = ({"licence": licence, "text": text} for licence, text in templates)
-    return small_frame(spark, records, "licence string, text string")
+    listing = F.lit(json.dumps([{"licence": licence, "text": text} for licence, text in templates]))
+    return spark.range(1).select(F.inline(F.from_json(listing, "array<struct<licence: string, text: string>>")))

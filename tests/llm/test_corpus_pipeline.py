@@ -1,11 +1,13 @@
 """Every stage of the pipeline takes effect on what the one before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from feedmart.frames import small_frame
 from feedmart.llm.inputs import TEXT_TABLES
 from feedmart.storage import scratch_table
 from tests.llm.conftest import FOOTER, QUESTION
-from tests.llm.support import column_by_id, prose
+from tests.llm.support import assert_clashing_columns_survive, column_by_id, prose, with_clashing_columns
 from tests.support import values
 
 
@@ -39,6 +41,25 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, odd_texts_dir):
     assert column_by_id(docs, "n_chars") == {id: len(text) for id, text in final.items()}
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [3, 3, None]),
+        ("line_dedup", [1, 2, 3, 3, None]),
+        ("near_duplicates", [1, 2, 3, None]),
+        ("decontamination", [1, 2, 3, 3, None]),
+        ("packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_every_stage_on_nulls_repeated_rows_and_clashing_columns(spark, odd_texts_dir, name, kept_ids):
+    rows = [(1, None), (2, ""), (3, prose(1, 30)), (3, prose(1, 30)), (None, prose(2, 30))]
+    docs = small_frame(spark, ({"doc_id": id, "text": text} for id, text in rows), TEXT_TABLES["documents"])
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), odd_texts_dir)
+    assert values(result, "doc_id") == kept_ids
+    if name != "packing":
+        assert_clashing_columns_survive(result)
+
+
 def test_a_whole_run_on_odd_documents(spark, odd_texts_dir):
     assert set(values(corpus_pipeline.run(spark, odd_texts_dir), "doc_id")) == {17, 20, 23, 26, 29, 32, 41, 50}
 
