@@ -1,6 +1,6 @@
 """Unwrap the encodings nested in a text, and remember where each decoded byte came from.
 
-A *layer* is a byte string. Decoders turn a layer into further layers: some rewrite escapes in place and keep what
+A *layer* is a byte string. Decoders turn a layer into further layers: one rewrites escapes in place and keeps what
 surrounds them, others lift a base64, hexadecimal or compressed stretch out. A worklist applies all of them to every
 layer until nothing new appears.
 """
@@ -20,6 +20,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import xxhash
 
@@ -38,29 +39,32 @@ class Layer:
     decoder: str | None = None
     to_parent: Callable[[int, int], Span] | None = None
 
-    def ancestry(self) -> Iterator[Layer]:
-        """This layer and those above it, without the original text."""
-        layer = self
-        while layer.parent:
-            yield layer
-            layer = layer.parent
-
     def origin(self, start: int, end: int) -> Span:
         """The bytes of the original text that encode a span of this layer."""
-        for layer in self.ancestry():
-            start, end = layer.to_parent(start, end)
+        layer = self
+        while layer.parent:
+            (start, end), layer = layer.to_parent(start, end), layer.parent
         return start, end
 
-    def decoders(self) -> list[str]:
-        """The decoders that led here, outermost first."""
-        return [layer.decoder for layer in self.ancestry() if layer.decoder][::-1]
+    def encodings(self, start: int, end: int) -> list[str]:
+        """The encodings around a span of this layer, outermost first."""
+        layer, names = self, []
+        while layer.parent:
+            start, end = layer.to_parent(start, end)
+            if layer.decoder == _UNESCAPE:
+                escapes = _ESCAPE.findall(layer.parent.content, start, end)
+                names[:0] = dict.fromkeys(_kind_of(escape).name for escape in escapes)
+            elif layer.decoder:
+                names.insert(0, layer.decoder)
+            layer = layer.parent
+        return names
 
 
 def unwrap(text: bytes, budget: int) -> Iterator[tuple[Layer, bool]]:
     """Every layer of a text, the shallowest first, and whether it was within the `budget` of decoded bytes.
 
-    A layer is skipped if the same bytes were reached before from the same place, by a cycle or by decoders taken
-    in another order. Only a decompression bomb exhausts the budget; layers beyond it are not unwrapped further.
+    A layer is skipped if the same bytes were reached before from the same place, by a cycle or by another
+    route. The budget stops texts that explode, such as decompression bombs; layers beyond it stay wrapped.
     """
     waiting = deque([(Layer(text), 0)])
     seen = {(xxhash.xxh3_128_intdigest(text), (0, len(text)))}
@@ -130,12 +134,24 @@ _LOOKALIKE = (
     rb"\xc2[\xa0\xad]|\xe2\x80[\x8b-\x8f]|\xe2\x81\xa0|\xef\xbb\xbf|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
     rb"|\xf0\x9d[\x90-\x9f][\x80-\xbf]"
 )
-_ESCAPES = (
-    ("url", re.compile(_PERCENT_ESCAPE), _percent),
-    ("escape", re.compile(_BACKSLASH_ESCAPE), _backslash),
-    ("entity", re.compile(_ENTITY), _entity),
-    ("unicode", re.compile(_LOOKALIKE), _lookalike),
-)
+_ESCAPE = re.compile(b"|".join([_PERCENT_ESCAPE, _BACKSLASH_ESCAPE, _ENTITY, _LOOKALIKE]))
+_UNESCAPE = "unescape"
+
+
+class _EscapeKind(NamedTuple):
+    name: str
+    decode: Callable[[bytes], bytes]
+
+
+_KINDS_BY_FIRST_BYTE = {
+    **dict.fromkeys((b"%", b"+"), _EscapeKind("url", _percent)),
+    b"\\": _EscapeKind("escape", _backslash),
+    b"&": _EscapeKind("entity", _entity),
+}
+
+
+def _kind_of(escape: bytes) -> _EscapeKind:
+    return _KINDS_BY_FIRST_BYTE.get(escape[:1]) or _EscapeKind("unicode", _lookalike)
 
 
 class _Rewrites:
@@ -163,16 +179,17 @@ class _Rewrites:
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    def replace(match: re.Match[bytes], decode: Callable[[bytes], bytes], rewrites: _Rewrites) -> bytes:
-        decoded = decode(match[0])
+    """All kinds of escape are undone in one pass. Taken singly, a page with several would give a layer per order."""
+    rewrites = _Rewrites()
+
+    def replace(match: re.Match[bytes]) -> bytes:
+        decoded = _kind_of(match[0]).decode(match[0])
         rewrites.add(*match.span(), len(decoded))
         return decoded
 
-    for name, pattern, decode in _ESCAPES:
-        if pattern.search(layer.content):
-            rewrites = _Rewrites()
-            content = pattern.sub(partial(replace, decode=decode, rewrites=rewrites), layer.content)
-            yield Layer(content, layer, name, rewrites.to_parent)
+    content, escapes = _ESCAPE.subn(replace, layer.content)
+    if escapes:
+        yield Layer(content, layer, _UNESCAPE, rewrites.to_parent)
 
 
 # Shorter runs could not hold a secret. Lines of 60 digits or more may be wrapped, as in mail and key files.

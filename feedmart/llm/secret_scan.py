@@ -87,7 +87,8 @@ def secrets_in(text: bytes, scan: SecretScan = SecretScan()) -> list[dict[str, A
             spans.append((len(scan.rules), (0, len(layer.content))))
         for rank, span in spans:
             start, end = layer.origin(*span)
-            found.setdefault((start, rank, end), layer.decoders())
+            if (start, rank, end) not in found:
+                found[start, rank, end] = layer.encodings(*span)
     if not found:
         return []
 
