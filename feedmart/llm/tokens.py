@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from dataclasses import dataclass, field
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,8 @@ TOKEN_ID = np.dtype("<u4")
 # About 100 MB of Python objects.
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 16 * 1024 * 1024
+# The tokenizer's results are large objects, which are cheapest to read while they are still in the CPU's cache.
+_WORDS_PER_CALL = 256
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 # In UTF-8, white space outside ASCII starts with one of these bytes.
@@ -69,6 +74,7 @@ class Encoder:
         is_cut[text_offsets] = True
         if self._is_word_by_word:
             is_cut[:-2] |= _leads_word(content) & ~is_cut[1:-1]
+            is_cut[1:-1] |= _is_among(content, ascii_letters.encode())[:-1] & _is_among(content, b".,:;!?")[1:]
         cuts = np.flatnonzero(is_cut)
 
         words = byte_strings(content, cuts).dictionary_encode()
@@ -81,33 +87,30 @@ class Encoder:
         if len(self._known) > _MAX_REMEMBERED_WORDS or self._known_bytes > _MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         new = [word for word in words if word not in self._known]
-        decoded = [word.decode(errors="replace") for word in new]
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)):
-            self._known[word] = array("I", encoding.ids).tobytes()
+        for some in batched(new, _WORDS_PER_CALL):
+            decoded = [word.decode(errors="replace") for word in some]
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            self._known.update(zip(some, [array("I", encoding.ids).tobytes() for encoding in encodings], strict=True))
         self._known_bytes += sum(map(len, new))
         return pa.array([self._known[word] for word in words], pa.large_binary())
 
 
 def _is_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the last white space before a word always starts a new token, as in plain byte-level BPE."""
+    """Whether the blank before a word and the punctuation after it always start a token, as in byte-level BPE."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(_is_plain_marker(token.content) and not (token.lstrip or token.rstrip) for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) and not (token.lstrip or token.rstrip) for token in added)
     )
 
 
-def _is_plain_marker(content: str) -> bool:
-    return content.startswith("<") and content.split() == [content]
-
-
 def _leads_word(content: bytes) -> np.ndarray:
     """Whether each byte but the last is white space, and what follows is surely neither that nor an added token."""
+    return _is_among(content, _WHITE_SPACE)[:-1] & ~_is_among(content, _WHITE_SPACE + _WHITE_SPACE_LEADS + b"<")[1:]
 
-    def is_among(members: bytes) -> np.ndarray:
-        return np.frombuffer(content.translate(bytes(byte in members for byte in range(256))), bool)
 
-    return is_among(_WHITE_SPACE)[:-1] & ~is_among(_WHITE_SPACE + _WHITE_SPACE_LEADS + b"<")[1:]
+def _is_among(content: bytes, members: bytes) -> np.ndarray:
+    return np.frombuffer(content.translate(bytes(byte in members for byte in range(256))), bool)
