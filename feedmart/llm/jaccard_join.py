@@ -4,25 +4,29 @@
 2. Nodes are shuffled on their MinHash band buckets. A bucket that several share is named by the smallest of them,
    its *anchor*. All buckets of one anchor form a *neighbourhood*, so a pair that agrees in many bands mostly meets
    once, while buckets that merely overlap are not chained together.
-3. A neighbourhood is cut into slices of bounded size. Each pair of slices is a *tile*, which one task verifies.
-4. Tiles give link counts and a spanning forest, never their pairs. Connected components make the classes.
-
-Counting the links among n different texts that are all alike takes n² comparisons; they are spread over the tiles.
+3. In a neighbourhood too large for one task, every text is first compared with one centre. Those close to it form a
+   *core*, whose members need no comparison with each other. So a huge group of near copies takes linear work.
+4. A neighbourhood is cut into slices of bounded size. Each pair of slices, unless both are of one core, is a *tile*,
+   which one task verifies. Tiles give link counts and a spanning forest, never their pairs.
+5. Connected components of that forest are the classes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from feedmart.frames import empty_frame
 from feedmart.llm.columns import keyed_rows, text_digest
-from feedmart.llm.jaccard_tiles import TILE_LINKS, link_tile
+from feedmart.llm.jaccard_tiles import CORE_MEMBERS, NO_CORE, TILE_LINKS, core_members, link_tile
 from feedmart.llm.minhash import Banding, band_buckets
 from feedmart.operators.graphs import connected_components
 from feedmart.operators.joins import lookup_side
+from feedmart.operators.ranking import top_per_group
 from feedmart.storage import scratch_table
 
 
@@ -50,22 +54,39 @@ class Similarity:
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
 
+class _CoreRule(NamedTuple):
+    """A centre holds the shingles on which most of some `voters` agree; its core is what reaches `threshold`.
+
+    Any centre gives the same result. A typical one merely gives a larger core and so saves more work.
+    """
+
+    voters: int
+    threshold: float
+
+
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its `doc_id`, its `class_id` and `n_links`, the number of other rows that it is linked to.
 
     A class holds all that is connected by links, and is named by its smallest id. Words are separated by ASCII
     white space and compared with A-Z in lower case. Texts of any length are read whole, and one with too few words
-    for a shingle is a single shingle. A text without words, such as null, is linked to nothing.
+    for a shingle is a single shingle. A text without words is linked only to its exact copies, and null to nothing.
 
     Every row counts, so a repeated row is linked to its repeats. A row with a null id takes no part and gets a
     null class. Other columns are ignored. No rows give no rows.
+
+    In a large group where only some pairs are linked, links can only be counted pair by pair. That work is spread
+    over the tiles.
     """
-    return _classify(documents, similarity).select("doc_id", "class_id", "n_links")
+    # Jaccard distance is a metric: any two texts within half the allowed distance of a centre are linked.
+    rule = _CoreRule(voters=7, threshold=(1 + similarity.threshold) / 2)
+    return _classify(documents, similarity, rule).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document that names each of the `similarity_classes`. Of rows equal in id and text, one stays."""
-    surplus = _classify(documents, similarity).where(F.col("doc_id") != F.col("class_id"))
+    # With one voter the centre is a text. All that are linked to it share a class, even if not linked to each other.
+    rule = _CoreRule(voters=1, threshold=similarity.threshold)
+    surplus = _classify(documents, similarity, rule).where(F.col("doc_id") != F.col("class_id"))
     rows = keyed_rows(documents, _key("doc_id", text_digest("text")))
     kept = rows.join(surplus.select(_key("doc_id", F.col("digest")).alias("key")), "key", "left_anti")
     return kept.dropDuplicates(["key"]).select("row.*")
@@ -75,78 +96,123 @@ def _key(doc_id: str, digest: Column) -> Column:
     return F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), digest.alias("digest"))
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    named_text = F.when(F.col("doc_id").isNotNull(), F.col("text"))
+def _classify(documents: DataFrame, similarity: Similarity, core_rule: _CoreRule) -> DataFrame:
+    """`doc_id`, `digest`, `class_id` and `n_links` of each row, with the members of a core counted as linked."""
+    text = F.when(F.col("doc_id").isNotNull(), F.col("text"))
     sketches = scratch_table(
         documents.select(
             F.col("doc_id").cast("bigint"),
-            text_digest(named_text).alias("digest"),
+            F.when(text.isNotNull(), text_digest(text)).alias("digest"),
             F.octet_length("text").alias("size"),
-            band_buckets(named_text, similarity.shingle_words, similarity.banding).alias("buckets"),
+            band_buckets(text, similarity.shingle_words, similarity.banding).alias("buckets"),
         )
     )
     nodes = scratch_table(
-        sketches.where(F.size("buckets") > 0)
+        sketches.where(F.col("digest").isNotNull())
         .groupBy("digest", "size")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    members = _neighbourhoods(nodes, similarity)
+    texts = _texts_of(nodes.join(members, "node", "left_semi"), documents)
+    cores = _cores(members, texts, similarity.shingle_words, core_rule)
 
     def verify(tile: pa.Table) -> pa.Table:
         return link_tile(tile, similarity.shingle_words, similarity.threshold)
 
-    tiles = _tiles(documents, nodes, _neighbourhoods(nodes, similarity))
-    links = scratch_table(tiles.groupBy("anchor", "low_slice", "high_slice").applyInArrow(verify, TILE_LINKS))
-    return sketches.join(_classes_of_linked_texts(nodes, links), "digest", "left").select(
+    links = scratch_table(_tiles(members, cores, texts).applyInArrow(verify, TILE_LINKS))
+    return sketches.join(_classes_of_linked_texts(nodes, cores, links), "digest", "left").select(
         "doc_id", "digest", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
     )
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` that shares a bucket, with its `places`: an anchor, the bands that lead there, and its slices."""
+    """Each `anchor` and `node` that share a bucket, with the `anchored_bands` and the node's `share` of a slice."""
     entries = nodes.select("node", "size", F.posexplode("buckets").alias("band", "bucket"))
     occupancy = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
     # Adaptive execution can split a hot bucket in the next join only if this side is saved first.
     shared = scratch_table(occupancy.where(F.col("nodes") > 1).drop("nodes"))
-    members = scratch_table(
-        entries.join(shared, "bucket")
-        .groupBy("anchor", "node", "size")
-        .agg(F.collect_list("band").alias("anchored_bands"))
-    )
-
     share = F.least(F.greatest(F.col("size") / similarity.slice_bytes, F.lit(1 / similarity.slice_texts)), F.lit(1))
-    large = members.groupBy("anchor").agg(F.ceil(F.sum(share)).alias("slices")).where(F.col("slices") > 1)
-    place = F.struct("anchor", "anchored_bands", F.coalesce("slices", F.lit(1)).alias("slices"))
-    return members.join(lookup_side(large), "anchor", "left").groupBy("node").agg(F.collect_list(place).alias("places"))
+    by_member = entries.join(shared, "bucket").groupBy("anchor", "node", share.alias("share"))
+    return scratch_table(by_member.agg(F.collect_list("band").alias("anchored_bands")))
 
 
-def _tiles(documents: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """The text of each node, fetched once from its first document, in every tile that needs it."""
-    wanted = nodes.join(neighbourhoods, "node").withColumn("key", _key("first_id", F.col("digest")))
+def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to some nodes their `text`, fetched from their first document so that copies make no hot key."""
     texts = documents.select(_key("doc_id", text_digest("text")).alias("key"), "text")
+    found = texts.join(nodes.withColumn("key", _key("first_id", F.col("digest"))), "key").dropDuplicates(["key"])
+    return scratch_table(found.select("node", "first_id", "copies", "buckets", "text"))
+
+
+def _cores(members: DataFrame, texts: DataFrame, shingle_words: int, rule: _CoreRule) -> DataFrame:
+    """`CORE_MEMBERS`. Among its large neighbourhoods, a node tries the one in which it shares most buckets."""
+    sizes = members.groupBy("anchor").agg(F.ceil(F.sum("share")).alias("slices"))
+    large = lookup_side(sizes.where(F.col("slices") > 1))
+    if large.isEmpty():
+        return empty_frame(members.sparkSession, CORE_MEMBERS)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return core_members(tile, shingle_words, rule.threshold)
+
+    choice = F.min(F.struct(-F.size("anchored_bands"), "anchor", "slices")).alias("choice")
+    chosen = members.join(large, "anchor").groupBy("node").agg(choice).select("node", "choice.anchor", "choice.slices")
+    own_slice, every_slice = _slice_among(F.col("slices")), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    trying = chosen.select("node", "anchor", own_slice.alias("slice"), F.lit(False).alias("is_voter"))
+    voting = top_per_group(chosen, ["anchor"], ["node"], rule.voters).select("node", "anchor", every_slice, F.lit(True))
+    tiles = texts.drop("buckets").join(trying.union(voting), "node").groupBy("anchor", "slice")
+    return scratch_table(tiles.applyInArrow(compare, CORE_MEMBERS))
+
+
+def _tiles(members: DataFrame, cores: DataFrame, texts: DataFrame) -> GroupedData:
+    """Each text in every tile that needs it. The slices of a neighbourhood's largest core are numbered last."""
+    members = members.join(cores.select("node", "core"), "node", "left").fillna(NO_CORE, "core")
+    core_share = F.when(F.col("core") != NO_CORE, F.col("share"))
+    largest = F.zeroifnull(F.max(core_share))
+    layouts = scratch_table(
+        members.groupBy("anchor", "core")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("anchor")
+        .agg(
+            F.max_by("core", core_share).alias("largest_core"),
+            F.ceil(largest).alias("core_slices"),
+            F.ceil(F.sum("share") - largest).alias("other_slices"),
+        )
+    )
+
+    core_slices, other_slices = F.col("core_slices"), F.col("other_slices")
+    is_in_core = F.col("core") == F.col("largest_core")
+    own_slice = F.when(is_in_core, other_slices + _slice_among(core_slices)).otherwise(_slice_among(other_slices))
+    partners = F.when(is_in_core, other_slices).otherwise(other_slices + core_slices)
+    places = members.join(layouts.where(other_slices > 0), "anchor").select(
+        "node", "anchor", "anchored_bands", "core", own_slice.alias("slice"), partners.alias("partners")
+    )
     return (
-        texts.join(wanted, "key")
-        .dropDuplicates(["key"])
-        .select("node", "first_id", "copies", "buckets", "text", F.inline("places"))
-        .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low_slice": F.least("slice", "other_slice"), "high_slice": F.greatest("slice", "other_slice")})
-        .drop("slices", "other_slice")
+        texts.join(places, "node")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low_slice": F.least("slice", "partner"), "high_slice": F.greatest("slice", "partner")})
+        .drop("partner", "partners")
+        .groupBy("anchor", "low_slice", "high_slice")
     )
 
 
-def _classes_of_linked_texts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _slice_among(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), slices)
+
+
+def _classes_of_linked_texts(nodes: DataFrame, cores: DataFrame, links: DataFrame) -> DataFrame:
     """`digest`, `class_id` and `n_links` of every text that has a copy or a near copy."""
     # With the id in front, the smallest vertex of a component carries the id that names the class.
-    forest = links.select(
-        F.struct("first_id", "node").alias("source"),
-        F.struct(F.col("root_id").alias("first_id"), F.col("root_node").alias("node")).alias("target"),
-    )
+    vertex = F.struct("first_id", "node")
+    root = F.struct(F.col("root_id").alias("first_id"), F.col("root_node").alias("node"))
+    core_totals = lookup_side(cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.min(vertex).alias("root")))
+    within_cores = cores.join(core_totals, "core").select(vertex, "root", F.col("rows") - F.col("copies"))
+    forest = links.select(vertex.alias("source"), root.alias("target"), "n_links").union(within_cores)
+
     classes = connected_components(forest).select("node.node", F.col("component.first_id").alias("class_id"))
     own = nodes.select("node", "digest", F.col("first_id").alias("class_id"), (F.col("copies") - 1).alias("n_links"))
     return scratch_table(
         own.unionByName(classes, allowMissingColumns=True)
-        .unionByName(links.select("node", "n_links"), allowMissingColumns=True)
+        .unionByName(forest.select("source.node", "n_links"), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.max("digest").alias("digest"), F.min("class_id").alias("class_id"), F.sum("n_links").alias("n_links"))
         .where(F.col("n_links") > 0)

@@ -12,6 +12,8 @@ import pyarrow as pa
 from feedmart.llm.words import LOWER_CASE, Words, number_windows
 
 TILE_LINKS = "node bigint, first_id bigint, n_links bigint, root_node bigint, root_id bigint"
+CORE_MEMBERS = "node bigint, first_id bigint, copies bigint, core bigint"
+NO_CORE = -1
 
 # Shingles are multiplied out this many at a time, which bounds memory and keeps float32 sums exact.
 _SHINGLES_PER_PRODUCT = 2048
@@ -38,8 +40,23 @@ def link_tile(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
     return pa.table(links).filter(n_links > 0)
 
 
+def core_members(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
+    """`CORE_MEMBERS` of a slice: its texts that are this similar to the centre.
+
+    The centre is the set of the shingles that most voters hold. Voters come as extra rows, the same in every slice.
+    """
+    tile = tile.combine_chunks()
+    is_voter = tile["is_voter"].to_numpy()
+    shingle, text = _cells(tile["text"].chunk(0), shingle_words)
+    is_in_centre = 2 * np.bincount(shingle, is_voter[text]) > is_voter.sum()
+    common = np.bincount(text, is_in_centre[shingle])
+    is_close = common / (np.bincount(text) + is_in_centre.sum() - common) >= threshold
+    members = tile.select(["node", "first_id", "copies", "anchor"]).rename_columns({"anchor": "core"})
+    return members.filter(is_close & ~is_voter)
+
+
 def _own_candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose first common bucket belongs to this tile's anchor, so that no pair counts twice."""
+    """The pairs whose first common bucket belongs to this tile's anchor and that share no core: none counts twice."""
     buckets = tile["buckets"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
     bands = tile["anchored_bands"].chunk(0)
     is_anchored = np.zeros(buckets.shape, bool)
@@ -50,15 +67,22 @@ def _own_candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     is_own = np.zeros((len(left), len(right)), bool)
     for band in range(np.flatnonzero(is_anchored.any(axis=0))[-1], -1, -1):
         np.copyto(is_own, is_anchored[left, band, None], where=buckets[left, band, None] == buckets[right, band])
+    cores = tile["core"].to_numpy()
+    is_own &= (cores[left, None] != cores[right]) | (cores[right] == NO_CORE)
     these, those = np.nonzero(np.triu(is_own, 1) if low == high else is_own)
     return left[these], right[those]
 
 
-def _similarities(texts: pa.Array, these: np.ndarray, those: np.ndarray, shingle_words: int) -> np.ndarray:
-    """The exact Jaccard similarity of pairs of texts; shingles are compared word by word and not by hash."""
+def _cells(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a shingle and a text that holds it, by shingle. Words are compared, not hashes."""
     windows, counts = Words.of(texts, LOWER_CASE).windows(shingle_words)
     cells = np.sort(number_windows(windows) * len(texts) + np.repeat(np.arange(len(texts)), counts))
-    shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+
+
+def _similarities(texts: pa.Array, these: np.ndarray, those: np.ndarray, shingle_words: int) -> np.ndarray:
+    """The exact Jaccard similarity of pairs of texts."""
+    shingle, text = _cells(texts, shingle_words)
     sizes = np.bincount(text, minlength=len(texts))
     common = _intersections(shingle, text, these, those)
     return common / (sizes[these] + sizes[those] - common)

@@ -3,10 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from feedmart.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from feedmart.llm.jaccard_tiles import link_tile
 from feedmart.llm.minhash import Banding, band_buckets
 from feedmart.llm.queries import near_duplicate_classes
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
@@ -47,14 +49,34 @@ def test_the_sample_documents_equal_brute_force(spark, data_dir):
 def test_a_hot_group_over_many_tiles_and_a_long_chain_equal_brute_force(spark):
     generator = random.Random(2)
     texts = [edited(prose(1, 150), generator, generator.randrange(4)) for _ in range(200)]
+    texts += [edited(prose(4, 400), generator, generator.randrange(6)) for _ in range(80)]
     texts.append(prose(2, 150))
     for _ in range(40):
         texts.append(edited(texts[-1], generator, 2))
     texts += [f"{prose(3, 60)} {prose(seed, 12)}" for seed in range(10, 60)]
     generator.shuffle(texts)
+    rows, similarity = documents(spark, texts), Similarity(slice_texts=16)
+    expected = brute_force(dict(enumerate(texts)))
     with large_data_paths(spark):
-        result = sorted_tuples(similarity_classes(documents(spark, texts), Similarity(slice_texts=16)))
-    assert result == brute_force(dict(enumerate(texts)))
+        assert sorted_tuples(similarity_classes(rows, similarity)) == expected
+    assert values(drop_near_duplicates(rows, similarity), "doc_id") == sorted({row[1] for row in expected})
+
+
+def test_a_group_of_near_copies_takes_linear_work(spark):
+    generator = random.Random(3)
+    texts = [edited(prose(1, 150), generator, 1) for _ in range(1000)]
+    texts.append(f"{prose(1, 140)} {prose(2, 40)}")
+    tile_sizes = spark.sparkContext.accumulator(0)
+
+    def counting(tile, *arguments):
+        tile_sizes.add(len(tile))
+        return link_tile(tile, *arguments)
+
+    with patch("feedmart.llm.jaccard_join.link_tile", counting):
+        result = similarity_classes(documents(spark, texts), Similarity(slice_texts=10))
+    assert sorted_tuples(result) == [*((id, 0, 999) for id in range(1000)), (1000, 1000, 0)]
+    # In each of its few neighbourhoods a text meets the outsider once. All pairs would take a hundred tiles in each.
+    assert 0 < tile_sizes.value < 5 * len(texts)
 
 
 def test_odd_rows_the_threshold_and_very_long_texts(spark):
@@ -67,9 +89,11 @@ def test_odd_rows_the_threshold_and_very_long_texts(spark):
         (5, "Two words", 5, 2),
         (6, "two\nWORDS", 5, 2),
         (None, "Two words", None, 0),
+        (0, None, 0, 0),
         (7, None, 7, 0),
-        (8, "", 8, 0),
-        (9, "", 9, 0),
+        (8, "", 8, 1),
+        (9, "", 8, 1),
+        (-1, " ", -1, 0),
         (10, prose(3, 300_000), 10, 1),
         (11, prose(3, 299_000), 10, 1),
         (12, f"{prose(3, 200_000)} {prose(4, 100_000)}", 12, 0),
