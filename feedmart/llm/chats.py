@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.columns import or_empty, text_digest
-from feedmart.operators.joins import join_null_safe
+from feedmart.operators.joins import join_null_safe, lookup_side
 from feedmart.operators.ordering import OrderedGroups
 from feedmart.storage import scratch_table
 
@@ -43,35 +43,45 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Branches from a common beginning all stay. Only hashes are shuffled, and a conversation of any length is spread
     over as many tasks as it needs. No rows give no rows.
     """
-    prefixes = _prefix_hashes(turns)
-    whole = prefixes.where("is_whole").groupBy("prefix", "n_turns")
-    distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where(~F.col("is_whole")).select("prefix", "n_turns").distinct()
-    return distinct.join(continued, ["prefix", "n_turns"], "left_anti").select("conv_id", "n_turns", "n_copies")
+    return _maximal(_prefix_hashes(turns))
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
     """Render the `maximal_conversations`: their three columns, `part`, `text` and `trained_spans`.
 
     The spans cover the text and the end marker of the turns that a model should learn to write. So that no row
-    grows without bound, every `part_turns` turn numbers from a conversation's first form a part of their own.
-    Joined in order, the parts are the whole conversation; most have only part 0.
+    grows without bound, every `part_turns` turns of a conversation form a part of their own, however they are
+    numbered. Joined in order, the parts are the whole conversation; most have only part 0.
     """
-    maximal = maximal_conversations(turns)
-    numbers = turns.groupBy("conv_id").agg(F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"))
-    wanted = scratch_table(join_null_safe(maximal, numbers, ["conv_id"], "inner"))
-    kept = join_null_safe(_normalised(turns), wanted, ["conv_id"], "inner")
-    since_first = F.zeroifnull(F.coalesce("turn", "last_turn").cast("decimal(19,0)") - F.col("first_turn"))
-    parts = kept.groupBy(*maximal.columns, F.call_function("div", since_first, F.lit(part_turns)).alias("part")).agg(
-        F.sort_array(F.array_distinct(F.collect_list(F.struct(*_ORDER, "text")))).alias("turns")
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
+    prefixes, turns_before = _prefix_hashes(turns), F.col("n_turns") - 1
+    placed = prefixes.withColumn("part", F.call_function("div", turns_before, F.lit(part_turns)))
+    all_parts = placed.where(turns_before % part_turns == 0).select("conv_id", "part")
+    # Structs are equal even where a field is null, and the partitioning of a join on one serves the grouping too.
+    part_key = F.struct("conv_id", F.zeroifnull("part").alias("part")).alias("part_key")
+    maximal = join_null_safe(_maximal(prefixes), all_parts, ["conv_id"], "inner")
+    wanted = scratch_table(maximal.select(part_key, "n_turns", "n_copies"))
+
+    later_turns = lookup_side(placed.where(F.col("part") > 0).select("turn_key", "part"))
+    parts = (
+        _normalised(turns)
+        .withColumn("turn_key", _turn_key())
+        .join(later_turns, "turn_key", "left")
+        .select(part_key, F.struct(*_ORDER, "text").alias("turn"))
+        .join(wanted, "part_key")
+        .groupBy(*wanted.columns)
+        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
     )
 
     def written(turn: Column) -> Column:
         return F.concat(_heading(turn, template), turn["text"], F.lit(template.turn_end + template.separator))
 
     return parts.select(
-        *maximal.columns,
-        "part",
+        "part_key.conv_id",
+        "n_turns",
+        "n_copies",
+        "part_key.part",
         F.array_join(F.transform("turns", written), "").alias("text"),
         _trained_spans(F.col("turns"), template).alias("trained_spans"),
     )
@@ -88,8 +98,12 @@ def _normalised(turns: DataFrame) -> DataFrame:
     )
 
 
+def _turn_key() -> Column:
+    return F.struct("conv_id", "turn", "role", "digest")
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, the hash of its conversation up to there, and whether that `prefix` `is_whole`.
+    """For each `turn_key`, the hash of its conversation up to there, and whether that `prefix` `is_whole`.
 
     The hash is the sum of an 88-bit hash of every turn with its position. Unlike a chained hash, a sum can be
     rolled over blocks of turns independently and carried across their borders.
@@ -101,6 +115,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     return scratch_table(
         numbered.with_sums(turn_hash, before="hash_before").rows.select(
             "conv_id",
+            _turn_key().alias("turn_key"),
             (F.col("hash_before") + turn_hash).alias("prefix"),
             (F.col("turns_before") + 1).alias("n_turns"),
             (F.col("turns_after") == 0).alias("is_whole"),
@@ -108,6 +123,13 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     )
 
 
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    whole = prefixes.where("is_whole").groupBy("prefix", "n_turns")
+    distinct = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.where(~F.col("is_whole")).select("prefix", "n_turns").distinct()
+    return distinct.join(continued, ["prefix", "n_turns"], "left_anti").select("conv_id", "n_turns", "n_copies")
+
+
 def _heading(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.turn_start), turn["role"], F.lit(template.role_end))
 

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from feedmart.frames import small_frame
 from feedmart.llm.chats import ChatTemplate, format_chats, maximal_conversations
 from feedmart.llm.inputs import TEXT_TABLES
@@ -51,6 +53,18 @@ def test_spans_cover_what_the_assistant_writes_in_each_part(spark):
     ]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_parts_have_equal_numbers_of_turns_however_the_turns_are_numbered(spark):
+    numbers = {1: [0] * 10, 2: [None] * 10, 3: range(0, 10**13, 10**12), None: [0, 1] * 5}
+    rows = [(id, turn, "user", f"{id}.{place}") for id in numbers for place, turn in enumerate(numbers[id])]
+    parts = sorted_tuples(format_chats(turns(spark, rows * 3), PLAIN, part_turns=4), "conv_id", "part", "text")
+    assert [(id, part, text.count(";")) for id, part, text in parts] == [
+        (id, part, size) for id in numbers for part, size in enumerate([4, 4, 2])
+    ]
+    joined = {id: "".join(text for its_id, _, text in parts if its_id == id) for id in numbers}
+    assert joined == dict(tuples(format_chats(turns(spark, rows), PLAIN), "conv_id", "text"))
+
+
 def test_nulls_ties_repeated_rows_and_other_columns(spark):
     rows = [
         (1, 0, "user", "q"),
