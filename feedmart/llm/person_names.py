@@ -30,6 +30,9 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora г-н г-жа κύριος κυρία".split()
 
+# Words in lower case that join a surname to what precedes it.
+PARTICLES = "al bin bint da de del della den der di dos du ibn la le ter van von".split()
+
 # Surnames are made up of a stem, one or more middle syllables and an ending.
 SURNAME_STEMS = {
     LATIN: "ash bald brand carl dal fair gar hart kend lind mar nor pemb rad stan wald".split(),

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmart.functions.lambdas import let
-from feedmart.llm.person_names import GIVEN_NAMES, TITLES
+from feedmart.llm.person_names import GIVEN_NAMES, PARTICLES, TITLES
 
 EMAIL, IP_ADDRESS, CARD, NATIONAL_ID, PHONE = "email", "ip_address", "card", "national_id", "phone"
 GIVEN_NAME, SURNAME = "given_name", "surname"
@@ -34,9 +34,15 @@ _GIVEN_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
 _GIVEN = f"(?:{'|'.join(_GIVEN_NAMES)})"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _CAPITALISED = rf"(?=[{_LETTERS}])\p{{Lu}}(?:['’]\p{{Lu}})?\p{{Ll}}++(?:-?\p{{Lu}}\p{{Ll}}++)?"
-# Trying every name is slow, so it is done only at a short word that has the right initial and precedes a capital.
-_MAY_OPEN_NAME = r"(?=[A-ZΆ-ΩА-Ягκ][^ ]{1,11}+ \p{Lu})(?<!\p{L})"
-_FULL_NAME = rf"{_MAY_OPEN_NAME}(?:(?:{_TITLE}|{_GIVEN}) ){{1,4}}(?:\p{{Lu}}\. )?{_CAPITALISED}(?!\p{{L}})"
+_PARTICLE = f"(?:{'|'.join(PARTICLES)})"
+_FILLERS = rf"(?:\p{{Lu}}\. ){{0,3}}(?:{_PARTICLE} ){{0,2}}"
+_NAME_WORD = rf"{_FILLERS}{_CAPITALISED}(?!\p{{L}})"
+# Trying every name is slow, so it is done only at a short word with the right initial, before a capital or particle.
+_MAY_OPEN_NAME = rf"(?=[A-ZΆ-ΩА-Ягκ][^ ]{{1,11}}+ (?:\p{{Lu}}|{_PARTICLE} ))(?<!\p{{L}})"
+_OPENER = f"(?:{_TITLE}|{_GIVEN}) "
+# A further word belongs to a name unless it opens the next one.
+_FURTHER_WORD = f" (?!{_FILLERS}{_OPENER}{_NAME_WORD}){_NAME_WORD}"
+_FULL_NAME = f"{_MAY_OPEN_NAME}(?:{_OPENER}){{1,4}}{_NAME_WORD}(?:{_FURTHER_WORD}){{0,2}}"
 
 
 def has_mentions(text: Column) -> Column:
@@ -49,11 +55,13 @@ def split_at_mentions(text: Column) -> Column:
     """A struct of the `mentions` in a text, in order, and the `gaps` before, between and after them.
 
     Mentions are e-mail and IPv4 addresses, card, social security and telephone numbers, and the words of names.
-    A name is a capitalised word after a title or a listed given name. Once a text has introduced a name like that,
-    its words are also found alone and in capitals, anywhere in that text.
+    A name is up to three capitalised words after a title or a listed given name; initials and particles such as
+    "van" may stand between them and are no mentions. Once a text has introduced a name like that, its words are
+    also found alone and in capitals, anywhere in that text.
     """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), " ")
-    words = F.filter(F.array_distinct(F.split(full_names, " ")), lambda word: ~word.rlike(rf"^(?:{_TITLE}|.\.|)$"))
+    no_name = rf"^(?:{_TITLE}|{_PARTICLE}|.\.|)$"
+    words = F.filter(F.array_distinct(F.split(full_names, " ")), lambda word: ~word.rlike(no_name))
 
     def pattern(names: Column) -> Column:
         lead = F.lit(rf"{_IDENTIFIER}|(?=\p{{Lu}})(?<!\p{{L}})(?:")

@@ -5,7 +5,7 @@ import unicodedata
 
 import pytest
 
-from feedmart.llm.person_names import CYRILLIC, FEMALE, GIVEN_NAMES, GREEK, LATIN, MALE
+from feedmart.llm.person_names import CYRILLIC, FEMALE, GIVEN_NAMES, GREEK, LATIN, MALE, TITLES
 from feedmart.llm.queries import pseudonymised_documents
 from feedmart.llm.surrogates import assign_surrogates, with_surrogates
 from tests.llm.support import assert_clashing_columns_survive, column_by_id, documents, prose, with_clashing_columns
@@ -70,6 +70,20 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert greek.split()[0] in GIVEN_NAMES[GREEK, MALE] and greek.endswith("ς") and "Φανταστικός" not in greek
 
 
+def test_no_word_of_a_longer_name_is_left(spark):
+    expected = {
+        "Dr. Zanwele Dlamquist spoke, and Dlamquist left": r"Dr\. \w+ (\w+) spoke, and \1 left",
+        "Maria Garzquel Lopendo": r"\w+ \w+ \w+",
+        "Anna van der Quillberg": r"\w+ van der \w+",
+        "Prof. J. R. Inkwright": r"Prof\. J\. R\. \w+",
+        "Mr. Inkwright Mrs. Pennyquill John Blotter": r"Mr\. \w+ Mrs\. \w+ \w+ \w+",
+        "Herr Federkiel von Frau Tintenfass": r"Herr \w+ von Frau \w+",
+    }
+    for (old, form), new in zip(expected.items(), rewritten(spark, list(expected)), strict=True):
+        assert re.fullmatch(form, new)
+        assert set(re.findall(r"[A-Z]\w+", old)) & set(re.findall(r"\w+", new)) <= set(TITLES)
+
+
 def test_crowded_shapes_stay_distinct_and_avoid_real_values_under_any_partitioning(spark):
     crowded = [("email", f"{a}@{b}.io") for a in "aeiou" for b in "aeio"]
     crowded += [("ip_address", f"{a}.{b}.{c}.1") for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
