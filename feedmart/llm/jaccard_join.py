@@ -6,9 +6,11 @@
    once, while buckets that merely overlap are not chained together.
 3. In a neighbourhood too large for one task, every text is first compared with one centre. Those close to it form a
    *core*, whose members need no comparison with each other. So a huge group of near copies takes linear work.
-4. A neighbourhood is cut into slices of bounded size. Each pair of slices, unless both are of one core, is a *tile*,
-   which one task verifies. Tiles give link counts and a spanning forest, never their pairs.
-5. Connected components of that forest are the classes.
+4. If many texts are left, the shingles that only one of them holds are counted. Texts with many such shingles form
+   the *fringe*, in which no two can be linked. So pages that merely share a template take linear work too.
+5. A neighbourhood is cut into slices of bounded size. Each pair of slices, unless both are of one core or of the
+   fringe, is a *tile*, which one task verifies. Tiles give link counts and a spanning forest, never their pairs.
+6. Connected components of that forest are the classes.
 """
 
 from __future__ import annotations
@@ -23,12 +25,16 @@ from pyspark.sql import functions as F
 from feedmart.frames import empty_frame
 from feedmart.llm.columns import keyed_rows, text_digest
 from feedmart.llm.jaccard_tiles import CORE_MEMBERS, NO_CORE, TILE_LINKS, core_members, link_tile
-from feedmart.llm.minhash import Banding, band_buckets
+from feedmart.llm.minhash import Banding, band_buckets, shingle_set
 from feedmart.operators.graphs import connected_components
 from feedmart.operators.joins import lookup_side
 from feedmart.operators.ranking import top_per_group
 from feedmart.storage import scratch_table
 
+_FRINGE = "anchor bigint, node bigint, is_linkable boolean"
+# Shares of a slice are subtracted in whole units, so that no rounding error can add a slice or lose one.
+_SHARE_UNITS = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -116,11 +122,13 @@ def _classify(documents: DataFrame, similarity: Similarity, core_rule: _CoreRule
     members = _neighbourhoods(nodes, similarity)
     texts = _texts_of(nodes.join(members, "node", "left_semi"), documents)
     cores = _cores(members, texts, similarity.shingle_words, core_rule)
+    members = members.join(cores.select("node", "core"), "node", "left").fillna(NO_CORE, "core")
+    fringe = _fringe(members, texts, similarity)
 
     def verify(tile: pa.Table) -> pa.Table:
         return link_tile(tile, similarity.shingle_words, similarity.threshold)
 
-    links = scratch_table(_tiles(members, cores, texts).applyInArrow(verify, TILE_LINKS))
+    links = scratch_table(_tiles(members, fringe, texts).applyInArrow(verify, TILE_LINKS))
     return sketches.join(_classes_of_linked_texts(nodes, cores, links), "digest", "left").select(
         "doc_id", "digest", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
     )
@@ -163,34 +171,74 @@ def _cores(members: DataFrame, texts: DataFrame, shingle_words: int, rule: _Core
     return scratch_table(tiles.applyInArrow(compare, CORE_MEMBERS))
 
 
-def _tiles(members: DataFrame, cores: DataFrame, texts: DataFrame) -> GroupedData:
-    """Each text in every tile that needs it. The slices of a neighbourhood's largest core are numbered last."""
-    members = members.join(cores.select("node", "core"), "node", "left").fillna(NO_CORE, "core")
-    core_share = F.when(F.col("core") != NO_CORE, F.col("share"))
-    largest = F.zeroifnull(F.max(core_share))
+def _fringe(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members of crowded neighbourhoods that cannot be linked to each other, nor to any text unless `is_linkable`.
+
+    A shingle that one text alone holds counts towards the union of each of its pairs, but never the intersection.
+    If two texts have a and b such shingles for every shared one, their similarity is at most 1 / (1 + a + b).
+    """
+    loose = members.where(F.col("core") == NO_CORE).groupBy("anchor").agg(F.sum("share").alias("slices"))
+    crowded = lookup_side(loose.where(F.col("slices") > 1))
+    if crowded.isEmpty():
+        return empty_frame(members.sparkSession, _FRINGE)
+
+    crowd = members.join(crowded, "anchor", "left_semi")
+    own_shingles = (
+        texts.join(crowd, "node", "left_semi")
+        .withColumn("shingles", shingle_set("text", similarity.shingle_words))
+        # No set is empty, but for a plain explode Spark would compute each a second time to make sure.
+        .select("node", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("holders") == 1)
+    )
+    size, own = F.col("size"), F.col("count")
+    apart = own_shingles.groupBy("node", "size").count().where((size - own) / (size + own) < similarity.threshold)
+    is_linkable = (size - own) / size >= similarity.threshold
+    return scratch_table(crowd.join(apart, "node").select("anchor", "node", is_linkable.alias("is_linkable")))
+
+
+def _tiles(members: DataFrame, fringe: DataFrame, texts: DataFrame) -> GroupedData:
+    """Each text in every tile that needs it. The slices of the largest core and of the fringe are numbered last."""
+    members = members.join(fringe, ["anchor", "node"], "left").where(F.coalesce("is_linkable", F.lit(True)))
+    share, is_in_fringe = F.col("share"), F.col("is_linkable").isNotNull() & (F.col("core") == NO_CORE)
+    core_share = F.when(F.col("core") != NO_CORE, share)
+    in_core, in_fringe = F.zeroifnull(F.max(core_share)), F.zeroifnull(F.sum(F.when(F.col("is_in_fringe"), share)))
     layouts = scratch_table(
-        members.groupBy("anchor", "core")
-        .agg(F.sum("share").alias("share"))
+        members.groupBy("anchor", "core", is_in_fringe.alias("is_in_fringe"))
+        .agg(F.ceil(F.sum(share) * _SHARE_UNITS).alias("share"))
         .groupBy("anchor")
         .agg(
             F.max_by("core", core_share).alias("largest_core"),
-            F.ceil(largest).alias("core_slices"),
-            F.ceil(F.sum("share") - largest).alias("other_slices"),
+            F.ceil((F.sum(share) - in_core - in_fringe) / _SHARE_UNITS).alias("other_slices"),
+            F.ceil(in_core / _SHARE_UNITS).alias("core_slices"),
+            F.ceil(in_fringe / _SHARE_UNITS).alias("fringe_slices"),
         )
     )
 
-    core_slices, other_slices = F.col("core_slices"), F.col("other_slices")
+    others, core, rim = F.col("other_slices"), F.col("core_slices"), F.col("fringe_slices")
     is_in_core = F.col("core") == F.col("largest_core")
-    own_slice = F.when(is_in_core, other_slices + _slice_among(core_slices)).otherwise(_slice_among(other_slices))
-    partners = F.when(is_in_core, other_slices).otherwise(other_slices + core_slices)
-    places = members.join(layouts.where(other_slices > 0), "anchor").select(
-        "node", "anchor", "anchored_bands", "core", own_slice.alias("slice"), partners.alias("partners")
+    # A text of the core or the fringe lies in one of the slices of its kind, and skips all those as partners.
+    first_skipped = F.when(is_in_fringe, others + core).otherwise(others)
+    skipped = F.when(is_in_fringe, rim).when(is_in_core, core).otherwise(0)
+    own_slice = F.when(skipped > 0, first_skipped + _slice_among(skipped)).otherwise(_slice_among(others))
+    places = members.join(layouts, "anchor").select(
+        "node",
+        "anchor",
+        "anchored_bands",
+        "core",
+        own_slice.alias("slice"),
+        first_skipped.alias("first_skipped"),
+        skipped.alias("skipped"),
+        (others + core + rim - skipped).alias("partners"),
     )
+    number = F.col("number")
+    partner = F.when(number < F.col("first_skipped"), number).otherwise(number + F.col("skipped"))
     return (
-        texts.join(places, "node")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .withColumns({"low_slice": F.least("slice", "partner"), "high_slice": F.greatest("slice", "partner")})
-        .drop("partner", "partners")
+        texts.join(places.where(F.col("partners") > 0), "node")
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low_slice": F.least("slice", partner), "high_slice": F.greatest("slice", partner)})
+        .drop("number", "first_skipped", "skipped", "partners")
         .groupBy("anchor", "low_slice", "high_slice")
     )
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from feedmart.llm.batches import as_bytes, lists_by_row, offsets_of, scan_texts
 from feedmart.llm.words import LOWER_CASE, Words, extend_hashes, scramble
@@ -43,15 +44,29 @@ def band_buckets(text: Column | str, shingle_words: int, banding: Banding) -> Co
     return scan_texts(text, partial(_buckets, shingle_words=shingle_words, banding=banding), "array<bigint>")
 
 
-def _buckets(texts: pa.Array, shingle_words: int, banding: Banding) -> pa.Array:
+def shingle_set(text: Column | str, shingle_words: int) -> Column:
+    """The distinct shingles of a text, as an array of 64-bit hashes."""
+    return F.array_distinct(scan_texts(text, partial(_shingle_lists, shingle_words=shingle_words), "array<bigint>"))
+
+
+def _shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
+    hashes, counts = _shingle_hashes(texts, shingle_words)
+    return pa.LargeListArray.from_arrays(offsets_of(counts), hashes.view(np.int64))
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, text by text, and the number of shingles in each text."""
     words = Words.of(texts, LOWER_CASE)
     shingles, counts = words.windows(shingle_words)
     # The entry added at the end is the one that the id of a missing word, -1, selects.
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*as_bytes(words.vocabulary), b""]), np.uint64)
-    shingle_hashes = scramble(reduce(extend_hashes, (word_hashes[ids] for ids in shingles.T))).astype(np.uint32)
+    return scramble(reduce(extend_hashes, (word_hashes[ids] for ids in shingles.T))), counts
+
 
+def _buckets(texts: pa.Array, shingle_words: int, banding: Banding) -> pa.Array:
+    hashes, counts = _shingle_hashes(texts, shingle_words)
     worded = np.flatnonzero(counts)
-    minima = _minima(shingle_hashes, offsets_of(counts)[worded], banding.bands * banding.rows)
+    minima = _minima(hashes.astype(np.uint32), offsets_of(counts)[worded], banding.bands * banding.rows)
     by_row = scramble(minima).reshape(banding.rows, banding.bands, len(worded))
     buckets = reduce(extend_hashes, by_row, scramble(np.arange(banding.bands))[:, None])
     return lists_by_row(np.repeat(worded, banding.bands), pa.array(buckets.T.ravel().view(np.int64)), len(texts))

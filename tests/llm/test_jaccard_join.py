@@ -40,6 +40,19 @@ def edited(text, generator, edits):
     return " ".join(words)
 
 
+def classes_and_tile_rows(spark, texts):
+    """The result for slices of ten texts, and the number of rows that all tiles read."""
+    tile_rows = spark.sparkContext.accumulator(0)
+
+    def counting(tile, *arguments):
+        tile_rows.add(len(tile))
+        return link_tile(tile, *arguments)
+
+    with patch("feedmart.llm.jaccard_join.link_tile", counting):
+        result = similarity_classes(documents(spark, texts), Similarity(slice_texts=10))
+    return sorted_tuples(result), tile_rows.value
+
+
 def test_the_sample_documents_equal_brute_force(spark, data_dir):
     expected = brute_force({row["doc_id"]: row["text"] for row in records(data_dir, "documents")})
     assert sorted_tuples(near_duplicate_classes(spark, data_dir)) == expected
@@ -66,17 +79,26 @@ def test_a_group_of_near_copies_takes_linear_work(spark):
     generator = random.Random(3)
     texts = [edited(prose(1, 150), generator, 1) for _ in range(1000)]
     texts.append(f"{prose(1, 140)} {prose(2, 40)}")
-    tile_sizes = spark.sparkContext.accumulator(0)
+    result, tile_rows = classes_and_tile_rows(spark, texts)
+    assert result == [*((id, 0, 999) for id in range(1000)), (1000, 1000, 0)]
+    # In each of its few neighbourhoods a text meets the outsider once. All pairs would take a hundred tiles in each.
+    assert 0 < tile_rows < 5 * len(texts)
 
-    def counting(tile, *arguments):
-        tile_sizes.add(len(tile))
-        return link_tile(tile, *arguments)
 
-    with patch("feedmart.llm.jaccard_join.link_tile", counting):
-        result = similarity_classes(documents(spark, texts), Similarity(slice_texts=10))
-    assert sorted_tuples(result) == [*((id, 0, 999) for id in range(1000)), (1000, 1000, 0)]
-    # In each of its few neighbourhoods a text meets the outsider once. All pairs would take a hundred tiles in each.
-    assert 0 < tile_sizes.value < 5 * len(texts)
+def templated_pages(count):
+    # Beside 80 shared shingles, two pages with 10 of their own are just linked, as is one with 20 to the template.
+    own_words = [0, 10, 10, *(11 + page % 15 for page in range(count))]
+    texts = [f"{prose(1, 84)} {prose(seed, words)}" for seed, words in enumerate(own_words, 2)]
+    return [*texts, f"{texts[17]} reprinted"]
+
+
+def test_pages_that_share_only_a_template_take_linear_work(spark):
+    texts = templated_pages(300)
+    result, tile_rows = classes_and_tile_rows(spark, texts)
+    assert result == brute_force(dict(enumerate(texts)))
+    assert result[-1] == (len(texts) - 1, 17, 1)
+    # All pairs of five times the pages would take 25 times the rows.
+    assert classes_and_tile_rows(spark, templated_pages(1500))[1] < 10 * tile_rows
 
 
 def test_odd_rows_the_threshold_and_very_long_texts(spark):
