@@ -7,6 +7,8 @@ worked out once per folder, by joining its ancestors' paths to the folders that
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ _LICENCE_FILE = (
 # A header has one of the first words somewhere. Its other lines and sentences are known by the second ones.
 _HEADER_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|creative commons|cc[ -]by"
 _LEGAL_WORD = rf"{_HEADER_CUE}|distribut|warrant|software|conditions|version|endorse|disclaim"
+# A notice goes on while these recur. Words like "version" would carry it on into the body of the file.
+_NOTICE_WORD = rf"{_HEADER_CUE}|warrant|endorse|disclaim"
+_WORDLESS_LINE = r"(?md)^[^\p{L}\p{N}\n]++$"
 _SENTENCE_BREAK = r"[.!?]\s++(?![0-9])|\n"
 _PARAGRAPH_BREAK = r"\n\s*\n"
 
@@ -38,7 +43,8 @@ def file_licences(files: DataFrame, templates: DataFrame | None = None, min_cosi
     - `licence_file`: a file named like LICENSE or COPYING. It is matched whole and paragraph by paragraph, and is
       `NOASSERTION` if nothing reaches `min_cosine`.
     - `header`: the sentences with legal words, wherever they stand in a text of any length. They are matched
-      together and one by one. Of the passages that match, the longest decides, and then the first licence by name.
+      together and one by one, and so is every paragraph and every run of paragraphs or lines that holds a notice.
+      Of the passages that match, the longest decides, and then the first licence by name.
     - `inherited`: from the licence files of the nearest folder that has any. Different ones are joined by `AND`.
       A header that only reserves all rights yields to them.
     - `none`, with null in the other three columns.
@@ -87,9 +93,52 @@ def _folder(path: Column) -> Column:
 
 def _passages(text: Column, is_licence_file: Column) -> Column:
     """What a file is matched by: the whole of its legal wording, then the parts. Null if it has none."""
-    sentences = F.filter(F.split(text, _SENTENCE_BREAK), lambda sentence: sentence.rlike(_LEGAL_WORD))
-    parts = F.when(is_licence_file, F.split(text, _PARAGRAPH_BREAK)).when(text.rlike(_HEADER_CUE), sentences)
-    return let(parts, lambda found: F.array_distinct(F.array_prepend(found, F.array_join(found, "\n"))))
+    # A line of nothing but comment marks parts paragraphs as an empty one does.
+    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _WORDLESS_LINE, "")
+    header = F.when(text.rlike(_HEADER_CUE), let(plain, _header_passages))
+    return F.when(is_licence_file, let(plain, _licence_file_passages)).otherwise(header)
+
+
+def _licence_file_passages(text: Column) -> Column:
+    return F.array_distinct(F.array_prepend(F.split(text, _PARAGRAPH_BREAK), text))
+
+
+def _header_passages(text: Column) -> Column:
+    paragraphs, sentences = _parts(text, _PARAGRAPH_BREAK), _parts(text, _SENTENCE_BREAK)
+    passages = F.concat(
+        let(_having(sentences, _LEGAL_WORD), _together_and_alone),
+        _having(paragraphs, _HEADER_CUE),
+        _runs(paragraphs, gap=0),
+        _runs(sentences, gap=3),
+    )
+    return F.array_distinct(passages)
+
+
+def _parts(text: Column, separator: str) -> Column:
+    return _having(F.split(text, separator), r"\S")
+
+
+def _having(parts: Column, pattern: str) -> Column:
+    return F.filter(parts, lambda part: part.rlike(pattern))
+
+
+def _together_and_alone(parts: Column) -> Column:
+    return F.array_prepend(parts, F.array_join(parts, "\n"))
+
+
+def _runs(parts: Column, gap: int) -> Column:
+    """Each stretch of parts with notice words as one text, including up to `gap` other parts between two of them."""
+
+    def blank_the_rest(found: Column, is_notice: Column) -> Column:
+        def is_near(index: Column, direction: int) -> Column:
+            return F.array_contains(F.array(*(F.get(is_notice, index + direction * n) for n in range(gap + 1))), True)
+
+        return F.transform(found, lambda part, at: F.when(is_near(at, -1) & is_near(at, 1), part).otherwise(""))
+
+    def notices(found: Column) -> Column:
+        return let(F.transform(found, lambda part: part.rlike(_NOTICE_WORD)), partial(blank_the_rest, found))
+
+    return _having(F.split(F.btrim(F.array_join(let(parts, notices), "\n"), F.lit("\n")), r"\n{2,}"), _HEADER_CUE)
 
 
 def _verdicts(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Licences are told from wording and inherited from the nearest folder. All files here are made up."""
 
 import math
+import textwrap
 from collections import Counter
 
 import pytest
@@ -21,12 +22,44 @@ GPL_HEADER = """/* Copyright (C) 2020 Somebody. All rights reserved.
  */
 int main() { return 0; }"""
 
+MIT_TERMS = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software."""
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+{}THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+THIRD_CLAUSE = """3. Neither the name of Somebody Inc. nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+
+"""
+GNU_TERMS = """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU {}General Public
+License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version."""
+
 
 def files(spark, rows):
     records = ({"repo": repo, "path": path, "text": text} for repo, path, text, *_ in rows)
     return small_frame(spark, records, "repo string, path string, text string")
 
 
+def licences_of(spark, texts, path):
+    rows = [(name, path, text) for name, text in texts.items()]
+    return dict(tuples(file_licences(files(spark, rows)), "repo", "licence"))
+
+
 def test_cosines_equal_dense_arithmetic(spark):
     templates = {"a": "red fish blue fish", "b": "one red boat", "c": "blue boat"}
     passages = {1: "red fish", 2: "blue boat blue boat and more", 3: "nothing shared"}
@@ -74,6 +107,24 @@ def test_headers_are_found_anywhere_and_other_prose_is_left_alone(spark):
     assert dict(tuples(file_licences(files(spark, rows)), "repo", "licence")) == expected
 
 
+def test_a_header_of_many_lines_is_not_drowned_by_a_long_body(spark):
+    notices = {
+        "MIT": MIT_TERMS,
+        "BSD-2-Clause": BSD_TERMS.format(""),
+        "BSD-3-Clause": BSD_TERMS.format(THIRD_CLAUSE),
+        "GPL-2.0": GNU_TERMS.format("", 2),
+    }
+    body = "\n".join(f"check(version, software, conditions, '{prose(number, 6)}')" for number in range(300))
+    texts = {}
+    for licence, notice in notices.items():
+        paragraphs = ["Copyright 2020 Somebody. All rights reserved.", *notice.split("\n\n")]
+        wrapped = "\n\n".join(textwrap.fill(paragraph, 60) for paragraph in paragraphs)
+        for mark in ("", "# ", "// ", " * "):
+            header = "\n".join(mark + line for line in wrapped.split("\n"))
+            texts[f"{licence} {mark}on top"] = f"{header}\n\n{body}"
+    assert licences_of(spark, texts, "file.c") == {name: name.split()[0] for name in texts}
+
+
 def test_the_nearest_ancestor_decides_also_for_odd_rows(spark):
     rows = [
         ("r", "LICENSE", "MIT License", "MIT", "licence_file", "LICENSE"),
