@@ -1,8 +1,9 @@
-"""Built-in licence templates: how common licences are named in notices, and the wording of the short ones."""
+"""Built-in licence templates: how common licences are named, their standard notices and their whole texts."""
 
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,76 @@ _WORDINGS = {
     """,
 }
 
+_BSD_ENDING = """
+    In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, special,
+    exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services;
+    loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether
+    in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of
+    this software, even if advised of the possibility of such damage.
+"""
+
+# What follows the grant in the whole text of a short licence. The long ones are files named by their identifiers.
+_ENDINGS = {
+    "BSD-2-Clause": _BSD_ENDING,
+    "BSD-3-Clause": _BSD_ENDING,
+    "ISC": """
+        In no event shall the author be liable for any special, direct, indirect, or consequential damages or any
+        damages whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence
+        or other tortious action, arising out of or in connection with the use or performance of this software.
+    """,
+    "MIT": """
+        express or implied, including but not limited to the warranties of merchantability, fitness for a particular
+        purpose and noninfringement. In no event shall the authors or copyright holders be liable for any claim,
+        damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in
+        connection with the software or the use or other dealings in the software.
+    """,
+    "Unlicense": """
+        In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+        copyright interest in the software to the public domain. We make this dedication for the benefit of the
+        public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt
+        act of relinquishment in perpetuity of all present and future rights to this software under copyright law.
+        The software is provided "as is", without warranty of any kind, express or implied, including but not
+        limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no
+        event shall the authors be liable for any claim, damages or other liability, whether in an action of
+        contract, tort or otherwise, arising from, out of or in connection with the software or the use or other
+        dealings in the software. For more information, please refer to <https://unlicense.org>
+    """,
+}
+_LONG_TEXTS = Path(__file__).with_name("licence_texts")
+
+# The AGPL shares its other terms with version 3 of the GPL, and would be taken for that without a text of its own.
+_AFFERO_PREAMBLE = """
+    GNU Affero General Public License, Version 3, 19 November 2007. The GNU Affero General Public License is a free,
+    copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the
+    community in the case of network server software.
+
+    A secondary benefit of defending all users' freedom is that improvements made in alternate versions of the
+    program, if they receive widespread use, become available for other developers to incorporate. Many developers
+    of free software are heartened and encouraged by the resulting cooperation. However, in the case of software
+    used on network servers, this result may fail to come about. The GNU General Public License permits making a
+    modified version and letting the public access it on a server without ever releasing its source code to the
+    public.
+
+    The GNU Affero General Public License is designed specifically to ensure that, in such cases, the modified
+    source code becomes available to the community. It requires the operator of a network server to provide the
+    source code of the modified version running there to the users of that server. Therefore, public use of a
+    modified version, on a publicly accessible server, gives the public access to the source code of the modified
+    version.
+
+    An older license, called the Affero General Public License and published by Affero, was designed to accomplish
+    similar goals. This is a different license, not a version of the Affero GPL, but Affero has released a new
+    version of the Affero GPL which permits relicensing under this license.
+"""
+_AFFERO_SECTION = """
+    13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of
+    this License, if you modify the Program, your modified version must prominently offer all users interacting with
+    it remotely through a computer network (if your version supports such interaction) an opportunity to receive the
+    Corresponding Source of your version by providing access to the Corresponding Source from a network server at no
+    charge, through some standard or customary means of facilitating copying of software. This Corresponding Source
+    shall include the Corresponding Source for any work covered by version 3 of the GNU General Public License that
+    is incorporated pursuant to the following paragraph.
+"""
+
 # Stands for a notice that grants nothing. Many open licences open with the same words, so any other match wins.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -99,8 +170,22 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The `licence` and `text` of the built-in templates; a licence has several."""
     templates = [*_WORDINGS.items(), (ALL_RIGHTS_RESERVED, "Copyright (c). All rights reserved.")]
+    templates += _whole_texts().items()
     for licence, names in _NAMES.items():
         templates.append((licence, f"SPDX-License-Identifier: {licence}"))
         templates += [(licence, f"{lead}{name}") for name in names for lead in ("", "Licensed under the ")]
     listing = F.lit(json.dumps([{"licence": licence, "text": text} for licence, text in templates]))
     return spark.range(1).select(F.inline(F.from_json(listing, "array<struct<licence: string, text: string>>")))
+
+
+def _whole_texts() -> dict[str, str]:
+    texts = {licence: _WORDINGS[licence].rstrip() + ending for licence, ending in _ENDINGS.items()}
+    texts |= {path.stem: path.read_text(encoding="utf-8") for path in sorted(_LONG_TEXTS.glob("*.txt"))}
+    return texts | {"AGPL-3.0": _affero_text(texts["GPL-3.0"])}
+
+
+def _affero_text(gpl: str) -> str:
+    """A likeness of the AGPL that serves for matching. It is not the licence word for word."""
+    shared = gpl[gpl.index("The precise terms and conditions") : gpl.index("If the program does terminal interaction")]
+    renamed = shared.replace("GNU General", "GNU Affero General")
+    return _AFFERO_PREAMBLE + renamed.replace("13. Use with the GNU Affero General Public License.", _AFFERO_SECTION)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.lambdas import let
@@ -30,21 +30,27 @@ _HEADER_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission
 _LEGAL_WORD = rf"{_HEADER_CUE}|distribut|warrant|software|conditions|version|endorse|disclaim"
 # A notice goes on while these recur. Words like "version" would carry it on into the body of the file.
 _NOTICE_WORD = rf"{_HEADER_CUE}|warrant|endorse|disclaim"
+# Where one licence ends in a file that bundles several.
+_LAST_CLAUSE = r"IN\W+NO\W+EVENT\W+SHALL|END OF TERMS AND CONDITIONS"
 _WORDLESS_LINE = r"(?md)^[^\p{L}\p{N}\n]++$"
 _SENTENCE_BREAK = r"[.!?]\s++(?![0-9])|\n"
 _PARAGRAPH_BREAK = r"\n\s*\n"
 
+# A passage has no say if another one's cosine is higher by more than this.
+_CLEAR_LEAD = 0.1
+
 
 def file_licences(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5) -> DataFrame:
     """For each row of `repo`, `path` and `text`: its other columns, then `licence`, `basis`, `cosine` and `stated_in`.
 
     `templates` has a `licence` and a `text` and defaults to the built-in ones. The `basis` is one of:
 
-    - `licence_file`: a file named like LICENSE or COPYING. It is matched whole and paragraph by paragraph, and is
-      `NOASSERTION` if nothing reaches `min_cosine`.
+    - `licence_file`: a file named like LICENSE or COPYING. It is matched whole, by sections, by runs of paragraphs
+      and by single ones. The first match within 0.1 of the best cosine decides, since bundled licences follow a
+      project's own. It is `NOASSERTION` if nothing reaches `min_cosine`.
     - `header`: the sentences with legal words, wherever they stand in a text of any length. They are matched
       together and one by one, and so is every paragraph and every run of paragraphs or lines that holds a notice.
-      Of the passages that match, the longest decides, and then the first licence by name.
+      Of the matches within 0.1 of the best cosine, the longest decides, and then the first licence by name.
     - `inherited`: from the licence files of the nearest folder that has any. Different ones are joined by `AND`.
       A header that only reserves all rights yields to them.
     - `none`, with null in the other three columns.
@@ -55,13 +61,14 @@ def file_licences(files: DataFrame, templates: DataFrame | None = None, min_cosi
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     is_licence_file = or_empty("path").rlike(_LICENCE_FILE)
+    wording = text_digest(F.to_json(F.struct("is_licence_file", "passages")))
     scanned = scratch_table(
         files.select(
             F.struct("*").dropFields("text", "licence", "basis", "cosine", "stated_in").alias("row"),
             F.struct("repo", _folder(F.col("path")).alias("parts")).alias("folder"),
             is_licence_file.alias("is_licence_file"),
             _passages(or_empty("text"), is_licence_file).alias("passages"),
-        ).withColumn("wording", F.when(F.col("passages").isNotNull(), text_digest(F.to_json("passages"))))
+        ).withColumn("wording", F.when(F.col("passages").isNotNull(), wording))
     )
     verdicts = _verdicts(scanned, templates, min_cosine)
     worded = scanned.where(F.col("wording").isNotNull()).join(verdicts, "wording", "left")
@@ -100,7 +107,14 @@ def _passages(text: Column, is_licence_file: Column) -> Column:
 
 
 def _licence_file_passages(text: Column) -> Column:
-    return F.array_distinct(F.array_prepend(F.split(text, _PARAGRAPH_BREAK), text))
+    def set_off(paragraph: Column) -> Column:
+        return F.concat(paragraph, F.when(paragraph.rlike(_LAST_CLAUSE), "\n").otherwise(""))
+
+    def with_its_parts(section: Column) -> Column:
+        return let(_parts(section, _PARAGRAPH_BREAK), lambda own: F.concat(F.array(section), _runs(own, gap=0), own))
+
+    sections = _parts(F.array_join(F.transform(_parts(text, _PARAGRAPH_BREAK), set_off), "\n\n"), r"\n{3,}")
+    return F.array_distinct(F.array_prepend(F.flatten(F.transform(sections, with_its_parts)), text))
 
 
 def _header_passages(text: Column) -> Column:
@@ -143,19 +157,20 @@ def _runs(parts: Column, gap: int) -> Column:
 
 def _verdicts(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """The `licence` and `cosine` of each distinct `wording` that matches a template."""
-    wordings = scanned.where(F.col("wording").isNotNull()).select("wording", "passages").dropDuplicates(["wording"])
-    passages = scratch_table(
-        wordings.select("wording", F.explode("passages").alias("text")).withColumns(
-            {"passage": text_digest("text"), "size": F.length("text")}
-        )
-    )
+    worded = scanned.where(F.col("wording").isNotNull())
+    wordings = worded.select("wording", "is_licence_file", "passages").dropDuplicates(["wording"])
+    listed = wordings.select("wording", "is_licence_file", F.posexplode("passages").alias("position", "text"))
+    rank = F.when(F.col("is_licence_file"), F.col("position")).otherwise(-F.length("text"))
+    passages = scratch_table(listed.withColumns({"passage": text_digest("text"), "rank": rank}))
     matches = nearest_templates(
         passages.select("passage", "text").dropDuplicates(["passage"]),
         templates.select(F.col("licence").alias("label"), "text"),
     )
     recognised = passages.join(scratch_table(matches.where(F.col("cosine") >= min_cosine)), "passage")
-    precedence = F.struct(F.col("label") == ALL_RIGHTS_RESERVED, -F.col("size"), "label", "cosine")
-    best = recognised.groupBy("wording").agg(F.min(precedence).alias("best"))
+    standing = F.col("label") == ALL_RIGHTS_RESERVED
+    lead = F.max("cosine").over(Window.partitionBy("wording", standing)) - F.col("cosine")
+    close = recognised.withColumn("lead", lead).where(F.col("lead") <= _CLEAR_LEAD)
+    best = close.groupBy("wording").agg(F.min(F.struct(standing, "rank", "label", "cosine")).alias("best"))
     return scratch_table(best.select("wording", F.col("best.label").alias("licence"), "best.cosine"))
 
 

@@ -3,6 +3,7 @@
 import math
 import textwrap
 from collections import Counter
+from importlib import resources
 
 import pytest
 
@@ -60,6 +61,10 @@ def licences_of(spark, texts, path):
     return dict(tuples(file_licences(files(spark, rows)), "repo", "licence"))
 
 
+def whole_text(licence):
+    return (resources.files("feedmart.llm") / "licence_texts" / f"{licence}.txt").read_text(encoding="utf-8")
+
+
 def test_cosines_equal_dense_arithmetic(spark):
     templates = {"a": "red fish blue fish", "b": "one red boat", "c": "blue boat"}
     passages = {1: "red fish", 2: "blue boat blue boat and more", 3: "nothing shared"}
@@ -125,6 +130,21 @@ def test_a_header_of_many_lines_is_not_drowned_by_a_long_body(spark):
     assert licences_of(spark, texts, "file.c") == {name: name.split()[0] for name in texts}
 
 
+def test_whole_licence_files_are_not_taken_for_the_licences_they_cite(spark):
+    names = "Apache-2.0 CC0-1.0 EPL-2.0 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0".split()
+    texts = {name: whole_text(name) for name in names}
+    texts |= {f"{name} with a preface": f"Copyright Somebody\n\n{prose(1, 40)}\n\n{texts[name]}" for name in names}
+    texts |= {f"{name} without appendix": texts[name].split("END OF TERMS")[0] for name in ("Apache-2.0", "GPL-3.0")}
+    texts["Apache-2.0 before a bundled one"] = f"{texts['Apache-2.0']}\n\n{prose(2, 2000)}\n\n{MIT_TERMS}"
+    assert licences_of(spark, texts, "LICENSE") == {name: name.split()[0] for name in texts}
+
+
+@pytest.mark.parametrize("path", ["LICENSE", "file.c"])
+def test_a_clearly_closer_passage_beats_a_longer_one(spark, path):
+    text = "It was formerly under the GNU Lesser General Public License, version 2.1.\n\nSPDX-License-Identifier: MIT"
+    assert licences_of(spark, {"changed": text}, path) == {"changed": "MIT"}
+
+
 def test_the_nearest_ancestor_decides_also_for_odd_rows(spark):
     rows = [
         ("r", "LICENSE", "MIT License", "MIT", "licence_file", "LICENSE"),
