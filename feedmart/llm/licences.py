@@ -33,8 +33,10 @@ _NOTICE_WORD = rf"{_HEADER_CUE}|warrant|endorse|disclaim"
 # Where one licence ends in a file that bundles several.
 _LAST_CLAUSE = r"IN\W+NO\W+EVENT\W+SHALL|END OF TERMS AND CONDITIONS"
 _WORDLESS_LINE = r"(?md)^[^\p{L}\p{N}\n]++$"
-_SENTENCE_BREAK = r"[.!?]\s++(?![0-9])|\n"
 _PARAGRAPH_BREAK = r"\n\s*\n"
+_SENTENCE_BREAK = rf"[.!?]\s++(?![0-9])|{_PARAGRAPH_BREAK}"
+# The name of a GNU licence is never parted: the end of one is the name of another.
+_LINE_BREAK = _SENTENCE_BREAK + r"|\n(?<!(?i:gnu|lesser|library|affero|general|public)\W{0,80}\n)"
 
 # A passage has no say if another one's cosine is higher by more than this.
 _CLEAR_LEAD = 0.1
@@ -49,7 +51,8 @@ def file_licences(files: DataFrame, templates: DataFrame | None = None, min_cosi
       and by single ones. The first match within 0.1 of the best cosine decides, since bundled licences follow a
       project's own. It is `NOASSERTION` if nothing reaches `min_cosine`.
     - `header`: the sentences with legal words, wherever they stand in a text of any length. They are matched
-      together and one by one, and so is every paragraph and every run of paragraphs or lines that holds a notice.
+      together and one by one, however they are wrapped, and so is every paragraph and every run of paragraphs or
+      sentences that holds a notice. Lines and their runs count if none of these matches, as in code without stops.
       Of the matches within 0.1 of the best cosine, the longest decides, and then the first licence by name.
     - `inherited`: from the licence files of the nearest folder that has any. Different ones are joined by `AND`.
       A header that only reserves all rights yields to them.
@@ -99,7 +102,7 @@ def _folder(path: Column) -> Column:
 
 
 def _passages(text: Column, is_licence_file: Column) -> Column:
-    """What a file is matched by: the whole of its legal wording, then the parts. Null if it has none."""
+    """Tiers of passages, of which the first with a match counts. Null if a file has no legal wording."""
     # A line of nothing but comment marks parts paragraphs as an empty one does.
     plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _WORDLESS_LINE, "")
     header = F.when(text.rlike(_HEADER_CUE), let(plain, _header_passages))
@@ -114,18 +117,19 @@ def _licence_file_passages(text: Column) -> Column:
         return let(_parts(section, _PARAGRAPH_BREAK), lambda own: F.concat(F.array(section), _runs(own, gap=0), own))
 
     sections = _parts(F.array_join(F.transform(_parts(text, _PARAGRAPH_BREAK), set_off), "\n\n"), r"\n{3,}")
-    return F.array_distinct(F.array_prepend(F.flatten(F.transform(sections, with_its_parts)), text))
+    return F.array(F.array_distinct(F.array_prepend(F.flatten(F.transform(sections, with_its_parts)), text)))
 
 
 def _header_passages(text: Column) -> Column:
-    paragraphs, sentences = _parts(text, _PARAGRAPH_BREAK), _parts(text, _SENTENCE_BREAK)
-    passages = F.concat(
+    paragraphs, sentences, lines = (_parts(text, end) for end in (_PARAGRAPH_BREAK, _SENTENCE_BREAK, _LINE_BREAK))
+    unbroken = F.concat(
         let(_having(sentences, _LEGAL_WORD), _together_and_alone),
         _having(paragraphs, _HEADER_CUE),
         _runs(paragraphs, gap=0),
-        _runs(sentences, gap=3),
+        _runs(sentences, gap=1),
     )
-    return F.array_distinct(passages)
+    by_line = F.concat(let(_having(lines, _LEGAL_WORD), _together_and_alone), _runs(lines, gap=3))
+    return let(unbroken, lambda found: F.array(F.array_distinct(found), F.array_except(by_line, found)))
 
 
 def _parts(text: Column, separator: str) -> Column:
@@ -159,7 +163,8 @@ def _verdicts(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> Da
     """The `licence` and `cosine` of each distinct `wording` that matches a template."""
     worded = scanned.where(F.col("wording").isNotNull())
     wordings = worded.select("wording", "is_licence_file", "passages").dropDuplicates(["wording"])
-    listed = wordings.select("wording", "is_licence_file", F.posexplode("passages").alias("position", "text"))
+    tiers = wordings.select("wording", "is_licence_file", F.posexplode("passages").alias("tier", "texts"))
+    listed = tiers.select("wording", "is_licence_file", "tier", F.posexplode("texts").alias("position", "text"))
     rank = F.when(F.col("is_licence_file"), F.col("position")).otherwise(-F.length("text"))
     passages = scratch_table(listed.withColumns({"passage": text_digest("text"), "rank": rank}))
     matches = nearest_templates(
@@ -167,7 +172,7 @@ def _verdicts(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> Da
         templates.select(F.col("licence").alias("label"), "text"),
     )
     recognised = passages.join(scratch_table(matches.where(F.col("cosine") >= min_cosine)), "passage")
-    standing = F.col("label") == ALL_RIGHTS_RESERVED
+    standing = F.struct(F.col("label") == ALL_RIGHTS_RESERVED, "tier")
     lead = F.max("cosine").over(Window.partitionBy("wording", standing)) - F.col("cosine")
     close = recognised.withColumn("lead", lead).where(F.col("lead") <= _CLEAR_LEAD)
     best = close.groupBy("wording").agg(F.min(F.struct(standing, "rank", "label", "cosine")).alias("best"))

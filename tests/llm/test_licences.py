@@ -127,6 +127,7 @@ def test_a_header_of_many_lines_is_not_drowned_by_a_long_body(spark):
         for mark in ("", "# ", "// ", " * "):
             header = "\n".join(mark + line for line in wrapped.split("\n"))
             texts[f"{licence} {mark}on top"] = f"{header}\n\n{body}"
+            texts[f"{licence} {mark}amid code"] = f"{body}\n{header}\n{body}".replace("\n", "\r\n")
     assert licences_of(spark, texts, "file.c") == {name: name.split()[0] for name in texts}
 
 
@@ -145,6 +146,22 @@ def test_a_clearly_closer_passage_beats_a_longer_one(spark, path):
     assert licences_of(spark, {"changed": text}, path) == {"changed": "MIT"}
 
 
+def test_a_notice_keeps_its_name_wherever_its_lines_end(spark):
+    texts = {}
+    for licence, family in {"LGPL-3.0": "Lesser ", "AGPL-3.0": "Affero ", "GPL-3.0": ""}.items():
+        header = textwrap.indent(GNU_TERMS.format(family, 3), " * ")
+        texts[f"{licence} on top"] = f"/*\n{header}\n */\nint main();"
+        texts[f"{licence} amid words"] = f"{prose(1, 300)}\n{header}\n{prose(2, 300)}"
+    notices = {
+        "LGPL-3.0": "This file is made available under the GNU Lesser General Public License, version 3.",
+        "CC-BY-NC-4.0": "Licensed under the Creative Commons Attribution NonCommercial 4.0 International terms.",
+    }
+    for licence, notice in notices.items():
+        for at in (at for at, character in enumerate(notice) if character == " "):
+            texts[f"{licence} wrapped at {at}"] = f"{prose(3, 300)}.\n{notice[:at]}\n{notice[at + 1 :]}"
+    assert licences_of(spark, texts, "file.c") == {name: name.split()[0] for name in texts}
+
+
 def test_the_nearest_ancestor_decides_also_for_odd_rows(spark):
     rows = [
         ("r", "LICENSE", "MIT License", "MIT", "licence_file", "LICENSE"),
