@@ -17,7 +17,7 @@ from feedmart.learning.classifier import FEATURES, VoteClassifier
 from feedmart.operators.joins import lookup_side
 from feedmart.sources.media_lake import MediaSource
 from feedmart.storage import materialize
-from feedmart.vision.images import Decoder, map_images
+from feedmart.vision.images import Decoder, map_images, pixel_runs
 from feedmart.vision.lookup import with_image_paths
 
 # Colours are told apart by the top three bits of red, green and blue, and count from this share of an image.
@@ -58,9 +58,11 @@ def photo_examples(messages: DataFrame, media: MediaSource, decoder: Decoder | N
 
 
 def _colour_shares(pixels: np.ndarray) -> list[tuple[str, float]]:
-    coarse = (pixels >> 5).astype(np.int32)
-    cells = (coarse[..., 0] << 6 | coarse[..., 1] << 3 | coarse[..., 2]).ravel()
-    shares = np.bincount(cells, minlength=_COLOUR_CELLS) / len(cells)
+    def count_by_cell(run: np.ndarray) -> np.ndarray:
+        coarse = (run >> 5).astype(np.int32)
+        return np.bincount(coarse[:, 0] << 6 | coarse[:, 1] << 3 | coarse[:, 2], minlength=_COLOUR_CELLS)
+
+    shares = sum(map(count_by_cell, pixel_runs(pixels))) / pixels[..., 0].size
     return [(f"{cell:03o}", float(shares[cell])) for cell in np.flatnonzero(shares >= _MIN_COLOUR_SHARE)]
 
 

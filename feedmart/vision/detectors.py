@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedmart.vision.boxes import MIN_CONFIDENCE
-from feedmart.vision.images import Decoder, map_images
+from feedmart.vision.images import Decoder, map_images, pixel_runs
 
 # A label list is part of a model and travels to every task, so its length is checked.
 MAX_CLASSES = 10_000
@@ -78,12 +78,15 @@ class _Palette:
         self._red, self._green, self._blue = np.abs(np.arange(256)[:, None] - levels) <= _COLOUR_TOLERANCE
 
     def detect(self, pixels: np.ndarray) -> list[tuple[str, float]]:
+        shown = sum(map(self._pixels_by_class, pixel_runs(pixels)))
+        confidence = np.sqrt(shown / pixels[..., 0].size)
+        return [(self._labels[index], confidence[index]) for index in np.flatnonzero(confidence > MIN_CONFIDENCE)]
+
+    def _pixels_by_class(self, pixels: np.ndarray) -> np.ndarray:
         red, green, blue = np.moveaxis(pixels, -1, 0).astype(np.int32)
         shades, counts = np.unique(red << 16 | green << 8 | blue, return_counts=True)
         steps = (slice(start, start + _SHADES_PER_STEP) for start in range(0, len(shades), _SHADES_PER_STEP))
-        shown = sum(counts[step] @ self._classes_of(shades[step]) for step in steps)
-        confidence = np.sqrt(shown / red.size)
-        return [(self._labels[index], confidence[index]) for index in np.flatnonzero(confidence > MIN_CONFIDENCE)]
+        return sum(counts[step] @ self._classes_of(shades[step]) for step in steps)
 
     def _classes_of(self, shades: np.ndarray) -> np.ndarray:
         return self._red[shades >> 16] & self._green[shades >> 8 & 255] & self._blue[shades & 255]

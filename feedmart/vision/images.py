@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -26,6 +28,7 @@ ImageFunction = Callable[[np.ndarray], Any]
 Decoder = Callable[[bytes], np.ndarray]
 
 _FILES_PER_BATCH = 64
+_PIXELS_PER_RUN = 1 << 20
 _REMEMBERED_DIGESTS = 100_000
 _FILE = "path string, digest binary, image_format string, is_copy boolean"
 
@@ -43,18 +46,23 @@ def map_images(
 
     The Java runtime decodes JPEG, PNG, BMP and TIFF. A `decoder` from an imaging library takes its place.
     """
-    decode = decoder or as_pixels
 
     def look(images: Iterator[Record]) -> Iterator[Record]:
         function = make_function()
         for image in images:
-            content = image.pop("content")
-            yield image if image["is_copy"] else {**image, **_attempt(function, decode, content)}
+            if image["is_copy"]:
+                yield image
+            elif decoder is not None:
+                yield {**image, **_attempt(function, partial(decoder, image["content"])), "content": None}
+            # A later region only comes up here if it is left over from an image that failed.
+            elif image["region"] == 0:
+                decode = partial(as_pixels, image, islice(images, max(image["regions"] - 1, 0)))
+                yield {**image, **_attempt(function, decode), "content": None}
 
     images = map_records(files.select("path", "content"), _mark_copies, f"{_FILE}, content binary", _FILES_PER_BATCH)
     if decoder is None:
         complete = F.when(F.col("image_format").isNotNull(), F.col("content"))
-        images = images.withColumn("content", decoded_in_jvm(files.sparkSession, complete))
+        images = decoded_in_jvm(images.withColumn("content", complete))
     looked_at = materialize(map_records(images, look, f"{_FILE}, result {result_type}, error string"))
 
     outcome = ["image_format", "result", "error"]
@@ -75,13 +83,19 @@ def _mark_copies(files: Iterator[Record]) -> Iterator[Record]:
         seen.add(digest)
 
 
-def _attempt(function: ImageFunction, decode: Decoder, content: bytes) -> Record:
+def _attempt(function: ImageFunction, decode: Callable[[], np.ndarray]) -> Record:
     try:
-        return {"result": function(decode(content))}
+        return {"result": function(decode())}
     except Exception as error:
         return {"error": f"{type(error).__name__}: {error}"}
 
 
+def pixel_runs(pixels: np.ndarray) -> Iterator[np.ndarray]:
+    """All pixels of an image as (count, 3) arrays that are small enough to compute with, whatever its size."""
+    listed = pixels.reshape(-1, pixels.shape[-1])
+    return (listed[start : start + _PIXELS_PER_RUN] for start in range(0, len(listed), _PIXELS_PER_RUN))
+
+
 def image_files(files: DataFrame) -> DataFrame:
     """The files whose name marks them as images."""
     return files.where(has_image_ending(F.col("path")))

@@ -8,44 +8,81 @@ from __future__ import annotations
 
 import io
 import struct
+import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, IntegerType
 
 from feedmart import storage
+from feedmart.frames import Record
 
-_CLASS = "feedmart.RgbDecoder"
-_FUNCTION = "feedmart_decode_rgb"
+# A larger image is decoded in regions of at most this many pixels.
+REGION_PIXELS = 1 << 24
+
+_DECODE = "feedmart_decode_rgb"
+_COUNT = "feedmart_count_regions"
+_FUNCTIONS = {
+    _DECODE: ("feedmart.RgbDecoder", BinaryType()),
+    _COUNT: ("feedmart.RgbDecoder$RegionCount", IntegerType()),
+}
 
 _jar_by_application: dict[str, str] = {}
 _prepared_sessions: set[str] = set()
 _installing = threading.Lock()
 
 
-def decoded_in_jvm(spark: SparkSession, content: Column) -> Column:
-    """The content of a JPEG, PNG, BMP or TIFF file in the form that `as_pixels` takes; null if it is broken."""
+def decoded_in_jvm(images: DataFrame) -> DataFrame:
+    """One row for each `region` of a JPEG, PNG, BMP or TIFF file, in order, with its pixels in place of `content`.
+
+    `regions` says how many a file has. One that is broken still gives a row, whose content is null.
+    """
+    spark = images.sparkSession
     session = spark._jsparkSession
     with _installing:
         # A stream's batches run in a copy of the session, which inherits functions but not the jars of its tasks.
         if session.sessionUUID() not in _prepared_sessions:
             spark.sql(f'ADD JAR "{_jar(spark)}"')
-            decoder = session.sharedState().jarClassLoader().loadClass(_CLASS).newInstance()
-            session.udf().register(_FUNCTION, decoder, session.parseDataType(BinaryType().json()))
+            for name, (java_class, result_type) in _FUNCTIONS.items():
+                function = session.sharedState().jarClassLoader().loadClass(java_class).newInstance()
+                session.udf().register(name, function, session.parseDataType(result_type.json()))
             _prepared_sessions.add(session.sessionUUID())
-    return F.call_function(_FUNCTION, content)
+    content, regions, size = F.col("content"), F.col("regions"), F.lit(REGION_PIXELS)
+    return (
+        images.withColumn("regions", F.call_function(_COUNT, content, size))
+        .withColumn("region", F.explode(F.sequence(F.lit(0), F.greatest(regions - 1, F.lit(0)))))
+        .withColumn("content", F.when(regions > 0, F.call_function(_DECODE, content, size, F.col("region"))))
+    )
+
+
+def as_pixels(first: Record, others: Iterable[Record]) -> np.ndarray:
+    """A file's rows of `decoded_in_jvm` as a (height, width, 3) array of red, green and blue bytes.
+
+    Several regions are joined in a nameless temporary file that the array maps, so they need not fit in memory.
+    """
+    if first["regions"] < 0:
+        raise OverflowError("the Java runtime cannot read an image of 2^31 pixels or more; pass another decoder")
+    samples = _samples(first)
+    shape = (*struct.unpack_from(">2i", first["content"]), 3)
+    if first["regions"] == 1:
+        return samples.reshape(shape)
+    with tempfile.TemporaryFile() as joined:
+        joined.writelines(map(_samples, chain([first], others)))
+        joined.flush()
+        return np.asarray(np.memmap(joined, np.uint8, "r", shape=shape))
 
 
-def as_pixels(decoded: bytes | None) -> np.ndarray:
-    """A value of `decoded_in_jvm` as a (height, width, 3) array of red, green and blue bytes."""
-    if decoded is None:
+def _samples(region: Record) -> np.ndarray:
+    if region["content"] is None:
         raise ValueError("not a complete JPEG, PNG, BMP or TIFF image")
-    return np.frombuffer(decoded, np.uint8, offset=8).reshape(*struct.unpack_from(">2i", decoded), 3)
+    return np.frombuffer(region["content"], np.uint8, offset=8)
 
 
 def _jar(spark: SparkSession) -> str:
@@ -56,7 +93,8 @@ def _jar(spark: SparkSession) -> str:
         compiler.cook(Path(__file__).with_name("RgbDecoder.java").read_text(encoding="utf-8"))
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as jar:
-            jar.writestr(f"{_CLASS.replace('.', '/')}.class", compiler.getBytecodes()[_CLASS])
+            for java_class, bytecode in compiler.getBytecodes().items():
+                jar.writestr(f"{java_class.replace('.', '/')}.class", bytecode)
         path = storage.qualified(spark, f"{storage.shared_folder(spark)}/feedmart-{uuid.uuid4().hex}.jar")
         storage.make_file(spark, path, content.getvalue())
         _jar_by_application[application] = path

@@ -89,9 +89,11 @@ class Letterbox:
     def fit(self, pixels: np.ndarray) -> np.ndarray:
         """The network's input for an image, resized by bilinear interpolation."""
         (width, height), (left, top) = self._scaled, self._margin
-        planes = pixels.transpose(2, 0, 1) / np.float32(255)
+        (rows, down), (columns, across) = _neighbours(pixels.shape[0], height), _neighbours(pixels.shape[1], width)
+        # Only the pixels that the interpolation reads become floats, as all of them might not fit in memory.
+        planes = pixels[np.ix_(rows, columns)].transpose(2, 0, 1) / np.float32(255)
         square = np.full((1, 3, self._side, self._side), PADDING_GREY / 255, np.float32)
-        square[0, :, top : top + height, left : left + width] = _stretch(_stretch(planes, 2, width), 1, height)
+        square[0, :, top : top + height, left : left + width] = _blend(_blend(planes, 2, across), 1, down)
         return square
 
     def to_image(self, points: np.ndarray) -> np.ndarray:
@@ -99,13 +101,16 @@ class Letterbox:
         return np.clip((points - self._margin) * self._size / self._scaled, 0, self._size)
 
 
-def _stretch(planes: np.ndarray, axis: int, length: int) -> np.ndarray:
-    last = planes.shape[axis] - 1
-    source = np.clip((np.arange(length) + 0.5) * (last + 1) / length - 0.5, 0, last)
+def _neighbours(size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For `size` pixels stretched to `length`: those before each new one, then those after, and their weights."""
+    source = np.clip((np.arange(length) + 0.5) * size / length - 0.5, 0, size - 1)
     lower = source.astype(int)
-    weight = (source - lower).astype(np.float32).reshape([-1 if each == axis else 1 for each in range(3)])
-    below, above = planes.take(lower, axis), planes.take(np.minimum(lower + 1, last), axis)
-    return below + (above - below) * weight
+    return np.concatenate([lower, np.minimum(lower + 1, size - 1)]), (source - lower).astype(np.float32)
+
+
+def _blend(planes: np.ndarray, axis: int, weights: np.ndarray) -> np.ndarray:
+    below, above = np.split(planes, 2, axis)
+    return below + (above - below) * weights.reshape([-1 if each == axis else 1 for each in range(3)])
 
 
 def decode_candidates(output: np.ndarray, frame: Letterbox, min_confidence: float) -> list[tuple]:

@@ -1,6 +1,7 @@
 """Decoding, detecting and selecting boxes."""
 
 import os
+import struct
 from collections import Counter
 from datetime import date
 from random import Random
@@ -14,9 +15,10 @@ from feedmart.plans import enrich
 from feedmart.plans.queries import enrich_images, record_media_failures, relabel_images, retry_failed_images
 from feedmart.sources.dataset import read_input
 from feedmart.sources.media_lake import MediaArchive
+from feedmart.vision import jvm_decoder
 from feedmart.vision.boxes import BoxLimits, select_boxes
 from feedmart.vision.detectors import FunctionDetector, colour_detector, one_row_per_detection
-from feedmart.vision.images import describe_images
+from feedmart.vision.images import describe_images, map_images
 from feedmart.vision.queries import decode_images
 from tests import brute_force, pictures
 from tests.support import assert_same_rows, at, message, records, sorted_tuples, table, tuples, values
@@ -63,6 +65,46 @@ def test_sixteen_bit_samples_are_scaled_to_bytes(spark, channels):
     assert values(describe_images(media(spark, files)), "mean_green") == [pytest.approx(199.2, abs=1)]
 
 
+def test_an_image_of_136_million_pixels_is_described_and_labelled(spark):
+    pixels = np.full((8500, 16000, 1), 40, np.uint8)
+    pixels[-2125:] = 200
+    files = {"huge.png": pictures.png(pixels)}
+    assert tuples(describe_images(media(spark, files))) == [("huge.png", "ok", "png", 16000, 8500, 80, 80, 80)]
+    plate = {"class_id": 0, "label": "plate", "red": 200, "green": 200, "blue": 200}
+    detector = colour_detector(table(spark, "detector_classes", [plate]))
+    assert detect(spark, detector, files) == [("huge.png", "ok", "plate", 0.5)]
+
+
+@pytest.mark.parametrize("region_pixels", [25, 450])
+def test_regions_make_up_the_whole_image_and_hide_no_damage(spark, monkeypatch, region_pixels):
+    noise = np.random.default_rng(1).integers(256, size=(48, 64, 3), dtype=np.uint8)
+    files = {"runs": pictures.run_length_bmp(64, range(60, 12, -1))}
+    for name, encode in ENCODERS.items():
+        # The first file is deliberately damaged for the test.
+        files |= {f"{name} cut": encode(noise)[:-9], name: encode(noise), f"{name} copy": encode(noise)}
+
+    def decoded():
+        return sorted_tuples(map_images(media(spark, files).coalesce(1), lambda: np.ndarray.tobytes, "binary"))
+
+    whole = decoded()
+    assert [path for path, *_, error in whole if error] == [f"{name} cut" for name in sorted(ENCODERS)]
+    monkeypatch.setattr(jvm_decoder, "REGION_PIXELS", region_pixels)
+    assert decoded() == whole
+
+
+def test_a_small_file_that_claims_a_huge_size_fails_alone(spark):
+    # These headers are deliberately forged for the test.
+    files = {
+        "png": pictures.png(SCENE).replace(struct.pack(">2I", 64, 48), struct.pack(">2I", 40_000, 40_000), 1),
+        "jpeg": pictures.jpeg(SCENE).replace(struct.pack(">2H", 48, 64), struct.pack(">2H", 40_000, 40_000), 1),
+        "vast": pictures.png(SCENE).replace(struct.pack(">2I", 64, 48), struct.pack(">2I", 50_000, 50_000), 1),
+        "honest": pictures.png(SCENE),
+    }
+    errors = tuples(map_images(media(spark, files).coalesce(1), lambda: len, "int"), "path", "error")
+    kinds = {path: error and error.split(":")[0] for path, error in errors}
+    assert kinds == {"png": "ValueError", "jpeg": "ValueError", "vast": "OverflowError", "honest": None}
+
+
 def test_the_sample_images_decode_unless_they_are_damaged(spark, data_dir):
     def is_whole(content):
         is_bmp = content.startswith(b"BM") and int.from_bytes(content[2:6], "little") == len(content)
