@@ -38,9 +38,9 @@ def bmp(pixels):
 
 
 def run_length_bmp(width, lengths):
-    """A black BMP whose rows, from the bottom, each open with a white run of the given length and then end early."""
-    body = b"".join(bytes([length, 1, 0, 0]) for length in lengths) + b"\0\1"
-    header = struct.pack("<IiiHHIIiiII", 40, width, len(lengths), 1, 8, 1, len(body), 0, 0, 2, 0)
+    """A black BMP in which every third row opens with a white run of a given length. The rest is jumped over."""
+    body = b"".join(bytes([0, 2, 0, 2, length, 1, 0, 0]) for length in lengths) + b"\0\1"
+    header = struct.pack("<IiiHHIIiiII", 40, width, 3 * len(lengths), 1, 8, 1, len(body), 0, 0, 2, 0)
     return b"BM" + struct.pack("<III", 62 + len(body), 0, 62) + header + bytes(4) + b"\xff\xff\xff\0" + body
 
 

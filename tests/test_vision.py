@@ -78,7 +78,7 @@ def test_an_image_of_136_million_pixels_is_described_and_labelled(spark):
 @pytest.mark.parametrize("region_pixels", [25, 450])
 def test_regions_make_up_the_whole_image_and_hide_no_damage(spark, monkeypatch, region_pixels):
     noise = np.random.default_rng(1).integers(256, size=(48, 64, 3), dtype=np.uint8)
-    files = {"runs": pictures.run_length_bmp(64, range(60, 12, -1))}
+    files = {"runs": pictures.run_length_bmp(64, [*range(60, 0, -1)] * 2)}
     for name, encode in ENCODERS.items():
         # The first file is deliberately damaged for the test.
         files |= {f"{name} cut": encode(noise)[:-9], name: encode(noise), f"{name} copy": encode(noise)}
