@@ -44,6 +44,22 @@ def large_data_paths(spark):
         yield
 
 
+def python_steps_within(spark, batch_bytes):
+    """Inside a block, fail any Python step that is handed a larger batch. Gives a mock that counts the steps."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def checked(batch):
+        if batch.nbytes > batch_bytes:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_checked(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    return patch.object(frame, "mapInArrow", autospec=True, side_effect=map_checked)
+
+
 @contextmanager
 def running_ahead(spark, request, check):
     """Start `check(name)` for every selected test that uses the requesting fixture; gives futures by name.

@@ -1,5 +1,6 @@
 """Decoding, detecting and selecting boxes."""
 
+import itertools
 import os
 import struct
 from collections import Counter
@@ -21,7 +22,17 @@ from feedmart.vision.detectors import FunctionDetector, colour_detector, one_row
 from feedmart.vision.images import describe_images, map_images
 from feedmart.vision.queries import decode_images
 from tests import brute_force, pictures
-from tests.support import assert_same_rows, at, message, records, sorted_tuples, table, tuples, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    message,
+    python_steps_within,
+    records,
+    sorted_tuples,
+    table,
+    tuples,
+    values,
+)
 
 SCENE = pictures.scene(bottle=24, cup=8)[:48]
 ENCODERS = {"jpeg": pictures.jpeg, "png": pictures.png, "bmp": pictures.bmp, "tiff": pictures.tiff}
@@ -92,6 +103,26 @@ def test_regions_make_up_the_whole_image_and_hide_no_damage(spark, monkeypatch,
     assert decoded() == whole
 
 
+def test_pixels_reach_a_single_python_step_a_few_megabytes_at_a_time(spark):
+    files = {f"{shade}.png": pictures.png(np.full((500, 500, 1), shade, np.uint8)) for shade in range(30)}
+    before = spark.conf.getAll
+    with python_steps_within(spark, 4 << 20) as steps:
+        assert values(describe_images(media(spark, files).coalesce(1)), "mean_red") == list(range(30))
+    assert steps.call_count == 1
+    assert spark.conf.getAll == before
+
+
+def test_a_task_looks_at_each_content_once_whatever_earlier_jobs_have_seen(spark):
+    def numbering():
+        numbers = itertools.count()
+        return lambda pixels: next(numbers)
+
+    files = media(spark, {f"{number}.png": pictures.png(SCENE[: 1 + number % 2]) for number in range(6)})
+    for _ in range(2):
+        assert values(map_images(files, lambda: len, "int"), "result") == [1, 1, 1, 2, 2, 2]
+        assert values(map_images(files.coalesce(1), numbering, "int"), "result") == [0, 0, 0, 1, 1, 1]
+
+
 def test_a_small_file_that_claims_a_huge_size_fails_alone(spark):
     # These headers are deliberately forged for the test.
     files = {
