@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,14 @@ from feedmart.warehouse.staging import has_content
 
 MAX_WAIT = timedelta(days=7)
 LATENESS = "1 hour"
+# After this many batches the rows that still wait are saved together, which bounds the work of reading them.
+BATCHES_PER_REWRITE = 16
 
 _DETECTION_KEY = ["message_id", "object_class", "confidence"]
+_ARRIVALS = (
+    "message_id bigint, object_class string, confidence double, detected_at timestamp, "
+    "id bigint, channel string, chat_id bigint, date_id date, loaded_at timestamp, arrived_in bigint"
+)
 
 
 def weekly_top_products(store: Store) -> VersionedTable:
@@ -69,7 +75,6 @@ def start_detection_facts(
     store: Store,
     max_wait: timedelta = MAX_WAIT,
     lateness: str = LATENESS,
-    salts: int = 4,
     every: str | None = None,
 ) -> StreamingQuery:
     """Join detections to the message loaded at most `max_wait` before them, appending to `settled_facts`.
@@ -78,18 +83,63 @@ def start_detection_facts(
     at once, an unmatched detection when both streams have moved past it; that also bounds the state. Rows that
     come later still are matched by `current_facts`.
 
-    Stream joins cannot split a hot key by themselves, so the detections of a message are dealt over `salts`
-    keys, under each of which the message's few columns are offered. Keep that number across restarts.
+    The state is a table of the rows that wait, and each batch is one ordinary join on it. Unlike Spark's join of
+    two streams, that takes no lookup and write in a state store for every row, and it can split a hot key.
     """
     if store.id_scope:
         raise ValueError("the stream of facts needs a store in which a message is identified by its id alone")
-    salt = F.pmod(F.hash("object_class", "confidence"), salts)
-    found = detections.withWatermark("detected_at", lateness).withColumn("salt", salt)
-    posted = _message_keys(messages.withWatermark("loaded_at", lateness))
-    offered = posted.withColumn("offered_salt", F.explode(F.lit(list(range(salts)))))
-    joined = found.join(offered, _is_its_message(max_wait) & (F.col("salt") == F.col("offered_salt")), "left")
-    facts = joined.withColumn("matched", F.col("id").isNotNull())
-    return start(for_each_batch(facts, settled_facts(store).append_batch), store, "detection_facts", every)
+    state, delay = store.table("fact_arrivals", _ARRIVALS), _interval_micros(store.spark, lateness)
+    arrival = F.coalesce("detected_at", "loaded_at")
+    end_of_wait = F.coalesce("detected_at", F.col("loaded_at") + F.lit(max_wait))
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        earlier = state.read_batches(_since_rewrite(batch_id - 1))
+        before = _watermark(earlier, delay)
+        is_waiting = ~_is_behind(end_of_wait, before)
+        saved = batch.where(~_is_behind(arrival, before)).withColumn("arrived_in", F.lit(batch_id).cast("bigint"))
+        if batch_id % BATCHES_PER_REWRITE == 0:
+            saved = saved.unionByName(earlier.where(is_waiting))
+        state.append_batch(saved, batch_id)
+        waiting = state.read_batches(_since_rewrite(batch_id)).where(is_waiting)
+        facts = _new_facts(waiting, batch_id, _watermark(waiting, delay), max_wait)
+        settled_facts(store).append_batch(facts, batch_id)
+
+    found = detections.select(*_DETECTION_KEY, "detected_at")
+    arrivals = found.unionByName(_message_keys(messages), allowMissingColumns=True)
+    return start(for_each_batch(arrivals, settle), store, "detection_facts", every)
+
+
+def _new_facts(waiting: DataFrame, batch_id: int, watermark: int | None, max_wait: timedelta) -> DataFrame:
+    """The matches that a batch completes, and the detections without one that the watermark has now passed."""
+    is_new, found_columns = F.col("arrived_in") == batch_id, [*_DETECTION_KEY, "detected_at"]
+    found = waiting.where(F.col("detected_at").isNotNull()).select(*found_columns, is_new.alias("is_new_detection"))
+    posted = waiting.where(F.col("loaded_at").isNotNull()).drop(*found_columns)
+    is_overdue = _is_behind(F.col("detected_at"), watermark)
+    is_due = F.when(F.col("matched"), F.col("is_new_detection") | is_new).otherwise(is_overdue)
+    return _with_messages(found, posted, max_wait).where(is_due)
+
+
+def _since_rewrite(batch_id: int) -> range:
+    """The batches that hold all rows that wait after this one."""
+    return range(max(batch_id - batch_id % BATCHES_PER_REWRITE, 0), batch_id + 1)
+
+
+def _watermark(arrivals: DataFrame, delay: int) -> int | None:
+    """The microsecond that both streams have passed by `delay`; None until each has had a row."""
+    latest = arrivals.agg(*(F.unix_micros(F.max(time)) for time in ("detected_at", "loaded_at"))).first()
+    return None if None in tuple(latest) else min(latest) - delay
+
+
+def _is_behind(time: Column, watermark: int | None) -> Column:
+    return F.lit(False) if watermark is None else time < F.timestamp_micros(F.lit(watermark))
+
+
+def _interval_micros(spark: SparkSession, text: str) -> int:
+    end = F.timestamp_micros(F.lit(0)) + F.lit(text).try_cast("interval")
+    micros = spark.range(1).select(F.unix_micros(end)).first()[0]
+    if micros is None or micros < 0:
+        raise ValueError(f"not a length of time such as '1 hour': {text!r}")
+    return micros
 
 
 def current_facts(
@@ -101,13 +151,17 @@ def current_facts(
     row may have come too late for it. Such a fact `is_late`.
     """
     matched = settled_facts(store).read().where("matched")
-    others = detections.join(matched, _DETECTION_KEY, "left_anti").withColumn("id", F.col("message_id"))
-    others, candidates = with_counterparts(others, _message_keys(messages), ["id"])
-    rechecked = others.drop("id").join(candidates, _is_its_message(max_wait), "left")
-    late = rechecked.withColumn("matched", F.col("id").isNotNull()).select(*matched.columns, F.col("matched"))
+    others = detections.join(matched, _DETECTION_KEY, "left_anti")
+    late = _with_messages(others, _message_keys(messages), max_wait).select(*matched.columns, F.col("matched"))
     return matched.withColumn("is_late", F.lit(False)).union(late)
 
 
+def _with_messages(detections: DataFrame, message_keys: DataFrame, max_wait: timedelta) -> DataFrame:
+    found, candidates = with_counterparts(detections.withColumn("id", F.col("message_id")), message_keys, ["id"])
+    joined = found.drop("id").join(candidates, _is_its_message(max_wait), "left")
+    return joined.withColumn("matched", F.col("id").isNotNull())
+
+
 def _message_keys(messages: DataFrame) -> DataFrame:
     keys = ("id", "channel", "chat_id", utc_day("date").alias("date_id"), "loaded_at")
     return messages.where(has_content()).select(*keys)

@@ -145,6 +145,36 @@ def test_either_joined_stream_may_run_months_ahead(spark, store, ahead):
     assert sorted_tuples(current, "message_id", "matched") == [*settled, (9, False)]
 
 
+def test_facts_wait_once_each_and_no_longer_than_a_partner_can_come(spark, store, tmp_path, monkeypatch):
+    def day(number):
+        return at("2025-01-01") + timedelta(days=number)
+
+    # The days of each delivery's rows, by message id.
+    posted = [{1: 0, 2: 0, 3: 1}, {4: 6}, {5: 20}, {6: 21}, {7: 40}]
+    found = [{1: 0, 9: 1}, {2: 7}, {3: 9, 4: 13, 6: 22}, {5: 23}, {7: 40}]
+    monkeypatch.setattr(detections, "BATCHES_PER_REWRITE", 2)
+    replay(
+        lambda left, right: detections.start_detection_facts(left, right, store),
+        [table(spark, "raw_detections", [detection(id, detected_at=day(part[id])) for id in part]) for part in found],
+        [table(spark, "raw_messages", [message(id, loaded_at=day(part[id])) for id in part]) for part in posted],
+    )
+    settled = sorted_tuples(detections.settled_facts(store).read(), "message_id", "matched")
+    assert settled == [(id, id not in (3, 9)) for id in (1, 2, 3, 4, 5, 6, 7, 9)]
+    assert not (tmp_path / "store/_streams/detection_facts/state").exists()
+    waiting = spark.read.parquet(f"{store.root}/fact_arrivals/batch_id=4")
+    assert sorted_tuples(waiting, "id", "message_id") == [
+        *((id, None) for id in (5, 6, 7)),
+        *((None, id) for id in (5, 6, 7)),
+    ]
+
+
+@pytest.mark.parametrize("lateness", ["soon", "-1 hour"])
+def test_the_stream_of_facts_refuses_an_unusable_lateness(store, lateness):
+    streams = store.raw_detections.stream(), store.raw_messages.stream()
+    with pytest.raises(ValueError, match="length of time"):
+        detections.start_detection_facts(*streams, store, lateness=lateness)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, store):
     stream = ingest.start_staging(store.raw_messages.stream(), store, every="1 second")
     try:
