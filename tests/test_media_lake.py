@@ -9,7 +9,17 @@ from feedmart.plans.queries import store_media_files
 from feedmart.sources.dataset import read_input, scratch_store
 from feedmart.sources.files import Folder
 from tests import brute_force
-from tests.support import assert_same_rows, files_under, message, records, sighting, sorted_tuples, table, tuples
+from tests.support import (
+    assert_same_rows,
+    files_under,
+    message,
+    python_steps_within,
+    records,
+    sighting,
+    sorted_tuples,
+    table,
+    tuples,
+)
 
 
 def attachments(spark, *names, channel="alpha"):
@@ -48,6 +58,14 @@ def test_a_file_that_cannot_be_written_stops_no_other(spark, media_lake, store,
     assert files_under(tmp_path / "media") == {"2025-01-02/alpha/free.gz": b"x"}
 
 
+def test_attachments_reach_python_a_few_megabytes_at_a_time(spark, media_lake, store, tmp_path):
+    files = {f"{id}.bin": bytes([id]) * 750_000 for id in range(30)}
+    rows = [sighting(id, media={"file": name, "content": files[name]}) for id, name in enumerate(files)]
+    with python_steps_within(spark, 4 << 20):
+        collect_media(table(spark, "channel_feed", rows).coalesce(1), media_lake, store)
+    assert files_under(tmp_path / "media/2025-01-02/alpha") == files
+
+
 def test_a_fault_of_the_storage_fails_the_job(spark, media_lake, store, tmp_path):
     (tmp_path / "media").symlink_to(tmp_path / "media")
     with pytest.raises(Exception, match="symbolic links"):
