@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -9,6 +10,7 @@ from unittest.mock import patch
 
 import duckdb
 from pyarrow import parquet
+from pyspark.sql import DataFrameWriter
 
 from feedmart import schemas
 from feedmart.frames import small_frame
@@ -60,6 +62,30 @@ def python_steps_within(spark, batch_bytes):
     return patch.object(frame, "mapInArrow", autospec=True, side_effect=map_checked)
 
 
+@contextmanager
+def table_scans(spark):
+    """Gives a list that gets, for each Parquet scan in the actions inside a block, all columns of the scanned table."""
+    frame, scans = type(spark.range(0)), []
+
+    def watch(owner, name):
+        action = getattr(owner, name)
+
+        def watched(self, *args, **options):
+            plan = (self if owner is frame else self._df)._jdf.queryExecution().optimizedPlan().toString()
+            scans.extend(re.findall(r"(\w+)#", line) for line in re.findall(r"Relation \[(.*)\] parquet", plan))
+            return action(self, *args, **options)
+
+        return patch.object(owner, name, watched)
+
+    with watch(frame, "collect"), watch(frame, "checkpoint"), watch(DataFrameWriter, "parquet"):
+        yield scans
+
+
+def scans_with(scans, *columns):
+    """How many of some `table_scans` are of a table that has these columns."""
+    return sum(set(columns) <= set(scan) for scan in scans)
+
+
 @contextmanager
 def running_ahead(spark, request, check):
     """Start `check(name)` for every selected test that uses the requesting fixture; gives futures by name.

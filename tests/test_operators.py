@@ -114,3 +114,19 @@ def test_checks_list_and_count_what_fails_them(spark):
     assert failing_ids == [[None, None], [1], [2], [1, None], [1, 1, 2, None, None]]
     expected = [(check.name, check.column, len(ids), 6) for check, ids in zip(suite, failing_ids, strict=True)]
     assert_same_rows(tuples(checks.count_failures(rows, suite)), expected)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_dimension_keys_counted_in_one_scan_fail_the_same_rows(spark, any_size, copies):
+    odd_rows = [(1, "a"), (2, "a"), (2, None), (None, ""), (None, None), (3, "b")] * copies
+    rows = frame(spark, odd_rows, "id int, name string")
+    parent = frame(spark, [(1, "a"), (1, "a"), (None, None)], "id int, name string")
+    suite = [
+        checks.not_null("id"),
+        checks.not_null("name"),
+        checks.Unique("id"),
+        checks.Relationship("id", parent),
+        checks.Relationship("name", parent),
+    ]
+    expected = [(check.name, check.column, check.failures(rows).count(), len(odd_rows)) for check in suite]
+    assert_same_rows(tuples(checks.count_failures(rows, suite, dimension_keys=["id", "name"])), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmart.frames import map_records
 from feedmart.operators.joins import absent_from, lookup_side
+from feedmart.plans.build import MARTS, Models
 from feedmart.plans.collect import collect_media, visits_on
 from feedmart.ready_made import ready_made_queries
 from feedmart.session import parallelism
@@ -16,7 +17,7 @@ from feedmart.sources.feed import daily_snapshots, flatten_messages
 from feedmart.sources.snapshots import parse_snapshots, snapshot_messages, snapshot_name
 from feedmart.warehouse import marts
 from feedmart.warehouse.staging import stage_messages
-from tests.support import at, large_data_paths, settings
+from tests.support import at, detection, large_data_paths, message, scans_with, settings, table, table_scans
 
 QUERIES = ready_made_queries()
 SMALL_PARTITIONS = {
@@ -85,6 +86,16 @@ def test_message_facts_are_not_shuffled_while_the_channels_fit_in_memory(spark,
         assert "SortMergeJoin" in plan(marts.fct_messages(staged, *dimensions))
 
 
+@pytest.mark.parametrize(("fact", "column"), [("fct_messages", "media"), ("fct_image_detections", "confidence")])
+def test_the_assertions_of_a_fact_scan_it_twice(spark, store, fact, column):
+    messages, detections = table(spark, "raw_messages", [message(1)]), table(spark, "raw_detections", [detection(1)])
+    models = Models(store, messages=messages, detections=detections)
+    models.write(*MARTS)
+    with table_scans(spark) as scans:
+        models.failure_counts(fact).collect()
+    assert scans_with(scans, column) == 2
+
+
 def test_a_hot_key_is_split_when_a_lookup_side_is_too_large_to_broadcast(spark, plan):
     rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") < 1000, F.col("id")).otherwise(0))
     with large_data_paths(spark), settings(spark, SMALL_PARTITIONS):
