@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart import storage
 from feedmart.frames import small_frame
-from feedmart.sources.store import Release
+from feedmart.sources.store import Release, Store
 from tests.support import sorted_tuples, values
 
 SCHEMA = "name string, amount int"
@@ -37,6 +37,16 @@ def test_only_absent_keys_are_appended(spark, store, any_size):
     assert sorted_tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_appended_rows_are_read_from_their_own_files_only(spark, tmp_path, any_size):
+    table = Store(spark, str(tmp_path / "a store")).table("amounts", SCHEMA)
+    table.append(amounts(spark, ("a", 1), ("a", 1)))
+    earlier_files = set(table.read().inputFiles())
+    offers = [[("a", 2), (None, 2), ("", None)], [(None, 3)], [], [("b", 4)]]
+    added = [table.append_absent(amounts(spark, *rows), ["name"]).rows for rows in offers]
+    assert list(map(sorted_tuples, added)) == [[("", None), (None, 2)], [], [], [("b", 4)]]
+    assert all(earlier_files.isdisjoint(rows.inputFiles()) for rows in added)
+
+
 def test_a_replayed_batch_replaces_its_first_attempt(spark, store):
     table = store.table("amounts", SCHEMA)
     for batch_id, amount in [(0, 1), (1, 2), (1, 3)]:
