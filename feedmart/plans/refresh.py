refresh_warehouse_incrementally: resolve merged rows only where needed

Symptom: Every read of a live mart scanned it twice and, from its second merge on, shuffled it twice to find the latest row of each key.
Evidence: On ten times sf0.1, 17 of the 46 actions only measured changed keys for a join to an empty base. The lookup of a detection's message also shuffled all message facts before its key filter applied.
Fix: A table that consists of merges skips that join and its measurement, and a lookup filters by key before the latest rows are picked. The two dimensions only ever gain keys, so they pick none.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 785 -> 636 s, shuffle 1.25 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 222 -> 201 MB; at 6 GB of input CPU 2307 -> 1843 s, shuffle 7.57 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 19.26 -> 13.87 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 796 -> 647 s, shuffle 1.28 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.35 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 222 -> 201 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.times import epoch_micros
-from feedmart.operators.joins import join_null_safe, with_counterparts
+from feedmart.operators.joins import join_null_safe
 from feedmart.sources.store import Store
 from feedmart.sources.tables import VersionedTable
 from feedmart.warehouse import marts
@@ -47,8 +47,8 @@ def live_marts(store: Store) -> LiveMarts:
     message_key = ["message_id", *store.id_scope]
     detection_key = [*message_key, "object_class", "confidence"]
     return LiveMarts(
-        store.versioned_table("live_marts/dim_channels", _CHANNELS, ["channel_id"]),
-        store.versioned_table("live_marts/dim_dates", _DATES, ["date_id"]),
+        store.versioned_table("live_marts/dim_channels", _CHANNELS, ["channel_id"], insert_only=True),
+        store.versioned_table("live_marts/dim_dates", _DATES, ["date_id"], insert_only=True),
         store.versioned_table("live_marts/fct_messages", store.scoped(_MESSAGES), message_key),
         store.versioned_table("live_marts/fct_image_detections", store.scoped(_DETECTIONS), detection_key),
     )
@@ -115,7 +115,7 @@ def _detection_facts(detections: DataFrame, staged: DataFrame, store: Store, now
 
     columns = [*key, "object_class", "confidence"]
     wanted = detections.select(*columns, F.lit(True).alias("is_new")).union(adopted.select(*columns, F.lit(False)))
-    wanted, parents = with_counterparts(wanted, tables.fct_messages.read(), key)
+    wanted, parents = tables.fct_messages.with_counterparts(wanted)
     new, earlier = (
         marts.fct_image_detections(wanted.where(F.col("is_new") == is_new), parents, now, store.id_scope)
         for is_new in (True, False)

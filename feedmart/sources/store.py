@@ -58,10 +58,10 @@ class Store:
         return Table(self.spark, f"{self.root}/{name}", schema, history)
 
     def versioned_table(
-        self, name: str, schema: str, key: Sequence[str], history: DataFrame | None = None
+        self, name: str, schema: str, key: Sequence[str], history: DataFrame | None = None, insert_only: bool = False
     ) -> VersionedTable:
         """A table that takes merges, which need not exist yet."""
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, history)
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, history, insert_only)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table whole, as a `Release` of its own, and return it as written."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from feedmart import storage
 from feedmart.frames import empty_frame
-from feedmart.operators.joins import absent_from, broadcast_if_small, join_null_safe
+from feedmart.operators.joins import absent_from, broadcast_if_small, join_null_safe, with_counterparts
 from feedmart.operators.ranking import first_per_group
 
 # After this many merges a versioned table folds them into one write, which bounds the work of reading it.
@@ -140,6 +140,7 @@ class VersionedTable:
     previous version intact. A merge writes just the changed rows. Callers may choose the version number
     and thereby record their progress, such as a batch id, in the same step as the data. Null keys are
     equal to each other. `history` lies under the merged rows until the table is replaced, and may go on growing.
+    In an `insert_only` table no merge names an earlier key, which spares readers the search for the latest rows.
     """
 
     spark: SparkSession
@@ -147,6 +148,7 @@ class VersionedTable:
     schema: str
     key: Sequence[str]
     history: DataFrame | None = None
+    insert_only: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -166,6 +168,14 @@ class VersionedTable:
         """The current rows. The frame stays valid when the table is written afterwards."""
         return self._resolve(self._live_commits())
 
+    def with_counterparts(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`joins.with_counterparts` on the current rows. A table of merges is narrowed down before it is shuffled."""
+        commits = self._live_commits()
+        if not self._has_only_merges(commits):
+            return with_counterparts(rows, self._resolve(commits), self.key)
+        rows, changes = with_counterparts(rows, self._scan(commits), self.key)
+        return rows, self._undeleted(self._net_changes(changes, commits))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole content of the table."""
         self._commit(rows.select(*self.columns, F.lit(False).alias("_deleted")), "full", version)
@@ -219,6 +229,8 @@ class VersionedTable:
         return reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
 
     def _resolve(self, commits: Sequence[_Commit]) -> DataFrame:
+        if self._has_only_merges(commits):
+            return self._undeleted(self._net_changes(self._scan(commits), commits))
         if commits and commits[0].kind == "full":
             base, merges = self._scan(commits[:1]), commits[1:]
         else:
@@ -227,8 +239,17 @@ class VersionedTable:
         base = base.select(self.columns)
         if not merges:
             return base
-        changes = self._scan(merges)
-        return self._apply(base, self._latest(changes) if len(merges) > 1 else changes)
+        return self._apply(base, self._net_changes(self._scan(merges), merges))
+
+    def _has_only_merges(self, commits: Sequence[_Commit]) -> bool:
+        """Whether the merged rows are the whole table, so that there is nothing to join their keys to."""
+        return self.history is None and bool(commits) and commits[0].kind != "full"
+
+    def _net_changes(self, changes: DataFrame, merges: Sequence[_Commit]) -> DataFrame:
+        return self._latest(changes) if len(merges) > 1 and not self.insert_only else changes
+
+    def _undeleted(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_deleted")).select(self.columns)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.key, [F.desc("_version")])
@@ -236,4 +257,4 @@ class VersionedTable:
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed_keys = broadcast_if_small(changes.select(*self.key))
         untouched = join_null_safe(base, changed_keys, self.key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(self.columns))
+        return untouched.unionByName(self._undeleted(changes))

@@ -71,6 +71,23 @@ def test_the_range_of_an_increments_ids_reaches_the_scan_of_the_table(spark, dat
     assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in text
 
 
+def test_merges_are_narrowed_to_an_increments_keys_before_their_shuffle(spark, store, plan):
+    merged = store.versioned_table("ids", "id bigint", ["id"])
+    for _ in range(2):
+        merged.merge(spark.range(20))
+    text = plan(merged.with_counterparts(spark.range(7, 10))[1])
+    assert text.index("Exchange hashpartitioning") < text.index("LeftSemi")
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in text
+
+
+def test_an_insert_only_table_is_read_without_a_shuffle(spark, store, plan):
+    merged = store.versioned_table("ids", "id bigint", ["id"], insert_only=True)
+    merged.merge(spark.range(2))
+    merged.merge(spark.range(2, 5))
+    assert "Exchange" not in plan(merged.read())
+    assert merged.read().count() == 5
+
+
 def test_lake_files_are_parsed_once_and_inside_the_jvm(spark, data_dir, plan):
     files = read_input(spark, data_dir, "message_files").withColumns(snapshot_name(F.col("path")))
     text = plan(snapshot_messages(parse_snapshots(files)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmart import storage
 from feedmart.frames import small_frame
 from feedmart.sources.store import Release, Store
-from tests.support import sorted_tuples, values
+from tests.support import sorted_tuples, table_scans, values
 
 SCHEMA = "name string, amount int"
 
@@ -72,6 +72,26 @@ def test_merges_overwrite_and_delete_by_key_across_rewrites(spark, store):
     assert (table.version(), dict(sorted_tuples(table.read()))) == (4, expected)
 
 
+def test_opening_a_table_of_merges_scans_nothing(spark, store):
+    table = store.versioned_table("amounts", SCHEMA, ["name"])
+    table.merge(amounts(spark, ("a", 1), ("a", 1), ("b", 1), (None, 1)))
+    table.merge(amounts(spark, (None, 2)), deleted=amounts(spark, ("b", 0)))
+    with table_scans(spark) as scans:
+        rows = table.read()
+    assert scans == []
+    assert sorted_tuples(rows) == [("a", 1), (None, 2)]
+
+
+@pytest.mark.parametrize("first_write", ["merge", "replace"])
+def test_counterparts_are_the_current_rows_of_their_keys(spark, store, first_write):
+    table = store.versioned_table("amounts", SCHEMA, ["name"])
+    wanted = amounts(spark, ("a", 0), ("a", 0), ("b", 0), (None, 0), ("unknown", 0))
+    assert sorted_tuples(table.with_counterparts(wanted)[1]) == []
+    getattr(table, first_write)(amounts(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
+    table.merge(amounts(spark, (None, 2)), deleted=amounts(spark, ("b", 0)))
+    assert sorted_tuples(table.with_counterparts(wanted)[1]) == [("a", 1), (None, 2)]
+
+
 def test_tables_of_a_release_appear_together_and_a_failed_write_changes_nothing(spark, store):
     def seen():
         return [values(frame, "amount") for frame in store.published_together("a", "b").values()]
