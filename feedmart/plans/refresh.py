refresh_warehouse_incrementally: make fewer passes over stored rows

Symptom: A refresh read the new messages once for each dimension, read both raw tables whole to find the latest arrival, and joined detections to messages twice.
Evidence: On ten times sf0.1 the calendar's own scans read 1,281,289 messages, and the search for the latest arrival read all 1,572,542 raw rows.
Fix: Both dimensions come from one summary with a row per channel, the search starts where the marts left off, and new and waiting detections share one join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 785 -> 636 s, shuffle 1.25 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 222 -> 201 MB; at 6 GB of input CPU 2307 -> 1843 s, shuffle 7.57 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 19.26 -> 13.87 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 796 -> 647 s, shuffle 1.28 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.35 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 222 -> 201 MB.

@@ -7,6 +7,7 @@ thus committed together, and after a stop between two tables the next run lets e
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from feedmart.functions.times import epoch_micros
 from feedmart.operators.joins import join_null_safe
 from feedmart.sources.store import Store
 from feedmart.sources.tables import VersionedTable
+from feedmart.storage import materialize
 from feedmart.warehouse import marts
 from feedmart.warehouse.staging import stage_messages
 
@@ -64,45 +66,56 @@ def refresh_warehouse(store: Store, stored_before: datetime | None = None) -> No
         raise ValueError("stored_before lies in the future, so rows stored until then would never be merged")
     messages, detections, tables = store.raw_messages.read(), store.raw_detections.read(), live_marts(store)
     if stored_before is None:
+        versions = [table.version() for table in tables]
         arrivals = messages.select("loaded_at").union(detections.select("detected_at"))
-        until = arrivals.agg(F.unix_micros(F.max("loaded_at")) + 1).first()[0]
+        waiting = _stored_since(None if None in versions else min(versions), arrivals, "loaded_at")
+        until = waiting.agg(F.unix_micros(F.max("loaded_at")) + 1).first()[0]
     else:
         until = epoch_micros(stored_before)
     if until is None:
         return
 
-    def new_to(table: VersionedTable, rows: DataFrame, arrival: str) -> DataFrame:
-        if (merged_until := table.version()) is not None:
-            rows = rows.where(F.col(arrival) >= F.timestamp_micros(F.lit(merged_until)))
-        return rows.where(F.col(arrival) < F.timestamp_micros(F.lit(until)))
+    def increment(since: int | None, rows: DataFrame, arrival: str) -> DataFrame:
+        return _stored_since(since, rows, arrival).where(F.col(arrival) < F.timestamp_micros(F.lit(until)))
 
-    def message_facts(staged: DataFrame) -> DataFrame:
-        return marts.fct_messages(staged, tables.dim_channels.read(), tables.dim_dates.read(), now, store.id_scope)
+    def staged(since: int | None) -> DataFrame:
+        return stage_messages(increment(since, messages, "loaded_at"))
 
-    def detection_facts(staged: DataFrame) -> DataFrame:
-        return _detection_facts(new_to(tables.fct_image_detections, detections, "detected_at"), staged, store, now)
+    @cache
+    def channel_spans(since: int | None) -> DataFrame:
+        """One row per channel. This single scan of the messages serves both dimensions, unless one lags behind."""
+        span = F.array(F.min("date"), F.max("date")).alias("span")
+        return materialize(staged(since).groupBy(*marts.CHANNEL_KEY).agg(span))
+
+    def message_facts(since: int | None) -> DataFrame:
+        dimensions = tables.dim_channels.read(), tables.dim_dates.read()
+        return marts.fct_messages(staged(since), *dimensions, now, store.id_scope)
 
     steps = (
-        lambda staged: _new_channels(staged, tables.dim_channels.read(), now),
-        lambda staged: _new_days(staged, tables.dim_dates.read(), now),
+        lambda since: _new_channels(channel_spans(since), tables.dim_channels.read(), now),
+        lambda since: _new_days(channel_spans(since), tables.dim_dates.read(), now),
         message_facts,
-        detection_facts,
+        lambda since: _detection_facts(increment(since, detections, "detected_at"), staged(since), store, now),
     )
-    for table, changes_from in zip(tables, steps, strict=True):
+    for table, changes_since in zip(tables, steps, strict=True):
         if not table.has_reached(until):
-            changes = changes_from(stage_messages(new_to(table, messages, "loaded_at")))
+            changes = changes_since(table.version())
             table.merge(changes.withColumn("merged_until", F.timestamp_micros(F.lit(until))), until)
 
 
-def _new_channels(staged: DataFrame, known: DataFrame, now: datetime) -> DataFrame:
-    pairs = staged.select(*marts.CHANNEL_KEY).distinct()
+def _stored_since(micros: int | None, rows: DataFrame, arrival: str) -> DataFrame:
+    return rows if micros is None else rows.where(F.col(arrival) >= F.timestamp_micros(F.lit(micros)))
+
+
+def _new_channels(spans: DataFrame, known: DataFrame, now: datetime) -> DataFrame:
+    pairs = spans.select(*marts.CHANNEL_KEY)
     numbered = marts.dim_channels(join_null_safe(pairs, known, marts.CHANNEL_KEY, "left_anti"), now)
     last_id = known.agg(F.max("channel_id")).first()[0] or 0
     return numbered.withColumn("channel_id", F.col("channel_id") + last_id)
 
 
-def _new_days(staged: DataFrame, known: DataFrame, now: datetime) -> DataFrame:
-    dates = staged.select("date").union(known.select(F.col("date_id").cast("timestamp")))
+def _new_days(spans: DataFrame, known: DataFrame, now: datetime) -> DataFrame:
+    dates = spans.select(F.explode("span").alias("date")).union(known.select(F.col("date_id").cast("timestamp")))
     return marts.dim_dates(dates, now).join(known, "date_id", "left_anti")
 
 
@@ -116,8 +129,5 @@ def _detection_facts(detections: DataFrame, staged: DataFrame, store: Store, now
     columns = [*key, "object_class", "confidence"]
     wanted = detections.select(*columns, F.lit(True).alias("is_new")).union(adopted.select(*columns, F.lit(False)))
     wanted, parents = tables.fct_messages.with_counterparts(wanted)
-    new, earlier = (
-        marts.fct_image_detections(wanted.where(F.col("is_new") == is_new), parents, now, store.id_scope)
-        for is_new in (True, False)
-    )
-    return new.union(earlier.where(has_keys))
+    facts = marts.fct_image_detections(wanted, parents, now, store.id_scope, carried=["is_new"])
+    return facts.where(F.col("is_new") | has_keys).drop("is_new")

@@ -87,10 +87,14 @@ def fct_image_detections(
     message_facts: DataFrame,
     built_at: datetime | None = None,
     id_scope: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per detection with the keys of its message. Detections of unknown messages get null keys."""
+    """One row per detection with the keys of its message. Detections of unknown messages get null keys.
+
+    The `carried` columns of the detections are kept as well.
+    """
     key = ["message_id", *id_scope]
     dimension_keys = message_facts.select(*key, "channel_id", "date_id")
     linked = join_within(detections, dimension_keys, "message_id", id_scope, "left")
-    facts = linked.select(*key, "channel_id", "date_id", "object_class", "confidence")
+    facts = linked.select(*key, "channel_id", "date_id", "object_class", "confidence", *carried)
     return _with_audit_columns(facts, built_at)

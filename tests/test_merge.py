@@ -4,9 +4,10 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.plans import merge, refresh
-from tests.support import at, detection, message, sighting, sorted_tuples, table
+from tests.support import at, detection, message, scans_with, sighting, sorted_tuples, table, table_scans
 
 
 def test_edits_replace_the_text_but_not_the_date(spark, store):
@@ -54,6 +55,34 @@ def test_marts_catch_up_after_a_stop_and_a_waiting_detection_gets_its_keys(spark
     assert sorted_tuples(detections, "message_id", "channel_id") == [(1, 1), (2, 2), (9, None)]
 
 
+def test_a_refresh_shares_a_scan_between_the_dimensions_and_looks_up_messages_once(spark, store):
+    store.raw_messages.append(table(spark, "raw_messages", [message(1)]))
+    store.raw_detections.append(table(spark, "raw_detections", [detection(1)]))
+    with table_scans(spark) as scans:
+        refresh.refresh_warehouse(store, at("2025-02-01"))
+    assert (scans_with(scans, "loaded_at"), scans_with(scans, "message_text")) == (2, 1)
+
+
+def test_a_calendar_that_lags_behind_catches_up_on_null_and_repeated_rows(spark, store, any_size):
+    def load(day, *rows):
+        store.raw_messages.append(table(spark, "raw_messages", [{**row, "loaded_at": at(day)} for row in rows]))
+
+    store.raw_detections.append(table(spark, "raw_detections", [detection(id) for id in (2, 2, 3, None)]))
+    load("2025-02-01", message(1, date=at("2025-01-03")))
+    refresh.refresh_warehouse(store)
+    repeated = message(2, channel=None, date=at("2025-01-01"), message=None, media=True)
+    load("2025-02-02", repeated, repeated, message(3, chat_id=None, date=None))
+    with patch.object(refresh, "_new_days", side_effect=OSError), pytest.raises(OSError):
+        refresh.refresh_warehouse(store)
+    refresh.refresh_warehouse(store)
+    channels, days, messages, detections = (mart.read() for mart in refresh.live_marts(store))
+    assert sorted_tuples(channels, "channel_id", "channel") == [(1, "alpha"), (2, "alpha"), (3, None)]
+    assert sorted_tuples(days, "day") == [(1,), (2,), (3,)]
+    keys = "message_id", "channel_id", F.day("date_id"), F.day("merged_until")
+    assert sorted_tuples(messages, *keys) == [(1, 1, 3, 1), (2, None, 1, 2), (3, None, None, 2)]
+    assert sorted_tuples(detections, *keys) == [(2, None, 1, 2), (3, None, None, 1), (None, None, None, 1)]
+
+
 def test_known_channels_keep_their_key(spark, store):
     first = [message(1, channel="m"), message(2, channel=None, chat_id=None)]
     second = [*first, message(3, channel="a"), message(4, channel="silent", message="")]
