@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart.frames import map_records
-from feedmart.operators.joins import absent_from, lookup_side
+from feedmart.operators.joins import absent_from, broadcast_if_small, lookup_side, total_bytes
 from feedmart.plans.build import MARTS, Models
 from feedmart.plans.collect import collect_media, visits_on
 from feedmart.ready_made import ready_made_queries
@@ -113,6 +113,16 @@ def test_the_assertions_of_a_fact_scan_it_twice(spark, store, fact, column):
     assert scans_with(scans, column) == 2
 
 
+@pytest.mark.parametrize(("names", "joins"), [([], 0), (["alpha", "alpha", "", None], 1)])
+def test_a_build_measures_the_channels_while_it_writes_them(spark, store, names, joins):
+    models = Models(store, messages=table(spark, "raw_messages", [message(1, channel=name) for name in names]))
+    with table_scans(spark) as scans, patch.object(marts, "broadcast_if_small", wraps=broadcast_if_small) as chosen:
+        models.write("fct_messages")
+    assert scans_with(scans, "channel_id", "chat_id") == joins
+    lookup, size = chosen.call_args.args
+    assert (lookup.count(), lookup.agg(total_bytes(lookup)).first()[0]) == (len(set(names)), size)
+
+
 def test_a_hot_key_is_split_when_a_lookup_side_is_too_large_to_broadcast(spark, plan):
     rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") < 1000, F.col("id")).otherwise(0))
     with large_data_paths(spark), settings(spark, SMALL_PARTITIONS):
